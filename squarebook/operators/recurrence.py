@@ -1,0 +1,45 @@
+"""Calculations in which each row depends on the result for the row before, which no window can express."""
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def with_recurrence(
+    rows: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[str],
+    inputs: Sequence[Column],
+    step: Callable[..., tuple[Any, tuple]],
+    outputs: StructType,
+) -> DataFrame:
+    """Add the ``outputs`` columns by calling ``state, values = step(state, *inputs)`` on each row in ``order``.
+
+    The state is ``None`` on the first row of each ``partition``. Spark shuffles and sorts the rows, and they pass
+    through Python one Arrow batch at a time, so no group is ever held in memory. The caller keeps groups bounded.
+    Define ``step`` inside a function: it is then shipped with the task, and executors need not install this package.
+    """
+    columns = rows.columns
+    width = len(columns)
+    added = to_arrow_schema(outputs)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch in batches:
+            results = []
+            for is_first, *values in zip(*(column.to_pylist() for column in batch.columns[width:])):
+                state, result = step(None if is_first else state, *values)
+                results.append(result)
+            if results:
+                arrays = [pa.array(values, field.type) for values, field in zip(zip(*results), added)]
+                yield pa.RecordBatch.from_arrays(batch.columns[:width] + arrays, names=columns + added.names)
+
+    is_first = F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
+    arguments = [value.alias(f"_argument_{place}") for place, value in enumerate([is_first, *inputs])]
+    ordered = rows.select(*columns, *arguments).sortWithinPartitions(*partition, *order)
+    return ordered.mapInArrow(walk, StructType(rows.schema.toNullable().fields + outputs.fields))

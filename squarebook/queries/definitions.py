@@ -1,0 +1,31 @@
+"""The queries' results stated in plain DuckDB SQL, as directly as possible and with no regard for scale.
+
+These statements are an independent second description of each result, which the tests compare the Spark jobs with.
+They expect the input tables as views. A file can start with ``-- uses: a, b`` to read other files as relations.
+"""
+
+from importlib.resources import files
+
+_FOLDER = files("squarebook.queries") / "sql"
+_USES = "-- uses:"
+
+
+def has_sql(name: str) -> bool:
+    """Whether SQL can state this query's result. Estimates and learnt models have none."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
+def sql_for(name: str) -> str:
+    """One self-contained statement for the query ``name``."""
+    relations: dict[str, str] = {}
+
+    def include(relation: str) -> None:
+        text = (_FOLDER / f"{relation}.sql").read_text(encoding="utf-8")
+        if text.startswith(_USES):
+            for used in text.splitlines()[0].removeprefix(_USES).split(","):
+                include(used.strip())
+        relations.setdefault(relation, text)
+
+    include(name)
+    definitions = ",\n".join(f"{relation} AS (\n{text})" for relation, text in relations.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
