@@ -25,4 +25,4 @@ def split_fields(line: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """The text of one element of :func:`split_fields`; null if it is empty."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.replace(F.nullif(field, F.lit("")), F.lit('""'), F.lit('"'))

@@ -11,4 +11,17 @@ def names_that_hold(**conditions: Column) -> Column:
 
 def first_that_holds(**conditions: Column) -> Column:
     """The name of the first condition that is true; null if none is."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+    (name, condition), *others = conditions.items()
+    label = F.when(condition, name)
+    for name, condition in others:
+        label = label.when(condition, name)
+    return label
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, selected in such a way that a later filter on it stays where it is written.
+
+    Spark would otherwise move the filter down to the scan, as a copy of every expression that ``value`` builds on.
+    For the verdict on a parsed text, that means parsing the text dozens of times.
+    """
+    return F.explode(F.array(value))

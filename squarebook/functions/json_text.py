@@ -9,6 +9,7 @@ of a number. Spark's JSON reader then does the parsing. The functions here hide
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squarebook.functions.findings import computed_once
 from squarebook.functions.money import AMOUNT
 
 _MARK = "|"
@@ -30,14 +31,13 @@ def with_members(rows: DataFrame, text: str) -> DataFrame:
     first, second = F.get("_values", 0), F.get("_values", 1)
     names = F.map_keys(first)
     is_object = F.map_contains_key(second, "end") & (F.size(F.array_distinct(names)) == F.size(names))
-    # Exploding a one-element array keeps later filters from being pushed down as further copies of the parse.
-    parsed = F.explode(F.array(F.from_json(framed, "array<map<string,string>>", _STRICT)))
+    parsed = computed_once(F.from_json(framed, "array<map<string,string>>", _STRICT))
     return rows.withColumn("_values", parsed).withColumn("members", F.when(is_object, first)).drop("_values")
 
 
-def member(name: str) -> Column:
+def member(name: str | Column) -> Column:
     """The value of the member ``name`` in the ``members`` column; null if absent or JSON null."""
-    return F.col("members")[_MARK + name]
+    return F.col("members")[F.concat(F.lit(_MARK), F.lit(name))]
 
 
 def explode_members(rows: DataFrame) -> DataFrame:

@@ -143,7 +143,9 @@ def check_stale(days: DataFrame, today: date, rule: StaleRule = DESK_STALE_RULE)
     return STALE_FORMAT.render(latest(stale_streaks(days, today, rule=rule), ["currency"], ["streak_end"]))
 
 
-def past_cooldown(alerts: DataFrame, state: DataFrame, now: datetime, cooldown: timedelta = ALERT_COOLDOWN) -> DataFrame:
+def past_cooldown(
+    alerts: DataFrame, state: DataFrame, now: datetime, cooldown: timedelta = ALERT_COOLDOWN
+) -> DataFrame:
     """The ``alerts`` that fire at ``now``: all but those whose type and currency fired less than a cooldown ago."""
     cooling = state.where(F.col("last_triggered_at") > moment(now - cooldown))
     return alerts.join(cooling, ALERT_KEY, "left_anti").select(moment(now).alias("triggered_at"), *alerts.columns)

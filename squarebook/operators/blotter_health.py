@@ -32,8 +32,9 @@ def rule_failures(blotter: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
     judged = lookup_join(blotter, currencies, ["currency"], spread_by=VERSION_KEY, how="left")
     failures = judged.select(*VERSION_KEY, F.explode(broken_rules).alias("rule")).distinct()
-    newest = blotter.groupBy("trade_ref").agg(F.max("ingested_at").alias("ingested_at"), F.lit(True).alias("is_current"))
-    return failures.join(newest, VERSION_KEY, "left").fillna({"is_current": False})
+    newest = blotter.groupBy("trade_ref").agg(F.max("ingested_at").alias("ingested_at"))
+    current = newest.withColumn("is_current", F.lit(True))
+    return failures.join(current, VERSION_KEY, "left").fillna({"is_current": False})
 
 
 def account_for_rows(blotter: DataFrame) -> DataFrame:

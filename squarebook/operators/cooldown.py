@@ -46,8 +46,8 @@ def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> Dat
     source, partition, inputs = rows, slices.keys, [at]
     if slices.any_hot:
         partition, inputs = [*slices.keys, SLICE], [at, F.col("_fired_before")]
-        taken = _follow(_link(_routes(rows, slices, at, length), slices.keys, length), slices.keys)
-        # One row per slice of a hot key, and the number of those is capped.
+        taken = _follow(_link(_routes(rows, slices, at, length), slices.keys, length), slices)
+        # One row per slice of a hot key, and the number of those is bounded by MAX_SLICES.
         source = slices.assign(rows).join(F.broadcast(_firing_before_slice(taken, slices)), partition, "left")
     walked = with_recurrence(source, partition, slices.order, inputs, step, T.StructType().add("_blocker", "long"))
     blocked_by = moment(EPOCH) + interval(MICROSECOND) * F.col("_blocker")
@@ -86,26 +86,27 @@ def _link(routes: DataFrame, keys: list[str], length: int) -> DataFrame:
     return checkpointed(linked.where(~F.col("is_entry")).select(*keys, "route", "last_fired", "next"))
 
 
-def _follow(linked: DataFrame, keys: list[str]) -> DataFrame:
+def _follow(linked: DataFrame, slices: Slices) -> DataFrame:
     """The routes on the chain from each key's first. Every pass doubles both the part known and the hop length."""
-    route_key = [*keys, "route"]
-    reached = earliest(linked, keys, ["route"]).select(*route_key)
+    keys, route_key = slices.keys, [*slices.keys, "route"]
+    reached = earliest(linked, keys, ["route"]).select(route_key)
     hops = linked.where(F.col("next").isNotNull()).select(*route_key, "next")
-    while True:
-        found = checkpointed(hops.join(reached, route_key, "left_semi").select(*keys, F.col("next").alias("route")))
-        if found.isEmpty():
-            return linked.join(reached, route_key, "left_semi")
-        reached = reached.unionByName(found)
-        first_legs, second_legs = hops.withColumnRenamed("next", "via"), hops.withColumnRenamed("route", "via")
-        hops = checkpointed(first_legs.join(second_legs, [*keys, "via"]).drop("via"))
+    # A chain takes at most one route through each slice.
+    for pass_no in range(slices.most_fences.bit_length()):
+        if pass_no > 0:
+            first_legs, second_legs = hops.withColumnRenamed("next", "via"), hops.withColumnRenamed("route", "via")
+            hops = checkpointed(first_legs.join(second_legs, [*keys, "via"]).drop("via"))
+        found = hops.join(reached, route_key, "left_semi").select(*keys, F.col("next").alias("route"))
+        reached = checkpointed(reached.unionByName(found).repartition(*route_key))
+    return linked.join(reached, route_key, "left_semi")
 
 
 def _firing_before_slice(taken: DataFrame, slices: Slices) -> DataFrame:
     """A route's last firing precedes every later slice up to the one that the next route enters."""
-    through = F.coalesce(F.col("next")[SLICE], F.size("_fences"))
-    start = F.col("route")[SLICE] + 1
+    start, through = F.col("route")[SLICE] + 1, F.coalesce(F.col("next")[SLICE], F.size("_fences"))
     return (
-        taken.join(F.broadcast(slices.fences), slices.keys)
+        slices.with_fences(taken)
         .where(start <= through)
-        .select(*slices.keys, F.explode(F.sequence(start, through)).alias(SLICE), F.col("last_fired").alias("_fired_before"))
+        .withColumn(SLICE, F.explode(F.sequence(start, through)))
+        .select(*slices.keys, SLICE, F.col("last_fired").alias("_fired_before"))
     )

@@ -1,6 +1,6 @@
-"""Windows over tables with one row per currency and date.
+"""Windows and joins over tables with one row per currency and date.
 
-However many trades a currency has, it has one such row a day, so these windows are bounded by the calendar.
+However many trades a currency has, it has one such row a day, so a currency's rows are bounded by the calendar.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +19,17 @@ def up_to_date(date: str = "snapshot_date") -> WindowSpec:
     return by_date(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def join_by_day(days: DataFrame, figures: DataFrame) -> DataFrame:
+    """Left join of two tables with at most one row per date and currency, partitioned for the windows above.
+
+    A plain join would shuffle both sides by date and currency, and the windows would shuffle its result again.
+    Stacking the sides and grouping them within one shuffle by currency gives the same rows.
+    """
+    stacked = days.withColumn("_is_day", F.lit(True)).unionByName(figures, allowMissingColumns=True)
+    only_values = [F.max(name).alias(name) for name in stacked.columns if name not in DAY_KEY]
+    return stacked.repartition("currency").groupBy(DAY_KEY).agg(*only_values).where("_is_day").drop("_is_day")
+
+
 def in_runs(days: DataFrame, state: Column) -> DataFrame:
     """The days whose ``state`` is not null, each with the run of consecutive rows in that state it belongs to.
 

@@ -86,7 +86,7 @@ def queue_backlog(
 
 
 def _backlog_by_check(waits: DataFrame) -> DataFrame:
-    """From groups of messages that wait at checks ``start`` to ``end`` - 1 to the count and ``oldest`` at each check."""
+    """The count and the ``oldest`` at each check, from groups of messages that wait from ``start`` until ``end``."""
     blocks = F.sequence(F.floor(F.col("start") / _CHECKS_PER_BLOCK), F.floor((F.col("end") - 1) / _CHECKS_PER_BLOCK))
     block_start = F.col("block") * _CHECKS_PER_BLOCK
 
@@ -110,4 +110,4 @@ def _backlog_by_check(waits: DataFrame) -> DataFrame:
         (-F.sum("change").over(later)).alias("waiting_messages"),
         F.min("leaving").over(later).alias("oldest"),
     )
-    return stretches.where(F.col("waiting_messages") > 0).withColumn("check", F.explode(F.sequence("check", "last_check")))
+    return stretches.where("waiting_messages > 0").withColumn("check", F.explode(F.sequence("check", "last_check")))

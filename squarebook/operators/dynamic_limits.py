@@ -14,6 +14,10 @@ from squarebook.policy import DESK_LIMITS, Limits
 # A closing breaches a floating-point limit only if it is more than half a cent beyond it.
 _HALF_CENT = 0.005
 
+# Moves in units of a currency's scale: the largest that is told apart, and the band to use without any training data.
+_MAX_SHAPE = 100.0
+_UNTRAINED_BAND = (-2.0, 2.0)
+
 
 def observations(positions: DataFrame) -> DataFrame:
     """The closings that limits learn from: those of trading days, where one is reported."""
@@ -38,7 +42,8 @@ def from_percentiles(
     def percentile(percent: int) -> Column:
         return F.max(F.when(F.col("place") == F.ceil(F.col("history_days") * percent / 100), closing)).over(currency)
 
-    limited = ranked.withColumns({"short_limit_usd": percentile(tail_percent), "long_limit_usd": percentile(100 - tail_percent)})
+    own_limits = {"short_limit_usd": percentile(tail_percent), "long_limit_usd": percentile(100 - tail_percent)}
+    limited = ranked.withColumns(own_limits)
     within_own = closing.between(F.col("short_limit_usd"), F.col("long_limit_usd"))
     return limited.groupBy("currency", "history_days", "short_limit_usd", "long_limit_usd").agg(
         F.count_if(is_recent).alias("recent_days"),
@@ -90,7 +95,9 @@ def from_robust_smoothing(
     return _judged(limited.where(F.col("lower_limit_usd").isNotNull()))
 
 
-def next_closing_bands(positions: DataFrame, learn_before: date, coverage: float = 0.9, prior_days: int = 3) -> DataFrame:
+def next_closing_bands(
+    positions: DataFrame, learn_before: date, coverage: float = 0.9, prior_days: int = 3
+) -> DataFrame:
     """A band for each closing from ``learn_before`` on that should hold it with probability ``coverage``.
 
     A currency's daily move is modelled as its own scale times a shape common to all currencies. The scale is its
@@ -107,13 +114,13 @@ def next_closing_bands(positions: DataFrame, learn_before: date, coverage: float
     desk_scale = float(moves.where(is_training).agg(F.avg(F.abs("move"))).first()[0] or 1)
 
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    own_moves = or_zero(F.sum(F.abs("move")).over(earlier)).cast("double")
-    scaled = moves.withColumn("scale", (own_moves + prior_days * desk_scale) / (F.count("*").over(earlier) + prior_days))
+    own_distance, own_days = or_zero(F.sum(F.abs("move")).over(earlier)).cast("double"), F.count("*").over(earlier)
+    scaled = moves.withColumn("scale", (own_distance + prior_days * desk_scale) / (own_days + prior_days))
 
     # On a fixed grid the exact percentile needs bounded memory and does not depend on the order of the rows.
-    shape = F.round(F.least(F.greatest(F.col("move") / F.col("scale"), F.lit(-100.0)), F.lit(100.0)), 2)
+    shape = F.round(F.least(F.greatest(F.col("move") / F.col("scale"), F.lit(-_MAX_SHAPE)), F.lit(_MAX_SHAPE)), 2)
     tail = (1 - coverage) / 2
-    low, high = scaled.where(is_training).agg(F.percentile(shape, [tail, 1 - tail])).first()[0] or (-2.0, 2.0)
+    low, high = scaled.where(is_training).agg(F.percentile(shape, [tail, 1 - tail])).first()[0] or _UNTRAINED_BAND
 
     return scaled.where(~is_training).select(
         *DAY_KEY,

@@ -83,25 +83,18 @@ def breach_episodes(positions: DataFrame, limits: Limits = DESK_LIMITS) -> DataF
 
 def largest_counterparties(trades: DataFrame, count: int = 5) -> DataFrame:
     """Each currency's ``count`` counterparties with the largest net dollars in confirmed ``trades``."""
-    books = (
-        trades.where(F.col("currency").isNotNull() & F.col("side").isin(BUY, SELL))
-        .groupBy("currency", "counterparty")
-        .agg(
-            total(signed_usd()).alias("net_usd"),
-            total("usd_equivalent").alias("gross_usd"),
-            F.count("usd_equivalent").alias("trade_count"),
-        )
-        .where(F.col("trade_count") > 0)
-    )
+    priced = trades.where(F.col("currency").isNotNull() & F.col("side").isin(BUY, SELL))
     # The currency's total rides along as a group of its own, ranked first, so the trades are read only once.
-    with_totals = books.groupingSets([["currency", "counterparty"], ["currency"]], "currency", "counterparty").agg(
-        *(F.sum(name).alias(name) for name in ("net_usd", "gross_usd", "trade_count")),
+    books = priced.groupingSets([["currency", "counterparty"], ["currency"]], "currency", "counterparty").agg(
+        total(signed_usd()).alias("net_usd"),
+        total("usd_equivalent").alias("gross_usd"),
+        F.count("usd_equivalent").alias("trade_count"),
         F.grouping("counterparty").alias("is_total"),
     )
     order = [F.desc("is_total"), F.abs("net_usd").desc(), F.asc_nulls_last("counterparty")]
     currency_net = F.max_by("net_usd", "is_total").over(Window.partitionBy("currency"))
     return (
-        top(with_totals, ["currency"], order, count + 1)
+        top(books.where("trade_count > 0"), ["currency"], order, count + 1)
         .select(
             "currency",
             (F.col("rank") - 1).alias("exposure_rank"),

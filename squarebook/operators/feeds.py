@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squarebook.functions.csv_text import field_text, split_fields
-from squarebook.functions.findings import first_that_holds
+from squarebook.functions.findings import computed_once, first_that_holds
 from squarebook.functions.typed_text import strict_cast
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.lookup import lookup_join
@@ -67,7 +67,7 @@ def check_records(lines: DataFrame, feed: Feed, skip: DataFrame | None = None) -
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns(picked)
         .withColumns({field.name: strict_cast(text[field.name], field.dataType) for field in feed.schema})
-        .select(*LINE_KEY, "delivered_on", "line", _reason(feed, text).alias("reason"), *names)
+        .select(*LINE_KEY, "delivered_on", "line", computed_once(_reason(feed, text)).alias("reason"), *names)
     )
 
 
@@ -111,7 +111,8 @@ def header_drift(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == _HEADER_LINE).select("file_name", split_fields(F.col("line")).alias("header"))
+    first_lines = lines.where(F.col("line_no") == _HEADER_LINE)
+    return first_lines.select("file_name", split_fields(F.col("line")).alias("header"))
 
 
 def _reason(feed: Feed, text: dict[str, Column]) -> Column:

@@ -27,6 +27,7 @@ def business_calendar(countries: DataFrame, holidays: DataFrame, first: date, la
     """Every listed currency and date from ``first`` to ``last``: is it a business day, and which was the one before?"""
     closures = currency_holidays(countries, holidays.where(F.col("holiday_date").between(first, last)))
     dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    business_day = F.when(F.col("is_business_day"), F.col("calendar_date"))
     earlier = by_date("calendar_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         countries.select("currency")
@@ -35,7 +36,7 @@ def business_calendar(countries: DataFrame, holidays: DataFrame, first: date, la
         .join(closures.withColumnRenamed("holiday_date", "calendar_date"), ["currency", "calendar_date"], "left")
         .withColumn("closed_countries", or_zero("closed_countries"))
         .withColumn("is_business_day", (F.weekday("calendar_date") < _SATURDAY) & (F.col("closed_countries") == 0))
-        .withColumn("previous_business_day", F.max(F.when(F.col("is_business_day"), F.col("calendar_date"))).over(earlier))
+        .withColumn("previous_business_day", F.max(business_day).over(earlier))
     )
 
 

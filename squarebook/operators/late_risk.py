@@ -36,17 +36,10 @@ class LateRiskModel:
     @classmethod
     def fit(cls, arrivals: DataFrame, feature: str = "counterparty") -> "LateRiskModel":
         """Learn from rows of :func:`first_arrivals`. All sums are exact, so the same input gives the same model."""
-        trades, late = F.col("trades"), F.col("late")
-        counts = checkpointed(arrivals.groupBy(feature).agg(F.count("*").alias("trades"), F.count_if("was_late").alias("late")))
-        moments = counts.agg(
-            F.count("*"),
-            F.sum(trades),
-            F.sum(late),
-            F.sum(trades.cast("decimal(18,0)") * trades),
-            F.sum((late / trades * late).cast("decimal(28,9)")),
-        ).first()
-        share, prior_trades = _fit_prior(*(float(value or 0) for value in moments))
-        probability = (late + share * prior_trades) / (trades + prior_trades)
+        counts = arrivals.groupBy(feature).agg(F.count("*").alias("trades"), F.count_if("was_late").alias("late"))
+        counts = checkpointed(counts)
+        share, prior_trades = _fit_prior(counts)
+        probability = (F.col("late") + share * prior_trades) / (F.col("trades") + prior_trades)
         return cls(feature, counts.select(feature, probability.alias("late_probability")), share)
 
     def score(self, trades: DataFrame) -> DataFrame:
@@ -55,8 +48,16 @@ class LateRiskModel:
         return scored.fillna({"late_probability": self.overall_share})
 
 
-def _fit_prior(groups: float, trades: float, late: float, squared_sizes: float, weighted_squares: float) -> tuple[float, float]:
+def _fit_prior(counts: DataFrame) -> tuple[float, float]:
     """The prior's mean and its weight in trades, from the analysis-of-variance estimate of intraclass correlation."""
+    moments = counts.selectExpr(
+        "count(*)",
+        "sum(trades)",
+        "sum(late)",
+        "sum(CAST(trades AS DECIMAL(18, 0)) * trades)",
+        "sum(CAST(late / trades * late AS DECIMAL(28, 9)))",
+    )
+    groups, trades, late, squared_sizes, weighted_squares = (float(value or 0) for value in moments.first())
     share = late / trades if trades else 0.0
     if groups < 2 or trades == groups or share in (0.0, 1.0):
         return share, 1.0

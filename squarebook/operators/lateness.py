@@ -1,12 +1,12 @@
 """What late-arriving trades do to the positions that were reported without them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squarebook.functions.clock import days_late
 from squarebook.functions.money import TOTAL, difference, on_side, or_zero, signed_usd, total
 from squarebook.operators.daily_series import DAY_KEY, up_to_date
-from squarebook.operators.positions import carry_forward, net_flow, official_days, on_calendar
+from squarebook.operators.positions import carry_forward, first_opening, net_flow, official_days, on_calendar
 from squarebook.operators.ranking import latest
 from squarebook.operators.running import sum_before
 from squarebook.operators.trades import VERSION_KEY, daily_flows, is_confirmed, stage_trades
@@ -83,27 +83,32 @@ def closings_as_known(blotter: DataFrame, snapshot: DataFrame) -> DataFrame:
     trading_days = days.where("is_trading_day").select(F.col("snapshot_date").alias("trade_date"), "currency")
     spells = _confirmed_spells(blotter).join(trading_days, ["trade_date", "currency"], "left_semi")
 
+    def step(day: Column, known: Column, final: Column) -> Column:
+        return F.struct(day.alias("snapshot_date"), known.alias("known"), final.alias("final"))
+
     usd, nothing = F.col("usd"), F.lit(0).cast(TOTAL)
-    superseded = F.col("known_until").isNotNull()
-    steps = [
-        (F.greatest("trade_date", "known_from"), usd, nothing),
-        (F.greatest("trade_date", "known_until"), F.when(superseded, -usd), F.when(~superseded, usd)),
-    ]
-    as_rows = [F.struct(day.alias("snapshot_date"), known.alias("known"), final.alias("final")) for day, known, final in steps]
-    timeline = spells.select("currency", F.inline(F.array(*as_rows))).unionByName(
-        days.select(*DAY_KEY, "snapshot_opening", F.lit(True).alias("on_calendar")), allowMissingColumns=True
-    )
-    moves = timeline.groupBy(DAY_KEY).agg(
-        total("known").alias("known"),
-        total("final").alias("final"),
-        F.max("snapshot_opening").alias("snapshot_opening"),
-        F.max("on_calendar").alias("on_calendar"),
+    became_known = step(F.greatest("trade_date", "known_from"), known=usd, final=nothing)
+    was_superseded = step(F.greatest("trade_date", "known_until"), known=-usd, final=nothing)
+    still_stands = step(F.col("trade_date"), known=nothing, final=usd)
+    fate = F.when(F.col("known_until").isNull(), still_stands).otherwise(was_superseded)
+    moves = (
+        spells.select("currency", F.inline(F.array(became_known, fate)))
+        .unionByName(days.select(*DAY_KEY, "snapshot_opening", "is_trading_day"), allowMissingColumns=True)
+        .groupBy(DAY_KEY)
+        .agg(
+            total("known").alias("known"),
+            total("final").alias("final"),
+            F.max("snapshot_opening").alias("snapshot_opening"),
+            (F.count("is_trading_day") > 0).alias("on_calendar"),
+        )
     )
-    # No step is dated before its trade's calendar day, so a currency's first row here is its first snapshot row.
-    seed = F.first("snapshot_opening").over(up_to_date())
-    closings = [(seed + F.sum(name).over(up_to_date())).cast(TOTAL).alias(f"{name}_closing") for name in ("known", "final")]
+
+    def closing(view: str) -> Column:
+        # No step is dated before its trade's calendar day, so a currency's first row here is its first snapshot row.
+        return (first_opening() + F.sum(view).over(up_to_date())).cast(TOTAL).alias(f"{view}_closing")
+
     return (
-        moves.select(*DAY_KEY, *closings, "on_calendar")
+        moves.select(*DAY_KEY, closing("known"), closing("final"), "on_calendar")
         .where("on_calendar")
         .drop("on_calendar")
         .withColumn("restatement_usd", difference("final_closing", "known_closing"))

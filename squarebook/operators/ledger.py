@@ -13,6 +13,7 @@ from squarebook.operators.daily_series import by_date, up_to_date
 from squarebook.operators.running import sum_before, with_running
 from squarebook.operators.slices import Slices
 from squarebook.policy import ALERT_COOLDOWN, AMENDMENT, DESK_LIMITS, END_OF_DAY, REVERSAL, Limits
+from squarebook.session import checkpointed
 
 EVENT_ORDER = ["publish_time", "event_seq"]
 POSITION_EVENT_COLUMNS = ["currency", *EVENT_ORDER, "amount_usd"]
@@ -82,11 +83,9 @@ def explain_gap(record: DataFrame, live: DataFrame, ledger: DataFrame, cutoff: d
         .groupBy("currency")
         .agg(F.count("*").alias("post_cutoff_events"), total("amount_usd").alias("post_cutoff_usd"))
     )
-    sides = (
-        record.select("currency", F.col("position_usd").alias("eod_position_usd"))
-        .join(live.select("currency", F.col("position_usd").alias("live_position_usd"), "event_count"), "currency", "full")
-        .join(since, "currency", "full")
-    )
+    then = record.select("currency", F.col("position_usd").alias("eod_position_usd"))
+    now = live.select("currency", F.col("position_usd").alias("live_position_usd"), "event_count")
+    sides = then.join(now, "currency", "full").join(since, "currency", "full")
     gap = difference("live_position_usd", "eod_position_usd")
     return sides.withColumns({name: or_zero(name) for name in sides.columns[1:]}).select(
         "currency",
@@ -110,9 +109,9 @@ def positions_as_known(ledger: DataFrame, dates: Sequence[date], cutoff: time =
     def each_date_from(day: Column) -> Column:
         return F.explode(F.filter(F.lit(dates), lambda candidate: candidate >= day))
 
-    in_scope = (F.col("trade_date") <= dates[-1]) & (F.col("publish_time") <= moment(datetime.combine(dates[-1], cutoff)))
+    last_cutoff = moment(datetime.combine(dates[-1], cutoff))
     positions = (
-        ledger.where(in_scope)
+        ledger.where((F.col("trade_date") <= dates[-1]) & (F.col("publish_time") <= last_cutoff))
         .withColumn("reported_on", reporting_date(F.col("publish_time"), cutoff))
         .groupBy(
             "currency",
@@ -203,6 +202,9 @@ def limit_alerts(
     if last_fired is not None:
         candidates = candidates.where(last_fired.isNull() | (F.col("publish_time") >= last_fired + interval(cooldown)))
     candidates = candidates.where(beyond_limits(position, limits)).select("currency", *EVENT_ORDER, position)
+    if slices.any_hot:
+        # The cooldown reads the rows twice if a key is hot.
+        candidates = checkpointed(candidates)
     return (
         with_blocked_by(candidates, slices, cooldown)
         .where(F.col("blocked_by").isNull())

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from squarebook.functions.clock import reporting_date
 from squarebook.functions.findings import names_that_hold
-from squarebook.functions.money import TOTAL, or_zero, signed_usd
+from squarebook.functions.money import TOTAL, or_zero, signed_usd, total
 from squarebook.operators.ledger import EVENT_ORDER
 from squarebook.operators.running import max_before, min_overall, sum_before, with_running
 from squarebook.operators.slices import Slices
-from squarebook.operators.trades import current_versions, is_confirmed, stage_trades
+from squarebook.operators.trades import current_bookings, is_confirmed
 from squarebook.policy import AMENDMENT, CONFIRMATION, END_OF_DAY, EVENT_TYPES, REVERSAL
 
 ROUNDING_DIFFERENCE_USD = Decimal("0.05")
@@ -74,10 +74,10 @@ def corrections_after_freeze(ledger: DataFrame, cutoff: time = END_OF_DAY) -> Da
 
 def match_with_blotter(ledger: DataFrame, blotter: DataFrame) -> DataFrame:
     """Trades whose signed dollars differ between the blotter's current version and the ledger's events."""
-    booked = stage_trades(current_versions(blotter)).select(
+    booked = current_bookings(blotter).select(
         "trade_ref", "status", or_zero(F.when(is_confirmed(), signed_usd())).alias("blotter_usd")
     )
-    summed = ledger.groupBy(F.col("trade_id").alias("trade_ref")).agg(F.sum("amount_usd").cast(TOTAL).alias("ledger_usd"))
+    summed = ledger.groupBy(F.col("trade_id").alias("trade_ref")).agg(total("amount_usd").alias("ledger_usd"))
     outcome = (
         F.when(F.col("blotter_usd").isNull(), "missing_in_blotter")
         .when(F.col("ledger_usd").isNull(), "missing_in_ledger")

@@ -1,4 +1,4 @@
-"""Joining a large, possibly skewed table to a table with one row per key."""
+"""Joins between a large, possibly skewed table and one that may or may not be small enough to broadcast."""
 
 from collections.abc import Sequence
 
@@ -8,28 +8,38 @@ from pyspark.sql import functions as F
 from squarebook.operators.slices import SLICE, Slices
 
 BROADCAST_BYTES_SETTING = "spark.squarebook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``; ``how`` is an inner or a left kind of join.
+    """Join ``rows`` to ``lookup``, which has one row per key; ``how`` is an inner or a left kind of join.
 
     The lookup is measured first. If it is small it is broadcast, and ``rows`` are not shuffled at all. Otherwise
-    both sides are shuffled, with each hot key spread over tasks by its ``spread_by`` columns. Leave those out only
-    if no key of ``rows`` can be hot.
+    both sides are shuffled, with each hot key spread over tasks by its ``spread_by`` columns.
     """
     on = list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    if not spread_by or not (slices := Slices.of(rows, on, spread_by)).any_hot:
+    slices = Slices.of(rows, on, spread_by)
+    if not slices.any_hot:
         return rows.join(lookup, on, how)
     return slices.assign(rows).join(slices.replicate(lookup), [*on, SLICE], how).drop(SLICE)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Only the ``rows`` that match ``wanted`` in its columns, if a broadcast can find them; otherwise all rows.
+
+    Use it ahead of a step that is right either way, to spare that step the shuffle of a whole table.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(rows.columns)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough to broadcast, taking their length as JSON for their size."""
     allowed = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
     return (size or 0) <= allowed

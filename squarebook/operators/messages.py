@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squarebook.functions.clock import EPOCH, moment
+from squarebook.functions.findings import computed_once, first_that_holds
 from squarebook.functions.json_text import (
     exact_amount,
     explode_members,
@@ -21,7 +22,11 @@ from squarebook.sources.schemas import BIGINT, DATE, TIMESTAMP
 EVENT_FIELDS = ["trade_id", "event_type", "currency", "amount_usd", "trade_date", "counterparty", "event_ts"]
 # In the order in which they are checked.
 REQUIRED_FIELDS = [name for name in EVENT_FIELDS if name != "counterparty"]
-EXPECTED_TYPES = {name: ["string"] for name in EVENT_FIELDS} | {"amount_usd": ["number"], "counterparty": ["string", "null"]}
+EXPECTED_TYPES = {
+    **{name: ["string"] for name in EVENT_FIELDS},
+    "amount_usd": ["number"],
+    "counterparty": ["string", "null"],
+}
 
 _INSTANT_SHAPE = rf"{DATE_SHAPE}T{TIME_SHAPE}\.\d{{3}}Z"
 
@@ -33,16 +38,18 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def validate(messages: DataFrame) -> DataFrame:
     """Add the typed event fields of each ``body``, and for an invalid one the ``reason`` and the ``field`` at fault."""
-
-    def fault(reason: Column, field: str | None) -> Column:
-        return F.struct(reason.alias("reason"), F.lit(field).cast("string").alias("field"))
-
-    first_fault = F.when(F.col("members").isNull(), fault(F.lit("not_json_object"), None))
-    for name in REQUIRED_FIELDS:
-        reason = F.when(member(name).isNull(), "missing_field").otherwise("bad_value")
-        first_fault = first_fault.when(F.col(name).isNull(), fault(reason, name))
-    typed = with_members(messages, "body").withColumns(_typed_fields()).withColumn("fault", first_fault)
-    return typed.select(*messages.columns, *EVENT_FIELDS, "fault.reason", "fault.field")
+    is_object = F.col("members").isNotNull()
+    field = F.when(is_object, first_that_holds(**{name: F.col(name).isNull() for name in REQUIRED_FIELDS}))
+    reason = first_that_holds(
+        not_json_object=~is_object,
+        bad_value=member(F.col("field")).isNotNull(),
+        missing_field=F.col("field").isNotNull(),
+    )
+    return (
+        _with_typed_fields(messages)
+        .withColumn("field", field)
+        .select(*messages.columns, *EVENT_FIELDS, computed_once(reason).alias("reason"), "field")
+    )
 
 
 def valid_events(validated: DataFrame) -> DataFrame:
@@ -57,26 +64,24 @@ def dead_letters(validated: DataFrame) -> DataFrame:
 
 
 def format_repairs(letters: DataFrame) -> DataFrame:
-    """New bodies (``message_id``, ``body``) for dead letters whose only faults are unambiguous slips of format.
+    """A new ``body`` for each dead letter's ``message_id``, with its unambiguous slips of format put right.
 
     These are an event type in another case or padded, a plain amount in quotes, a date as the number yyyyMMdd, a
     time as epoch seconds, and a missing trade id that the publisher did set as the ordering key. Anything that would
-    take a guess, such as 03/06/2025 or "1.250,00", is left to operations staff.
+    take a guess, such as 03/06/2025 or "1.250,00", leaves the new body invalid, for operations staff to look into.
     """
-    event_type = F.lower(F.trim(string_value(member("event_type"))))
-    compact_date = F.regexp_replace(number_text(member("trade_date")), r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
-    epoch_seconds = cast_if_shaped(number_text(member("event_ts")), r"\d{10}", BIGINT)
-    fallbacks = {
-        "trade_id": F.when(member("trade_id").isNull(), _non_empty(F.col("ordering_key"))),
-        "event_type": F.when(event_type.isin(*EVENT_TYPES), event_type),
-        "amount_usd": strict_cast(string_value(member("amount_usd")), AMOUNT),
+    compact_date = F.regexp_replace(number_text(_sent("trade_date")), r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3")
+    epoch_seconds = cast_if_shaped(number_text(_sent("event_ts")), r"\d{10}", BIGINT)
+    repaired = {
+        "trade_id": F.when(_sent("trade_id").isNull(), F.col("ordering_key")),
+        "event_type": F.lower(F.trim(string_value(_sent("event_type")))),
+        "amount_usd": strict_cast(string_value(_sent("amount_usd")), AMOUNT),
         "trade_date": strict_cast(compact_date, DATE),
         "event_ts": moment(EPOCH) + F.make_dt_interval(secs=epoch_seconds),
     }
-    fields = {name: F.coalesce(value, fallbacks.get(name, F.lit(None))) for name, value in _typed_fields().items()}
-    body = F.to_json(F.struct(*EVENT_FIELDS), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
-    repaired = with_members(letters, "body").withColumns(fields).dropna(subset=REQUIRED_FIELDS)
-    return repaired.select("message_id", body.alias("body"))
+    fields = [F.coalesce(name, repaired[name]).alias(name) if name in repaired else name for name in EVENT_FIELDS]
+    body = F.to_json(F.struct(*fields), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
+    return _with_typed_fields(letters).select("message_id", body.alias("body"))
 
 
 def member_inventory(messages: DataFrame) -> DataFrame:
@@ -97,19 +102,22 @@ def member_inventory(messages: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields() -> dict[str, Column]:
-    """The event's fields from the ``members`` column; each is null unless its member is valid."""
-    text = {name: string_value(member(name)) for name in EVENT_FIELDS}
-    return {
-        "trade_id": _non_empty(text["trade_id"]),
+def _with_typed_fields(messages: DataFrame) -> DataFrame:
+    """Add the body's ``members`` and the event's fields, each of which is null unless its member is valid."""
+    text = {name: string_value(_sent(name)) for name in EVENT_FIELDS}
+    typed = {
+        "trade_id": F.nullif(text["trade_id"], F.lit("")),
         "event_type": F.when(text["event_type"].isin(*EVENT_TYPES), text["event_type"]),
-        "currency": _non_empty(text["currency"]),
-        "amount_usd": exact_amount(number_text(member("amount_usd"))),
+        "currency": F.nullif(text["currency"], F.lit("")),
+        "amount_usd": exact_amount(number_text(_sent("amount_usd"))),
         "trade_date": strict_cast(text["trade_date"], DATE),
         "counterparty": text["counterparty"],
         "event_ts": cast_if_shaped(text["event_ts"], _INSTANT_SHAPE, TIMESTAMP),
     }
+    sent = {f"_sent_{name}": member(name) for name in EVENT_FIELDS}
+    return with_members(messages, "body").withColumns(sent).withColumns(typed)
 
 
-def _non_empty(text: Column) -> Column:
-    return F.when(text != "", text)
+def _sent(name: str) -> Column:
+    """A member of the body, in the output of :func:`_with_typed_fields`."""
+    return F.col(f"_sent_{name}")

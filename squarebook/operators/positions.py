@@ -9,8 +9,8 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squarebook.functions.money import TOTAL, or_zero, total
-from squarebook.operators.daily_series import DAY_KEY, by_date, up_to_date
+from squarebook.functions.money import TOTAL, or_zero
+from squarebook.operators.daily_series import DAY_KEY, by_date, join_by_day, up_to_date
 from squarebook.operators.trades import daily_flows
 
 FLOW_COLUMNS = ["net_buys_usd", "net_sells_usd", "confirmed_trade_count"]
@@ -38,9 +38,14 @@ def official_days(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def with_official_figures(positions: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Put the snapshot's figures beside a stored position table, as reconciliation needs them."""
+    return join_by_day(positions, official_days(snapshot))
+
+
 def on_calendar(flows: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Every snapshot row with that day's flows, 0 where there are none. Flows off the calendar are left out."""
-    days = official_days(snapshot).join(flows.withColumnRenamed("trade_date", "snapshot_date"), DAY_KEY, "left")
+    days = join_by_day(official_days(snapshot), flows.withColumnRenamed("trade_date", "snapshot_date"))
     return days.withColumns({name: or_zero(name) for name in FLOW_COLUMNS})
 
 
@@ -95,33 +100,6 @@ def carry_one_step(days: DataFrame) -> DataFrame:
     )
 
 
-def flow_changes(withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    """How daily flows change when the confirmed trades ``withdrawn`` give way to those ``added``."""
-    taken_back = daily_flows(withdrawn).withColumns({name: -F.col(name) for name in FLOW_COLUMNS})
-    return (
-        daily_flows(added)
-        .unionByName(taken_back)
-        .groupBy("trade_date", "currency")
-        .agg(
-            total("net_buys_usd").alias("net_buys_usd"),
-            total("net_sells_usd").alias("net_sells_usd"),
-            F.sum("confirmed_trade_count").alias("confirmed_trade_count"),
-        )
-    )
-
-
-def restate(positions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of :func:`daily_positions` that come out differently once the flow ``changes`` are added."""
-    figures = F.struct(*AMOUNT_COLUMNS, "confirmed_trade_count")
-    changes = changes.select(F.col("trade_date").alias("snapshot_date"), "currency", F.struct(*FLOW_COLUMNS).alias("_by"))
-    days = (
-        positions.withColumn("_before", figures)
-        .join(changes, DAY_KEY, "left")
-        .withColumns({name: F.col(name) + or_zero(F.col("_by")[name]) for name in FLOW_COLUMNS})
-    )
-    return carry_forward(days).where(figures != F.col("_before")).select(positions.columns)
-
-
 def off_calendar(trades: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Daily flows of confirmed ``trades`` that no position includes, with the reason."""
     days = official_days(snapshot).select(F.col("snapshot_date").alias("trade_date"), "currency", "is_trading_day")

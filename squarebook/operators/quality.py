@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squarebook.functions.money import or_zero
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -39,7 +41,8 @@ class Unique:
     name = "unique"
 
 
-Check = NotNull | AcceptedValues | Unique
+RowCheck = NotNull | AcceptedValues
+Check = RowCheck | Unique
 
 
 class DataQualityError(RuntimeError):
@@ -49,30 +52,38 @@ class DataQualityError(RuntimeError):
 def run_checks(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     """One row per declared check with its number of ``failures``. A failing check does not affect the others.
 
-    All row-level checks of a model share one pass over it.
+    A model is read once for all its row-level checks and its first uniqueness check, and once for each further one.
     """
     results = []
     for model, declared in checks.items():
-        rows = models[model]
-        per_row = {check: F.count_if(check.fails()) for check in declared if not isinstance(check, Unique)}
-        if per_row:
-            results.append(_tally(model, rows, per_row))
-        for check in declared:
-            if isinstance(check, Unique):
-                values = rows.where(F.col(check.column).isNotNull()).groupBy(check.column).agg(F.count("*").alias("_uses"))
-                results.append(_tally(model, values, {check: F.count_if(F.col("_uses") > 1)}))
+        per_row = [check for check in declared if not isinstance(check, Unique)]
+        first, *further = [check for check in declared if isinstance(check, Unique)] or [None]
+        results.append(_tally(model, models[model], per_row, first))
+        results += [_tally(model, models[model], [], unique) for unique in further]
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
-def require(model: str, rows: DataFrame, checks: Sequence[Check]) -> None:
-    """Raise :class:`DataQualityError` unless ``rows`` pass all ``checks``."""
-    failed = [result for result in run_checks({model: rows}, {model: checks}).collect() if not result.passed]
-    if failed:
-        details = ", ".join(f"{result.test}({result.column_name}): {result.failures}" for result in failed)
-        raise DataQualityError(f"{model} has failures in {details}")
+def failed_checks(results: DataFrame) -> list[str]:
+    """A line of text for each failed check among the ``results`` of :func:`run_checks`."""
+    text = F.format_string("%s.%s fails %s %d times", "model", "column_name", "test", "failures")
+    # At most one row per declared check.
+    return sorted(row[0] for row in results.where("NOT passed").select(text).collect())
 
 
-def _tally(model: str, rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
+def require(model: str, rows: DataFrame, checks: Sequence[Check]) -> None:
+    """Raise :class:`DataQualityError` unless ``rows`` pass all ``checks``."""
+    if failed := failed_checks(run_checks({model: rows}, {model: checks})):
+        raise DataQualityError("; ".join(failed))
+
+
+def _tally(model: str, rows: DataFrame, per_row: Sequence[RowCheck], unique: Unique | None) -> DataFrame:
+    failures = {check: F.count_if(check.fails()) for check in per_row}
+    if unique:
+        # The row-level counts ride along with the grouping that uniqueness needs.
+        subtotals = [count.alias(f"_failures_{place}") for place, count in enumerate(failures.values())]
+        rows = rows.groupBy(unique.column).agg(F.count(unique.column).alias("_uses"), *subtotals)
+        failures = {check: or_zero(F.sum(f"_failures_{place}")) for place, check in enumerate(failures)}
+        failures[unique] = F.count_if(F.col("_uses") > 1)
     outcomes = [
         F.struct(F.lit(check.column).alias("column_name"), F.lit(check.name).alias("test"), count.alias("failures"))
         for check, count in failures.items()

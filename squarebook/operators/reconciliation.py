@@ -9,6 +9,8 @@ from squarebook.functions.money import TOTAL, difference, total
 from squarebook.operators.daily_series import DAY_KEY, by_date, in_runs
 from squarebook.operators.positions import net_flow
 
+# The types that a difference from the snapshot's closing can have, and the type of a gap in the computed chain.
+CLOSING_BREAKS = ("opening_and_flows_break", "closing_and_flows_break", "opening_break", "closing_break")
 CHAIN_BREAK = "integrity_chain_break"
 
 # Name in the reconciliation -> column of the position table.
@@ -34,7 +36,9 @@ def break_type() -> Column:
         .otherwise("flows_break")
     )
     balances_only = (
-        F.when(differs["opening"], "opening_break").when(differs["closing"], "closing_break").otherwise("snapshot_unknown")
+        F.when(differs["opening"], "opening_break")
+        .when(differs["closing"], "closing_break")
+        .otherwise("snapshot_unknown")
     )
     return F.when(differs["net_buys"] | differs["net_sells"], with_flows).otherwise(balances_only)
 
@@ -53,8 +57,8 @@ def reconcile(positions: DataFrame, tolerance: Decimal | int = 0) -> DataFrame:
     against_snapshot = F.col("break_type") != CHAIN_BREAK
     figures = []
     for name, computed in _FIGURES.items():
-        official = f"snapshot_{name}"
-        figures += [F.col(computed).alias(f"computed_{name}"), F.when(against_snapshot, F.col(official)).alias(official)]
+        figures.append(F.col(computed).alias(f"computed_{name}"))
+        figures.append(F.when(against_snapshot, F.col(f"snapshot_{name}")).alias(f"snapshot_{name}"))
     return (
         _with_previous_day(positions)
         .select("*", F.inline(findings))

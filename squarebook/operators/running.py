@@ -5,7 +5,7 @@ It reduces each slice of a hot key to one summary row, runs the same calculation
 that result into the slice's rows. The table is shuffled once, as it would be for the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -86,38 +86,44 @@ def following(*columns: str) -> Measure:
     return Measure(F.struct(*columns), lambda v, frames: F.lead(v).over(frames.ordered), F.min_by, F.coalesce)
 
 
-def with_running(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
-    """Add one column per measure, computed per ``slices.keys`` in ``slices.order``."""
+def with_running(rows: DataFrame, slices: Slices, distinct: bool = False, **measures: Measure) -> DataFrame:
+    """Add one column per measure, computed per ``slices.keys`` in ``slices.order``.
+
+    With ``distinct``, rows that are equal in keys and order are taken to be copies, and only one of them is kept.
+    """
     if not slices.any_hot:
-        frames = _Frames.over(slices.keys, slices.order)
-        return rows.withColumns({name: measure.over(measure.value, frames) for name, measure in measures.items()})
+        return _within(rows, slices.keys, slices.order, distinct, measures)
+
+    hot, sliced = slices.hot_rows(rows), slices.assign(rows)
+    if distinct:
+        # No fence can part the copies of one row, so partial aggregation collapses them before they meet in a slice.
+        hot = hot.distinct()
+        sliced = slices.other_rows(rows).unionByName(hot)
 
     slice_key = [*slices.keys, SLICE]
-    within, across = _Frames.over(slice_key, slices.order), _Frames.over(slices.keys, [SLICE])
-    place = F.struct(*slices.order)
-    carried = (
-        slices.hot_rows(rows)
-        .groupBy(*slice_key)
-        .agg(*(measure.summarise(measure.value, place).alias(name) for name, measure in measures.items()))
-        .select(*slice_key, *(measure.over(F.col(name), across).alias(f"_{name}") for name, measure in measures.items()))
+    place, across = F.struct(*slices.order), _Frames.over(slices.keys, [SLICE])
+    summaries = [measure.summarise(measure.value, place).alias(name) for name, measure in measures.items()]
+    from_other_slices = [measure.over(F.col(name), across).alias(f"_{name}") for name, measure in measures.items()]
+    carried = hot.groupBy(slice_key).agg(*summaries).select(F.struct(slice_key).alias("_slice_key"), *from_other_slices)
+    merged = [measure.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, measure in measures.items()]
+    return (
+        _within(sliced, slice_key, slices.order, distinct, measures)
+        # One row per slice of a hot key, and the number of those is bounded by MAX_SLICES.
+        .join(F.broadcast(carried), F.struct(slice_key) == F.col("_slice_key"), "left")
+        .select(*rows.columns, *merged)
     )
-    merged = [
-        measure.merge(measure.over(measure.value, within), F.col(f"_{name}")).alias(name)
-        for name, measure in measures.items()
-    ]
-    # One row per slice of a hot key, and the number of those is capped.
-    return slices.assign(rows).join(F.broadcast(carried), slice_key, "left").select(*rows.columns, *merged)
-
-
-def without_copies(rows: DataFrame, slices: Slices) -> DataFrame:
-    """One row for each key and place in the order, ready for :func:`with_running`."""
-    if slices.any_hot:
-        # No fence can part copies of one row, so they are collapsed by partial aggregation before any shuffle.
-        return rows.dropDuplicates([*slices.keys, *slices.order])
-    # Without hot keys, the shuffle and sort that the measures need put copies next to each other for free.
-    place = F.struct(*slices.order)
-    is_copy = place.eqNullSafe(F.lag(place).over(Window.partitionBy(*slices.keys).orderBy(*slices.order)))
-    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+
+def _within(
+    rows: DataFrame, partition: Sequence[str], order: Sequence[str], distinct: bool, measures: Mapping[str, Measure]
+) -> DataFrame:
+    frames = _Frames.over(partition, order)
+    if distinct:
+        # The sort that the measures need puts copies next to each other, so dropping them takes no shuffle.
+        place = F.struct(*order)
+        is_copy = place.eqNullSafe(F.lag(place).over(frames.ordered))
+        rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+    return rows.withColumns({name: measure.over(measure.value, frames) for name, measure in measures.items()})
 
 
 def _add(within: Column, carried: Column) -> Column:

@@ -22,7 +22,7 @@ DEFAULT_SLICE_ROWS = 150_000
 
 # Slices grow beyond the setting rather than exceed this number, which bounds the sample and all that is broadcast.
 MAX_SLICES = 65_536
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -48,15 +48,15 @@ class Slices:
             return cls(keys, order)
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        # Fetching the fences fixes them: every branch of a plan and every retried task must use the same ones.
         fences = (
-            rows.select(*keys, F.struct(*order).alias("_fence"))
+            rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("_fence"))
             .sample(fraction=stride / slice_rows, seed=0)
-            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_fence")))
+            .withColumn("_place", F.row_number().over(Window.partitionBy("_key").orderBy("_fence")))
             .where(F.col("_place") % stride == 0)
-            .groupBy(*keys)
+            .groupBy("_key")
             .agg(F.sort_array(F.collect_set("_fence")).alias("_fences"))
         )
+        # Fetching the fences fixes them: every branch of a plan and every retried task must use the same ones.
         fixed = fences.toArrow()
         if fixed.num_rows == 0:
             return cls(keys, order)
@@ -65,22 +65,29 @@ class Slices:
 
     @property
     def any_hot(self) -> bool:
-        """Whether any key is cut."""
+        """Whether any key is cut. The methods below apply only if so."""
         return self.fences is not None
 
-    def hot_rows(self, rows: DataFrame) -> DataFrame:
-        """Only the rows of hot keys, with their slice."""
-        return self._locate(rows.join(F.broadcast(self.fences), self.keys))
+    def with_fences(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the ``_fences`` of their key. Keys compare as structs, so a null key can be hot too."""
+        return rows.join(F.broadcast(self.fences), F.struct(*self.keys) == F.col("_key"), how).drop("_key")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """All rows with their slice, which is 0 throughout a key that is not hot."""
-        return self._locate(rows.join(F.broadcast(self.fences), self.keys, "left"))
+        return self._locate(self.with_fences(rows, "left"))
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of hot keys, with their slice."""
+        return self._locate(self.with_fences(rows))
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of keys that are not hot, with their slice."""
+        return self.with_fences(rows, "left_anti").withColumn(SLICE, F.lit(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every slice of its key."""
-        last_slice = F.coalesce(F.array_size("_fences"), F.lit(0))
-        fenced = rows.join(F.broadcast(self.fences), self.keys, "left")
-        return fenced.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice))).drop("_fences")
+        every_slice = F.sequence(F.lit(0), F.coalesce(F.array_size("_fences"), F.lit(0)))
+        return self.with_fences(rows, "left").withColumn(SLICE, F.explode(every_slice)).drop("_fences")
 
     def _locate(self, fenced: DataFrame) -> DataFrame:
         """Binary search in each row's fences, one projection per step so that it stays in generated code."""

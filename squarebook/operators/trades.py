@@ -54,6 +54,11 @@ def current_versions(blotter: DataFrame, tie_break: Sequence[str] = ()) -> DataF
     return latest(blotter, ["trade_ref"], ["ingested_at", *tie_break])
 
 
+def current_bookings(blotter: DataFrame) -> DataFrame:
+    """Each trade's latest version, of any status or none, staged and cut down to the columns of a confirmed trade."""
+    return stage_trades(current_versions(blotter)).select(CONFIRMED_COLUMNS)
+
+
 def deduplicate(blotter: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """One staged record per trade. A trade whose latest version has no status is left out altogether."""
     return stage_trades(current_versions(blotter, tie_break).where(F.col("status").isNotNull()))

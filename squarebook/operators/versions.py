@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 
 from squarebook.functions.clock import moment
 from squarebook.functions.money import AMOUNT, or_zero, signed_usd
-from squarebook.operators.running import (
-    Measure,
-    following,
-    previous,
-    sum_after,
-    sum_before,
-    with_running,
-    without_copies,
-)
+from squarebook.operators.running import Measure, following, previous, sum_after, sum_before, with_running
 from squarebook.operators.slices import Slices
 from squarebook.operators.trades import VERSION_KEY, is_confirmed, stage_trades
 from squarebook.policy import CONFIRMED
@@ -26,8 +18,7 @@ AUDITED_FIELDS = ("amount_local", "currency", "rate", "side", "status", "trade_d
 
 def distinct_versions(blotter: DataFrame, **measures: Measure) -> DataFrame:
     """Every version once, with ``measures`` taken over its trade's versions in order of arrival."""
-    slices = Slices.of(blotter, ["trade_ref"], ["ingested_at"])
-    return with_running(without_copies(blotter, slices), slices, **measures)
+    return with_running(blotter, Slices.of(blotter, ["trade_ref"], ["ingested_at"]), distinct=True, **measures)
 
 
 def version_history(blotter: DataFrame) -> DataFrame:

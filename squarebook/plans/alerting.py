@@ -4,8 +4,10 @@ import json
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from squarebook.operators.alert_history import compare_state_with_log
 from squarebook.operators.alerts import (
@@ -16,11 +18,10 @@ from squarebook.operators.alerts import (
     check_stale,
     past_cooldown,
 )
-from squarebook.operators.positions import daily_positions
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, DESK_STALE_RULE, Limits, StaleRule
-from squarebook.session import cached
+from squarebook.session import side_by_side
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE
-from squarebook.sources.tables import Table
+from squarebook.sources.tables import Commit, Table
 
 EVENT_KEY = ["triggered_at", *ALERT_KEY]
 
@@ -52,24 +53,23 @@ class AlertDesk:
 
     def run(
         self,
+        positions: DataFrame,
         trades: DataFrame,
         snapshot: DataFrame,
         now: datetime,
         limits: Limits = DESK_LIMITS,
         stale_rule: StaleRule = DESK_STALE_RULE,
     ) -> DataFrame:
-        """Run all three checks on confirmed ``trades`` and the official ``snapshot``, and return what fires.
+        """Run all three checks on the computed ``positions`` and their confirmed ``trades``, and return what fires.
 
-        Carry-forward breaks are sought in the official positions, since the computed chain cannot have any.
+        Carry-forward breaks are sought in the official ``snapshot``, since the computed chain cannot have any.
         """
-        today = now.date()
-        with cached(trades), cached(daily_positions(trades, snapshot)) as positions:
-            alerts = (
-                check_limits(positions, trades, today, limits)
-                .unionByName(check_carry_forward(snapshot))
-                .unionByName(check_stale(positions, today, stale_rule))
-            )
-            return self.raise_alerts(alerts, now)
+        alerts = (
+            check_limits(positions, trades, now.date(), limits)
+            .unionByName(check_carry_forward(snapshot))
+            .unionByName(check_stale(positions, now.date(), stale_rule))
+        )
+        return self.raise_alerts(alerts, now)
 
     def raise_alerts(self, alerts: DataFrame, now: datetime) -> DataFrame:
         """Record those of the ``alerts`` that are past their cooldown at ``now``, and return them. Nothing is sent."""
@@ -104,31 +104,43 @@ class AlertDesk:
 
         delivered = {receipt.label for receipt in self.receipts.commits()}
         for run in self.outbox.commits():
-            if (label := f"run_{run.number}") not in delivered:
+            if _label_of(run) not in delivered:
                 messages = self.outbox.read_commits([run])
                 messages.select("message").foreachPartition(send_all)
-                self.receipts.append(messages.select(EVENT_KEY), label)
+                self.receipts.append(messages.select(EVENT_KEY), _label_of(run))
 
     def _finish_last_run(self) -> None:
         for run in self.outbox.commits()[-1:]:
-            label = f"run_{run.number}"
-            if self.state.find(label):
-                return
-            fired, log = self.outbox.read_commits([run]), self.current_log()
-            events = fired.join(log, EVENT_KEY, "left_anti").select(ALERT_EVENTS.fieldNames())
-            self.log.append(events if self.log.exists() else log.unionByName(events), label)
-            self.state.replace(advance_state(self.current_state(), fired).drop("action"), label)
+            side_by_side(self.outbox.spark, partial(self._add_to_log, run), partial(self._advance_state, run))
+
+    def _add_to_log(self, run: Commit) -> None:
+        if self.log.find(_label_of(run)):
+            return
+        fired, log = self.outbox.read_commits([run]), self.current_log()
+        logged_then = log.where(F.col("triggered_at") == fired.agg(F.max("triggered_at")).scalar())
+        events = fired.join(logged_then, EVENT_KEY, "left_anti").select(ALERT_EVENTS.fieldNames())
+        self.log.append(events if self.log.exists() else log.unionByName(events), _label_of(run))
+
+    def _advance_state(self, run: Commit) -> None:
+        if not self.state.find(_label_of(run)):
+            state = advance_state(self.current_state(), self.outbox.read_commits([run]))
+            self.state.replace(state.drop("action"), _label_of(run))
 
 
 def webhook_sender(url: str, timeout_seconds: float = 10) -> Callable[[str], None]:
     """A sender for :meth:`AlertDesk.deliver` that posts ``{"text": message}`` to a chat webhook, raising on failure."""
 
     def post(message: str) -> None:
-        request = urllib.request.Request(url, json.dumps({"text": message}).encode(), {"Content-Type": "application/json"})
+        payload = json.dumps({"text": message}).encode()
+        request = urllib.request.Request(url, payload, {"Content-Type": "application/json"})
         urllib.request.urlopen(request, timeout=timeout_seconds).close()
 
     return post
 
 
+def _label_of(run: Commit) -> str:
+    return f"run_{run.number}"
+
+
 def _stored_or(table: Table, earlier: DataFrame | None) -> DataFrame:
     return table.read() if earlier is None or table.exists() else earlier

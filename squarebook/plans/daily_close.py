@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from squarebook.operators.feeds import BLOTTER_FEED, LINE_KEY, SNAPSHOT_FEED, last_reported
 from squarebook.plans.loading import FeedTables
 from squarebook.plans.models import QualityReport, build_models, check_models
+from squarebook.session import side_by_side
 from squarebook.sources.csv_files import read_delivered_lines
 
 
@@ -22,8 +23,7 @@ def close_from_lines(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder
     """Load both feeds, build and publish the models, and check them. Running it again gives the same tables."""
     spark = blotter_lines.sparkSession
     trades, snapshots = FeedTables(spark, folder, BLOTTER_FEED), FeedTables(spark, folder, SNAPSHOT_FEED)
-    trades.load(blotter_lines)
-    snapshots.load(snapshot_lines)
+    side_by_side(spark, lambda: trades.load(blotter_lines), lambda: snapshots.load(snapshot_lines))
     models = build_models(trades.raw.read(), last_reported(snapshots.raw.read()), folder, tie_break=LINE_KEY)
     return Close(models, check_models(models, folder))
 

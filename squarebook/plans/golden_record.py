@@ -39,9 +39,10 @@ class GoldenRecord:
         A currency fails if, say, an event stamped before the cutoff reached the ledger only after the freeze.
         """
         live = live_positions(ledger) if live is None else live
-        report = self.reconciliation.replace(explain_gap(self.on(day), live, ledger, datetime.combine(day, self.cutoff)))
-        if unreconciled := report.where(~F.col("reconciled")).count():
-            logger.warning("%d currencies do not reconcile with %s; see %s", unreconciled, day, self.reconciliation.path)
+        gaps = explain_gap(self.on(day), live, ledger, datetime.combine(day, self.cutoff))
+        report = self.reconciliation.replace(gaps)
+        if failures := report.where("NOT reconciled").count():
+            logger.warning("%d currencies do not reconcile with %s; see %s", failures, day, self.reconciliation.path)
         return report
 
     def _missing_ranges(self, first: date, last: date) -> Iterator[tuple[date, date]]:

@@ -1,8 +1,11 @@
 """Loading delivered CSV files into raw tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators.feeds import LINE_KEY, Feed, accepted, check_records, rejected
+from squarebook.operators.lookup import narrowed_to
 from squarebook.session import cached
 from squarebook.sources.tables import Table
 
@@ -17,11 +20,10 @@ class FeedTables:
 
     def load(self, lines: DataFrame) -> None:
         """Store the ``lines`` that neither table holds yet, so a rerun or a restart loads no line twice."""
-        loaded = None
-        for table in (self.raw, self.quarantine):
-            if table.exists():
-                keys = table.read().select(LINE_KEY)
-                loaded = keys if loaded is None else loaded.union(keys)
-        with cached(check_records(lines, self.feed, skip=loaded)) as checked:
+        with cached(check_records(lines, self.feed, skip=self._loaded_among(lines))) as checked:
             self.raw.append(accepted(checked))
             self.quarantine.append(rejected(checked))
+
+    def _loaded_among(self, lines: DataFrame) -> DataFrame | None:
+        loaded = [table.read().select(LINE_KEY) for table in (self.raw, self.quarantine) if table.exists()]
+        return narrowed_to(reduce(DataFrame.union, loaded), lines.select("file_name").distinct()) if loaded else None

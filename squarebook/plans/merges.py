@@ -5,13 +5,15 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import moment
+from squarebook.functions.clock import interval, moment
+from squarebook.functions.findings import first_that_holds
 from squarebook.operators.feeds import LINE_KEY
 from squarebook.operators.ranking import latest
+from squarebook.operators.restatement import superseding
 from squarebook.operators.trades import (
     CONFIRMED_COLUMNS,
     confirmed,
-    current_versions,
+    current_bookings,
     ingested_between,
     is_confirmed,
     stage_trades,
@@ -20,49 +22,45 @@ from squarebook.policy import MERGE_LOOKBACK
 from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
 
-_DELIVERED_THROUGH = "delivered_through_"
-
 
 def merged_trades_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that the merges here maintain."""
     return KeyedTable(spark, f"{folder}/merged_trades", ["trade_ref"])
 
 
-def merge_lookback(table: KeyedTable, blotter: DataFrame, lookback: timedelta = MERGE_LOOKBACK, label: str = "") -> None:
+def merge_lookback(
+    table: KeyedTable, blotter: DataFrame, lookback: timedelta = MERGE_LOOKBACK, label: str = ""
+) -> None:
     """Upsert the confirmed trades that arrived no more than ``lookback`` before the table's newest row.
 
     Nothing is deleted, so a trade that is later reversed keeps its last merged row. The time filter can come before
-    the deduplication, and so reach the scan, because a trade's latest version passes it whenever any version does.
+    the deduplication and its shuffle, because a trade's latest version passes it whenever any version does.
     """
-    table.upsert(confirmed(ingested_between(blotter, _horizon(_newest_ingestion(table), lookback))), label)
+    table.upsert(confirmed(ingested_between(blotter, start=_horizon(table, lookback))), label)
+
 
+def newer_than_stored(table: KeyedTable, blotter: DataFrame) -> DataFrame:
+    """Each trade's latest version in ``blotter``, if it supersedes the trade's row in ``table`` or there is none."""
+    incoming = current_bookings(blotter)
+    return superseding(incoming, table.read_for(blotter.select("trade_ref")) if table.exists() else incoming.limit(0))
 
-def merge_with_deletes(table: KeyedTable, blotter: DataFrame, since: datetime | None = None, label: str = "") -> DataFrame:
+
+def merge_with_deletes(
+    table: KeyedTable, blotter: DataFrame, since: datetime | None = None, label: str = ""
+) -> DataFrame:
     """Bring ``table`` to what a full rebuild from ``blotter`` would give, and return the changes made.
 
     Only trades with a version at or after ``since`` are looked at; pass the point that the previous run had reached.
     """
-    incoming = stage_trades(current_versions(ingested_between(blotter, since))).select(CONFIRMED_COLUMNS)
-    stored = table.read() if table.exists() else incoming.limit(0)
-    old = F.col("_old")
-    action = (
-        F.when(old.isNull(), F.when(is_confirmed(), "insert"))
-        .when(~is_confirmed(), "delete")
-        .when(F.col("ingested_at") != old["ingested_at"], "update")
-    )
-    changes = (
-        incoming.join(stored.select("trade_ref", F.struct("usd_equivalent", "ingested_at").alias("_old")), "trade_ref", "left")
-        .withColumn("_action", action)
-        .where(F.col("_action").isNotNull())
-    )
-    is_delete = F.col("_action") == "delete"
-    return table.upsert(changes, label, delete_if=is_delete).select(
+    was_stored = F.col("_replaced").isNotNull()
+    changes = newer_than_stored(table, ingested_between(blotter, start=since)).where(was_stored | is_confirmed())
+    return table.upsert(changes, label, delete_if=~is_confirmed()).select(
         "trade_ref",
-        F.col("_action").alias("action"),
-        old["usd_equivalent"].alias("old_usd"),
-        F.when(~is_delete, F.col("usd_equivalent")).alias("new_usd"),
-        old["ingested_at"].alias("old_ingested_at"),
-        F.when(~is_delete, F.col("ingested_at")).alias("new_ingested_at"),
+        first_that_holds(delete=~is_confirmed(), update=was_stored, insert=~was_stored).alias("action"),
+        F.col("_replaced.usd_equivalent").alias("old_usd"),
+        F.when(is_confirmed(), F.col("usd_equivalent")).alias("new_usd"),
+        F.col("_replaced.ingested_at").alias("old_ingested_at"),
+        F.when(is_confirmed(), F.col("ingested_at")).alias("new_ingested_at"),
     )
 
 
@@ -73,39 +71,44 @@ def merge_deliveries(table: KeyedTable, records: DataFrame, lookback: timedelta
     record can only be merged on the day it becomes its trade's latest: the lookback horizon never moves back. And
     the horizon follows from those records alone, since one that is newer than the whole table is always merged.
     """
-    delivered_on = F.col("delivered_on")
-    label = table.last_label()
-    is_pending = delivered_on > date.fromisoformat(label.removeprefix(_DELIVERED_THROUGH)) if label else F.lit(True)
-
-    with cached(_takeovers(records).where(is_pending)) as takeovers:
-        newest_confirmed = F.max(F.when(is_confirmed(), F.col("ingested_at")))
+    last_delivery, record_count = records.agg(F.max("delivered_on"), F.count("*")).first()
+    label = f"{last_delivery or date.min}_{record_count}"
+    if table.holds(label):
+        return
+
+    pending = _takeovers(records)
+    if merged_through := table.last_label():
+        # The last date is looked at again, as more files may have come later that day.
+        pending = pending.where(F.col("delivered_on") >= merged_through.split("_")[0])
+    with cached(pending):
         # One row per delivery date.
-        deliveries = sorted(takeovers.groupBy(delivered_on).agg(newest_confirmed).collect())
-        if not deliveries:
-            return
-        horizons, newest = [], _newest_ingestion(table)
-        for day, newest_delivered in deliveries:
-            horizons += [F.lit(day), moment(_horizon(newest, lookback))]
-            newest = max(filter(None, (newest, newest_delivered)), default=None)
-        merged = takeovers.where(is_confirmed() & (F.col("ingested_at") >= F.create_map(horizons)[delivered_on]))
-        rows = stage_trades(latest(merged, ["trade_ref"], ["delivered_on"])).select(CONFIRMED_COLUMNS)
-        table.upsert(rows, f"{_DELIVERED_THROUGH}{deliveries[-1].delivered_on}")
+        horizons = F.broadcast(_horizon_by_delivery(pending, _horizon(table, lookback), lookback))
+        in_time = pending.join(horizons, "delivered_on").where("ingested_at >= horizon")
+        table.upsert(stage_trades(latest(in_time, ["trade_ref"], ["delivered_on"])).select(CONFIRMED_COLUMNS), label)
 
 
 def _takeovers(records: DataFrame) -> DataFrame:
-    """The records that, on the day they were delivered, became the latest seen of their trade."""
+    """The confirmed records that, on the day they were delivered, became the latest seen of their trade."""
     precedence = ["ingested_at", *LINE_KEY]
     # At most one record per trade and delivery date is left, so the window is bounded by the calendar.
     best_of_day = latest(records, ["trade_ref", "delivered_on"], precedence)
-    so_far = Window.partitionBy("trade_ref").orderBy("delivered_on")
-    takes_over = F.struct(*precedence) == F.max(F.struct(*precedence)).over(so_far)
-    return best_of_day.withColumn("takes_over", takes_over).where("takes_over").select(*CONFIRMED_COLUMNS, "delivered_on")
+    best_so_far = F.max(F.struct(precedence)).over(Window.partitionBy("trade_ref").orderBy("delivered_on"))
+    return (
+        best_of_day.withColumn("takes_over", F.struct(precedence) == best_so_far)
+        .where(F.col("takes_over") & is_confirmed())
+        .select(*CONFIRMED_COLUMNS, "delivered_on")
+    )
 
 
-def _newest_ingestion(table: KeyedTable) -> datetime | None:
-    return table.read().agg(F.max("ingested_at")).first()[0] if table.exists() else None
+def _horizon_by_delivery(takeovers: DataFrame, first_horizon: datetime, lookback: timedelta) -> DataFrame:
+    earlier_deliveries = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
+    horizon = F.greatest(F.max("newest").over(earlier_deliveries) - interval(lookback), moment(first_horizon))
+    deliveries = takeovers.groupBy("delivered_on").agg(F.max("ingested_at").alias("newest"))
+    return deliveries.select("delivered_on", horizon.alias("horizon"))
 
 
-def _horizon(newest: datetime | None, lookback: timedelta) -> datetime:
+def _horizon(table: KeyedTable, lookback: timedelta) -> datetime:
     """The earliest ingestion time that a merge still takes. An empty table takes everything."""
+    # A row is only ever replaced by a later one, so replaced rows cannot affect the maximum.
+    newest = table.read_unmerged().agg(F.max("ingested_at")).first()[0] if table.exists() else None
     return newest - lookback if newest and newest > datetime.min + lookback else datetime.min

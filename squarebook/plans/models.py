@@ -1,25 +1,32 @@
 """The ten models from staged trades to the break summary: building, publishing, testing and totalling them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squarebook.functions.money import total
 from squarebook.operators.lateness import late_trades
-from squarebook.operators.positions import daily_positions
-from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, Unique, require, run_checks
+from squarebook.operators.positions import POSITION_COLUMNS, daily_positions, with_official_figures
+from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, Unique, failed_checks, run_checks
 from squarebook.operators.reconciliation import overnight_breaks, reconcile, summarise_breaks
-from squarebook.operators.trades import daily_flows, deduplicate, keep_confirmed, stage_trades
+from squarebook.operators.trades import CONFIRMED_COLUMNS, daily_flows, deduplicate, keep_confirmed, stage_trades
+from squarebook.plans import publishing
 from squarebook.policy import CONFIRMED, STATUSES
-from squarebook.sources.tables import Table
+from squarebook.session import cached
 
 logger = logging.getLogger(__name__)
 
-STORED_MODELS = ("confirmed_trades", "computed_nop", "nop_reconciliation", "reconciliation_summary")
+# The models that are kept as tables. The others are views.
+PUBLISHERS = {
+    "confirmed_trades": publishing.publish_confirmed_trades,
+    "computed_nop": publishing.publish_positions,
+    "nop_reconciliation": publishing.publish_reconciliation,
+    "reconciliation_summary": publishing.publish_break_summary,
+}
 
 MODEL_CHECKS = {
     "staged_trades": [NotNull("trade_ref"), NotNull("trade_date"), NotNull("ingested_at")],
@@ -35,12 +42,6 @@ MODEL_CHECKS = {
     "nop_reconciliation": [NotNull("divergence_usd")],
 }
 
-# Dirty input can fail the checks above. Only a defect can fail these, and then the table is not published.
-PUBLISHING_CHECKS = {
-    "confirmed_trades": [NotNull("trade_ref"), Unique("trade_ref")],
-    "nop_reconciliation": [NotNull("divergence_usd")],
-}
-
 CONTROL_COLUMNS = {
     "staged_trades": "usd_equivalent",
     "staged_snapshot": "closing_position_usd",
@@ -57,48 +58,33 @@ CONTROL_COLUMNS = {
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The stored result of every check, and whether all of them passed."""
+    """The stored result of every check, and a description of each one that failed."""
 
     results: DataFrame
-    passed: bool
+    failed: list[str]
+
+    @property
+    def passed(self) -> bool:
+        """Whether all checks passed."""
+        return not self.failed
 
     def raise_if_failed(self) -> None:
         """Turn a failed run into an exception."""
-        if not self.passed:
-            raise DataQualityError("at least one data quality check failed")
+        if self.failed:
+            raise DataQualityError("; ".join(self.failed))
 
 
-def publish(name: str, rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the table ``<folder>/<name>`` by ``rows`` and return them as stored.
-
-    Confirmed trades are laid out by month and sorted by date and currency, so that filters on those skip most of
-    the table without the tiny files that a folder per date and currency would make.
-    """
-    audit = partial(require, name, checks=PUBLISHING_CHECKS[name]) if name in PUBLISHING_CHECKS else None
-    table = Table(rows.sparkSession, f"{folder}/{name}")
-    if name != "confirmed_trades":
-        return table.replace(rows, audit=audit)
-    by_month = rows.withColumn("trade_month", F.trunc("trade_date", "month"))
-    laid_out = by_month.sortWithinPartitions("trade_month", "trade_date", "currency")
-    return table.replace(laid_out, partition_by="trade_month", audit=audit).select(rows.columns)
-
-
-def build_models(
+def define_models(
     blotter: DataFrame,
     snapshot: DataFrame,
-    folder: str,
     tie_break: Sequence[str] = (),
-    stored: Sequence[str] = STORED_MODELS,
+    store: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Build all models in dependency order and return them by name; each is also a temporary view of that name.
-
-    The ``stored`` ones are written under ``folder``, and later models read them from there. The rest stay views.
-    """
+    """All models by name, in dependency order. Later models build on what ``store(name, rows)`` returns, if given."""
     models = {}
 
     def add(name: str, rows: DataFrame) -> DataFrame:
-        models[name] = publish(name, rows, folder) if name in stored else rows
-        models[name].createOrReplaceTempView(name)
+        models[name] = store(name, rows) if store else rows
         return models[name]
 
     add("staged_trades", stage_trades(blotter))
@@ -107,26 +93,47 @@ def build_models(
     trades = add("confirmed_trades", keep_confirmed(deduplicated))
     add("daily_trade_flows", daily_flows(trades))
     add("late_trade_impact", late_trades(trades))
-    positions = add("computed_nop", daily_positions(trades, snapshot))
+    positions = add("computed_nop", daily_positions(trades, snapshot).select(POSITION_COLUMNS))
     add("integrity_check", overnight_breaks(positions))
-    breaks = add("nop_reconciliation", reconcile(positions))
+    breaks = add("nop_reconciliation", reconcile(with_official_figures(positions, snapshot)))
     add("reconciliation_summary", summarise_breaks(breaks))
     return models
 
 
+def build_models(
+    blotter: DataFrame, snapshot: DataFrame, folder: str, tie_break: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Publish the models that are tables under ``folder``, and make each of the ten a temporary view of its name."""
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        stored = PUBLISHERS[name](rows, folder) if name in PUBLISHERS else rows
+        stored.createOrReplaceTempView(name)
+        return stored
+
+    return define_models(blotter, snapshot, tie_break, store)
+
+
 def check_models(models: Mapping[str, DataFrame], folder: str) -> QualityReport:
     """Run all declared checks and store their results. The caller decides what a failure means."""
-    results = publish("quality_results", run_checks(models, MODEL_CHECKS).coalesce(1), folder)
-    failed = results.where(~F.col("passed")).count()
-    if failed:
-        logger.warning("%d data quality checks failed; see %s/quality_results", failed, folder)
-    return QualityReport(results, passed=not failed)
+    results = publishing.publish("quality_results", run_checks(models, MODEL_CHECKS), folder)
+    report = QualityReport(results, failed_checks(results))
+    for description in report.failed:
+        logger.warning("data quality: %s", description)
+    return report
+
+
+def check_unpublished(blotter: DataFrame, snapshot: DataFrame, folder: str) -> QualityReport:
+    """Check the models that these inputs would give, without publishing any, for the price of one deduplication."""
+    models = define_models(blotter.select(CONFIRMED_COLUMNS), snapshot)
+    with cached(models["deduped_trades"]):
+        return check_models(models, folder)
 
 
 def control_figures(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's row count and the total of its main amount, for comparing one run with another."""
-    figures = [
-        models[name].agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), total(column).alias("control_total"))
-        for name, column in CONTROL_COLUMNS.items()
-    ]
-    return reduce(DataFrame.unionByName, figures)
+
+    def figures(name: str) -> DataFrame:
+        control_total = total(CONTROL_COLUMNS[name]).alias("control_total")
+        return models[name].agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), control_total)
+
+    return reduce(DataFrame.unionByName, map(figures, CONTROL_COLUMNS))

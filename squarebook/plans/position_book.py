@@ -1,26 +1,19 @@
-"""Keeping stored daily positions current from new trade versions, without reading all trades again.
+"""Keeping stored daily positions current from new trade versions.
 
-A new version withdraws its predecessor's flows and adds its own. Only the currencies that this touches are carried
-forward again, and only the days that come out differently are written.
+Only the currencies that the new versions touch are carried forward again, and only the days that come out
+differently are written.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from squarebook.functions.money import difference
 from squarebook.operators.daily_series import DAY_KEY
-from squarebook.operators.lookup import lookup_join
-from squarebook.operators.positions import daily_positions, flow_changes, official_days, restate
-from squarebook.operators.trades import (
-    CONFIRMED_COLUMNS,
-    confirmed,
-    current_versions,
-    ingested_between,
-    keep_confirmed,
-    stage_trades,
-)
+from squarebook.operators.lookup import narrowed_to
+from squarebook.operators.positions import daily_positions, official_days
+from squarebook.operators.restatement import flow_changes, restate, superseding
+from squarebook.operators.trades import current_bookings, ingested_between, keep_confirmed
+from squarebook.plans.merges import newer_than_stored
 from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
 
@@ -30,39 +23,12 @@ def positions_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/positions", DAY_KEY)
 
 
-def update_positions(positions: KeyedTable, withdrawn: DataFrame, added: DataFrame, label: str) -> DataFrame:
-    """Replace the effect of the confirmed trades ``withdrawn`` by that of those ``added``, once per ``label``.
-
-    Returns the rows that were restated.
-    """
-    with cached(flow_changes(withdrawn, added)) as changes:
-        touched = positions.read().join(changes.select("currency"), "currency", "left_semi")
-        return positions.upsert(restate(touched, changes), label)
-
-
 def apply_versions_since(positions: KeyedTable, blotter: DataFrame, since: datetime) -> DataFrame:
     """Update ``positions``, built from the versions before ``since``, with all later ones; return the restated rows."""
     recent = ingested_between(blotter, start=since)
-    touched = recent.select("trade_ref").distinct()
-    superseded = lookup_join(ingested_between(blotter, end=since), touched, ["trade_ref"], "left_semi", ["ingested_at"])
-    return update_positions(positions, confirmed(superseded), confirmed(recent), f"since_{since:%Y%m%dT%H%M%S.%f}")
-
-
-def describe_restatement(old: DataFrame, restated: DataFrame) -> DataFrame:
-    """The ``restated`` days whose buys, sells or closing differ from the ``old`` positions, and by how much."""
-    figures = F.struct("net_buys_usd", "net_sells_usd", "closing_position_usd")
-    return (
-        restated.select(*DAY_KEY, figures.alias("new"))
-        .join(old.select(*DAY_KEY, figures.alias("old")), DAY_KEY)
-        .where(F.col("new") != F.col("old"))
-        .select(
-            *DAY_KEY,
-            difference("new.net_buys_usd", "old.net_buys_usd").alias("buys_change_usd"),
-            difference("new.net_sells_usd", "old.net_sells_usd").alias("sells_change_usd"),
-            F.col("old.closing_position_usd").alias("old_closing"),
-            F.col("new.closing_position_usd").alias("new_closing"),
-        )
-    )
+    earlier = narrowed_to(ingested_between(blotter, end=since), recent.select("trade_ref"))
+    versions = superseding(current_bookings(recent), current_bookings(earlier))
+    return _update(positions, versions, f"since_{since:%Y%m%dT%H%M%S.%f}")
 
 
 class PositionBook:
@@ -78,31 +44,26 @@ class PositionBook:
         The upsert of trades records what each row replaced. If the job stops after it, a repeat with the same
         ``label`` reads that record back and still updates the positions exactly once.
         """
-        changes = self.trades.upsert(self._newer_than_stored(versions), label)
+        changes = self.trades.upsert(newer_than_stored(self.trades, versions), label)
         if self.positions.exists():
-            replaced = changes.where(F.col("_replaced").isNotNull()).select("_replaced.*")
-            update_positions(self.positions, keep_confirmed(replaced), keep_confirmed(changes), label)
+            _update(self.positions, changes, label)
         else:
             self._rebuild(snapshot, label)
 
     def follow_calendar(self, snapshot: DataFrame) -> None:
         """Rebuild the positions from the stored trades if ``snapshot`` is not the one that they were built on."""
         days = official_days(snapshot)
-        if self.positions.exists():
-            stored = self.positions.read().select(days.columns)
-            if days.union(stored).groupBy(days.columns).count().where("count = 1").isEmpty():
-                return
-        self._rebuild(snapshot)
+        built_on = self.positions.read().select(days.columns)
+        unmatched = days.union(built_on).groupBy(days.columns).count().where("count = 1")
+        if not unmatched.isEmpty():
+            self._rebuild(snapshot)
 
     def _rebuild(self, snapshot: DataFrame, label: str = "") -> None:
         self.positions.replace(daily_positions(keep_confirmed(self.trades.read()), snapshot), label)
 
-    def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
-        incoming = stage_trades(current_versions(versions)).select(CONFIRMED_COLUMNS)
-        stored = incoming.limit(0)
-        if self.trades.exists():
-            stored = lookup_join(self.trades.read(), incoming.select("trade_ref"), ["trade_ref"], "left_semi")
-        replaced = F.col("_replaced")
-        return incoming.join(stored.select("trade_ref", F.struct("*").alias("_replaced")), "trade_ref", "left").where(
-            replaced.isNull() | (replaced["ingested_at"] < F.col("ingested_at"))
-        )
+
+def _update(positions: KeyedTable, versions: DataFrame, label: str) -> DataFrame:
+    """Let superseding ``versions`` take effect, once per ``label``, and return the rows that were restated."""
+    with cached(flow_changes(versions)) as changes:
+        touched = narrowed_to(positions.read(), changes.select("currency"))
+        return positions.upsert(restate(touched, changes), label)

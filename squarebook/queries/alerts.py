@@ -15,21 +15,24 @@ from squarebook.session import run_folder
 def alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
     """Run all three checks under the cooldown, record what fires, and return those alerts with their payloads."""
     desk = Desk(spark, data_dir)
-    return _alert_desk(desk, out_dir).run(desk.trades, desk.snapshot, now).drop("message")
+    return _alert_desk(desk, out_dir).run(desk.positions(), desk.trades, desk.snapshot, now).drop("message")
 
 
 def alert_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
     """Run all three checks and return the chat messages that went to the outbox."""
     desk = Desk(spark, data_dir)
-    return _alert_desk(desk, out_dir).run(desk.trades, desk.snapshot, now).select(*alerts.ALERT_KEY, "message")
+    fired = _alert_desk(desk, out_dir).run(desk.positions(), desk.trades, desk.snapshot, now)
+    return fired.select(*alerts.ALERT_KEY, "message")
 
 
-def alert_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
+def alert_state_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
     """Run all three checks and return the new cooldown state, each row marked as inserted, updated or kept."""
     desk = Desk(spark, data_dir)
     alert_desk = _alert_desk(desk, out_dir)
     before = alert_desk.current_state()
-    return alerts.advance_state(before, alert_desk.run(desk.trades, desk.snapshot, now))
+    return alerts.advance_state(before, alert_desk.run(desk.positions(), desk.trades, desk.snapshot, now))
 
 
 def position_limit_alerts(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.feeds import BLOTTER_FEED, SNAPSHOT_FEED, Feed, header_drift, last_reported
-from squarebook.operators.positions import AMOUNT_COLUMNS
+from squarebook.operators.positions import AMOUNT_COLUMNS, with_official_figures
 from squarebook.operators.reconciliation import divergence
 from squarebook.plans.daily_close import close_from_lines
 from squarebook.plans.loading import FeedTables
@@ -52,7 +52,8 @@ def file_drop_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str
 def nop_close_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole daily close from the files, and return each position beside the reported closing."""
     lines = [_lines(spark, data_dir, feed) for feed in (BLOTTER_FEED, SNAPSHOT_FEED)]
-    positions = close_from_lines(*lines, out_dir or run_folder(spark)).models["computed_nop"]
+    models = close_from_lines(*lines, out_dir or run_folder(spark)).models
+    positions = with_official_figures(models["computed_nop"], models["staged_snapshot"])
     return positions.select(*DAY_KEY, *AMOUNT_COLUMNS, "snapshot_closing", divergence().alias("divergence_usd"))
 
 

@@ -66,7 +66,9 @@ def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.daily_delay_percentiles(Desk(spark, data_dir).ledger)
 
 
-def queue_backlog_monitor(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, now: datetime = NOW) -> DataFrame:
+def queue_backlog_monitor(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, now: datetime = NOW
+) -> DataFrame:
     """Every five-minute check that found unacknowledged messages, with the age of the oldest against the target."""
     return delivery.queue_backlog(Desk(spark, data_dir).table("trade_messages"), datetime.combine(first, time()), now)
 

@@ -17,9 +17,11 @@ from squarebook.operators.positions import (
     off_calendar,
     with_seed_opening,
 )
+from squarebook.operators.restatement import describe_restatement
 from squarebook.operators.trades import confirmed, ingested_between
-from squarebook.plans.models import build_models, check_models, control_figures, publish
-from squarebook.plans.position_book import apply_versions_since, describe_restatement, positions_table
+from squarebook.plans.models import build_models, check_unpublished, control_figures
+from squarebook.plans.position_book import apply_versions_since, positions_table
+from squarebook.plans.publishing import publish, publish_positions
 from squarebook.queries.desk import Desk
 from squarebook.queries.period import FIRST_DAY, LAST_WEEK_START, TODAY
 from squarebook.session import run_folder
@@ -38,8 +40,7 @@ def densified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def computed_nop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each currency's daily position: its first official opening carried through trading days' flows."""
-    positions = Desk(spark, data_dir).positions()
-    return publish("computed_nop", positions, out_dir or run_folder(spark)).select(POSITION_COLUMNS)
+    return publish_positions(Desk(spark, data_dir).positions(), out_dir or run_folder(spark))
 
 
 def computed_nop_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def holiday_calendar(
 def holiday_aware_nop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily positions that also stand still on public holidays, with the number of trades this ignores."""
     desk = Desk(spark, data_dir)
-    calendar = holidays.close_on_holidays(desk.snapshot, desk.table("currency_countries"), desk.table("public_holidays"))
+    countries, public_holidays = desk.table("currency_countries"), desk.table("public_holidays")
+    calendar = holidays.close_on_holidays(desk.snapshot, countries, public_holidays)
     is_open = F.col("is_trading_day")
     return daily_positions(desk.trades, calendar).select(
         *DAY_KEY,
@@ -87,9 +89,9 @@ def nop_restatement(
     desk = Desk(spark, data_dir)
     table = positions_table(spark, out_dir or run_folder(spark))
     known_then = confirmed(ingested_between(desk.blotter, end=since))
-    old = table.replace(daily_positions(known_then, desk.snapshot), f"before_{since:%Y%m%dT%H%M%S}")
+    table.replace(daily_positions(known_then, desk.snapshot), f"before_{since:%Y%m%dT%H%M%S}")
     restated = apply_versions_since(table, desk.blotter, since)
-    return describe_restatement(old, restated.where(F.col("snapshot_date") < since.date()))
+    return describe_restatement(restated.where(F.col("snapshot_date") < since.date()))
 
 
 def nop_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,9 +101,9 @@ def nop_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Run the fifteen declared checks over the models. With ``strict``, raise after storing the results if any fails."""
-    desk, out_dir = Desk(spark, data_dir), out_dir or run_folder(spark)
-    report = check_models(build_models(desk.blotter, desk.snapshot, out_dir, stored=["confirmed_trades"]), out_dir)
+    """Run the fifteen declared checks over the models and store the results. With ``strict``, raise if any fails."""
+    desk = Desk(spark, data_dir)
+    report = check_unpublished(desk.blotter, desk.snapshot, out_dir or run_folder(spark))
     if strict:
         report.raise_if_failed()
     return report.results

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators import reconciliation
 from squarebook.operators.positions import ClosedDays
-from squarebook.plans.models import publish
+from squarebook.plans.publishing import publish, publish_break_summary, publish_reconciliation
 from squarebook.queries.desk import Desk
 from squarebook.session import run_folder
 
 
 def nop_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every closing that differs from the snapshot's, classified, and any gap in the computed chain."""
+    """Publish every closing that differs from the snapshot's, classified, after checking the computed chain."""
     breaks = reconciliation.reconcile(Desk(spark, data_dir).positions())
-    return publish("nop_reconciliation", breaks, out_dir or run_folder(spark))
+    return publish_reconciliation(breaks, out_dir or run_folder(spark))
 
 
 def nop_reconciliation_rolled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def nop_reconciliation_rolled(spark: SparkSession, data_dir: str, out_dir: str |
 def reconciliation_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each break's expected and reported position, and the number of breaks from it onward."""
     summary = reconciliation.summarise_breaks(reconciliation.reconcile(Desk(spark, data_dir).positions()))
-    return publish("reconciliation_summary", summary, out_dir or run_folder(spark))
+    return publish_break_summary(summary, out_dir or run_folder(spark))
 
 
 def root_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

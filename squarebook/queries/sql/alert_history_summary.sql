@@ -1,7 +1,9 @@
 WITH measured AS (
-    SELECT *, CASE alert_type WHEN 'position_limit_breach' THEN 'breach_amount' WHEN 'carry_forward_break' THEN 'break_amount'
+    SELECT *, CASE alert_type WHEN 'position_limit_breach' THEN 'breach_amount'
+                              WHEN 'carry_forward_break' THEN 'break_amount'
                               WHEN 'stale_position' THEN 'streak_length' END AS member,
-           try_cast(json_extract(if(json_valid(payload), payload, NULL), '$.' || member)::TEXT AS DECIMAL(18, 2)) AS measure
+           json_extract(if(json_valid(payload), payload, NULL), '$.' || member) AS figure,
+           try_cast(figure::TEXT AS DECIMAL(18, 2)) AS measure
     FROM alert_events
 )
 SELECT alert_type, currency, count(*) AS alert_count, count(DISTINCT triggered_at::DATE) AS alert_days,

@@ -12,11 +12,13 @@ SELECT 'position_limit_breach' AS alert_type, currency,
 FROM position_limit_alerts LEFT JOIN trade_lists USING (currency, snapshot_date)
 UNION ALL
 SELECT 'carry_forward_break', currency,
-       format(e'*⚠️ CARRY-FORWARD BREAK — {}*\nDate: {}\nOpening today: `{}`\nClosing yesterday: `{}`\nBreak amount: `{}`',
+       format(e'*⚠️ CARRY-FORWARD BREAK — {}*\nDate: {}\nOpening today: `{}`\n'
+              || e'Closing yesterday: `{}`\nBreak amount: `{}`',
               currency, break_date, opening_today::TEXT, closing_yesterday::TEXT, break_amount::TEXT)
 FROM carry_forward_alerts
 UNION ALL
 SELECT 'stale_position', currency,
-       format(e'*ℹ️ STALE POSITION — {}*\nNo confirmed trades for `{}` consecutive business days.\nStreak: `{}` → `{}`\n'
-              || 'The desk may be carrying a static open position.', currency, streak_length, streak_start, streak_end)
+       format(e'*ℹ️ STALE POSITION — {}*\nNo confirmed trades for `{}` consecutive business days.\n'
+              || e'Streak: `{}` → `{}`\nThe desk may be carrying a static open position.',
+              currency, streak_length, streak_start, streak_end)
 FROM stale_position_alerts

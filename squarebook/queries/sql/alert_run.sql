@@ -1,8 +1,9 @@
 -- uses: position_limit_alerts, carry_forward_alerts, stale_position_alerts
 WITH trade_lists AS (
     SELECT currency, snapshot_date,
-           string_agg(format('{{"trade_ref":{},"trade_date":"{}","side":{},"usd_equivalent":{}}}', to_json(trade_ref), trade_date,
-                             coalesce(to_json(side), 'null'), coalesce(usd_equivalent::TEXT, 'null')), ',' ORDER BY trade_rank) AS trades
+           string_agg(format('{{"trade_ref":{},"trade_date":"{}","side":{},"usd_equivalent":{}}}',
+                             to_json(trade_ref), trade_date, coalesce(to_json(side), 'null'),
+                             coalesce(usd_equivalent::TEXT, 'null')), ',' ORDER BY trade_rank) AS trades
     FROM limit_breach_context WHERE trade_rank > 0 GROUP BY ALL
 )
 SELECT TIMESTAMP '2025-06-30 23:00:00' AS triggered_at, alert_type, currency, event_date,

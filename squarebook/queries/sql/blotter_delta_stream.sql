@@ -6,7 +6,8 @@ WITH booked AS (
                 THEN {'currency': currency, 'trade_date': trade_date, 'usd': signed_usd} END AS now
     FROM trade_versions
 ), changed AS (
-    SELECT *, lag(now) OVER (PARTITION BY trade_ref ORDER BY ingested_at) AS was FROM booked QUALIFY was IS DISTINCT FROM now
+    SELECT *, lag(now) OVER (PARTITION BY trade_ref ORDER BY ingested_at) AS was FROM booked
+    QUALIFY was IS DISTINCT FROM now
 )
 SELECT trade_ref, ingested_at, 'apply' AS entry, now.currency, now.trade_date, now.usd AS amount_usd
 FROM changed WHERE now IS NOT NULL

@@ -8,7 +8,8 @@ SELECT s.snapshot_date, s.currency, coalesce(s.is_trading_day, false) AS is_trad
        coalesce(late_trades, 0) AS late_trade_count, coalesce(late_usd, 0) AS late_usd
 FROM daily_nop_snapshot s
 LEFT JOIN (SELECT trade_date AS snapshot_date, currency, count(*) AS trades,
-                  sum(usd_equivalent) FILTER (side = 'BUY') AS buys, sum(usd_equivalent) FILTER (side = 'SELL') AS sells,
+                  sum(usd_equivalent) FILTER (side = 'BUY') AS buys,
+                  sum(usd_equivalent) FILTER (side = 'SELL') AS sells,
                   count(*) FILTER (days_late > 3) AS late_trades, sum(signed_usd) FILTER (days_late > 3) AS late_usd
            FROM booked_trades GROUP BY ALL) USING (snapshot_date, currency)
 WINDOW history AS (PARTITION BY s.currency ORDER BY s.snapshot_date)

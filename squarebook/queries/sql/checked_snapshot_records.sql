@@ -1,6 +1,7 @@
 -- uses: csv_records
 WITH typed AS (
-    SELECT *, [cell['opening_position_usd'], cell['net_buys_usd'], cell['net_sells_usd'], cell['closing_position_usd']] AS texts
+    SELECT *, [cell['opening_position_usd'], cell['net_buys_usd'], cell['net_sells_usd'],
+               cell['closing_position_usd']] AS texts
     FROM csv_records WHERE feed = 'daily_nop_snapshot'
 )
 SELECT file_name, line_no, delivered_on, line, try_cast(cell['snapshot_date'] AS DATE) AS snapshot_date,
@@ -14,5 +15,7 @@ SELECT file_name, line_no, delivered_on, line, try_cast(cell['snapshot_date'] AS
             WHEN snapshot_date::TEXT IS DISTINCT FROM cell['snapshot_date'] THEN 'bad_date'
             WHEN is_trading_day IS NULL AND cell['is_trading_day'] IS NOT NULL THEN 'bad_flag'
             WHEN list_count(amounts) < list_count(texts)
-                 OR confirmed_trade_count IS NULL AND cell['confirmed_trade_count'] IS NOT NULL THEN 'bad_number' END AS reason
-FROM (SELECT *, [try_cast(regexp_extract(t, '^-?\d+(\.\d{1,2}0*)?$') AS DECIMAL(18, 2)) FOR t IN texts] AS amounts FROM typed)
+                 OR confirmed_trade_count IS NULL AND cell['confirmed_trade_count'] IS NOT NULL
+                     THEN 'bad_number' END AS reason
+FROM (SELECT *, [try_cast(regexp_extract(t, '^-?\d+(\.\d{1,2}0*)?$') AS DECIMAL(18, 2)) FOR t IN texts] AS amounts
+      FROM typed)

@@ -9,8 +9,8 @@ SELECT file_name, line_no, delivered_on, line, cell['trade_ref'] AS trade_ref,
        try_strptime(cell['ingested_at'], '%Y-%m-%d %H:%M:%S') AS ingested_at,
        CASE WHEN NOT well_formed THEN 'malformed'
             WHEN cell['trade_ref'] || cell['trade_date'] || cell['ingested_at'] IS NULL THEN 'missing_field'
-            WHEN trade_date::TEXT IS DISTINCT FROM cell['trade_date'] OR value_date::TEXT IS DISTINCT FROM cell['value_date']
-                THEN 'bad_date'
+            WHEN trade_date::TEXT IS DISTINCT FROM cell['trade_date']
+                 OR value_date::TEXT IS DISTINCT FROM cell['value_date'] THEN 'bad_date'
             WHEN ingested_at::TEXT IS DISTINCT FROM cell['ingested_at'] THEN 'bad_timestamp'
             WHEN amount_local IS NULL AND cell['amount_local'] IS NOT NULL OR rate IS NULL AND cell['rate'] IS NOT NULL
                  OR usd_equivalent IS NULL AND cell['usd_equivalent'] IS NOT NULL THEN 'bad_number'

@@ -1,10 +1,13 @@
 -- uses: chained_positions, rolled_positions
 SELECT policy, day_no, snapshot_date, currency,
        opening_position_usd AS computed_opening, snapshot_opening, net_buys_usd AS computed_net_buys, snapshot_net_buys,
-       net_sells_usd AS computed_net_sells, snapshot_net_sells, closing_position_usd AS computed_closing, snapshot_closing,
+       net_sells_usd AS computed_net_sells, snapshot_net_sells, closing_position_usd AS computed_closing,
+       snapshot_closing,
        closing_position_usd - snapshot_closing AS divergence_usd,
        coalesce(nullif(concat_ws('_and_',
            if(opening_position_usd <> snapshot_opening, 'opening', if(divergence_usd <> 0, 'closing', NULL)),
-           if(net_buys_usd <> snapshot_net_buys OR net_sells_usd <> snapshot_net_sells, 'flows', NULL)), '') || '_break',
+           if(net_buys_usd <> snapshot_net_buys OR net_sells_usd <> snapshot_net_sells, 'flows', NULL)),
+           '') || '_break',
            'snapshot_unknown') AS break_type
-FROM (SELECT 'chained' AS policy, * FROM chained_positions UNION ALL BY NAME SELECT 'rolled' AS policy, * FROM rolled_positions)
+FROM (SELECT 'chained' AS policy, * FROM chained_positions
+      UNION ALL BY NAME SELECT 'rolled' AS policy, * FROM rolled_positions)

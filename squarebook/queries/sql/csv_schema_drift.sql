@@ -13,7 +13,8 @@ WITH files AS (
 )
 SELECT feed, file_name, column_name,
        CASE WHEN expected_at IS NULL THEN 'added' WHEN found_at IS NULL THEN 'missing'
-            WHEN rank() OVER (shared ORDER BY found_at) <> rank() OVER (shared ORDER BY expected_at) THEN 'moved' END AS change
+            WHEN rank() OVER (shared ORDER BY found_at) <> rank() OVER (shared ORDER BY expected_at)
+                THEN 'moved' END AS change
 FROM placed
 WINDOW shared AS (PARTITION BY feed, file_name, found_at + expected_at IS NULL)
 QUALIFY change IS NOT NULL

@@ -1,5 +1,6 @@
 -- uses: running_positions
-WITH RECURSIVE candidates AS MATERIALIZED (SELECT * FROM running_positions WHERE position_usd NOT BETWEEN -1500000 AND 2000000),
+WITH RECURSIVE candidates AS MATERIALIZED (SELECT * FROM running_positions
+                                           WHERE position_usd NOT BETWEEN -1500000 AND 2000000),
 fired AS (
     SELECT currency, min(place) AS place, min(publish_time) AS triggered_at FROM candidates GROUP BY ALL
     UNION ALL
@@ -8,5 +9,6 @@ fired AS (
     WHERE publish_time >= triggered_at + INTERVAL 30 MINUTE
     GROUP BY ALL
 )
-SELECT event_seq, currency, triggered_at, position_usd, position_usd - if(position_usd > 0, 2000000, -1500000) AS breach_amount
+SELECT event_seq, currency, triggered_at, position_usd,
+       position_usd - if(position_usd > 0, 2000000, -1500000) AS breach_amount
 FROM fired JOIN candidates USING (currency, place)

@@ -7,5 +7,6 @@ WITH days AS (
 SELECT currency, min(snapshot_date) AS start_date, max(snapshot_date) AS end_date, direction, count(*) AS day_count,
        first(excess ORDER BY abs(excess) DESC) AS peak_breach_usd,
        first(snapshot_date ORDER BY abs(excess) DESC, snapshot_date) AS peak_date, min(age) = 1 AS is_open
-FROM (SELECT *, age - row_number() OVER (PARTITION BY currency, direction ORDER BY age) AS island FROM days WHERE excess <> 0)
+FROM (SELECT *, age - row_number() OVER (PARTITION BY currency, direction ORDER BY age) AS island FROM days
+      WHERE excess <> 0)
 GROUP BY currency, direction, island

@@ -7,6 +7,7 @@ WITH counted AS (
 SELECT snapshot_date, p.currency, seed + coalesce(sum(signed_usd), 0) AS known_closing,
        closing_position_usd AS final_closing, final_closing - known_closing AS restatement_usd
 FROM chained_positions p
-LEFT JOIN counted v ON v.currency = p.currency AND v.trade_date <= snapshot_date AND v.ingested_at::DATE <= snapshot_date
+LEFT JOIN counted v ON v.currency = p.currency AND v.trade_date <= snapshot_date
+    AND v.ingested_at::DATE <= snapshot_date
                    AND coalesce(v.superseded_at::DATE, 'infinity') > snapshot_date
 GROUP BY snapshot_date, p.currency, seed, closing_position_usd

@@ -10,5 +10,6 @@ FROM (SELECT 'staged_trades', count(*), sum(usd_equivalent) FROM staged_trades
       UNION ALL SELECT 'nop_reconciliation', count(*), sum(divergence_usd) FROM nop_reconciliation
       UNION ALL SELECT 'reconciliation_summary', count(*), sum(divergence_amount) FROM reconciliation_summary
       UNION ALL SELECT 'integrity_check', count(*), sum(d.opening_position_usd - p.closing_position_usd)
-                FROM computed_nop d JOIN computed_nop p ON p.currency = d.currency AND p.snapshot_date = d.snapshot_date - 1
+                FROM computed_nop d JOIN computed_nop p
+                    ON p.currency = d.currency AND p.snapshot_date = d.snapshot_date - 1
                 WHERE d.opening_position_usd <> p.closing_position_usd) figures(model, row_count, total)

@@ -79,13 +79,15 @@ def limit_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Position-limit alerts from the live ledger, at most one per currency in thirty minutes."""
     watch = LimitWatch(spark, out_dir or run_folder(spark))
     watch.watch(_ledger(spark, data_dir))
-    return watch.alerts.read()
+    return watch.alerts()
 
 
 def nop_micro_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply newly arrived trade versions to the stored daily positions, and return those."""
-    blotter, snapshot = stream_input(spark, data_dir, "trade_blotter"), read_input(spark, data_dir, "daily_nop_snapshot")
-    return update_position_book(blotter, snapshot, out_dir or run_folder(spark)).positions.read().select(POSITION_COLUMNS)
+    blotter = stream_input(spark, data_dir, "trade_blotter")
+    snapshot = read_input(spark, data_dir, "daily_nop_snapshot")
+    book = update_position_book(blotter, snapshot, out_dir or run_folder(spark))
+    return book.positions.read().select(POSITION_COLUMNS)
 
 
 def blotter_delta_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from squarebook.operators import blotter_health, versions
 from squarebook.operators.trades import daily_flows, deduplicate, ingested_between, stage_trades
 from squarebook.plans.merges import merge_lookback, merge_with_deletes, merged_trades_table
-from squarebook.plans.models import publish
+from squarebook.plans.publishing import publish, publish_confirmed_trades
 from squarebook.queries.desk import Desk
 from squarebook.queries.period import MERGE_CUTOFFS
 from squarebook.session import run_folder
@@ -36,7 +36,7 @@ def deduped_trades_status_fallback(spark: SparkSession, data_dir: str) -> DataFr
 
 def confirmed_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the trades whose latest version is confirmed, after checking that their key is unique and filled."""
-    return publish("confirmed_trades", Desk(spark, data_dir).trades, out_dir or run_folder(spark))
+    return publish_confirmed_trades(Desk(spark, data_dir).trades, out_dir or run_folder(spark))
 
 
 def daily_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,9 @@ def confirmed_trades_retracting_merge(
     return reduce(DataFrame.unionByName, runs)
 
 
-def incremental_drift_audit(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = MERGE_CUTOFFS) -> DataFrame:
+def incremental_drift_audit(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = MERGE_CUTOFFS
+) -> DataFrame:
     """Trades that the never-deleting merge still counts although they are no longer confirmed."""
     return versions.merge_drift(Desk(spark, data_dir).blotter, cutoffs)
 
@@ -81,7 +83,8 @@ def incremental_drift_audit(spark: SparkSession, data_dir: str, cutoffs: Sequenc
 def data_quality_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every trade version that breaks a business rule, one row per rule."""
     desk = Desk(spark, data_dir)
-    return publish("rule_failures", blotter_health.rule_failures(desk.blotter, desk.snapshot), out_dir or run_folder(spark))
+    failures = blotter_health.rule_failures(desk.blotter, desk.snapshot)
+    return publish("rule_failures", failures, out_dir or run_folder(spark))
 
 
 def ingestion_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

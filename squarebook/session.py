@@ -1,10 +1,12 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder in which jobs keep intermediate results, and ways to reuse work."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -14,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A close or a micro-batch uses more generated classes than the default 100, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -23,6 +27,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -58,3 +78,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent ``steps`` at once, so that one fills the cores another leaves idle, and return their results.
+
+    All of them run to their end before a failure of any is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,14 +1,16 @@
-"""Parquet tables that a job can write again after a stop.
+"""Parquet tables that a job can safely write again after a stop.
 
-Each write goes to a new numbered folder under the table's path, such as ``00000007-append-batch_3``, and counts
-only once it is marked with ``_SUCCESS``. Nothing is overwritten or deleted, so a write that stops midway or fails
-its audit leaves the earlier table readable, on object stores too. A write can carry a label; a second write with
-the same label is skipped, which is what makes a repeated run or micro-batch harmless.
+Overwriting a Parquet folder destroys the old rows before the new ones exist. So each write goes to a folder of its
+own, and counts only once an empty marker of the same name appears under ``_commits``. A write that stops midway or
+fails its audit gets no marker and leaves the table as it was. A write can carry a label; a second write with the same
+label is skipped, which is what makes a repeated run or micro-batch harmless.
 
-A table has one writer at a time.
+A table has one writer at a time, and nothing here deletes a file. This is the only module that knows how tables are
+kept, so it is the one to adapt where a transactional table format is available.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,18 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.ranking import latest
 
-_MARKER = "_SUCCESS"
 _LABEL = r"[\w.-]*"
-_FOLDER = re.compile(rf"(\d{{8}})-(append|replace)-({_LABEL})")
+_MARKER = re.compile(rf"/_commits/((\d+)-(append|replace)-({_LABEL})-[0-9a-f]+)")
 
 Audit = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One write to a table."""
+    """One finished write to a table."""
 
     number: int
     replaces: bool
@@ -45,7 +47,13 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return sorted(self._folders(f"*/{_MARKER}"))
+        file_system, pattern = self._resolve("_commits/*")
+        # Fetching the listing as one text takes one call to the JVM, however many micro-batches there have been.
+        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(file_system.globStatus(pattern))
+        return sorted(
+            Commit(int(number), kind == "replace", label, f"{self.path}/{name}")
+            for name, number, kind, label in _MARKER.findall(listing)
+        )
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now: the last replacement and all that followed it."""
@@ -53,14 +61,22 @@ class Table:
         start = max((place for place, commit in enumerate(commits) if commit.replaces), default=0)
         return commits[start:]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that the table no longer reads, for a retention job to remove when their readers are done."""
+        live = self.live_commits()
+        return [commit.path for commit in self.commits() if commit < live[0]]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.commits())
 
     def find(self, label: str) -> Commit | None:
         """The finished write with this label, if there is one."""
-        matches = self._folders(f"*-{label}/{_MARKER}") if label else []
-        return next((commit for commit in matches if commit.label == label), None)
+        return next((commit for commit in self.commits() if commit.label == label), None) if label else None
+
+    def next_number(self) -> int:
+        """The number that the next write will get."""
+        return 1 + max((commit.number for commit in self.commits()), default=0)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
@@ -91,30 +107,26 @@ class Table:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         self._schema = self._schema or rows.schema
+        reader = self.spark.read.schema(rows.schema)
         if done := self.find(label):
-            return self.read_commits([done])
-
-        # Counting unfinished folders too keeps a retry away from whatever a stopped write left behind.
-        number = 1 + max((folder.number for folder in self._folders("*")), default=0)
-        commit = Commit(number, kind == "replace", label, f"{self.path}/{number:08d}-{kind}-{label}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(commit.path, partitionBy=partition_by)
-        stored = self.read_commits([commit])
+            return reader.parquet(done.path)
+
+        # The random ending keeps a retry away from whatever a stopped write left behind.
+        name = f"{self.next_number():08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
+        stored = reader.parquet(f"{self.path}/{name}")
         if audit:
             audit(stored)
-        file_system, marker = self._resolve(f"{commit.path}/{_MARKER}")
-        file_system.create(marker).close()
+        self._commit(name)
         return stored
 
-    def _folders(self, pattern: str) -> list[Commit]:
-        file_system, glob = self._resolve(f"{self.path}/{pattern}")
-        paths = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
-        names = (_FOLDER.fullmatch(path.removesuffix(f"/{_MARKER}").rsplit("/", 1)[1]) for path in paths)
-        return [Commit(int(name[1]), name[2] == "replace", name[3], f"{self.path}/{name[0]}") for name in names if name]
+    def _commit(self, name: str) -> None:
+        file_system, marker = self._resolve(f"_commits/{name}")
+        file_system.create(marker).close()
 
-    def _resolve(self, location: str) -> tuple:
-        """The Hadoop file system and path of ``location``, so that tables work wherever Spark can write."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+    def _resolve(self, relative_path: str) -> tuple:
+        """A place inside the table as a Hadoop file system and path, so that tables work wherever Spark can write."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative_path}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -123,7 +135,7 @@ class KeyedTable:
 
     An upsert writes only the rows it changes, so its cost does not grow with the table. Reading lays the changes
     over the base, and after ``max_changes`` upserts they are folded into a new base. Columns whose names start with
-    an underscore describe a change and not the row: they are stored with the upsert, but :meth:`read` omits them.
+    an underscore describe a change and not the row: they are stored with the upsert, but reads omit them.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 24):
@@ -135,28 +147,42 @@ class KeyedTable:
         """Whether any write has finished."""
         return self._table.exists()
 
+    def holds(self, label: str) -> bool:
+        """Whether the write with this label has finished."""
+        return self._table.find(label) is not None
+
     def last_label(self) -> str | None:
         """The label of the latest finished write that has one."""
         return next((commit.label for commit in reversed(self._table.commits()) if commit.label), None)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. While the changes are few, the base is not shuffled."""
         commits = self._table.live_commits()
-        rows = self._table.read_commits(commits[:1])
-        columns = [name for name in rows.columns if not name.startswith("_")]
-        if len(commits) > 1:
-            changes = self._table.read_commits(commits[1:])
-            newest = latest(changes, self.key, ["_revision"]) if len(commits) > 2 else changes
-            rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
-        return rows.where(~F.col("_deleted")).select(columns)
+        base = _visible(self._table.read_commits(commits[:1]))
+        if len(commits) == 1:
+            return base
+        changes = self._table.read_commits(commits[1:])
+        newest = latest(changes, self.key, ["_revision"]) if len(commits) > 2 else changes
+        return base.join(changes, self.key, "left_anti").select(base.columns).unionByName(_visible(newest))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that match ``wanted``, which has some of the key columns; possibly more.
+
+        This is the read to join a batch of changes to: a small batch shuffles only its own part of the table.
+        """
+        return _visible(latest(narrowed_to(self._table.read(), wanted), self.key, ["_revision"]))
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and some of those that they replaced, from a plain scan."""
+        return _visible(self._table.read())
 
     def upsert(self, rows: DataFrame, label: str = "", delete_if: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, at most one per key; those that satisfy ``delete_if`` remove their key.
 
         Returns ``rows`` as stored, removals included.
         """
-        if len(self._table.live_commits()) > self.max_changes and not self._table.find(label):
-            self.replace(rows.limit(0).unionByName(self.read(), allowMissingColumns=True))
+        if len(self._table.live_commits()) > self.max_changes and not self.holds(label):
+            self.replace(self.read())
         return self._table.append(self._stamped(rows, delete_if), label).select(rows.columns)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -164,6 +190,9 @@ class KeyedTable:
         return self._table.replace(self._stamped(rows), label).select(rows.columns)
 
     def _stamped(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        revision = max((commit.number for commit in self._table.commits()), default=0)
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        return rows.withColumns({"_revision": F.lit(revision), "_deleted": deleted})
+        return rows.withColumns({"_revision": F.lit(self._table.next_number()), "_deleted": deleted})
+
+
+def _visible(stored: DataFrame) -> DataFrame:
+    return stored.where("NOT _deleted").drop(*(name for name in stored.columns if name.startswith("_")))

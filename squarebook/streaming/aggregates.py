@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame
 
 from squarebook.operators.delivery import delay_by_interval
 from squarebook.operators.ledger import live_positions, trade_states
+from squarebook.session import session_settings
 from squarebook.sources.tables import KeyedTable
 from squarebook.streaming.runner import run_stream
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def track_live_positions(ledger: DataFrame, folder: str, every: timedelta | None = None) -> KeyedTable:
     """Keep the table ``live_positions``: each currency's sum over all events."""
@@ -20,8 +29,12 @@ def track_live_positions(ledger: DataFrame, folder: str, every: timedelta | None
 
 
 def track_trade_states(ledger: DataFrame, folder: str, every: timedelta | None = None) -> KeyedTable:
-    """Keep the table ``trade_states``: each trade's net amount and whether it is open or reversed."""
-    return _track(trade_states(ledger), folder, "trade_states", "trade_id", every)
+    """Keep the table ``trade_states``: each trade's net amount and whether it is open or reversed.
+
+    This state has a row for every trade there ever was, so it is held in RocksDB and not on the executors' heaps.
+    """
+    with session_settings(ledger.sparkSession, _STATE_ON_DISK):
+        return _track(trade_states(ledger), folder, "trade_states", "trade_id", every)
 
 
 def track_publishing_delay(ledger: DataFrame, folder: str, every: timedelta | None = None) -> KeyedTable:
@@ -33,7 +46,7 @@ def _track(aggregate: DataFrame, folder: str, name: str, key: str, every: timede
     table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", [key])
 
     def upsert(changed: DataFrame, label: str) -> None:
-        if table.last_label() == label:
+        if table.holds(label):
             # The table already has this batch, but Spark saves its state only when the batch is evaluated.
             changed.write.format("noop").mode("append").save()
         else:

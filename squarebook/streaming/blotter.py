@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.operators.lookup import lookup_join
 from squarebook.operators.running import previous
 from squarebook.operators.trades import CONFIRMED_COLUMNS, VERSION_KEY
 from squarebook.operators.versions import bookings, delta_entries, distinct_versions
 from squarebook.plans.position_book import PositionBook
+from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
 from squarebook.streaming.runner import run_stream
 
@@ -45,13 +45,17 @@ class DeltaLedger:
         return self.versions.read().select(*VERSION_KEY, F.inline("entries"))
 
     def _apply(self, batch: DataFrame, label: str) -> None:
+        arrived = batch.withColumn("is_new", F.lit(True))
+        if not self.versions.exists():
+            self._write_entries(arrived, label)
+            return
+        stored = self.versions.read_for(batch.select("trade_ref")).select(*batch.columns, F.lit(False).alias("is_new"))
+        history = arrived.union(stored).groupBy(batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        with cached(history):
+            self._write_entries(history, label)
+
+    def _write_entries(self, history: DataFrame, label: str) -> None:
         """A version that arrives out of order also changes what its successor has to retract, so both are written."""
-        history = batch.withColumn("is_new", F.lit(True))
-        if self.versions.exists():
-            trades = batch.select("trade_ref").distinct()
-            stored = lookup_join(self.versions.read(), trades, ["trade_ref"], "left_semi", spread_by=["ingested_at"])
-            known = stored.select(*batch.columns, F.lit(False).alias("is_new"))
-            history = history.join(known, VERSION_KEY, "left_anti").unionByName(known)
         changed = distinct_versions(history, before=previous("booking", "is_new")).where("is_new OR before.is_new")
         entries = delta_entries(F.col("booking"), F.col("before.booking"))
-        self.versions.upsert(changed.select(*batch.columns, entries.alias("entries")), label)
+        self.versions.upsert(changed.select(*VERSION_KEY, "booking", entries.alias("entries")), label)

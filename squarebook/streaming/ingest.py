@@ -57,7 +57,7 @@ class MessageLedger(LiveLedger):
 
 
 def positions_from_queue(messages: DataFrame, folder: str, day: date) -> DataFrame:
-    """Drain the queue into the ledger, freeze the record of ``day`` from it, and reconcile that with the live position."""
+    """Drain the queue into the ledger, freeze the record of ``day``, and reconcile it with the live position."""
     ledger, record = MessageLedger(messages.sparkSession, folder), GoldenRecord(messages.sparkSession, folder)
     ledger.ingest(messages, keep_positions=True)
     events = ledger.events.read()

@@ -10,7 +10,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import moment
 from squarebook.operators.ledger import EVENT_ORDER, POSITION_EVENT_COLUMNS, limit_alerts
 from squarebook.operators.lookup import lookup_join
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, Limits
@@ -21,7 +20,10 @@ from squarebook.streaming.runner import run_stream
 
 
 class LimitWatch:
-    """The log of fired ``alerts``, and the narrow copy of the ledger that is needed to revise it."""
+    """The log of fired alerts, and the narrow copy of the ledger that is needed to revise it.
+
+    Both carry the ``day`` of each row, because Spark skips Parquet row groups by date but not by ``timestamp_ntz``.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, limits: Limits = DESK_LIMITS, cooldown: timedelta = ALERT_COOLDOWN
@@ -29,41 +31,51 @@ class LimitWatch:
         self.folder = folder
         self.limits = limits
         self.cooldown = cooldown
-        self.seen = LiveLedger(spark, f"{folder}/limit_watch")
-        self.alerts = KeyedTable(spark, f"{folder}/limit_alerts", ["event_seq"])
+        self._seen = LiveLedger(spark, f"{folder}/limit_watch")
+        self._log = KeyedTable(spark, f"{folder}/limit_alerts", ["event_seq"])
 
     def watch(self, ledger: DataFrame, every: timedelta | None = None) -> None:
         """Consume the ``ledger`` stream."""
-        run_stream(ledger.select(POSITION_EVENT_COLUMNS), self.folder, "limit_watch", self.apply, every)
+        run_stream(ledger.select(POSITION_EVENT_COLUMNS), self.folder, "limit_watch", self._apply, every)
+
+    def alerts(self) -> DataFrame:
+        """The alerts that stand now."""
+        return self._log.read().drop("day")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Take in one batch of events, once per ``label``."""
-        events = self.seen.events.append(batch, label)
-        if not self.alerts.exists():
-            self.alerts.upsert(limit_alerts(events, self.limits, self.cooldown), label)
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        events = self._seen.events.append(_with_day(batch, "publish_time"), label)
+        if not self._log.exists():
+            self._log.upsert(_with_day(limit_alerts(events, self.limits, self.cooldown), "triggered_at"), label)
         elif not events.isEmpty():
             self._revise(events, label)
 
     def _revise(self, events: DataFrame, label: str) -> None:
-        since = F.col("since")
         starts = events.groupBy("currency").agg(F.min("publish_time").alias("since"))
-        # One bound for all currencies reaches the scans, so older history is not even read.
-        horizon = starts.agg(F.min(since)).first()[0]
-        recent_events = self.seen.events.read().where(F.col("publish_time") >= moment(horizon))
+        earliest = events.agg(F.min("publish_time")).first()[0]
+        is_recent = F.col("day") >= (earliest - self.cooldown).date()
+        recent_events = lookup_join(self._seen.events.read().where(is_recent), starts, ["currency"], EVENT_ORDER)
         # A currency has at most one alert per cooldown, so this join has no hot key.
-        logged = self.alerts.read().where(F.col("triggered_at") > moment(horizon - self.cooldown)).join(starts, "currency")
-        last_fired = logged.where(F.col("triggered_at") < since).groupBy("currency").agg(F.max("triggered_at").alias("last_fired"))
+        recent_alerts = self._log.read().where(is_recent).join(starts, "currency")
+
+        tail = recent_events.where("publish_time >= since")
+        with cached(self._state_before(tail, recent_alerts.where("triggered_at < since"))) as state:
+            resumed = lookup_join(tail, state, ["currency"], EVENT_ORDER)
+            standing = limit_alerts(resumed, self.limits, self.cooldown, F.col("opening"), F.col("last_fired"))
+            replayed = recent_alerts.where("triggered_at >= since").select("event_seq")
+            revised = _with_day(standing, "triggered_at").join(replayed, "event_seq", "full")
+            self._log.upsert(revised, label, delete_if=F.col("triggered_at").isNull())
 
-        tail = lookup_join(recent_events, starts, ["currency"], spread_by=EVENT_ORDER).where(F.col("publish_time") >= since)
-        resume_from = (
+    def _state_before(self, tail: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
+        """Each currency's position before its events in ``tail``, and the time of its last alert before them."""
+        last_fired = earlier_alerts.groupBy("currency").agg(F.max("triggered_at").alias("last_fired"))
+        return (
             tail.groupBy("currency")
             .agg(F.sum("amount_usd").alias("replayed"))
-            .join(self.seen.update_positions(), "currency")
+            .join(self._seen.update_positions(), "currency")
             .join(last_fired, "currency", "left")
             .select("currency", (F.col("position_usd") - F.col("replayed")).alias("opening"), "last_fired")
         )
-        with cached(resume_from):
-            resumed = lookup_join(tail, resume_from, ["currency"], spread_by=EVENT_ORDER)
-            standing = limit_alerts(resumed, self.limits, self.cooldown, F.col("opening"), F.col("last_fired"))
-            replayed = logged.where(F.col("triggered_at") >= since).select("event_seq")
-            self.alerts.upsert(standing.join(replayed, "event_seq", "full"), label, delete_if=F.col("currency").isNull())
+
+
+def _with_day(rows: DataFrame, time_column: str) -> DataFrame:
+    return rows.withColumn("day", F.col(time_column).cast("date"))

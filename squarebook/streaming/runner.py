@@ -10,7 +10,12 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 
 def run_stream(
-    stream: DataFrame, folder: str, name: str, handle: BatchHandler, every: timedelta | None = None, mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    handle: BatchHandler,
+    every: timedelta | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each micro-batch, keeping the stream's progress under ``folder``.
 
