@@ -68,9 +68,16 @@ def number_text(value: Column) -> Column:
     return F.when(value.endswith(_MARK) & ~value.startswith(_MARK), F.substring_index(value, _MARK, 1))
 
 
+def rounded_amount(number: Column) -> Column:
+    """A number, exponent allowed, rounded half-up to a dollar amount; null if it is too large for one."""
+    size = F.abs(number.cast("double"))
+    # Even try_cast raises, or takes minutes, on an exponent like that of 1e-999999999, so it must not see one.
+    return F.when(size < 0.001, 0).when(size <= 1e16, number.try_cast(AMOUNT))
+
+
 def exact_amount(number: Column) -> Column:
     """A number, exponent allowed, as a dollar amount; null unless it fits without rounding."""
-    amount = number.try_cast(AMOUNT)
+    amount = rounded_amount(number)
     return F.when(_significant_digits(amount.cast("string")) == _significant_digits(number), amount)
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squarebook.functions.clock import elapsed
-from squarebook.functions.json_text import member, number_text, with_members
-from squarebook.functions.money import AMOUNT
+from squarebook.functions.json_text import member, number_text, rounded_amount, with_members
 from squarebook.operators.alerts import ALERT_KEY
 from squarebook.operators.cooldown import with_blocked_by
 from squarebook.operators.slices import Slices
@@ -23,7 +22,7 @@ def summarise_log(log: DataFrame) -> DataFrame:
     at = F.col("triggered_at")
     return (
         with_members(log, "payload")
-        .withColumn("severity", F.abs(number_text(F.coalesce(*by_type)).try_cast(AMOUNT)))
+        .withColumn("severity", F.abs(rounded_amount(number_text(F.coalesce(*by_type)))))
         .groupBy(ALERT_KEY)
         .agg(
             F.count("*").alias("alert_count"),

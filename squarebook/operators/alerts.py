@@ -133,6 +133,21 @@ def check_limits(positions: DataFrame, trades: DataFrame, today: date, limits: L
     return LIMIT_FORMAT.render(findings)
 
 
+def check_own_limits(
+    positions: DataFrame, trades: DataFrame, today: date, own_limits: DataFrame, fallback: Limits = DESK_LIMITS
+) -> DataFrame:
+    """As :func:`check_limits`, against each currency's ``short_limit_usd`` and ``long_limit_usd`` in ``own_limits``.
+
+    A currency that has none is held to the ``fallback``.
+    """
+    bounds = own_limits.select("currency", "short_limit_usd", "long_limit_usd")
+    limits = Limits(
+        long=F.coalesce("long_limit_usd", F.lit(fallback.long)),
+        short=F.coalesce("short_limit_usd", F.lit(fallback.short)),
+    )
+    return check_limits(positions.join(bounds, "currency", "left"), trades, today, limits)
+
+
 def check_carry_forward(positions: DataFrame) -> DataFrame:
     """Alerts for each currency's latest day that did not open at the closing of the day before."""
     return CARRY_FORWARD_FORMAT.render(latest(overnight_breaks(positions), ["currency"], ["break_date"]))

@@ -85,6 +85,27 @@ def queue_backlog(
     )
 
 
+def backlog_incidents(backlog: DataFrame, now: datetime, every: timedelta = MONITORING_INTERVAL) -> DataFrame:
+    """Each unbroken run of :func:`queue_backlog` checks that missed the target, and whether it lasts until ``now``.
+
+    The input has at most one row per check, however many messages there are, so one task can group it.
+    """
+    consecutive = F.session_window("checked_at", f"{every * 1.5 // MICROSECOND} microseconds")
+    return (
+        backlog.where("sla_breached")
+        .groupBy(consecutive)
+        .agg(
+            F.min("checked_at").alias("first_check"),
+            F.max("checked_at").alias("last_check"),
+            F.count("*").alias("check_count"),
+            F.max("waiting_messages").alias("peak_waiting_messages"),
+            F.max("oldest_age_us").alias("peak_age_us"),
+            (F.max("checked_at") > moment(now - every)).alias("is_open"),
+        )
+        .drop("session_window")
+    )
+
+
 def _backlog_by_check(waits: DataFrame) -> DataFrame:
     """The count and the ``oldest`` at each check, from groups of messages that wait from ``start`` until ``end``."""
     blocks = F.sequence(F.floor(F.col("start") / _CHECKS_PER_BLOCK), F.floor((F.col("end") - 1) / _CHECKS_PER_BLOCK))

@@ -7,6 +7,7 @@ from squarebook.functions.money import beyond_limits, excess_over_limit, signed_
 from squarebook.operators.daily_series import DAY_KEY, in_runs
 from squarebook.operators.ranking import latest, top
 from squarebook.operators.reconciliation import divergence
+from squarebook.operators.staleness import idle_streaks
 from squarebook.policy import BUY, CONTEXT_TRADES, DESK_LIMITS, SELL, Limits
 
 CONTEXT_FIELDS = ["trade_ref", "trade_date", "side", "usd_equivalent"]
@@ -65,6 +66,20 @@ def count_limit_days(positions: DataFrame, limits: Limits = DESK_LIMITS) -> Data
     )
 
 
+def rank_findings(positions: DataFrame, count: int = 5, limits: Limits = DESK_LIMITS) -> DataFrame:
+    """The ``count`` currencies most often too long, most often too short, most often idle, and idle for longest."""
+    names = {"long_days": "days_above_long_limit", "short_days": "days_below_short_limit", "stale_days": "idle_days"}
+    counted = count_limit_days(positions, limits).withColumnsRenamed(names)
+    longest_streaks = (
+        idle_streaks(positions)
+        .groupBy("currency")
+        .agg(F.lit("longest_idle_streak").alias("finding"), F.max("streak_length").alias("days"))
+    )
+    figures = counted.unpivot("currency", list(names.values()), "finding", "days").unionByName(longest_streaks)
+    ranked = top(figures.where("days > 0"), ["finding"], [F.desc("days"), F.asc("currency")], count, "finding_rank")
+    return ranked.select("finding", "finding_rank", "currency", "days")
+
+
 def breach_episodes(positions: DataFrame, limits: Limits = DESK_LIMITS) -> DataFrame:
     """Unbroken stretches of days that a currency spent beyond the same limit, with their peak."""
     excess = F.col("excess")

@@ -5,9 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squarebook.operators.daily_series import in_runs
+from squarebook.functions.clock import days_late
+from squarebook.functions.findings import first_that_holds
+from squarebook.functions.money import or_zero, signed_usd, total
+from squarebook.operators.daily_series import DAY_KEY, in_runs, join_by_day
 from squarebook.operators.ranking import latest
-from squarebook.policy import DESK_STALE_RULE, StaleRule
+from squarebook.policy import DESK_STALE_RULE, LATE_AFTER_DAYS, StaleRule
 
 
 def idle_streaks(days: DataFrame, *extra: Column) -> DataFrame:
@@ -25,6 +28,26 @@ def stale_streaks(days: DataFrame, as_of: date, *extra: Column, rule: StaleRule
     return idle_streaks(recent, *extra).where(F.col("streak_length") >= rule.min_days)
 
 
+def explain_streaks(
+    snapshot: DataFrame, trades: DataFrame, rule: StaleRule = DESK_STALE_RULE, late_after_days: int = LATE_AFTER_DAYS
+) -> DataFrame:
+    """Every stale streak that the ``snapshot`` reported, with the confirmed ``trades`` now known to fall within it."""
+    traded = trades.groupBy(F.col("trade_date").alias("snapshot_date"), "currency").agg(
+        F.count("*").alias("trades"),
+        F.count_if(days_late() > late_after_days).alias("late"),
+        total(signed_usd()).alias("usd"),
+    )
+    streaks = idle_streaks(
+        join_by_day(snapshot.select(*DAY_KEY, "confirmed_trade_count"), traded),
+        or_zero(F.sum("trades")).alias("hidden_trades"),
+        or_zero(F.sum("late")).alias("late_trades"),
+        total("usd").alias("hidden_usd"),
+    )
+    hidden, late = F.col("hidden_trades"), F.col("late_trades")
+    cause = first_that_holds(no_trading=hidden == 0, late_trades=hidden == late, missed_trades=hidden > late)
+    return streaks.where(F.col("streak_length") >= rule.min_days).withColumn("cause", cause)
+
+
 def backtest(days: DataFrame, rule: StaleRule = DESK_STALE_RULE) -> DataFrame:
     """For every date in ``days``, each currency's latest streak that the rule would have flagged on that date.
 

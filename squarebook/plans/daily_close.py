@@ -1,12 +1,15 @@
 """The whole daily close, from delivered CSV files to tested and reconciled positions."""
 
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators.feeds import BLOTTER_FEED, LINE_KEY, SNAPSHOT_FEED, last_reported
+from squarebook.plans.alerting import AlertDesk
 from squarebook.plans.loading import FeedTables
 from squarebook.plans.models import QualityReport, build_models, check_models
+from squarebook.plans.publishing import read_confirmed_trades, read_published
 from squarebook.session import side_by_side
 from squarebook.sources.csv_files import read_delivered_lines
 
@@ -20,7 +23,10 @@ class Close:
 
 
 def close_from_lines(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder: str) -> Close:
-    """Load both feeds, build and publish the models, and check them. Running it again gives the same tables."""
+    """Load both feeds, then build, publish and check the models from all that was ever loaded under ``folder``.
+
+    Running it again gives the same tables.
+    """
     spark = blotter_lines.sparkSession
     trades, snapshots = FeedTables(spark, folder, BLOTTER_FEED), FeedTables(spark, folder, SNAPSHOT_FEED)
     side_by_side(spark, lambda: trades.load(blotter_lines), lambda: snapshots.load(snapshot_lines))
@@ -28,8 +34,15 @@ def close_from_lines(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder
     return Close(models, check_models(models, folder))
 
 
-def close_from_files(spark: SparkSession, drop_folder: str, folder: str) -> Close:
-    """Run the close on the files ``<drop_folder>/<date>/<branch>/<feed>.csv`` and write its tables under ``folder``."""
-    blotter_lines = read_delivered_lines(spark, drop_folder, BLOTTER_FEED.name)
-    snapshot_lines = read_delivered_lines(spark, drop_folder, SNAPSHOT_FEED.name)
+def close_from_files(spark: SparkSession, drop_folder: str, folder: str, day: date | None = None) -> Close:
+    """Run the close on the files ``<drop_folder>/<date>/<branch>/<feed>.csv``, those of one ``day`` or all of them."""
+    blotter_lines = read_delivered_lines(spark, drop_folder, BLOTTER_FEED.name, day)
+    snapshot_lines = read_delivered_lines(spark, drop_folder, SNAPSHOT_FEED.name, day)
     return close_from_lines(blotter_lines, snapshot_lines, folder)
+
+
+def alert_on_last_close(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
+    """Run the alert checks on the tables that the last close published under ``folder``, and return what fires."""
+    positions, trades = read_published(spark, folder, "computed_nop"), read_confirmed_trades(spark, folder)
+    snapshot = last_reported(FeedTables(spark, folder, SNAPSHOT_FEED).raw.read())
+    return AlertDesk(spark, folder).run(positions, trades, snapshot, now)

@@ -5,10 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from squarebook.operators.positions import POSITION_COLUMNS
 from squarebook.operators.quality import AcceptedValues, Check, NotNull, Unique, require
 from squarebook.operators.reconciliation import CLOSING_BREAKS
+from squarebook.operators.trades import CONFIRMED_COLUMNS
+from squarebook.sources.schemas import DATE, TRADE_BLOTTER
 from squarebook.sources.tables import Table
 
 
@@ -37,6 +40,12 @@ def publish_confirmed_trades(trades: DataFrame, folder: str) -> DataFrame:
     return publish("confirmed_trades", laid_out, folder, checks, partition_by="trade_month").drop("trade_month")
 
 
+def read_confirmed_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The published ``confirmed_trades``, with the ``trade_month`` by which whole folders can be skipped."""
+    schema = StructType([TRADE_BLOTTER[name] for name in CONFIRMED_COLUMNS]).add("trade_month", DATE)
+    return Table(spark, f"{folder}/confirmed_trades", schema).read()
+
+
 def publish_positions(positions: DataFrame, folder: str) -> DataFrame:
     """Publish ``computed_nop``."""
     return publish("computed_nop", positions.select(POSITION_COLUMNS), folder)

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import time, timedelta
 
+from pyspark.sql import Column
+
 # Sides and statuses of a trade, as the blotter spells them.
 BUY, SELL = "BUY", "SELL"
 CONFIRMED = "confirmed"
@@ -28,10 +30,10 @@ MONITORING_INTERVAL = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class Limits:
-    """Dollar bounds on a currency's position. A position exactly on a bound is within limits."""
+    """Dollar bounds on a position, as numbers or as columns. A position exactly on a bound is within limits."""
 
-    long: int = 2_000_000
-    short: int = -1_500_000
+    long: int | Column = 2_000_000
+    short: int | Column = -1_500_000
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,15 @@
 """Alert runs, and reports on the alert log and the cooldown state."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.operators import alert_history, alerts
+from squarebook.operators.dynamic_limits import from_percentiles
 from squarebook.plans.alerting import AlertDesk
 from squarebook.queries.desk import Desk
-from squarebook.queries.period import NOW
+from squarebook.queries.period import LIMITS_LEARNT_BEFORE, NOW
 from squarebook.session import run_folder
 
 
@@ -40,9 +41,25 @@ def position_limit_alerts(
 ) -> DataFrame:
     """Alert on today's positions beyond the long or short limit, naming the last three trades of each."""
     desk = Desk(spark, data_dir)
-    fired = _alert_desk(desk, out_dir).raise_alerts(alerts.check_limits(desk.positions(), desk.trades, now.date()), now)
-    trade_refs = F.array_join("last_3_trades.trade_ref", ",")
-    return alerts.LIMIT_FORMAT.figures(fired).withColumn("last_trade_refs", trade_refs).drop("last_3_trades")
+    breaches = alerts.check_limits(desk.positions(), desk.trades, now.date())
+    return _limit_figures(_alert_desk(desk, out_dir).raise_alerts(breaches, now))
+
+
+def own_limit_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = NOW,
+    learn_before: date = LIMITS_LEARNT_BEFORE,
+) -> DataFrame:
+    """Alert on today's positions outside the currency's own usual range, so that habitual exposure makes no noise.
+
+    The range is that of ``percentile_limits``. Currencies with too little history keep the desk's limits.
+    """
+    desk = Desk(spark, data_dir)
+    own_limits = from_percentiles(desk.snapshot, learn_before)
+    breaches = alerts.check_own_limits(desk.positions(), desk.trades, now.date(), own_limits)
+    return _limit_figures(_alert_desk(desk, out_dir).raise_alerts(breaches, now))
 
 
 def carry_forward_alerts(
@@ -78,6 +95,11 @@ def alert_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.summarise_log(Desk(spark, data_dir).table("alert_events"))
 
 
+def _limit_figures(fired: DataFrame) -> DataFrame:
+    trade_refs = F.array_join("last_3_trades.trade_ref", ",")
+    return alerts.LIMIT_FORMAT.figures(fired).withColumn("last_trade_refs", trade_refs).drop("last_3_trades")
+
+
 def _alert_desk(desk: Desk, out_dir: str | None) -> AlertDesk:
     folder = out_dir or run_folder(desk.spark)
     return AlertDesk(desk.spark, folder, desk.table("alert_events"), desk.table("alert_state"))

@@ -73,6 +73,13 @@ def queue_backlog_monitor(
     return delivery.queue_backlog(Desk(spark, data_dir).table("trade_messages"), datetime.combine(first, time()), now)
 
 
+def queue_backlog_incidents(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, now: datetime = NOW
+) -> DataFrame:
+    """Each stretch in which the queue kept missing its delivery target, so that operations are paged once for it."""
+    return delivery.backlog_incidents(queue_backlog_monitor(spark, data_dir, first, now), now)
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON types that publishers really send, and when each was first and last seen."""
     return messages.member_inventory(Desk(spark, data_dir).table("trade_messages"))

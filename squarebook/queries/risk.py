@@ -22,6 +22,11 @@ def limit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.count_limit_days(Desk(spark, data_dir).snapshot)
 
 
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five currencies most often reported too long, too short or idle, and those idle for longest at a stretch."""
+    return exposure.rank_findings(Desk(spark, data_dir).snapshot)
+
+
 def limit_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stretch that a currency was reported beyond a limit, for escalating persistent exposure."""
     return exposure.breach_episodes(Desk(spark, data_dir).snapshot)
@@ -49,6 +54,12 @@ def stale_positions_business_days(spark: SparkSession, data_dir: str, as_of: dat
     return staleness.stale_streaks(trading_days, as_of, carried)
 
 
+def stale_streak_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stale streak in the official reports: was there really no trading, or were trades late or missed?"""
+    desk = Desk(spark, data_dir)
+    return staleness.explain_streaks(desk.snapshot, desk.trades)
+
+
 def stale_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every past day, the currencies that the stale-position check would have flagged."""
     return staleness.backtest(Desk(spark, data_dir).snapshot)

@@ -1,45 +1,58 @@
-"""Reading delivered CSV files as numbered lines, the form in which the loaders take them."""
+"""Reading CSV files as numbered lines, the form in which the loaders take them.
+
+The lines have the columns ``file_name``, ``line_no`` (from 1), ``delivered_on`` and ``line``.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squarebook.operators.lookup import lookup_join
+from squarebook.sources.schemas import CSV_LINES
 
-_FILE_NAME = r"[^/]+/[^/]+/[^/]+$"
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 
-def read_delivered_lines(spark: SparkSession, drop_folder: str, feed: str) -> DataFrame:
-    """The lines of all files ``<drop_folder>/<yyyy-MM-dd>/<branch>/<feed>.csv``.
+def read_delivered_lines(spark: SparkSession, drop_folder: str, feed: str, day: date | None = None) -> DataFrame:
+    """The lines of the files ``<drop_folder>/<yyyy-MM-dd>/<branch>/<feed>.csv``, of one ``day`` or of all days."""
+    return (
+        _numbered_lines(spark, f"{drop_folder}/{day or _DATE_FOLDER}/*/{feed}.csv")
+        .withColumn("file_name", F.substring_index("path", "/", -3))
+        .withColumn("delivered_on", F.substring_index("file_name", "/", 1).cast("date"))
+        .select(CSV_LINES.fieldNames())
+    )
 
-    Returns ``file_name`` (relative to the drop folder), ``line_no`` from 1, ``delivered_on`` and ``line``.
+
+def read_lines(spark: SparkSession, path: str, delivered_on: date) -> DataFrame:
+    """The lines of any file, folder or pattern, taken as one delivery.
+
+    The date becomes part of ``file_name``, so an export that is replaced every day counts as a new file every day.
+    """
+    names = {"file_name": F.concat(F.lit(f"{delivered_on}/"), "path"), "delivered_on": F.lit(delivered_on)}
+    return _numbered_lines(spark, path).withColumns(names).select(CSV_LINES.fieldNames())
+
+
+def _numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Each ``line`` with the ``path`` of its file and its ``line_no``.
 
     A large file is read as many blocks by many tasks. Rows of one block get consecutive ids, so a first pass that
     counts each block's lines is enough to number every line where it lies, without shuffling the text.
     """
     # Both passes start from this one listing of the files, so they cut them into the same blocks and tasks.
-    lines = spark.read.text(f"{drop_folder}/{_DATE_FOLDER}/*/{feed}.csv").select(
-        F.col("_metadata.file_path").alias("path"),
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    lines_through_block = F.sum("line_count").over(Window.partitionBy("path").orderBy("block"))
-    # The path is a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.regexp_extract("path", _FILE_NAME, 0), F.lit("+"), F.lit("%2B")))
+    lines_through_block = F.sum("line_count").over(Window.partitionBy("uri").orderBy("block"))
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     blocks = (
-        lines.groupBy("path", "block")
+        lines.groupBy("uri", "block")
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
-        .select(
-            "path",
-            "block",
-            file_name.alias("file_name"),
-            (lines_through_block - F.col("last_row_id")).alias("id_to_line_no"),
-        )
-    )
-    return lookup_join(lines, blocks, ["path", "block"], spread_by=["row_id"]).select(
-        "file_name",
-        (F.col("row_id") + F.col("id_to_line_no")).alias("line_no"),
-        F.substring_index("file_name", "/", 1).cast("date").alias("delivered_on"),
-        "line",
+        .select("uri", "block", path.alias("path"), (lines_through_block - F.col("last_row_id")).alias("id_to_line_no"))
     )
+    located = lookup_join(lines, blocks, ["uri", "block"], spread_by=["row_id"])
+    return located.select("path", (F.col("row_id") + F.col("id_to_line_no")).alias("line_no"), "line")

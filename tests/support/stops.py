@@ -9,15 +9,17 @@ from squarebook.sources.tables import Table
 
 
 @contextmanager
-def stopping_at(table_name: str) -> Iterator[None]:
-    """Make the block fail when it has written the files for the table ``table_name`` but not yet committed them."""
+def stopping_at(table_name: str, committed: bool = False) -> Iterator[None]:
+    """Make the block fail once it has written files for ``table_name``: just before they count, or just after."""
     commit = Table._commit
 
-    def commit_or_stop(table: Table, *arguments) -> None:
-        if table.path.endswith(f"/{table_name}"):
+    def commit_and_stop(table: Table, name: str) -> None:
+        is_chosen = table.path.endswith(f"/{table_name}")
+        if committed or not is_chosen:
+            commit(table, name)
+        if is_chosen:
             raise RuntimeError("stopped by the test")
-        commit(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Table, "_commit", commit_or_stop)
+        patch.setattr(Table, "_commit", commit_and_stop)
         yield

@@ -4,6 +4,7 @@ import pytest
 
 from squarebook.queries.catalogue import all_queries, has_sql, sql_for
 from squarebook.session import session_settings
+from squarebook.sources.schemas import INPUT_TABLES
 from tests.support.awkward import AwkwardDesk
 from tests.support.compare import assert_matches_sql, sql_database
 from tests.support.rows import AS_IF_HUGE, deliver
@@ -31,3 +32,13 @@ def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
     with session_settings(spark, AS_IF_HUGE):
         result = QUERIES[name](spark, str(awkward_dir))
         assert_matches_sql(result, sql_database(awkward_dir), sql_for(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, inputs, name):
+    deliver(inputs, **{table: [] for table in INPUT_TABLES})
+    result = QUERIES[name](spark, inputs)
+    if has_sql(name):
+        assert_matches_sql(result, sql_database(inputs), sql_for(name))
+    else:
+        assert len(result.collect()) == (13 if name == "blotter_column_profile" else 0)
