@@ -16,7 +16,7 @@ from squarebook.plans.models import control_figures
 from squarebook.queries.catalogue import all_queries
 from squarebook.session import build_session
 from squarebook.sources.csv_files import read_lines
-from squarebook.sources.inputs import stream_input
+from squarebook.sources.inputs import input_drift, stream_input
 from squarebook.streaming.ingest import MessageLedger
 
 WEBHOOK_VARIABLE = "SQUAREBOOK_WEBHOOK_URL"
@@ -73,6 +73,16 @@ def freeze(out: str, day: date | None) -> int:
     return OK if record.reconcile(events, day).where("NOT reconciled").isEmpty() else FAILED
 
 
+def drift(data: str) -> int:
+    """Compare the input tables with their declared schemas, and fail if a column is missing or has another type."""
+    status = OK
+    for table, changes in input_drift(build_session(), data).items():
+        print(f"{table}:", ", ".join(f"{column} {change}" for column, change in changes.items()) or "as declared")
+        if set(changes.values()) - {"added"}:
+            status = FAILED
+    return status
+
+
 def query(function: Callable[..., DataFrame], data: str, save: str | None, **parameters: object) -> int:
     """Run a report or job over a folder of input tables."""
     result = function(build_session(), data, **parameters)
@@ -111,6 +121,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(freeze).add_argument("--day", type=date.fromisoformat, help="the evening to freeze (default: today)")
 
+    add(drift, writes=False).add_argument("--data", required=True, help="the folder that holds the input tables")
+
     names = add(query, writes=False).add_subparsers(required=True, metavar="NAME")
     for name, function in all_queries().items():
         _add_query_options(names.add_parser(name, help=function.__doc__.splitlines()[0]), function)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def names_that_hold(**conditions: Column) -> Column:
     """An array of the names of the conditions that are true, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    # Unlike array_compact, array_remove stays in generated code.
+    return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")
 
 
 def first_that_holds(**conditions: Column) -> Column:

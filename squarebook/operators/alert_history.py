@@ -11,6 +11,7 @@ from squarebook.operators.alerts import ALERT_KEY
 from squarebook.operators.cooldown import with_blocked_by
 from squarebook.operators.slices import Slices
 from squarebook.policy import ALERT_COOLDOWN, CARRY_FORWARD_ALERT, LIMIT_ALERT, STALE_ALERT
+from squarebook.session import on_all_cores
 
 # The payload member that says how bad an alert of each type is.
 SEVERITY_MEMBER = {LIMIT_ALERT: "breach_amount", CARRY_FORWARD_ALERT: "break_amount", STALE_ALERT: "streak_length"}
@@ -21,7 +22,7 @@ def summarise_log(log: DataFrame) -> DataFrame:
     by_type = [F.when(F.col("alert_type") == alert_type, member(name)) for alert_type, name in SEVERITY_MEMBER.items()]
     at = F.col("triggered_at")
     return (
-        with_members(log, "payload")
+        with_members(on_all_cores(log), "payload")
         .withColumn("severity", F.abs(rounded_amount(number_text(F.coalesce(*by_type)))))
         .groupBy(ALERT_KEY)
         .agg(

@@ -17,6 +17,7 @@ from squarebook.functions.typed_text import strict_cast
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.lookup import lookup_join
 from squarebook.operators.ranking import latest
+from squarebook.session import on_all_cores
 from squarebook.sources.schemas import DAILY_NOP_SNAPSHOT, TRADE_BLOTTER
 
 LINE_KEY = ["file_name", "line_no"]
@@ -57,6 +58,7 @@ def check_records(lines: DataFrame, feed: Feed, skip: DataFrame | None = None) -
         F.array(*((F.array_position("header", name) - 1).cast("int") for name in names)).alias("places"),
     )
     records = lines.where((F.col("line_no") != _HEADER_LINE) & (F.col("line") != ""))
+    records = on_all_cores(records)
     if skip is not None:
         records = records.join(skip, LINE_KEY, "left_anti")
 
@@ -111,7 +113,7 @@ def header_drift(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.where(F.col("line_no") == _HEADER_LINE)
+    first_lines = lines.where((F.col("line_no") == _HEADER_LINE) & (F.col("line") != ""))
     return first_lines.select("file_name", split_fields(F.col("line")).alias("header"))
 
 

@@ -39,8 +39,8 @@ def official_days(snapshot: DataFrame) -> DataFrame:
 
 
 def with_official_figures(positions: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Put the snapshot's figures beside a stored position table, as reconciliation needs them."""
-    return join_by_day(positions, official_days(snapshot))
+    """Put the snapshot's figures beside ``positions`` that lack them, as the published table does."""
+    return positions if "snapshot_closing" in positions.columns else join_by_day(positions, official_days(snapshot))
 
 
 def on_calendar(flows: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -65,11 +65,11 @@ def delta_entries(booking: Column, previous_booking: Column) -> Column:
 
     def entry(kind: str, source: Column, amount: Column) -> Column:
         fields = [source[name].alias(name) for name in ("currency", "trade_date")]
-        needed = source.isNotNull() & ~booking.eqNullSafe(previous_booking)
-        return F.when(needed, F.struct(F.lit(kind).alias("entry"), *fields, amount.alias("amount_usd")))
+        one = F.array(F.struct(F.lit(kind).alias("entry"), *fields, amount.alias("amount_usd")))
+        return F.when(source.isNotNull() & ~booking.eqNullSafe(previous_booking), one).otherwise(F.array())
 
     retraction = entry("retract", previous_booking, -previous_booking["amount_usd"])
-    return F.array_compact(F.array(retraction, entry("apply", booking, booking["amount_usd"])))
+    return F.concat(retraction, entry("apply", booking, booking["amount_usd"]))
 
 
 def merge_drift(blotter: DataFrame, merge_cutoffs: Sequence[datetime]) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squarebook.operators.feeds import BLOTTER_FEED, LINE_KEY, SNAPSHOT_FEED, last_reported
+from squarebook.operators.feeds import BLOTTER_FEED, LINE_KEY, SNAPSHOT_FEED
 from squarebook.plans.alerting import AlertDesk
-from squarebook.plans.loading import FeedTables
+from squarebook.plans.loading import load_snapshot, load_trades
 from squarebook.plans.models import QualityReport, build_models, check_models
 from squarebook.plans.publishing import read_confirmed_trades, read_published
 from squarebook.session import side_by_side
@@ -27,10 +27,12 @@ def close_from_lines(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder
 
     Running it again gives the same tables.
     """
-    spark = blotter_lines.sparkSession
-    trades, snapshots = FeedTables(spark, folder, BLOTTER_FEED), FeedTables(spark, folder, SNAPSHOT_FEED)
-    side_by_side(spark, lambda: trades.load(blotter_lines), lambda: snapshots.load(snapshot_lines))
-    models = build_models(trades.raw.read(), last_reported(snapshots.raw.read()), folder, tie_break=LINE_KEY)
+    blotter, snapshot = side_by_side(
+        blotter_lines.sparkSession,
+        lambda: load_trades(blotter_lines, folder),
+        lambda: load_snapshot(snapshot_lines, folder),
+    )
+    models = build_models(blotter, snapshot, folder, tie_break=LINE_KEY)
     return Close(models, check_models(models, folder))
 
 
@@ -44,5 +46,5 @@ def close_from_files(spark: SparkSession, drop_folder: str, folder: str, day: da
 def alert_on_last_close(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
     """Run the alert checks on the tables that the last close published under ``folder``, and return what fires."""
     positions, trades = read_published(spark, folder, "computed_nop"), read_confirmed_trades(spark, folder)
-    snapshot = last_reported(FeedTables(spark, folder, SNAPSHOT_FEED).raw.read())
+    snapshot = read_published(spark, folder, SNAPSHOT_FEED.name)
     return AlertDesk(spark, folder).run(positions, trades, snapshot, now)

@@ -4,12 +4,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squarebook.operators.feeds import LINE_KEY, Feed, accepted, check_records, rejected
+from squarebook.operators.feeds import (
+    BLOTTER_FEED,
+    LINE_KEY,
+    SNAPSHOT_FEED,
+    Feed,
+    accepted,
+    check_records,
+    last_reported,
+    rejected,
+)
 from squarebook.operators.lookup import narrowed_to
+from squarebook.plans.publishing import publish
 from squarebook.session import cached
 from squarebook.sources.tables import Table
 
 
+def load_trades(lines: DataFrame, folder: str) -> DataFrame:
+    """Load the ``lines`` of trade files, and return every trade record that was ever accepted."""
+    tables = FeedTables(lines.sparkSession, folder, BLOTTER_FEED)
+    tables.load(lines)
+    return tables.raw.read()
+
+
+def load_snapshot(lines: DataFrame, folder: str) -> DataFrame:
+    """Load the ``lines`` of position files, and publish the last record of each date and currency as the snapshot."""
+    tables = FeedTables(lines.sparkSession, folder, SNAPSHOT_FEED)
+    tables.load(lines)
+    return publish(SNAPSHOT_FEED.name, last_reported(tables.raw.read()), folder)
+
+
 class FeedTables:
     """The ``raw`` table of one feed and its ``quarantine``. Every delivered record ends up in exactly one of them."""
 

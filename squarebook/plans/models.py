@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from squarebook.functions.money import total
 from squarebook.operators.lateness import late_trades
-from squarebook.operators.positions import POSITION_COLUMNS, daily_positions, with_official_figures
+from squarebook.operators.positions import daily_positions, with_official_figures
 from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, Unique, failed_checks, run_checks
 from squarebook.operators.reconciliation import overnight_breaks, reconcile, summarise_breaks
 from squarebook.operators.trades import CONFIRMED_COLUMNS, daily_flows, deduplicate, keep_confirmed, stage_trades
@@ -93,7 +93,7 @@ def define_models(
     trades = add("confirmed_trades", keep_confirmed(deduplicated))
     add("daily_trade_flows", daily_flows(trades))
     add("late_trade_impact", late_trades(trades))
-    positions = add("computed_nop", daily_positions(trades, snapshot).select(POSITION_COLUMNS))
+    positions = add("computed_nop", daily_positions(trades, snapshot))
     add("integrity_check", overnight_breaks(positions))
     breaks = add("nop_reconciliation", reconcile(with_official_figures(positions, snapshot)))
     add("reconciliation_summary", summarise_breaks(breaks))

@@ -11,6 +11,7 @@ from squarebook.plans.alerting import AlertDesk
 from squarebook.queries.desk import Desk
 from squarebook.queries.period import LIMITS_LEARNT_BEFORE, NOW
 from squarebook.session import run_folder
+from squarebook.sources.inputs import read_optional_input
 
 
 def alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
@@ -101,5 +102,6 @@ def _limit_figures(fired: DataFrame) -> DataFrame:
 
 
 def _alert_desk(desk: Desk, out_dir: str | None) -> AlertDesk:
-    folder = out_dir or run_folder(desk.spark)
-    return AlertDesk(desk.spark, folder, desk.table("alert_events"), desk.table("alert_state"))
+    """A desk that has never raised an alert has no log or state among its inputs, and starts with empty ones."""
+    log, state = (read_optional_input(desk.spark, desk.data_dir, name) for name in ("alert_events", "alert_state"))
+    return AlertDesk(desk.spark, out_dir or run_folder(desk.spark), log, state)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators.daily_series import DAY_KEY
-from squarebook.operators.feeds import BLOTTER_FEED, SNAPSHOT_FEED, Feed, header_drift, last_reported
+from squarebook.operators.feeds import BLOTTER_FEED, SNAPSHOT_FEED, Feed, header_drift
 from squarebook.operators.positions import AMOUNT_COLUMNS, with_official_figures
 from squarebook.operators.reconciliation import divergence
 from squarebook.plans.daily_close import close_from_lines
-from squarebook.plans.loading import FeedTables
+from squarebook.plans.loading import FeedTables, load_snapshot, load_trades
 from squarebook.plans.merges import merge_deliveries, merged_trades_table
 from squarebook.session import run_folder
 from squarebook.sources.inputs import read_input
@@ -17,22 +17,22 @@ _LINE_TABLES = {BLOTTER_FEED.name: "blotter_csv_lines", SNAPSHOT_FEED.name: "sna
 
 def load_trade_blotter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trade files, setting bad lines aside, and return the typed raw table."""
-    return _load(spark, data_dir, out_dir, BLOTTER_FEED).raw.read().drop("delivered_on")
+    return load_trades(_lines(spark, data_dir, BLOTTER_FEED), out_dir or run_folder(spark)).drop("delivered_on")
 
 
 def blotter_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trade files and return the lines that were set aside, each with its reason."""
-    return _load(spark, data_dir, out_dir, BLOTTER_FEED).quarantine.read()
+    return _quarantined(spark, data_dir, out_dir, BLOTTER_FEED)
 
 
 def load_nop_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the position files and return the official snapshot: the last good record per date and currency."""
-    return last_reported(_load(spark, data_dir, out_dir, SNAPSHOT_FEED).raw.read())
+    """Load the position files and publish the official snapshot: the last good record per date and currency."""
+    return load_snapshot(_lines(spark, data_dir, SNAPSHOT_FEED), out_dir or run_folder(spark))
 
 
 def snapshot_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the position files and return the lines that were set aside, each with its reason."""
-    return _load(spark, data_dir, out_dir, SNAPSHOT_FEED).quarantine.read()
+    return _quarantined(spark, data_dir, out_dir, SNAPSHOT_FEED)
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def file_drop_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str
     """Load the trade files, merge them delivery by delivery under the lookback, and return the confirmed trades."""
     out_dir = out_dir or run_folder(spark)
     table = merged_trades_table(spark, out_dir)
-    merge_deliveries(table, _load(spark, data_dir, out_dir, BLOTTER_FEED).raw.read())
+    merge_deliveries(table, load_trades(_lines(spark, data_dir, BLOTTER_FEED), out_dir))
     return table.read()
 
 
@@ -61,7 +61,7 @@ def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_input(spark, data_dir, _LINE_TABLES[feed.name])
 
 
-def _load(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> FeedTables:
+def _quarantined(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     tables = FeedTables(spark, out_dir or run_folder(spark), feed)
     tables.load(_lines(spark, data_dir, feed))
-    return tables
+    return tables.quarantine.read()

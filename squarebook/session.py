@@ -1,4 +1,4 @@
-"""The Spark session, the shared folder in which jobs keep intermediate results, and ways to reuse work."""
+"""The Spark session, the shared folder in which jobs keep intermediate results, and ways to share out work."""
 
 import tempfile
 import uuid
@@ -80,6 +80,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Rebalance ``rows`` if they come from too few files to occupy every core. Parsing repays that shuffle."""
+    is_from_few_files = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if is_from_few_files else rows
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent ``steps`` at once, so that one fills the cores another leaves idle, and return their results.
 

@@ -1,7 +1,9 @@
 """Readers for a folder that holds the input tables as ``<name>.parquet``, each a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from squarebook.operators.conforming import schema_drift
 from squarebook.sources.schemas import INPUT_TABLES
 
 
@@ -10,6 +12,28 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The input table ``name``, or ``None`` if the folder does not have it."""
+    try:
+        return read_input(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def input_drift(spark: SparkSession, folder: str) -> dict[str, dict[str, str]]:
+    """How the files of each input table in the folder differ from its declared schema.
+
+    This is worth asking before a run, because a declared column that the files lack is silently read as null.
+    """
+    return {
+        name: schema_drift(spark.read.parquet(f"{folder}/{name}.parquet", mergeSchema=True), schema)
+        for name, schema in INPUT_TABLES.items()
+        if read_optional_input(spark, folder, name) is not None
+    }
+
+
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The input table ``name`` as a stream that picks up files as they are added."""
     reader = spark.readStream.schema(INPUT_TABLES[name])

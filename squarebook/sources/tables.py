@@ -111,12 +111,15 @@ class Table:
         if done := self.find(label):
             return reader.parquet(done.path)
 
+        number = self.next_number()
         # The random ending keeps a retry away from whatever a stopped write left behind.
-        name = f"{self.next_number():08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         stored = reader.parquet(f"{self.path}/{name}")
         if audit:
             audit(stored)
+        if self.next_number() != number:
+            raise RuntimeError(f"another job wrote to {self.path} in the meantime; run this one again")
         self._commit(name)
         return stored
 

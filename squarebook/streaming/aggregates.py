@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from squarebook.operators.delivery import delay_by_interval
 from squarebook.operators.ledger import live_positions, trade_states
-from squarebook.session import session_settings
 from squarebook.sources.tables import KeyedTable
 from squarebook.streaming.runner import run_stream
 
@@ -18,6 +17,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -33,8 +33,7 @@ def track_trade_states(ledger: DataFrame, folder: str, every: timedelta | None =
 
     This state has a row for every trade there ever was, so it is held in RocksDB and not on the executors' heaps.
     """
-    with session_settings(ledger.sparkSession, _STATE_ON_DISK):
-        return _track(trade_states(ledger), folder, "trade_states", "trade_id", every)
+    return _track(trade_states(ledger), folder, "trade_states", "trade_id", every, _STATE_ON_DISK)
 
 
 def track_publishing_delay(ledger: DataFrame, folder: str, every: timedelta | None = None) -> KeyedTable:
@@ -42,7 +41,9 @@ def track_publishing_delay(ledger: DataFrame, folder: str, every: timedelta | No
     return _track(delay_by_interval(ledger), folder, "publishing_delay", "interval_start", every)
 
 
-def _track(aggregate: DataFrame, folder: str, name: str, key: str, every: timedelta | None) -> KeyedTable:
+def _track(
+    aggregate: DataFrame, folder: str, name: str, key: str, every: timedelta | None, settings: dict | None = None
+) -> KeyedTable:
     table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", [key])
 
     def upsert(changed: DataFrame, label: str) -> None:
@@ -52,5 +53,5 @@ def _track(aggregate: DataFrame, folder: str, name: str, key: str, every: timede
         else:
             table.upsert(changed, label)
 
-    run_stream(aggregate, folder, name, upsert, every, mode="update")
+    run_stream(aggregate, folder, name, upsert, every, mode="update", settings=settings)
     return table

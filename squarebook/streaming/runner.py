@@ -1,11 +1,13 @@
 """Running a stream into tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from squarebook.session import session_settings
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -16,11 +18,13 @@ def run_stream(
     handle: BatchHandler,
     every: timedelta | None = None,
     mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for each micro-batch, keeping the stream's progress under ``folder``.
 
     Without ``every``, this takes what has arrived since the last run and returns when that is done, which suits a
-    scheduler. With it, the stream keeps running at that interval and the caller awaits or stops it.
+    scheduler. With it, the stream keeps running at that interval and the caller awaits or stops it. Any ``settings``
+    apply to this stream alone.
 
     After a stop, Spark repeats the unfinished batch with the same rows and label, and tables skip a label that they
     already hold. Progress and tables therefore belong together: move or discard ``folder`` only as a whole.
@@ -30,8 +34,12 @@ def run_stream(
         .option("checkpointLocation", f"{folder}/progress/{name}")
         .foreachBatch(lambda rows, batch_id: handle(rows, f"batch_{batch_id}"))
     )
-    if every is not None:
-        return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    if every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
+    if every is None:
+        query.awaitTermination()
     return query

@@ -172,7 +172,9 @@ class AwkwardDesk:
             _, columns, texts = self.pick(files[0], self.pick(*files), self.pick(*files))
             texts.append(self.csv_line([record.get(name) for name in columns], header))
         rows = [line for name, columns, texts in files for line in csv_file(name, ",".join(columns), *texts)]
-        return rows + csv_file(f"{TODAY}/headless/{feed}.csv", None, files[0][2][0])
+        for branch, no_header in (("null", None), ("empty", ""), ("broken", '"')):
+            rows += csv_file(f"{TODAY}/{branch}/{feed}.csv", no_header, files[0][2][0], "one field")
+        return rows
 
     def csv_line(self, fields: list, header: str) -> str | None:
         fields = [f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value for value in fields]

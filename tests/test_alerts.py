@@ -12,9 +12,10 @@ from squarebook.operators.positions import daily_positions
 from squarebook.operators.trades import confirmed
 from squarebook.plans.alerting import AlertDesk, webhook_sender
 from squarebook.policy import CARRY_FORWARD_ALERT, LIMIT_ALERT, STALE_ALERT
+from squarebook.queries.alerts import carry_forward_alerts
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE, BIGINT, TEXT, schema
 from tests.support.compare import values
-from tests.support.rows import at, blotter, day, frame, snapshot, trade
+from tests.support.rows import at, blotter, day, deliver, frame, snapshot, trade
 from tests.support.stops import stopping_at
 
 NOW = at("03-10 12:00")
@@ -111,6 +112,12 @@ def test_an_alert_fires_again_after_exactly_thirty_minutes(spark, folder):
     assert AlertDesk(spark, folder).current_log().count() == 5
 
 
+def test_a_new_desk_needs_no_earlier_log_or_state(spark, inputs, folder):
+    deliver(inputs, daily_nop_snapshot=[day("03-03"), day("03-04", opening=1)])
+    assert values(carry_forward_alerts(spark, inputs, folder), "break_amount") == [1]
+    assert carry_forward_alerts(spark, inputs, folder).isEmpty()
+
+
 def test_the_log_keeps_its_history_and_never_repeats_a_key(spark, folder):
     earlier = log_of(("AAA", NOW, "logged before a stop"), ("BBB", NOW - COOLDOWN, None))
     AlertDesk(spark, folder, earlier_log=earlier).raise_alerts(broken_chains("AAA", "BBB"), NOW)

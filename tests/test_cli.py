@@ -6,7 +6,19 @@ from squarebook.plans.golden_record import GoldenRecord
 from squarebook.policy import LIMIT_ALERT
 from squarebook.queries.catalogue import all_queries
 from tests.support.compare import values
-from tests.support.rows import BLOTTER_HEADER, SNAPSHOT_HEADER, at, body, deliver, event, message, on, trade_line
+from tests.support.rows import (
+    BLOTTER_HEADER,
+    SNAPSHOT_HEADER,
+    at,
+    blotter,
+    body,
+    deliver,
+    event,
+    message,
+    on,
+    trade,
+    trade_line,
+)
 
 
 def test_a_close_from_two_exports_and_then_its_alerts(spark, tmp_path, folder):
@@ -38,6 +50,13 @@ def test_an_evening_cannot_be_frozen_before_it_has_come(folder):
         main(["freeze", "--out", folder, "--day", "9999-01-01"])
 
 
+def test_an_input_table_that_lost_a_column_is_reported(spark, data_root, inputs, capsys):
+    assert main(["drift", "--data", str(data_root / "sf0.001")]) == OK
+    blotter(trade("T1")).drop("status").write.parquet(f"{inputs}/trade_blotter.parquet")
+    assert main(["drift", "--data", inputs]) == FAILED
+    assert "trade_blotter: status missing" in capsys.readouterr().out
+
+
 def test_a_query_takes_its_parameters_from_options(spark, inputs, folder):
     deliver(inputs, trades_ledger=[event(1)])
     assert main(["query", "position_as_of", "--data", inputs, "--dates", "2025-03-05", "--save", folder]) == OK

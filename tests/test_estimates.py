@@ -77,6 +77,19 @@ def test_every_dead_letter_is_either_replayed_whole_or_left_open(spark, data_dir
     assert replayed and all(None not in row and row.reason != "not_json_object" for row in replayed)
 
 
+def test_empty_tables_give_empty_results(spark, inputs):
+    deliver(inputs, trade_blotter=[], daily_nop_snapshot=[], trades_ledger=[], trade_messages=[])
+    assert values(trades.blotter_column_profile(spark, inputs).drop("column_name")) == [(0, 0, 0, None)] * 13
+    for query in (
+        ledger.ingest_lag_percentiles,
+        ledger.intraday_percentile_limits,
+        streams.dead_letter_replay,
+        lateness.late_arrival_risk,
+        risk.learned_position_bands,
+    ):
+        assert query(spark, inputs).collect() == []
+
+
 def area_under_roc(scored: pd.DataFrame) -> float:
     late, timely = scored.was_late.sum(), (~scored.was_late).sum()
     return (scored.late_probability.rank()[scored.was_late].sum() - late * (late + 1) / 2) / (late * timely)

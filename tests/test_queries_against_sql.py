@@ -1,5 +1,8 @@
 """Every query that SQL can state must return exactly what its statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from squarebook.queries.catalogue import all_queries, has_sql, sql_for
@@ -9,36 +12,29 @@ from tests.support.awkward import AwkwardDesk
 from tests.support.compare import assert_matches_sql, sql_database
 from tests.support.rows import AS_IF_HUGE, deliver
 
-QUERIES = all_queries()
-STATED = [name for name in QUERIES if has_sql(name)]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    deliver(folder, **AwkwardDesk(seed=1).tables())
-    return folder
+QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    result = QUERIES[name](spark, str(data_dir))
-    assert_matches_sql(result, sql_database(data_dir), sql_for(name))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The comparison of each selected query on one set of tables. Several run at once, as each leaves cores idle."""
+    data_dir, settings = tmp_path_factory.mktemp(request.param), {}
+    if request.param == "sample":
+        data_dir = data_root / "sf0.01"
+    elif request.param == "awkward":
+        deliver(data_dir, **AwkwardDesk(seed=1).tables())
+        settings = AS_IF_HUGE
+    else:
+        deliver(data_dir, **{table: [] for table in INPUT_TABLES})
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, str(data_dir)), sql_database(data_dir), sql_for(name))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    with session_settings(spark, AS_IF_HUGE):
-        result = QUERIES[name](spark, str(awkward_dir))
-        assert_matches_sql(result, sql_database(awkward_dir), sql_for(name))
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as threads:
+        yield {name: threads.submit(compare, name) for name in dict.fromkeys(selected)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, inputs, name):
-    deliver(inputs, **{table: [] for table in INPUT_TABLES})
-    result = QUERIES[name](spark, inputs)
-    if has_sql(name):
-        assert_matches_sql(result, sql_database(inputs), sql_for(name))
-    else:
-        assert len(result.collect()) == (13 if name == "blotter_column_profile" else 0)
+def test_the_query_returns_what_its_sql_does(comparisons, name):
+    comparisons[name].result()

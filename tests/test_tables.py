@@ -55,6 +55,12 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, folder):
     assert values(table.read()) == [0, 1]
 
 
+def test_a_write_that_another_overtakes_is_refused(spark, folder):
+    with pytest.raises(RuntimeError, match="another job"):
+        Table(spark, folder).replace(spark.range(5), audit=lambda _: Table(spark, folder).append(spark.range(1)))
+    assert values(Table(spark, folder).read()) == [0]
+
+
 def test_files_that_a_table_did_not_write_are_left_alone(spark, folder):
     note = Path(folder, "note.txt")
     note.parent.mkdir()
