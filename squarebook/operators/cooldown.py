@@ -23,7 +23,7 @@ from squarebook.operators.ranking import earliest
 from squarebook.operators.recurrence import with_recurrence
 from squarebook.operators.running import min_after, with_running
 from squarebook.operators.slices import SLICE, Slices
-from squarebook.session import checkpointed
+from squarebook.session import checkpointed, fully_partitioned
 
 
 def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> DataFrame:
@@ -70,7 +70,7 @@ def _routes(rows: DataFrame, slices: Slices, at: Column, length: int) -> DataFra
         labels = ticks.select(slice_key).slice(0, len(entries))
         return labels.append_column("enter_by", [times[entries]]).append_column("last_fired", [times[last[entries]]])
 
-    ticks = slices.hot_rows(rows).select(*slice_key, at.alias("at"))
+    ticks = fully_partitioned(slices.hot_rows(rows).select(*slice_key, at.alias("at")), *slice_key)
     route_schema = ticks.select(*slice_key).schema.toNullable().add("enter_by", "long").add("last_fired", "long")
     return checkpointed(ticks.groupBy(*slice_key).applyInArrow(routes_of_slice, route_schema))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squarebook.functions.money import or_zero
 from squarebook.operators.daily_series import DAY_KEY, by_date
 from squarebook.operators.lookup import lookup_join
+from squarebook.session import fully_partitioned
 
 _SATURDAY = 5
 
@@ -25,16 +26,19 @@ def currency_holidays(countries: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def business_calendar(countries: DataFrame, holidays: DataFrame, first: date, last: date) -> DataFrame:
     """Every listed currency and date from ``first`` to ``last``: is it a business day, and which was the one before?"""
-    closures = currency_holidays(countries, holidays.where(F.col("holiday_date").between(first, last)))
-    dates = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    closures = (
+        currency_holidays(countries, holidays.where(F.col("holiday_date").between(first, last)))
+        .groupBy("currency")
+        # At most one entry per date.
+        .agg(F.map_from_entries(F.collect_list(F.struct("holiday_date", "closed_countries"))).alias("closed_on"))
+    )
+    currencies = countries.select("currency").distinct().join(closures, "currency", "left")
     business_day = F.when(F.col("is_business_day"), F.col("calendar_date"))
     earlier = by_date("calendar_date").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        countries.select("currency")
-        .distinct()
-        .withColumn("calendar_date", dates)
-        .join(closures.withColumnRenamed("holiday_date", "calendar_date"), ["currency", "calendar_date"], "left")
-        .withColumn("closed_countries", or_zero("closed_countries"))
+        fully_partitioned(currencies, "currency")
+        .withColumn("calendar_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .select("currency", "calendar_date", or_zero(F.expr("closed_on[calendar_date]")).alias("closed_countries"))
         .withColumn("is_business_day", (F.weekday("calendar_date") < _SATURDAY) & (F.col("closed_countries") == 0))
         .withColumn("previous_business_day", F.max(business_day).over(earlier))
     )

@@ -7,6 +7,7 @@ differently are written.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.lookup import narrowed_to
@@ -53,15 +54,20 @@ class PositionBook:
     def follow_calendar(self, snapshot: DataFrame) -> None:
         """Rebuild the positions from the stored trades if ``snapshot`` is not the one that they were built on."""
         days = official_days(snapshot)
-        built_on = self.positions.read().select(days.columns)
-        unmatched = days.union(built_on).groupBy(days.columns).count().where("count = 1")
-        if not unmatched.isEmpty():
+        if _fingerprint(days) != _fingerprint(self.positions.read().select(days.columns)):
             self._rebuild(snapshot)
 
     def _rebuild(self, snapshot: DataFrame, label: str = "") -> None:
         self.positions.replace(daily_positions(keep_confirmed(self.trades.read()), snapshot), label)
 
 
+def _fingerprint(distinct_rows: DataFrame) -> int | None:
+    """A 64-bit digest that does not depend on the order of the rows, and so takes no shuffle."""
+    columns = distinct_rows.columns
+    # The hash passes over nulls, so it is told where they are.
+    return distinct_rows.agg(F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))).first()[0]
+
+
 def _update(positions: KeyedTable, versions: DataFrame, label: str) -> DataFrame:
     """Let superseding ``versions`` take effect, once per ``label``, and return the rows that were restated."""
     with cached(flow_changes(versions)) as changes:

@@ -1,6 +1,7 @@
 """The Spark session, the shared folder in which jobs keep intermediate results, and ways to share out work."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHING_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session for the jobs. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -73,7 +77,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several writes read them. Lost blocks are recomputed from the lineage."""
-    rows.persist()
+    # Without the setting, cached rows keep every shuffle partition, and a small batch is written as hundreds of files.
+    with _CACHING_LOCK, session_settings(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -86,6 +92,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance") if is_from_few_files else rows
 
 
+def fully_partitioned(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` ahead of a step that costs far more than their size suggests.
+
+    Adaptive execution merges partitions by their bytes, unless it is given their number.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent ``steps`` at once, so that one fills the cores another leaves idle, and return their results.
 

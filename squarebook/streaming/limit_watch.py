@@ -58,7 +58,7 @@ class LimitWatch:
         recent_alerts = self._log.read().where(is_recent).join(starts, "currency")
 
         tail = recent_events.where("publish_time >= since")
-        with cached(self._state_before(tail, recent_alerts.where("triggered_at < since"))) as state:
+        with cached(tail), cached(self._state_before(tail, recent_alerts.where("triggered_at < since"))) as state:
             resumed = lookup_join(tail, state, ["currency"], EVENT_ORDER)
             standing = limit_alerts(resumed, self.limits, self.cooldown, F.col("opening"), F.col("last_fired"))
             replayed = recent_alerts.where("triggered_at >= since").select("event_seq")
