@@ -26,6 +26,7 @@ OK, FAILED = 0, 1
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("squarebook").setLevel(logging.INFO)
     options = vars(_parser().parse_args(argv))
     return options.pop("command")(**options)
 

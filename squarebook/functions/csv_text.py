@@ -7,9 +7,12 @@ their own header, and a line with broken quoting has to be reported, so lines ar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns see the line with a comma appended, so that every field ends in one. Their quantifiers are possessive
+# (*+, ++), which keeps matching linear and off the stack however long a field is.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _UNQUOTED = '[^,"]*+'
 _WELL_FORMED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|{_UNQUOTED}),)++\z'
+# One field, starting where the last one ended. Its only group is the field's text, quoted or not.
 _NEXT_FIELD = rf'\G"?+((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?,'
 
 

@@ -13,8 +13,10 @@ from squarebook.functions.findings import computed_once
 from squarebook.functions.money import AMOUNT
 
 _MARK = "|"
+# A string that is cut short matches up to the end of the text, so that nothing is ever scanned twice.
 _STRING = r'"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
 _NUMBER = r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))"
+# Quoting the number in {1: 2} would turn invalid JSON into valid JSON.
 _NOT_A_NAME = r"(?!\s*+:)"
 _TOKEN = rf"(?s){_STRING}|(?<!\d){_NUMBER}{_NOT_A_NAME}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -11,7 +11,7 @@ from squarebook.operators.alerts import ALERT_KEY
 from squarebook.operators.cooldown import with_blocked_by
 from squarebook.operators.slices import Slices
 from squarebook.policy import ALERT_COOLDOWN, CARRY_FORWARD_ALERT, LIMIT_ALERT, STALE_ALERT
-from squarebook.session import on_all_cores
+from squarebook.tuning import on_all_cores
 
 # The payload member that says how bad an alert of each type is.
 SEVERITY_MEMBER = {LIMIT_ALERT: "breach_amount", CARRY_FORWARD_ALERT: "break_amount", STALE_ALERT: "streak_length"}

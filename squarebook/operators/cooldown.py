@@ -23,7 +23,7 @@ from squarebook.operators.ranking import earliest
 from squarebook.operators.recurrence import with_recurrence
 from squarebook.operators.running import min_after, with_running
 from squarebook.operators.slices import SLICE, Slices
-from squarebook.session import checkpointed, fully_partitioned
+from squarebook.tuning import checkpointed, fully_partitioned
 
 
 def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> DataFrame:

@@ -17,8 +17,8 @@ from squarebook.functions.typed_text import strict_cast
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.lookup import lookup_join
 from squarebook.operators.ranking import latest
-from squarebook.session import on_all_cores
 from squarebook.sources.schemas import DAILY_NOP_SNAPSHOT, TRADE_BLOTTER
+from squarebook.tuning import on_all_cores
 
 LINE_KEY = ["file_name", "line_no"]
 _HEADER_LINE = 1

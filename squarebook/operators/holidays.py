@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from squarebook.functions.money import or_zero
 from squarebook.operators.daily_series import DAY_KEY, by_date
 from squarebook.operators.lookup import lookup_join
-from squarebook.session import fully_partitioned
+from squarebook.tuning import fully_partitioned
 
 _SATURDAY = 5
 

@@ -14,7 +14,7 @@ from squarebook.functions.clock import days_late
 from squarebook.operators.lookup import lookup_join
 from squarebook.operators.ranking import earliest
 from squarebook.policy import LATE_AFTER_DAYS
-from squarebook.session import checkpointed
+from squarebook.tuning import checkpointed
 
 _CORRELATION_RANGE = (1e-6, 0.9)
 

@@ -13,7 +13,7 @@ from squarebook.operators.daily_series import by_date, up_to_date
 from squarebook.operators.running import sum_before, with_running
 from squarebook.operators.slices import Slices
 from squarebook.policy import ALERT_COOLDOWN, AMENDMENT, DESK_LIMITS, END_OF_DAY, REVERSAL, Limits
-from squarebook.session import checkpointed
+from squarebook.tuning import checkpointed
 
 EVENT_ORDER = ["publish_time", "event_seq"]
 POSITION_EVENT_COLUMNS = ["currency", *EVENT_ORDER, "amount_usd"]

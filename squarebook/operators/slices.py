@@ -5,9 +5,10 @@ that running totals need, so the salt here is a range: a sample of the rows give
 and a row's slice is the number of its key's fences below it. The sample only decides where work is done. Every
 row is processed, and results are the same wherever the fences fall.
 
-Keys that fit in one slice get no fence. If there is no hot key at all, nothing is added to the plan.
+A key that one task can take in good time gets no fence. Without hot keys, nothing is added to the plan.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ DEFAULT_SLICE_ROWS = 150_000
 # Slices grow beyond the setting rather than exceed this number, which bounds the sample and all that is broadcast.
 MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 64
+# A key is hot if it holds more than one core's share of the rows, and in any case if it fills this many slices.
+_ALWAYS_HOT_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,8 @@ class Slices:
         if row_count <= slice_rows:
             return cls(keys, order)
 
+        share_per_core = row_count / spark.sparkContext.defaultParallelism
+        min_slices = min(math.ceil(share_per_core / slice_rows), _ALWAYS_HOT_SLICES)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         fences = (
             rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("_fence"))
@@ -54,7 +59,9 @@ class Slices:
             .withColumn("_place", F.row_number().over(Window.partitionBy("_key").orderBy("_fence")))
             .where(F.col("_place") % stride == 0)
             .groupBy("_key")
-            .agg(F.sort_array(F.collect_set("_fence")).alias("_fences"))
+            .agg(F.sort_array(F.collect_set("_fence")).alias("_fences"), F.count("*").alias("_full_slices"))
+            .where(F.col("_full_slices") >= min_slices)
+            .drop("_full_slices")
         )
         # Fetching the fences fixes them: every branch of a plan and every retried task must use the same ones.
         fixed = fences.toArrow()

@@ -41,7 +41,14 @@ def stage_trades(blotter: DataFrame) -> DataFrame:
 
 
 def ingested_between(blotter: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """The versions that arrived at or after ``start`` and before ``end``; either bound may be left open."""
+    """The versions that arrived at or after ``start`` and before ``end``; either bound may be left open.
+
+    Spark cannot skip Parquet row groups by a ``timestamp_ntz``. Partition a large blotter by the date of
+    ``ingested_at``, named ``ingested_on``, and only the days in range are read.
+    """
+    if "ingested_on" in blotter.columns:
+        first, last = (start or datetime.min).date(), (end or datetime.max).date()
+        blotter = blotter.where(F.col("ingested_on").between(first, last))
     if start is not None:
         blotter = blotter.where(F.col("ingested_at") >= moment(start))
     if end is not None:

@@ -19,9 +19,9 @@ from squarebook.operators.alerts import (
     past_cooldown,
 )
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, DESK_STALE_RULE, Limits, StaleRule
-from squarebook.session import side_by_side
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE
 from squarebook.sources.tables import Commit, Table
+from squarebook.tuning import side_by_side
 
 EVENT_KEY = ["triggered_at", *ALERT_KEY]
 

@@ -10,8 +10,8 @@ from squarebook.plans.alerting import AlertDesk
 from squarebook.plans.loading import load_snapshot, load_trades
 from squarebook.plans.models import QualityReport, build_models, check_models
 from squarebook.plans.publishing import read_confirmed_trades, read_published
-from squarebook.session import side_by_side
 from squarebook.sources.csv_files import read_delivered_lines
+from squarebook.tuning import side_by_side
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ from squarebook.operators.feeds import (
 )
 from squarebook.operators.lookup import narrowed_to
 from squarebook.plans.publishing import publish
-from squarebook.session import cached
 from squarebook.sources.tables import Table
+from squarebook.tuning import cached
 
 
 def load_trades(lines: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squarebook.functions.clock import interval, moment
 from squarebook.functions.findings import first_that_holds
 from squarebook.operators.feeds import LINE_KEY
+from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.ranking import latest
 from squarebook.operators.restatement import superseding
 from squarebook.operators.trades import (
@@ -19,8 +20,8 @@ from squarebook.operators.trades import (
     stage_trades,
 )
 from squarebook.policy import MERGE_LOOKBACK
-from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
+from squarebook.tuning import cached
 
 
 def merged_trades_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -76,11 +77,12 @@ def merge_deliveries(table: KeyedTable, records: DataFrame, lookback: timedelta
     if table.holds(label):
         return
 
-    pending = _takeovers(records)
+    is_pending = F.lit(True)
     if merged_through := table.last_label():
         # The last date is looked at again, as more files may have come later that day.
-        pending = pending.where(F.col("delivered_on") >= merged_through.split("_")[0])
-    with cached(pending):
+        is_pending = F.col("delivered_on") >= merged_through.split("_")[0]
+        records = narrowed_to(records, records.where(is_pending).select("trade_ref"))
+    with cached(_takeovers(records).where(is_pending)) as pending:
         # One row per delivery date.
         horizons = F.broadcast(_horizon_by_delivery(pending, _horizon(table, lookback), lookback))
         in_time = pending.join(horizons, "delivered_on").where("ingested_at >= horizon")
@@ -101,6 +103,7 @@ def _takeovers(records: DataFrame) -> DataFrame:
 
 
 def _horizon_by_delivery(takeovers: DataFrame, first_horizon: datetime, lookback: timedelta) -> DataFrame:
+    """The horizon at each delivery. Its window sees one row per delivery date, so one task can take it."""
     earlier_deliveries = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
     horizon = F.greatest(F.max("newest").over(earlier_deliveries) - interval(lookback), moment(first_horizon))
     deliveries = takeovers.groupBy("delivered_on").agg(F.max("ingested_at").alias("newest"))

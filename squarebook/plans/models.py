@@ -16,7 +16,7 @@ from squarebook.operators.reconciliation import overnight_breaks, reconcile, sum
 from squarebook.operators.trades import CONFIRMED_COLUMNS, daily_flows, deduplicate, keep_confirmed, stage_trades
 from squarebook.plans import publishing
 from squarebook.policy import CONFIRMED, STATUSES
-from squarebook.session import cached
+from squarebook.tuning import cached
 
 logger = logging.getLogger(__name__)
 

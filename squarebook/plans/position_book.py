@@ -15,8 +15,8 @@ from squarebook.operators.positions import daily_positions, official_days
 from squarebook.operators.restatement import flow_changes, restate, superseding
 from squarebook.operators.trades import current_bookings, ingested_between, keep_confirmed
 from squarebook.plans.merges import newer_than_stored
-from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
+from squarebook.tuning import cached
 
 
 def positions_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -9,6 +9,7 @@ A table has one writer at a time, and nothing here deletes a file. This is the o
 kept, so it is the one to adapt where a transactional table format is available.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.ranking import latest
 
+logger = logging.getLogger(__name__)
+
 _LABEL = r"[\w.-]*"
 _MARKER = re.compile(rf"/_commits/((\d+)-(append|replace)-({_LABEL})-[0-9a-f]+)")
 
@@ -126,6 +129,7 @@ class Table:
     def _commit(self, name: str) -> None:
         file_system, marker = self._resolve(f"_commits/{name}")
         file_system.create(marker).close()
+        logger.info("committed %s/%s", self.path, name)
 
     def _resolve(self, relative_path: str) -> tuple:
         """A place inside the table as a Hadoop file system and path, so that tables work wherever Spark can write."""

@@ -9,9 +9,9 @@ from squarebook.operators.running import previous
 from squarebook.operators.trades import CONFIRMED_COLUMNS, VERSION_KEY
 from squarebook.operators.versions import bookings, delta_entries, distinct_versions
 from squarebook.plans.position_book import PositionBook
-from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
 from squarebook.streaming.runner import run_stream
+from squarebook.tuning import cached
 
 
 def update_position_book(blotter: DataFrame, snapshot: DataFrame, folder: str) -> PositionBook:

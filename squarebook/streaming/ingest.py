@@ -9,10 +9,10 @@ from squarebook.functions.clock import moment
 from squarebook.operators.messages import dead_letters, first_deliveries, valid_events, validate
 from squarebook.operators.quality import Unique, require
 from squarebook.plans.golden_record import GoldenRecord
-from squarebook.session import cached
 from squarebook.sources.tables import Table
 from squarebook.streaming.live_ledger import LiveLedger
 from squarebook.streaming.runner import run_stream
+from squarebook.tuning import cached
 
 _MESSAGE_COLUMNS = ["message_id", "ordering_key", "publish_time", "body"]
 

@@ -10,13 +10,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squarebook.functions.clock import interval, moment
 from squarebook.operators.ledger import EVENT_ORDER, POSITION_EVENT_COLUMNS, limit_alerts
 from squarebook.operators.lookup import lookup_join
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, Limits
-from squarebook.session import cached
 from squarebook.sources.tables import KeyedTable
 from squarebook.streaming.live_ledger import LiveLedger
 from squarebook.streaming.runner import run_stream
+from squarebook.tuning import cached
 
 
 class LimitWatch:
@@ -52,7 +53,7 @@ class LimitWatch:
     def _revise(self, events: DataFrame, label: str) -> None:
         starts = events.groupBy("currency").agg(F.min("publish_time").alias("since"))
         earliest = events.agg(F.min("publish_time")).first()[0]
-        is_recent = F.col("day") >= (earliest - self.cooldown).date()
+        is_recent = F.col("day") >= (moment(earliest) - interval(self.cooldown)).cast("date")
         recent_events = lookup_join(self._seen.events.read().where(is_recent), starts, ["currency"], EVENT_ORDER)
         # A currency has at most one alert per cooldown, so this join has no hot key.
         recent_alerts = self._log.read().where(is_recent).join(starts, "currency")

@@ -21,6 +21,11 @@ from tests.support.rows import (
 )
 
 
+@pytest.fixture(autouse=True)
+def commands_use_the_test_session(spark, monkeypatch):
+    monkeypatch.setattr("squarebook.cli.build_session", lambda: spark)
+
+
 def test_a_close_from_two_exports_and_then_its_alerts(spark, tmp_path, folder):
     trades, days = tmp_path / "trades.csv", tmp_path / "days.csv"
     trades.write_text("\n".join([BLOTTER_HEADER, trade_line(), trade_line(trade_ref="T2", status="void")]))

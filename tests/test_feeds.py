@@ -9,9 +9,10 @@ from squarebook.operators.feeds import BLOTTER_FEED, SNAPSHOT_FEED, accepted, ch
 from squarebook.plans.daily_close import close_from_files
 from squarebook.plans.loading import FeedTables
 from squarebook.plans.publishing import read_published
+from squarebook.queries.catalogue import sql_for
 from squarebook.session import session_settings
 from squarebook.sources.csv_files import read_delivered_lines, read_lines
-from tests.support.compare import values
+from tests.support.compare import assert_matches_sql, sql_database, values
 from tests.support.rows import BLOTTER_HEADER, SNAPSHOT_HEADER, csv_file, lines, on, trade_line
 from tests.support.stops import stopping_at
 
@@ -100,6 +101,18 @@ def test_a_compressed_export_with_a_byte_order_mark_loads(spark, tmp_path):
     assert values(records, "trade_ref", "delivered_on") == [("T1", on("03-04"))]
 
 
+def test_a_close_from_the_sample_deliveries_as_real_files(spark, data_root, tmp_path, folder):
+    database, drop = sql_database(data_root / "sf0.01"), tmp_path / "drop"
+    files = """SELECT file_name, list(coalesce(line, '') ORDER BY line_no)
+               FROM (FROM blotter_csv_lines UNION ALL FROM snapshot_csv_lines) GROUP BY ALL"""
+    for name, texts in database.sql(files).fetchall():
+        write_file(drop / name, *texts)
+
+    positions = close_from_files(spark, str(drop), folder).models["computed_nop"].drop("confirmed_trade_count")
+    expected = f"SELECT * EXCLUDE (snapshot_closing, divergence_usd) FROM ({sql_for('nop_close_from_files')})"
+    assert_matches_sql(positions, database, expected)
+
+
 def test_the_close_survives_a_stop_and_a_second_delivery_of_a_file(spark, tmp_path, folder):
     drop = tmp_path / "drop"
     trades = [BLOTTER_HEADER, trade_line(amount_local="1"), trade_line(amount_local="100"), "cut"]

@@ -7,7 +7,7 @@ from squarebook.operators.trades import confirmed
 from squarebook.operators.versions import merge_drift
 from squarebook.plans.merges import merge_deliveries, merge_lookback, merge_with_deletes, merged_trades_table
 from squarebook.plans.position_book import apply_versions_since, positions_table
-from squarebook.session import checkpointed
+from squarebook.tuning import checkpointed
 from tests.support.compare import assert_same_rows, values
 from tests.support.rows import BLOTTER_HEADER, at, blotter, csv_file, day, lines, on, snapshot, trade, trade_line
 from tests.support.stops import stopping_at

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 
 from squarebook.operators.feeds import BLOTTER_FEED, accepted, check_records
 from squarebook.operators.messages import format_repairs, valid_events, validate
+from squarebook.operators.trades import ingested_between
 from squarebook.queries import ledger, positions, reconciliation, risk, trades
 from squarebook.queries.desk import Desk
 from squarebook.session import session_settings
+from tests.support.compare import assert_same_rows
+from tests.support.rows import at
 
 # The JVM interprets larger methods instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -61,6 +64,14 @@ def test_old_versions_and_unused_columns_never_reach_the_shuffle(spark, data_dir
     assert not re.search("notes|counterparty|trader|value_date", before_first_shuffle)
 
 
+def test_a_blotter_partitioned_by_day_of_ingestion_is_pruned(spark, data_dir, folder, plan_of):
+    blotter = Desk(spark, data_dir).blotter.where("ingested_at >= '2025-06-20'")
+    blotter.selectExpr("*", "date(ingested_at) AS ingested_on").write.parquet(folder, partitionBy="ingested_on")
+    recent = ingested_between(spark.read.parquet(folder), start=at("06-26 12:00"))
+    assert re.search(r"PartitionFilters: \[[^]]*ingested_on#\d+ >= 2025-06-26", plan_of(recent))
+    assert_same_rows(recent.drop("ingested_on"), ingested_between(blotter, start=at("06-26 12:00")))
+
+
 def test_the_parsers_generate_code_that_the_jvm_compiles(spark, data_dir, plan_of):
     desk = Desk(spark, data_dir)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

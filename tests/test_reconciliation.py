@@ -22,19 +22,19 @@ BREAK_TYPES = {
 }
 
 
-def side_by_side(computed: list[dict], official: list[dict]):
+def compared(computed: list[dict], official: list[dict]):
     return with_official_figures(snapshot(*computed).select(POSITION_COLUMNS), snapshot(*official))
 
 
 def flat_position_reported_as(*closings):
     dates = [f"03-{number:02d}" for number in range(1, len(closings) + 1)]
-    return side_by_side([day(date) for date in dates], [day(date, closing=x) for date, x in zip(dates, closings)])
+    return compared([day(date) for date in dates], [day(date, closing=x) for date, x in zip(dates, closings)])
 
 
 def test_break_types():
     computed = [day("03-03", 10, 1, 0, 11, currency=str(figures)) for figures in BREAK_TYPES]
     official = [day("03-03", *figures, currency=str(figures)) for figures in BREAK_TYPES]
-    counted = reconciliation.count_break_types(side_by_side(computed, official))
+    counted = reconciliation.count_break_types(compared(computed, official))
     assert dict(values(counted, "currency", "break_type")) == {str(key): label for key, label in BREAK_TYPES.items()}
 
 
@@ -77,5 +77,5 @@ def test_a_reconciliation_over_a_broken_chain_is_not_published(spark, folder):
 
     unlinked = [day("03-03"), day("03-04", opening=1, closing=1)]
     with pytest.raises(DataQualityError, match="break_type"):
-        publish_reconciliation(reconciliation.reconcile(side_by_side(unlinked, unlinked)), folder)
+        publish_reconciliation(reconciliation.reconcile(compared(unlinked, unlinked)), folder)
     assert values(read_published(spark, folder, "nop_reconciliation"), "divergence_usd") == [-7]

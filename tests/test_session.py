@@ -3,7 +3,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from squarebook.session import CHECKPOINT_SETTING, checkpointed, run_folder, session_settings, side_by_side
+from squarebook.session import CHECKPOINT_SETTING, run_folder, session_settings
+from squarebook.tuning import checkpointed, side_by_side
 
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
