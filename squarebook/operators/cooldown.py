@@ -60,6 +60,7 @@ def _routes(rows: DataFrame, slices: Slices, at: Column, length: int) -> DataFra
 
     def routes_of_slice(ticks: pa.Table) -> pa.Table:
         times = np.unique(ticks["at"].to_numpy())
+        # If row i fires, row after[i] fires next. Following that to the end of the slice gives last[i].
         after = np.searchsorted(times, times + length)
         last = np.where(after < len(times), after, np.arange(len(times)))
         while not np.array_equal(further := last[last], last):

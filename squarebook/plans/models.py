@@ -101,14 +101,24 @@ def define_models(
 
 
 def build_models(
-    blotter: DataFrame, snapshot: DataFrame, folder: str, tie_break: Sequence[str] = ()
+    blotter: DataFrame,
+    snapshot: DataFrame,
+    folder: str,
+    tie_break: Sequence[str] = (),
+    merged_trades: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Publish the models that are tables under ``folder``, and make each of the ten a temporary view of its name."""
+    """Publish the models that are tables under ``folder``, and make each of the ten a temporary view of its name.
+
+    Given ``merged_trades`` that a merge keeps current, the confirmed trades are not built again from the blotter.
+    """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        stored = PUBLISHERS[name](rows, folder) if name in PUBLISHERS else rows
-        stored.createOrReplaceTempView(name)
-        return stored
+        if name == "confirmed_trades" and merged_trades is not None:
+            rows = merged_trades
+        elif name in PUBLISHERS:
+            rows = PUBLISHERS[name](rows, folder)
+        rows.createOrReplaceTempView(name)
+        return rows
 
     return define_models(blotter, snapshot, tie_break, store)
 

@@ -19,6 +19,7 @@ from squarebook.operators.positions import (
 )
 from squarebook.operators.restatement import describe_restatement
 from squarebook.operators.trades import confirmed, ingested_between
+from squarebook.plans.merges import merge_lookback, merged_trades_table
 from squarebook.plans.models import build_models, check_unpublished, control_figures
 from squarebook.plans.position_book import apply_versions_since, positions_table
 from squarebook.plans.publishing import publish, publish_positions
@@ -94,10 +95,19 @@ def nop_restatement(
     return describe_restatement(restated.where(F.col("snapshot_date") < since.date()))
 
 
-def nop_model_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and publish all ten models, and return each one's row count and control total."""
-    desk = Desk(spark, data_dir)
-    return control_figures(build_models(desk.blotter, desk.snapshot, out_dir or run_folder(spark)))
+def nop_model_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, incremental: bool = False
+) -> DataFrame:
+    """Build and publish all ten models, and return each one's row count and control total.
+
+    With ``incremental``, the confirmed trades are merged under the seven-day lookback instead of being rebuilt.
+    """
+    desk, out_dir, merged_trades = Desk(spark, data_dir), out_dir or run_folder(spark), None
+    if incremental:
+        table = merged_trades_table(spark, out_dir)
+        merge_lookback(table, desk.blotter)
+        merged_trades = table.read()
+    return control_figures(build_models(desk.blotter, desk.snapshot, out_dir, merged_trades=merged_trades))
 
 
 def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:

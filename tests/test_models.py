@@ -4,8 +4,9 @@ from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNu
 from squarebook.operators.trades import keep_confirmed
 from squarebook.plans.models import CONTROL_COLUMNS, build_models, check_unpublished, control_figures
 from squarebook.plans.publishing import publish_confirmed_trades, read_confirmed_trades, read_published
+from squarebook.queries.positions import nop_model_run
 from tests.support.compare import values
-from tests.support.rows import blotter, day, on, snapshot, trade
+from tests.support.rows import blotter, day, deliver, on, snapshot, trade
 from tests.support.stops import stopping_at
 
 
@@ -59,3 +60,11 @@ def test_a_run_after_a_stop_publishes_every_model_once(spark, folder):
     assert values(read_published(spark, folder, "computed_nop"), "closing_position_usd") == [140, 140]
     assert all(spark.catalog.tableExists(name) for name in CONTROL_COLUMNS)
     assert values(spark.sql("SELECT trade_ref FROM late_trade_impact")) == ["T2"]
+
+
+def test_an_incremental_run_builds_on_the_merged_trades(spark, inputs, folder):
+    deliver(inputs, daily_nop_snapshot=[day("03-03")], trade_blotter=[trade("T1", usd=100)])
+    nop_model_run(spark, inputs, folder, incremental=True)
+    deliver(inputs, trade_blotter=[trade("T1", "03-04 10:00", status="reversed"), trade("T2", "03-04 10:00", usd=5)])
+    nop_model_run(spark, inputs, folder, incremental=True)
+    assert values(spark.table("computed_nop"), "closing_position_usd") == [105]
