@@ -63,6 +63,15 @@ def ingest(data: str, out: str, every: int | None) -> int:
     return OK
 
 
+def replay(out: str, corrections: str | None) -> int:
+    """Return the dead letters that can be repaired to the ledger, and show what is still open."""
+    spark = build_session()
+    ledger = MessageLedger(spark, out)
+    ledger.replay(_now(), spark.read.parquet(corrections) if corrections else None)
+    ledger.open_dead_letters().groupBy("reason", "field").count().show(truncate=False)
+    return OK
+
+
 def freeze(out: str, day: date | None) -> int:
     """Freeze an evening's positions from the ledger, and fail if the live positions do not reconcile with them."""
     spark, day = build_session(), day or _now().date()
@@ -120,8 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="the folder that holds trade_messages.parquet")
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch at this interval")
 
+    add(replay).add_argument("--corrections", help="a Parquet table of bodies rewritten by hand: message_id, body")
     add(freeze).add_argument("--day", type=date.fromisoformat, help="the evening to freeze (default: today)")
-
     add(drift, writes=False).add_argument("--data", required=True, help="the folder that holds the input tables")
 
     names = add(query, writes=False).add_subparsers(required=True, metavar="NAME")

@@ -82,15 +82,17 @@ class AlertDesk:
         """When each type of alert last fired for each currency."""
         return _stored_or(self.state, self._earlier_state)
 
+    def explained_state(self) -> DataFrame:
+        """The stored state with the columns in which the last run or recovery noted what it did to each row."""
+        return Table(self.state.spark, self.state.path).read()
+
     def current_log(self) -> DataFrame:
         """Every alert that has fired."""
         return _stored_or(self.log, self._earlier_log)
 
     def recover_state(self) -> DataFrame:
         """Move every state row that is missing or behind up to the log, and return what was found for each key."""
-        findings = compare_state_with_log(self.current_state(), self.current_log())
-        self.state.replace(findings.select(ALERT_STATE.fieldNames()))
-        return findings
+        return self.state.replace(compare_state_with_log(self.current_state(), self.current_log()))
 
     def deliver(self, send: Callable[[str], None]) -> None:
         """Hand the messages of runs without a receipt to ``send``, from the executors.
@@ -123,8 +125,7 @@ class AlertDesk:
 
     def _advance_state(self, run: Commit) -> None:
         if not self.state.find(_label_of(run)):
-            state = advance_state(self.current_state(), self.outbox.read_commits([run]))
-            self.state.replace(state.drop("action"), _label_of(run))
+            self.state.replace(advance_state(self.current_state(), self.outbox.read_commits([run])), _label_of(run))
 
 
 def webhook_sender(url: str, timeout_seconds: float = 10) -> Callable[[str], None]:

@@ -33,8 +33,8 @@ def alert_state_upsert(
     """Run all three checks and return the new cooldown state, each row marked as inserted, updated or kept."""
     desk = Desk(spark, data_dir)
     alert_desk = _alert_desk(desk, out_dir)
-    before = alert_desk.current_state()
-    return alerts.advance_state(before, alert_desk.run(desk.positions(), desk.trades, desk.snapshot, now))
+    alert_desk.run(desk.positions(), desk.trades, desk.snapshot, now)
+    return alert_desk.explained_state()
 
 
 def position_limit_alerts(

@@ -7,8 +7,8 @@ WITH texts AS (
 ), typed AS (
     SELECT message_id, publish_time, body, doc,
            nullif(strings['trade_id'], '') AS trade_id,
-           if(strings['event_type'] IN ('confirmation', 'amendment', 'reversal'), strings['event_type'],
-              NULL) AS event_type,
+           if(strings['event_type'] IN ('confirmation', 'amendment', 'reversal'),
+              strings['event_type'], NULL) AS event_type,
            nullif(strings['currency'], '') AS currency,
            try_cast(if(amount = round(amount, 2), amount, NULL) AS DECIMAL(18, 2)) AS amount_usd,
            try_cast(regexp_extract(strings['trade_date'], '^\d{4}-\d\d-\d\d$') AS DATE) AS trade_date,

@@ -1,7 +1,7 @@
 -- uses: booked_trades
 SELECT currency,
-       row_number() OVER (PARTITION BY currency ORDER BY abs(net_usd) DESC,
-                          counterparty NULLS LAST)::INT AS exposure_rank,
+       row_number() OVER (PARTITION BY currency
+                          ORDER BY abs(net_usd) DESC, counterparty NULLS LAST)::INT AS exposure_rank,
        counterparty, net_usd, gross_usd, trade_count, sum(net_usd) OVER (PARTITION BY currency) AS currency_net_usd
 FROM (SELECT currency, counterparty, sum(signed_usd) AS net_usd, sum(usd_equivalent) AS gross_usd,
              count(*) AS trade_count

@@ -2,8 +2,8 @@
 WITH sources AS (
     SELECT * FROM (SELECT DISTINCT delivered_on AS run_on FROM blotter_csv_lines)
     JOIN staged_trade_records ON delivered_on <= run_on
-    QUALIFY row_number() OVER (PARTITION BY run_on, trade_ref ORDER BY ingested_at DESC, file_name DESC,
-                               line_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY run_on, trade_ref
+                               ORDER BY ingested_at DESC, file_name DESC, line_no DESC) = 1
         AND status = 'confirmed'
 )
 SELECT DISTINCT ON (trade_ref) trade_ref, trade_date, currency, side, amount_local, rate, status, usd_equivalent,

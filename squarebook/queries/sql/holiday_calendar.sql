@@ -1,6 +1,6 @@
 WITH days AS (
-    SELECT currency, unnest(generate_series(DATE '2025-03-01', DATE '2025-06-30',
-                                            INTERVAL 1 DAY))::DATE AS calendar_date
+    SELECT currency,
+           unnest(generate_series(DATE '2025-03-01', DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS calendar_date
     FROM (SELECT DISTINCT currency FROM currency_countries)
 ), judged AS (
     SELECT *,

@@ -5,8 +5,8 @@ SELECT * FROM (
                       'orphan', NULL),
                    if(bool_or(p.event_type = e.event_type AND p.amount_usd = e.amount_usd AND p.event_ts = e.event_ts),
                       'duplicate', NULL),
-                   if(e.event_type = 'reversal' AND e.amount_usd + coalesce(sum(p.amount_usd), 0) <> 0, 'residual',
-                      NULL)]) AS issue,
+                   if(e.event_type = 'reversal' AND e.amount_usd + coalesce(sum(p.amount_usd), 0) <> 0,
+                      'residual', NULL)]) AS issue,
            e.trade_id, count(p.event_seq) + 1 AS event_no
     FROM trades_ledger e
     LEFT JOIN trades_ledger p

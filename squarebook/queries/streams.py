@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.operators.messages import EVENT_FIELDS, format_repairs
+from squarebook.operators.messages import EVENT_FIELDS
 from squarebook.operators.positions import POSITION_COLUMNS
 from squarebook.queries.period import LAST_FROZEN_DAY, NOW
 from squarebook.session import run_folder
@@ -39,14 +39,11 @@ def dead_letter_replay(
     standard format repairs. A replayed letter is listed with the event that it became.
     """
     ledger = _ingested(spark, data_dir, out_dir)
-    letters = ledger.dead_letters.read()
-    repairs = format_repairs(letters)
-    if corrections is not None:
-        repairs = repairs.join(corrections, "message_id", "left_anti").unionByName(corrections)
-    ledger.replay(repairs, now)
+    ledger.replay(now, corrections)
     outcome = F.when(F.col("publish_time").isNull(), "open").otherwise("replayed")
     return (
-        letters.select("message_id", "reason", "field")
+        ledger.dead_letters.read()
+        .select("message_id", "reason", "field")
         .join(ledger.events.read(), "message_id", "left")
         .select("message_id", "reason", "field", outcome.alias("outcome"), *EVENT_FIELDS, "publish_time")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.functions.clock import moment
-from squarebook.operators.messages import dead_letters, first_deliveries, valid_events, validate
+from squarebook.operators.messages import dead_letters, first_deliveries, format_repairs, valid_events, validate
 from squarebook.operators.quality import Unique, require
 from squarebook.plans.golden_record import GoldenRecord
 from squarebook.sources.tables import Table
@@ -41,16 +41,20 @@ class MessageLedger(LiveLedger):
         """The dead letters that have not been returned to the ledger."""
         return self.dead_letters.read().join(self.events.read(), "message_id", "left_anti")
 
-    def replay(self, repairs: DataFrame, now: datetime) -> DataFrame:
-        """Append dead letters to the ledger with the new bodies in ``repairs`` (``message_id``, ``body``).
+    def replay(self, now: datetime, corrections: DataFrame | None = None) -> DataFrame:
+        """Append the open dead letters that can be repaired to the ledger, and return the events that they became.
 
-        A repaired body is validated like any other, and one that still fails leaves its letter open. The event is
-        published at ``now``, when it became known, so frozen end-of-day records still reconcile. The dead letter
-        stays as evidence, and replaying it again adds nothing. Returns the events appended.
+        ``corrections`` are bodies rewritten by operations staff (``message_id``, ``body``); letters without one get
+        the standard format repairs. A repaired body is validated like any other, and one that still fails leaves its
+        letter open. The event is published at ``now``, when it became known, so frozen end-of-day records still
+        reconcile. The dead letter stays as evidence, and replaying it again adds nothing.
         """
-        require("repairs", repairs, [Unique("message_id")])
-        resubmitted = repairs.select("message_id", "body").join(self.open_dead_letters(), "message_id", "left_semi")
-        appended = self.events.append(valid_events(validate(resubmitted.withColumn("publish_time", moment(now)))))
+        repairs = format_repairs(self.open_dead_letters())
+        if corrections is not None:
+            require("corrections", corrections, [Unique("message_id")])
+            by_staff = corrections.select("message_id", F.col("body").alias("corrected"))
+            repairs = repairs.join(by_staff, "message_id", "left").withColumn("body", F.coalesce("corrected", "body"))
+        appended = self.events.append(valid_events(validate(repairs.withColumn("publish_time", moment(now)))))
         if self.positions.exists():
             self.update_positions()
         return appended

@@ -50,6 +50,14 @@ def test_a_freeze_fails_once_an_event_from_before_its_cutoff_turns_up(spark, inp
     assert values(GoldenRecord(spark, folder).history.read()) == [(on("03-03"), "AAA", 100, 1)]
 
 
+def test_a_replayed_letter_does_not_upset_a_frozen_evening(spark, inputs, folder):
+    deliver(inputs, trade_messages=[message(1, body()), message(2, body(amount_usd='"5"'))])
+    freeze = ["freeze", "--day", "2025-03-03"]
+    for command in (["ingest", "--data", inputs], freeze, ["replay"], freeze):
+        assert main([*command, "--out", folder]) == OK
+    assert values(GoldenRecord(spark, folder).reconciliation.read(), "eod_position_usd", "gap_usd") == [(100, 5)]
+
+
 def test_an_evening_cannot_be_frozen_before_it_has_come(folder):
     with pytest.raises(SystemExit, match="before its cutoff"):
         main(["freeze", "--out", folder, "--day", "9999-01-01"])

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 import pytest
 
-from squarebook.operators.messages import format_repairs
 from squarebook.queries import streams
 from squarebook.queries.catalogue import sql_for
 from squarebook.sources.inputs import stream_input
@@ -115,12 +114,11 @@ def test_repaired_dead_letters_reach_the_ledger_and_the_live_position_once(spark
     ledger, now = MessageLedger(spark, folder), at("03-05 09:00")
     ledger.ingest(stream_input(spark, inputs, "trade_messages"), keep_positions=True)
 
-    repairs = format_repairs(ledger.dead_letters.read())
-    assert values(ledger.replay(repairs, now), "trade_id", "event_type", "amount_usd", "event_ts", "publish_time") == [
+    assert values(ledger.replay(now), "trade_id", "event_type", "amount_usd", "event_ts", "publish_time") == [
         ("T1", "confirmation", 100, at("03-03 10:00"), now),
         ("T9", "reversal", -7.5, at("03-03 10:00"), now),
     ]
     by_staff = messages(message(1, body()), message(2, body()), message(4, body(amount_usd="1250")), message(5, "{"))
-    assert values(ledger.replay(by_staff, now), "message_id") == [4]
+    assert values(ledger.replay(now, by_staff), "message_id") == [4]
     assert values(ledger.open_dead_letters(), "message_id") == [5]
     assert values(ledger.positions.read(), "position_usd", "event_count") == [(1442.5, 4)]
