@@ -6,15 +6,16 @@ each slice knows the last firing before it. Those are found without a pass over
 
 1. Each slice lists its *routes*: for every row that could be its first firing, where its last firing would be.
 2. Each route leads to exactly one later route, the first that can be entered when its cooldown has run out.
-3. The routes really taken are the chain that starts at the key's first route. Pointer doubling follows that
-   chain with a number of joins that is logarithmic in its length.
+3. The routes really taken are the chain that starts at the key's first route. Usually the routes are few, and are
+   walked in order. If they are too many for one task themselves, pointer doubling follows the chain with a number
+   of joins that is logarithmic in its length.
 """
 
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,12 +26,14 @@ from squarebook.operators.running import min_after, with_running
 from squarebook.operators.slices import SLICE, Slices
 from squarebook.tuning import checkpointed, fully_partitioned
 
+_ROUTE_ORDER = ["enter_by", SLICE]
+
 
 def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> DataFrame:
     """Add ``blocked_by``: null if the row fires, else the time of the firing whose cooldown suppresses it.
 
-    Rows are taken per ``slices.keys`` in ``slices.order``, whose first column is the time. Suppressed rows do not
-    restart the cooldown, and a row exactly one cooldown after the last firing fires.
+    Rows are taken per non-null ``slices.keys`` in ``slices.order``, whose first column is the time. Suppressed rows
+    do not restart the cooldown, and a row exactly one cooldown after the last firing fires.
     """
     if cooldown <= timedelta(0):
         raise ValueError("the cooldown must be positive")
@@ -46,7 +49,7 @@ def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> Dat
     source, partition, inputs = rows, slices.keys, [at]
     if slices.any_hot:
         partition, inputs = [*slices.keys, SLICE], [at, F.col("_fired_before")]
-        taken = _follow(_link(_routes(rows, slices, at, length), slices.keys, length), slices)
+        taken = _routes_taken(_routes(rows, slices, at, length), slices, length)
         # One row per slice of a hot key, and the number of those is bounded by MAX_SLICES.
         source = slices.assign(rows).join(F.broadcast(_firing_before_slice(taken, slices)), partition, "left")
     walked = with_recurrence(source, partition, slices.order, inputs, step, T.StructType().add("_blocker", "long"))
@@ -76,15 +79,29 @@ def _routes(rows: DataFrame, slices: Slices, at: Column, length: int) -> DataFra
     return checkpointed(ticks.groupBy(*slice_key).applyInArrow(routes_of_slice, route_schema))
 
 
+def _routes_taken(routes: DataFrame, slices: Slices, length: int) -> DataFrame:
+    """The one route of each slice that its key really takes; a slice in which nothing fires has none."""
+    if Slices.of(routes, slices.keys, _ROUTE_ORDER).any_hot:
+        return _follow(_link(routes, slices.keys, length), slices)
+
+    def step(last_fired: int | None, enter_by: int, leave_at: int) -> tuple[int, tuple]:
+        if last_fired is None or enter_by - last_fired >= length:
+            return leave_at, (True,)
+        return last_fired, (False,)
+
+    inputs, is_taken = [F.col("enter_by"), F.col("last_fired")], T.StructType().add("is_taken", "boolean")
+    return with_recurrence(routes, slices.keys, _ROUTE_ORDER, inputs, step, is_taken).where("is_taken")
+
+
 def _link(routes: DataFrame, keys: list[str], length: int) -> DataFrame:
     """Give each route an identity (``route``) and that of the route it leads to (``next``, null at the end)."""
-    routes = routes.withColumn("route", F.struct("enter_by", SLICE))
+    routes = routes.select(*keys, F.struct(_ROUTE_ORDER).alias("route"), "last_fired")
     exits = routes.withColumns({"at": F.col("last_fired") + length, "is_entry": F.lit(False)})
-    entries = routes.withColumns({"at": F.col("enter_by"), "is_entry": F.lit(True)})
+    entries = routes.withColumns({"at": F.col("route.enter_by"), "is_entry": F.lit(True)})
     timeline = exits.unionByName(entries)
-    slices = Slices.of(timeline, keys, ["at", "is_entry", SLICE])
+    slices = Slices.of(timeline, keys, ["at", "is_entry", "route"])
     linked = with_running(timeline, slices, next=min_after(F.when(F.col("is_entry"), F.col("route"))))
-    return checkpointed(linked.where(~F.col("is_entry")).select(*keys, "route", "last_fired", "next"))
+    return checkpointed(linked.where("NOT is_entry").select(*routes.columns, "next"))
 
 
 def _follow(linked: DataFrame, slices: Slices) -> DataFrame:
@@ -99,14 +116,15 @@ def _follow(linked: DataFrame, slices: Slices) -> DataFrame:
             hops = checkpointed(first_legs.join(second_legs, [*keys, "via"]).drop("via"))
         found = hops.join(reached, route_key, "left_semi").select(*keys, F.col("next").alias("route"))
         reached = checkpointed(reached.unionByName(found).repartition(*route_key))
-    return linked.join(reached, route_key, "left_semi")
+    return linked.join(reached, route_key, "left_semi").select(*keys, "route.*", "last_fired")
 
 
 def _firing_before_slice(taken: DataFrame, slices: Slices) -> DataFrame:
     """A route's last firing precedes every later slice up to the one that the next route enters."""
-    start, through = F.col("route")[SLICE] + 1, F.coalesce(F.col("next")[SLICE], F.size("_fences"))
+    next_entered = F.lead(SLICE).over(Window.partitionBy(*slices.keys).orderBy(SLICE))
+    start, through = F.col(SLICE) + 1, F.coalesce("next_entered", F.size("_fences"))
     return (
-        slices.with_fences(taken)
+        slices.with_fences(taken.withColumn("next_entered", next_entered))
         .where(start <= through)
         .withColumn(SLICE, F.explode(F.sequence(start, through)))
         .select(*slices.keys, SLICE, F.col("last_fired").alias("_fired_before"))

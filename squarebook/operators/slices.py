@@ -8,24 +8,25 @@ row is processed, and results are the same wherever the fences fall.
 A key that one task can take in good time gets no fence. Without hot keys, nothing is added to the plan.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-SLICE_ROWS_SETTING = "spark.squarebook.sliceRows"
-DEFAULT_SLICE_ROWS = 150_000
+# A key is hot if it fills this many slices. Slices are sized so that this is about one core's share of the rows.
+_HOT_SLICES = 4
+# A task gets through this many rows faster than another task could be started.
+_MIN_SLICE_ROWS = 40_000
+SLICE_ROWS_SETTING = "spark.squarebook.maxSliceRows"
+DEFAULT_MAX_SLICE_ROWS = 1_000_000
 
 # Slices grow beyond the setting rather than exceed this number, which bounds the sample and all that is broadcast.
 MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 64
-# A key is hot if it holds more than one core's share of the rows, and in any case if it fills this many slices.
-_ALWAYS_HOT_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,10 @@ class Slices:
         keys, order = list(keys), list(order)
         spark = rows.sparkSession
         row_count = rows.count()
-        slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count // MAX_SLICES)
-        if row_count <= slice_rows:
+        slice_rows = _slice_rows(spark, row_count)
+        if row_count < _HOT_SLICES * slice_rows:
             return cls(keys, order)
 
-        share_per_core = row_count / spark.sparkContext.defaultParallelism
-        min_slices = min(math.ceil(share_per_core / slice_rows), _ALWAYS_HOT_SLICES)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         fences = (
             rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("_fence"))
@@ -60,7 +59,7 @@ class Slices:
             .where(F.col("_place") % stride == 0)
             .groupBy("_key")
             .agg(F.sort_array(F.collect_set("_fence")).alias("_fences"), F.count("*").alias("_full_slices"))
-            .where(F.col("_full_slices") >= min_slices)
+            .where(F.col("_full_slices") >= _HOT_SLICES)
             .drop("_full_slices")
         )
         # Fetching the fences fixes them: every branch of a plan and every retried task must use the same ones.
@@ -105,3 +104,9 @@ class Slices:
             is_past = F.get("_fences", slice_no + (step - 1)) < place
             located = located.withColumn(SLICE, slice_no + F.when(is_past, step).otherwise(0))
         return located.drop("_fences")
+
+
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    balanced = max(row_count // (spark.sparkContext.defaultParallelism * _HOT_SLICES), _MIN_SLICE_ROWS)
+    allowed = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_MAX_SLICE_ROWS)))
+    return max(min(balanced, allowed), row_count // MAX_SLICES)

@@ -85,8 +85,8 @@ def test_narrowing_happens_only_within_the_broadcast_bound(spark):
 
 @pytest.mark.parametrize(
     "slice_rows, minutes",
-    [(10_000, 3000), (4, 3000), (60, 3000), (25, 100)],
-    ids=["one slice", "slices shorter than a cooldown", "slices of many cooldowns", "bursts at one time"],
+    [(10_000, 3000), (4, 3000), (60, 3000), (25, 100), (3, 100)],
+    ids=["one slice", "many short slices", "few long slices", "bursts within slices", "bursts across slices"],
 )
 def test_the_cooldown_agrees_with_a_loop(spark, slice_rows, minutes):
     random = Random(slice_rows)
