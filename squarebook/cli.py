@@ -18,6 +18,7 @@ from squarebook.session import build_session
 from squarebook.sources.csv_files import read_lines
 from squarebook.sources.inputs import input_drift, stream_input
 from squarebook.streaming.ingest import MessageLedger
+from squarebook.streaming.limit_watch import LimitWatch
 
 WEBHOOK_VARIABLE = "SQUAREBOOK_WEBHOOK_URL"
 OK, FAILED = 0, 1
@@ -54,10 +55,16 @@ def alerts(out: str, now: datetime | None, send: bool) -> int:
 
 
 def ingest(data: str, out: str, every: int | None) -> int:
-    """Append valid queue messages to the ledger, set the others aside, and keep the live positions current."""
+    """Append valid queue messages to the ledger, and keep its live positions and limit alerts current."""
     spark = build_session()
+    ledger, watch = MessageLedger(spark, out), LimitWatch(spark, out)
+
+    def after_batch() -> None:
+        ledger.update_positions()
+        watch.catch_up(ledger.events)
+
     interval = timedelta(seconds=every) if every else None
-    MessageLedger(spark, out).ingest(stream_input(spark, data, "trade_messages"), interval, keep_positions=True)
+    ledger.ingest(stream_input(spark, data, "trade_messages"), interval, after_batch)
     if interval:
         spark.streams.awaitAnyTermination()
     return OK

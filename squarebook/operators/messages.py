@@ -57,6 +57,11 @@ def valid_events(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNull()).select("message_id", *EVENT_FIELDS, "publish_time")
 
 
+def as_ledger(events: DataFrame) -> DataFrame:
+    """The rows of :func:`valid_events` as the ledger operators take them: the queue's id is the sequence number."""
+    return events.withColumnRenamed("message_id", "event_seq")
+
+
 def dead_letters(validated: DataFrame) -> DataFrame:
     """The rejected messages among the output of :func:`validate`, with what is needed to investigate them."""
     rejected = validated.where(F.col("reason").isNotNull())

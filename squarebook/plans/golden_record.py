@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from squarebook.operators.ledger import end_of_day_positions, explain_gap, live_positions
 from squarebook.policy import END_OF_DAY
-from squarebook.sources.tables import Table
+from squarebook.sources.tables import Commit, Table
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +25,16 @@ class GoldenRecord:
 
     def freeze(self, ledger: DataFrame, first: date, last: date) -> None:
         """Append the dates from ``first`` to ``last`` that are not frozen yet, one pass per unbroken range of them."""
-        for start, end in list(self._missing_ranges(first, last)):
+        for start, end in self._missing_ranges(first, last):
             positions = end_of_day_positions(ledger, start, end, self.cutoff)
             self.history.append(positions.sortWithinPartitions("as_of_date"), f"{start}_{end}")
 
     def on(self, day: date) -> DataFrame:
-        """The record of one evening."""
-        return self.history.read().where(F.col("as_of_date") == day)
+        """The record of one evening, which must have been frozen."""
+        commit = self._frozen().get(day)
+        if commit is None:
+            raise LookupError(f"{day} is not frozen in {self.history.path}")
+        return self.history.read_commits([commit]).where(F.col("as_of_date") == day)
 
     def reconcile(self, ledger: DataFrame, day: date, live: DataFrame | None = None) -> DataFrame:
         """Store and return, per currency, whether events since ``day`` explain the gap to the ``live`` position.
@@ -45,13 +48,13 @@ class GoldenRecord:
             logger.warning("%d currencies do not reconcile with %s; see %s", failures, day, self.reconciliation.path)
         return report
 
+    def _frozen(self) -> dict[date, Commit]:
+        ranges = ((commit, map(date.fromisoformat, commit.label.split("_"))) for commit in self.history.commits())
+        return {day: commit for commit, ends in ranges for day in _dates(*ends)}
+
     def _missing_ranges(self, first: date, last: date) -> Iterator[tuple[date, date]]:
-        frozen = {
-            day
-            for commit in self.history.commits()
-            for day in _dates(*map(date.fromisoformat, commit.label.split("_")))
-        }
-        for is_frozen, run in groupby(_dates(first, last), frozen.__contains__):
+        frozen = self._frozen()
+        for is_frozen, run in groupby(_dates(first, last), lambda day: day in frozen):
             if not is_frozen:
                 days = list(run)
                 yield days[0], days[-1]

@@ -1,5 +1,6 @@
 """From the message queue to the ledger: validation, dead letters and their replay."""
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +26,17 @@ class MessageLedger(LiveLedger):
         self.folder = folder
         self.dead_letters = Table(spark, f"{folder}/dead_letters")
 
-    def ingest(self, messages: DataFrame, every: timedelta | None = None, keep_positions: bool = False) -> None:
-        """Consume the stream of ``messages``; with ``keep_positions``, update the live positions after every batch."""
+    def ingest(
+        self, messages: DataFrame, every: timedelta | None = None, after_batch: Callable[[], object] | None = None
+    ) -> None:
+        """Consume the stream of ``messages``. ``after_batch`` can keep up what follows from the ledger."""
 
         def handle(batch: DataFrame, label: str) -> None:
             with cached(validate(first_deliveries(batch))) as validated:
                 self.events.append(_not_yet_in(self.events, valid_events(validated)), label)
                 self.dead_letters.append(_not_yet_in(self.dead_letters, dead_letters(validated)), label)
-            if keep_positions:
-                self.update_positions()
+            if after_batch:
+                after_batch()
 
         run_stream(messages.select(_MESSAGE_COLUMNS), self.folder, "ingest", handle, every)
 
@@ -63,7 +66,7 @@ class MessageLedger(LiveLedger):
 def positions_from_queue(messages: DataFrame, folder: str, day: date) -> DataFrame:
     """Drain the queue into the ledger, freeze the record of ``day``, and reconcile it with the live position."""
     ledger, record = MessageLedger(messages.sparkSession, folder), GoldenRecord(messages.sparkSession, folder)
-    ledger.ingest(messages, keep_positions=True)
+    ledger.ingest(messages, after_batch=ledger.update_positions)
     events = ledger.events.read()
     record.freeze(events, day, day)
     return record.reconcile(events, day, live=ledger.update_positions())

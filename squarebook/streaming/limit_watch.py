@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from squarebook.functions.clock import interval, moment
 from squarebook.operators.ledger import EVENT_ORDER, POSITION_EVENT_COLUMNS, limit_alerts
 from squarebook.operators.lookup import lookup_join
+from squarebook.operators.messages import as_ledger
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, Limits
-from squarebook.sources.tables import KeyedTable
+from squarebook.sources.tables import KeyedTable, Table
 from squarebook.streaming.live_ledger import LiveLedger
 from squarebook.streaming.runner import run_stream
 from squarebook.tuning import cached
 
+_APPEND = "append_"
+
 
 class LimitWatch:
     """The log of fired alerts, and the narrow copy of the ledger that is needed to revise it.
@@ -39,6 +42,14 @@ class LimitWatch:
         """Consume the ``ledger`` stream."""
         run_stream(ledger.select(POSITION_EVENT_COLUMNS), self.folder, "limit_watch", self._apply, every)
 
+    def catch_up(self, events: Table) -> None:
+        """Instead of a stream, take in the appends to a message ledger's ``events`` that were not seen yet."""
+        seen = int((self._log.last_label() or "0").removeprefix(_APPEND))
+        for commit in events.commits():
+            if commit.number > seen:
+                appended = as_ledger(events.read_commits([commit]))
+                self._apply(appended.select(POSITION_EVENT_COLUMNS), f"{_APPEND}{commit.number}")
+
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
         return self._log.read().drop("day")

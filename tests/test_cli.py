@@ -5,6 +5,7 @@ from squarebook.plans.alerting import AlertDesk
 from squarebook.plans.golden_record import GoldenRecord
 from squarebook.policy import LIMIT_ALERT
 from squarebook.queries.catalogue import all_queries
+from squarebook.streaming.limit_watch import LimitWatch
 from tests.support.compare import values
 from tests.support.rows import (
     BLOTTER_HEADER,
@@ -42,6 +43,13 @@ def test_sending_needs_a_webhook(folder, monkeypatch):
         main(["alerts", "--out", folder, "--send"])
 
 
+def test_ingestion_raises_a_limit_alert_when_the_position_gets_there(spark, inputs, folder):
+    for message_id, fired in ((1, []), (2, [(2, 1_000_000)])):
+        deliver(inputs, trade_messages=[message(message_id, body(amount_usd="1500000"))])
+        assert main(["ingest", "--data", inputs, "--out", folder]) == OK
+        assert values(LimitWatch(spark, folder).alerts(), "event_seq", "breach_amount") == fired
+
+
 def test_a_freeze_fails_once_an_event_from_before_its_cutoff_turns_up(spark, inputs, folder):
     for message_id, status in ((1, OK), (2, FAILED)):
         deliver(inputs, trade_messages=[message(message_id, body())])

@@ -1,7 +1,7 @@
 """The queries that SQL cannot state: sketches against exact answers, and learnt models on held-out days."""
 
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from itertools import accumulate
 from random import Random
 
@@ -27,6 +27,27 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "built"])
+def learnable_dir(request, data_root, tmp_path_factory) -> str:
+    """Tables with a pattern to learn: some counterparties are slow, and some currencies move far more than others."""
+    if request.param != "built":
+        return str(data_root / request.param)
+    random, versions, days = Random(0), [], []
+    for number in range(4000):
+        counterparty, traded_on = random.choice([None, "", *"ABCDEFGH"]), random.choice(DAYS)
+        delay = 9 if random.random() < (0.6 if counterparty in ("A", "") else 0.03) else random.choice([-1, 0, 3])
+        arrival = datetime.combine(traded_on + timedelta(days=delay), time(23, 59))
+        first = trade(f"T{number}", arrival, trade_date=traded_on if number % 50 else None, counterparty=counterparty)
+        versions += [first, random.choice([first, {**first, "ingested_at": arrival + timedelta(days=30)}])]
+    for currency, scale in enumerate([0, 1, 100, 10_000, 1_000_000] * 8):
+        closings = accumulate(round(random.gauss(0, scale)) for _ in DAYS)
+        for when, closing in zip(DAYS, closings):
+            days.append(day(when, closing=closing if random.random() < 0.95 else None, currency=str(currency)))
+    folder = tmp_path_factory.mktemp("learnable")
+    deliver(folder, trade_blotter=versions, daily_nop_snapshot=days)
+    return str(folder)
+
+
 def assert_near_quantile(estimate, ascending: list, quantile: float) -> None:
     first, last = bisect_left(ascending, estimate) + 1, bisect_right(ascending, estimate)
     target, slack = quantile * len(ascending), 0.001 * len(ascending) + 1
@@ -95,10 +116,9 @@ def area_under_roc(scored: pd.DataFrame) -> float:
     return (scored.late_probability.rank()[scored.was_late].sum() - late * (late + 1) / 2) / (late * timely)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_late_arrival_risk_ranks_and_is_calibrated_on_later_trades(spark, data_root, scale):
+def test_late_arrival_risk_ranks_and_is_calibrated_on_later_trades(spark, learnable_dir):
     first_versions = f"SELECT * FROM ({sql_for('trade_versions')}) WHERE version_no = 1"
-    database, result = sql_database(data_root / scale), lateness.late_arrival_risk(spark, str(data_root / scale))
+    database, result = sql_database(learnable_dir), lateness.late_arrival_risk(spark, learnable_dir)
     held_out = f"{first_versions} AND trade_date >= '{LATENESS_LEARNT_BEFORE}'"
     outcomes = f"SELECT trade_ref, days_late > 3 AS was_late FROM ({held_out})"
     assert_matches_sql(result.drop("late_probability"), database, outcomes)
@@ -128,9 +148,8 @@ def interval_score(closing: pd.Series, lower: pd.Series, upper: pd.Series) -> fl
     return (upper - lower + 20 * np.maximum(0, np.maximum(lower - closing, closing - upper))).mean()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_learned_bands_cover_later_closings_and_beat_one_pooled_band(spark, data_root, scale):
-    observed = sql_database(data_root / scale).sql(f"""
+def test_learned_bands_cover_later_closings_and_beat_one_pooled_band(spark, learnable_dir):
+    observed = sql_database(learnable_dir).sql(f"""
         SELECT snapshot_date::TEXT AS day, currency, closing_position_usd::DOUBLE AS closing,
                lag(closing) OVER (PARTITION BY currency ORDER BY place) AS previous
         FROM ({sql_for("closing_observations")}) QUALIFY place > 1""")
@@ -138,7 +157,7 @@ def test_learned_bands_cover_later_closings_and_beat_one_pooled_band(spark, data
     is_training = moves.day < str(LIMITS_LEARNT_BEFORE)
     low, high = (moves.closing - moves.previous)[is_training].quantile([0.05, 0.95])
 
-    bands = risk.learned_position_bands(spark, str(data_root / scale)).toPandas()
+    bands = risk.learned_position_bands(spark, learnable_dir).toPandas()
     rows = moves[~is_training].merge(bands.assign(day=bands.snapshot_date.astype(str)), validate="one_to_one")
     assert len(rows) == len(bands) == (~is_training).sum()
     assert 0.82 <= rows.closing.between(rows.lower_usd, rows.upper_usd).mean() <= 0.97

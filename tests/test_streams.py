@@ -1,9 +1,11 @@
 """The streaming jobs. The messages are made up, and the bad ones are corrupted on purpose."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
+from squarebook.operators.messages import EVENT_FIELDS, format_repairs, validate
 from squarebook.queries import streams
 from squarebook.queries.catalogue import sql_for
 from squarebook.sources.inputs import stream_input
@@ -101,6 +103,21 @@ def test_no_message_can_stop_the_stream(spark, inputs, folder):
     assert MessageLedger(spark, folder).dead_letters.read().count() == len(hostile)
 
 
+def test_slips_of_format_are_repaired_to_exactly_the_events_that_were_meant():
+    spellings = {
+        "trade_id": ['"T \\"é\\""', "null", None],
+        "event_type": ['"reversal"', '"REVERSAL "'],
+        "amount_usd": ["-9999999999999999.99", '"-9999999999999999.990"'],
+        "trade_date": ['"2024-02-29"', "20240229"],
+        "event_ts": ['"2025-03-09T02:30:00.000Z"', "1741487400"],
+        "counterparty": ['"Bank\\n🙂"'],
+    }
+    bodies = [body(**dict(zip(spellings, choice))) for choice in product(*spellings.values())]
+    sent = messages(*(message(number, text, ordering_key='T "é"') for number, text in enumerate(bodies)))
+    (meant,) = values(validate(sent).where("reason IS NULL"), *EVENT_FIELDS)
+    assert values(validate(format_repairs(sent)), *EVENT_FIELDS) == [meant] * len(bodies)
+
+
 def test_repaired_dead_letters_reach_the_ledger_and_the_live_position_once(spark, inputs, folder):
     slips = body(trade_id=None, event_type='" Reversal"', amount_usd='"-7.50"', trade_date="20250303")
     queue = [
@@ -112,7 +129,7 @@ def test_repaired_dead_letters_reach_the_ledger_and_the_live_position_once(spark
     ]
     deliver(inputs, trade_messages=queue)
     ledger, now = MessageLedger(spark, folder), at("03-05 09:00")
-    ledger.ingest(stream_input(spark, inputs, "trade_messages"), keep_positions=True)
+    ledger.ingest(stream_input(spark, inputs, "trade_messages"), after_batch=ledger.update_positions)
 
     assert values(ledger.replay(now), "trade_id", "event_type", "amount_usd", "event_ts", "publish_time") == [
         ("T1", "confirmation", 100, at("03-03 10:00"), now),
