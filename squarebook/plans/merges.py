@@ -24,9 +24,9 @@ from squarebook.sources.tables import KeyedTable
 from squarebook.tuning import cached
 
 
-def merged_trades_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that the merges here maintain."""
-    return KeyedTable(spark, f"{folder}/merged_trades", ["trade_ref"])
+def merged_trades_table(spark: SparkSession, folder: str, name: str = "merged_trades") -> KeyedTable:
+    """A table for one of the merges here to maintain. Each kind of merge needs a table of its own."""
+    return KeyedTable(spark, f"{folder}/{name}", ["trade_ref"])
 
 
 def merge_lookback(

@@ -19,9 +19,9 @@ from squarebook.sources.tables import KeyedTable
 from squarebook.tuning import cached
 
 
-def positions_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table of daily positions that the jobs here maintain."""
-    return KeyedTable(spark, f"{folder}/positions", DAY_KEY)
+def positions_table(spark: SparkSession, folder: str, name: str = "positions") -> KeyedTable:
+    """A table of daily positions for one of the jobs here to maintain. Two jobs on one table would count twice."""
+    return KeyedTable(spark, f"{folder}/{name}", DAY_KEY)
 
 
 def apply_versions_since(positions: KeyedTable, blotter: DataFrame, since: datetime) -> DataFrame:

@@ -44,7 +44,7 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_drop_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trade files, merge them delivery by delivery under the lookback, and return the confirmed trades."""
     out_dir = out_dir or run_folder(spark)
-    table = merged_trades_table(spark, out_dir)
+    table = merged_trades_table(spark, out_dir, "merged_deliveries")
     merge_deliveries(table, load_trades(_lines(spark, data_dir, BLOTTER_FEED), out_dir))
     return table.read()
 

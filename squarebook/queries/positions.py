@@ -88,7 +88,7 @@ def nop_restatement(
 ) -> DataFrame:
     """Store the positions as of ``since``, apply the later versions to them, and report the earlier days that moved."""
     desk = Desk(spark, data_dir)
-    table = positions_table(spark, out_dir or run_folder(spark))
+    table = positions_table(spark, out_dir or run_folder(spark), "restated_positions")
     known_then = confirmed(ingested_between(desk.blotter, end=since))
     table.replace(daily_positions(known_then, desk.snapshot), f"before_{since:%Y%m%dT%H%M%S}")
     restated = apply_versions_since(table, desk.blotter, since)

@@ -65,7 +65,7 @@ def confirmed_trades_retracting_merge(
 ) -> DataFrame:
     """The inserts, updates and deletes with which each run keeps the confirmed trades equal to a full rebuild."""
     blotter = Desk(spark, data_dir).blotter
-    table = merged_trades_table(spark, out_dir or run_folder(spark))
+    table = merged_trades_table(spark, out_dir or run_folder(spark), "merged_trades_with_deletes")
     runs = []
     for run_no, (since, cutoff) in enumerate(pairwise([None, *cutoffs, None]), start=1):
         changes = merge_with_deletes(table, ingested_between(blotter, end=cutoff), since, _run_label(cutoff))

@@ -7,8 +7,9 @@ from squarebook.operators.trades import confirmed
 from squarebook.operators.versions import merge_drift
 from squarebook.plans.merges import merge_deliveries, merge_lookback, merge_with_deletes, merged_trades_table
 from squarebook.plans.position_book import apply_versions_since, positions_table
+from squarebook.queries.catalogue import all_queries, sql_for
 from squarebook.tuning import checkpointed
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_matches_sql, assert_same_rows, sql_database, values
 from tests.support.rows import BLOTTER_HEADER, at, blotter, csv_file, day, lines, on, snapshot, trade, trade_line
 from tests.support.stops import stopping_at
 
@@ -88,3 +89,16 @@ def test_restated_positions_equal_a_rebuild_however_often_the_update_runs(spark,
         restated = describe_restatement(apply_versions_since(positions, everything, CUTOFF))
         assert values(restated) == [(on("03-03"), "AAA", 890, 0, 111, 1001), (on("03-04"), "AAA", 20, 0, 111, 1021)]
         assert_same_rows(positions_table(spark, folder).read(), daily_positions(confirmed(everything), days))
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["confirmed_trades_incremental", "confirmed_trades_retracting_merge", "file_drop_incremental_merge"],
+        ["nop_restatement", "nop_micro_batch"],
+    ],
+)
+def test_jobs_that_share_an_output_folder_keep_their_tables_apart(spark, data_root, folder, names):
+    data_dir = data_root / "sf0.001"
+    for name in names:
+        assert_matches_sql(all_queries()[name](spark, str(data_dir), folder), sql_database(data_dir), sql_for(name))

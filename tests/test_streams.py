@@ -56,6 +56,15 @@ def test_the_flow_from_messages_to_positions_resumes_after_a_stop(spark, inputs,
     assert_matches_sql(positions, sql_database(inputs), sql_for("positions_from_messages"))
 
 
+def test_one_run_can_take_a_backlog_in_several_batches(spark, inputs, folder):
+    for message_ids in ([1, 2], [2, 3], [1]):
+        deliver(inputs, trade_messages=[message(message_id, body()) for message_id in message_ids])
+    ledger = MessageLedger(spark, folder)
+    ledger.ingest(stream_input(spark, inputs, "trade_messages", files_per_batch=1))
+    assert len(ledger.events.commits()) == 3
+    assert values(ledger.events.read(), "message_id") == [1, 2, 3]
+
+
 def test_a_running_stream_keeps_its_table_readable_after_each_batch(spark, inputs, folder):
     deliver(inputs, trades_ledger=[event(1, usd=100)])
     table = track_live_positions(stream_input(spark, inputs, "trades_ledger"), folder, every=timedelta(seconds=0.1))
