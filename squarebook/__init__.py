@@ -1,3 +1,10 @@
 """Position keeping, reconciliation and alerting for a currency desk, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry this package's code with them, so executors need only the third-party libraries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

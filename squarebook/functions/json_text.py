@@ -4,12 +4,20 @@
 object, and the first also reads ``"12.5"`` and ``12.5`` alike. So each string and number is first rewritten to
 a string that shows its type, ``"abc"`` as ``"|abc"`` and ``12.5`` as ``"12.5|"``, which also keeps every digit
 of a number. Spark's JSON reader then does the parsing. The functions here hide those marks.
+
+That reader also refuses valid texts that are nested very deep or have very long names. So the long texts that it
+refuses, and only those, get a second verdict from a scan without such limits.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from squarebook.functions.findings import computed_once
+from squarebook.functions.json_scan import top_level_members
 from squarebook.functions.money import AMOUNT
 
 _MARK = "|"
@@ -20,6 +28,8 @@ _NUMBER = r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))"
 _NOT_A_NAME = r"(?!\s*+:)"
 _TOKEN = rf"(?s){_STRING}|(?<!\d){_NUMBER}{_NOT_A_NAME}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No shorter text can reach a limit of the reader, the lowest of which is 1,000 levels of nesting.
+_SHORTEST_AT_A_LIMIT = 1_000
 
 
 def with_members(rows: DataFrame, text: str) -> DataFrame:
@@ -34,7 +44,10 @@ def with_members(rows: DataFrame, text: str) -> DataFrame:
     names = F.map_keys(first)
     is_object = F.map_contains_key(second, "end") & (F.size(F.array_distinct(names)) == F.size(names))
     parsed = computed_once(F.from_json(framed, "array<map<string,string>>", _STRICT))
-    return rows.withColumn("_values", parsed).withColumn("members", F.when(is_object, first)).drop("_values")
+    refused = F.when(F.col("_read").isNull() & (F.octet_length(text) >= _SHORTEST_AT_A_LIMIT), F.col(text))
+    rescanned = F.arrow_udf(_scan_all, MapType(StringType(), StringType()))(refused.cast("binary"))
+    read = rows.withColumn("_values", parsed).withColumn("_read", computed_once(F.when(is_object, first)))
+    return read.withColumn("members", F.coalesce("_read", rescanned)).drop("_values", "_read")
 
 
 def member(name: str | Column) -> Column:
@@ -85,3 +98,24 @@ def exact_amount(number: Column) -> Column:
 
 def _significant_digits(number: Column) -> Column:
     return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+
+def _scan_all(texts: pa.Array) -> pa.Array:
+    scanned = pa.array(map(_scan, texts.drop_null().to_pylist()), pa.map_(pa.string(), pa.string()))
+    is_given = texts.is_valid().to_numpy(zero_copy_only=False)
+    return scanned.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
+
+
+def _scan(text: bytes) -> dict[str, str | None] | None:
+    members = top_level_members(text.decode(errors="replace"))
+    marked = {_marked(name): _marked(value) for name, value in members or ()}
+    return marked if members is not None and len(marked) == len(members) else None
+
+
+def _marked(token: str) -> str | None:
+    if token.startswith('"'):
+        # Half a surrogate pair becomes a question mark, as it does in Spark.
+        return _MARK + json.loads(token).encode(errors="replace").decode()
+    if token == "null":
+        return None
+    return token + _MARK if token[-1].isdigit() else token

@@ -11,8 +11,10 @@ from squarebook.policy import BUY, SELL, Limits
 AMOUNT = DecimalType(18, 2)
 TOTAL = DecimalType(38, 2)
 
-_QUOTED_RATE = DecimalType(22, 12)
-_CENT = Decimal("0.01")
+# One of these holds all 17 digits of any rate that can give a non-zero amount: rates below 1, and the others.
+_QUOTED_RATES = (DecimalType(38, 38), DecimalType(38, 20))
+_CENT, _HALF_CENT = Decimal("0.01"), Decimal("0.005")
+_BEYOND_ANY_AMOUNT_CENTS = 2e18
 # Below this many cents, a floating-point quotient is off by far less than the margin kept around half a cent.
 _SAFE_CENTS = 1e12
 _CLEAR_OF_HALF = 0.499
@@ -22,18 +24,16 @@ def usd_value(amount_local: Column, rate: Column) -> Column:
     """``amount_local / rate`` in cents, halves away from zero; null if that is no number fitting an amount.
 
     Floating-point division settles nearly every row cheaply. It cannot be trusted next to half a cent
-    (1.15 / 10 comes out below 0.115), so those rows are divided again as decimals.
+    (1.15 / 10 comes out below 0.115) or with very large amounts. Those rows count the whole half cents in the
+    quotient by exact decimal division, which decides the rounding without any rounding of its own.
     """
-    dollars = F.try_divide(amount_local.cast("double"), rate)
-    cents = dollars * 100
+    cents = F.try_divide(amount_local.cast("double"), rate) * 100
     nearest = F.rint(cents)
     is_clear = (F.abs(cents) < _SAFE_CENTS) & (F.abs(cents - nearest) < _CLEAR_OF_HALF)
-    quoted_rate = rate.try_cast(_QUOTED_RATE)
-    return (
-        F.when(is_clear, (nearest.cast("long") * F.lit(_CENT)).cast(AMOUNT))
-        .when(quoted_rate == rate, F.try_divide(amount_local, quoted_rate).try_cast(AMOUNT))
-        .otherwise(dollars.try_cast(AMOUNT))
-    )
+    quoted_rates = map(rate.try_cast, _QUOTED_RATES)
+    half_cents = F.coalesce(*(F.call_function("div", amount_local * 200, quoted) for quoted in quoted_rates))
+    exact = F.when(F.abs(cents) < _BEYOND_ANY_AMOUNT_CENTS, (half_cents * F.lit(_HALF_CENT)).try_cast(AMOUNT))
+    return F.when(is_clear, (nearest.cast("long") * F.lit(_CENT)).cast(AMOUNT)).otherwise(exact)
 
 
 def on_side(side: str) -> Column:

@@ -24,13 +24,18 @@ def test_large_amounts_keep_every_digit():
     assert dollars([("999999999999999.994", 1.0)]) == [Decimal("999999999999999.99")]
 
 
+def test_the_quotient_is_rounded_only_once():
+    quotients = [("1.000", 200.000000001), ("999999999999999.999", 0.3333333333333333), ("0.001", 3.3e-19)]
+    assert dollars(quotients) == [Decimal(text) for text in ("0.00", "3000000000000000.30", "3030303030303030.30")]
+
+
 def test_what_cannot_be_computed_is_null():
     assert dollars([(None, 2.0), (5, None), (5, 0.0), (5, float("nan")), (5, 1e-300), (10**14, 0.001)]) == [None] * 6
 
 
 def test_dollar_values_agree_with_decimal_arithmetic():
     random = Random(0)
-    rates = [2.0, 8.0, 0.4, 1678.75, 1.4929, 4131.29, -3.6751]
+    rates = [2.0, 8.0, 0.4, 1678.75, 1.4929, 4131.29, -3.6751, 1 / 7, -1e6 / 7]
     amounts = [Decimal(random.randrange(10 ** random.randint(1, 17))).scaleb(-3) for _ in range(3000)]
     quotients = [(amount, random.choice(rates)) for amount in amounts]
     exact = [(amount / Decimal(str(rate))).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount, rate in quotients]
