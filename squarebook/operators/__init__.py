@@ -2,5 +2,5 @@
 
 The main line runs ``feeds`` -> ``trades`` -> ``positions`` -> ``reconciliation`` and ``alerts``, and the event path
 runs ``messages`` -> ``ledger``. They build on a few modules that know nothing about trades: ``ranking``, ``lookup``,
-``slices``, ``running``, ``recurrence`` and ``cooldown``, which keep a key of any size from overloading one task.
+``slices``, ``running`` and ``cooldown``, which keep a key of any size from overloading one task.
 """

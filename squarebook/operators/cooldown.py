@@ -11,22 +11,24 @@ each slice knows the last firing before it. Those are found without a pass over
    of joins that is logarithmic in its length.
 """
 
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from squarebook.functions.clock import EPOCH, MICROSECOND, elapsed, interval, moment
 from squarebook.operators.ranking import earliest
-from squarebook.operators.recurrence import with_recurrence
 from squarebook.operators.running import min_after, with_running
 from squarebook.operators.slices import SLICE, Slices
 from squarebook.tuning import checkpointed, fully_partitioned
 
 _ROUTE_ORDER = ["enter_by", SLICE]
+_WALK_INPUTS = ["_is_first", "_enter", "_leave", "_opening"]
+_NEVER = -(1 << 62)
 
 
 def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> DataFrame:
@@ -40,23 +42,69 @@ def with_blocked_by(rows: DataFrame, slices: Slices, cooldown: timedelta) -> Dat
     length = cooldown // MICROSECOND
     at = elapsed(moment(EPOCH), F.col(slices.order[0]))
 
-    def step(last_fired: int | None, now: int, fired_before_slice: int | None = None) -> tuple[int, tuple]:
-        last_fired = fired_before_slice if last_fired is None else last_fired
-        if last_fired is None or now - last_fired >= length:
-            return now, (None,)
-        return last_fired, (last_fired,)
-
-    source, partition, inputs = rows, slices.keys, [at]
+    source, partition, fired_before = rows, slices.keys, None
     if slices.any_hot:
-        partition, inputs = [*slices.keys, SLICE], [at, F.col("_fired_before")]
+        partition, fired_before = [*slices.keys, SLICE], F.col("_fired_before")
         taken = _routes_taken(_routes(rows, slices, at, length), slices, length)
         # One row per slice of a hot key, and the number of those is bounded by MAX_SLICES.
         source = slices.assign(rows).join(F.broadcast(_firing_before_slice(taken, slices)), partition, "left")
-    walked = with_recurrence(source, partition, slices.order, inputs, step, T.StructType().add("_blocker", "long"))
+    walked = _with_blocker(source, partition, slices.order, length, at, at, fired_before)
     blocked_by = moment(EPOCH) + interval(MICROSECOND) * F.col("_blocker")
     return walked.select(*rows.columns, blocked_by.alias("blocked_by"))
 
 
+def _with_blocker(
+    rows: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[str],
+    length: int,
+    enter: Column,
+    leave: Column,
+    fired_before: Column | None = None,
+) -> DataFrame:
+    """Add ``_blocker``: the ``leave`` of the last row that fired, unless this row's ``enter`` is ``length`` past it.
+
+    Spark sorts the rows, and they pass through numpy one Arrow batch at a time, so no group is held in memory.
+    """
+    is_first = F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
+    inputs = [is_first, enter, leave, F.coalesce(F.lit(fired_before), F.lit(_NEVER))]
+    ordered = rows.withColumns(dict(zip(_WALK_INPUTS, inputs))).sortWithinPartitions(*partition, *order)
+    return ordered.mapInArrow(partial(_walk, length=length), rows.schema.toNullable().add("_blocker", "long"))
+
+
+def _walk(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    carried = _NEVER
+    for batch in filter(len, batches):
+        is_first, enter, leave, opening = (np.asarray(batch[name]) for name in _WALK_INPUTS)
+        # Group 0 is the one that the batch before left unfinished.
+        groups, openings = np.cumsum(is_first), np.append(carried, opening[is_first])
+        fires = _firings(groups, enter, leave + length, openings + length)
+        firing = np.maximum.accumulate(np.arange(len(batch)) * fires)
+        last_fired = np.where(fires[firing] & (groups[firing] == groups), leave[firing], openings[groups])
+        carried = last_fired[-1]
+        yield batch.drop_columns(_WALK_INPUTS).append_column("_blocker", pa.array(last_fired, mask=fires))
+
+
+def _firings(groups: np.ndarray, times: np.ndarray, next_due: np.ndarray, first_due: np.ndarray) -> np.ndarray:
+    """Which of the rows, sorted by group and time, fire. All groups jump from firing to firing, in doubling hops."""
+    end, sorted_times = len(times), np.sort(times)
+
+    def place(group: np.ndarray, time: np.ndarray) -> np.ndarray:
+        return group * (end + 1) + np.searchsorted(sorted_times, time)
+
+    def first_row_from(group: np.ndarray, due: np.ndarray) -> np.ndarray:
+        row = np.searchsorted(places, place(group, due))
+        return np.where(np.append(groups, -1)[row] == group, row, end)
+
+    places, fires = place(groups, times), np.zeros(end + 1, bool)
+    fires[first_row_from(np.arange(len(first_due)), first_due)] = True
+    hop = np.append(first_row_from(groups, next_due), end)
+    while (hop[fires] < end).any():
+        fires[hop[fires]] = True
+        hop = hop[hop]
+    return fires[:end]
+
+
 def _routes(rows: DataFrame, slices: Slices, at: Column, length: int) -> DataFrame:
     """Per slice of a hot key, each possible ``last_fired`` and the latest first firing (``enter_by``) leading to it."""
     slice_key = [*slices.keys, SLICE]
@@ -83,14 +131,8 @@ def _routes_taken(routes: DataFrame, slices: Slices, length: int) -> DataFrame:
     """The one route of each slice that its key really takes; a slice in which nothing fires has none."""
     if Slices.of(routes, slices.keys, _ROUTE_ORDER).any_hot:
         return _follow(_link(routes, slices.keys, length), slices)
-
-    def step(last_fired: int | None, enter_by: int, leave_at: int) -> tuple[int, tuple]:
-        if last_fired is None or enter_by - last_fired >= length:
-            return leave_at, (True,)
-        return last_fired, (False,)
-
-    inputs, is_taken = [F.col("enter_by"), F.col("last_fired")], T.StructType().add("is_taken", "boolean")
-    return with_recurrence(routes, slices.keys, _ROUTE_ORDER, inputs, step, is_taken).where("is_taken")
+    walked = _with_blocker(routes, slices.keys, _ROUTE_ORDER, length, F.col("enter_by"), F.col("last_fired"))
+    return walked.where(F.col("_blocker").isNull())
 
 
 def _link(routes: DataFrame, keys: list[str], length: int) -> DataFrame:

@@ -4,18 +4,15 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from squarebook.functions.money import beyond_limits, or_zero
 from squarebook.operators.daily_series import DAY_KEY, by_date
-from squarebook.operators.recurrence import with_recurrence
 from squarebook.policy import DESK_LIMITS, Limits
 
 # A closing breaches a floating-point limit only if it is more than half a cent beyond it.
 _HALF_CENT = 0.005
 
-# Moves in units of a currency's scale: the largest that is told apart, and the band to use without any training data.
-_MAX_SHAPE = 100.0
+# The band to use without any training data, in units of a currency's scale.
 _UNTRAINED_BAND = (-2.0, 2.0)
 
 
@@ -77,22 +74,36 @@ def from_robust_smoothing(
     """Limits around an exponentially smoothed level.
 
     A closing outside the limits is pulled back to the nearer one before it updates level and spread, so a single
-    outlier cannot drag the limits after it. That feedback is what rules out a window function.
+    outlier cannot drag the limits after it. That feedback rules out a window function, so each currency's closings,
+    which the calendar bounds, are folded in order.
     """
 
-    def step(state: tuple[float, float] | None, closing: float) -> tuple[tuple[float, float], tuple]:
-        if state is None:
-            return (closing, first_spread), (None, None)
-        level, spread = state
+    def step(so_far: Column, day: Column) -> Column:
+        level, spread = so_far.level, so_far.spread
         lower, upper = level - spreads * spread, level + spreads * spread
-        clipped = min(max(closing, lower), upper)
-        spread = max(min_spread, (1 - weight) * spread + weight * abs(clipped - level))
-        return ((1 - weight) * level + weight * clipped, spread), (lower, upper)
-
-    bounds = T.StructType().add("lower_limit_usd", "double").add("upper_limit_usd", "double")
-    closing = F.col("closing_position_usd").cast("double")
-    limited = with_recurrence(observations(positions), ["currency"], ["snapshot_date"], [closing], step, bounds)
-    return _judged(limited.where(F.col("lower_limit_usd").isNotNull()))
+        clipped = F.least(F.greatest(day.closing.cast("double"), lower), upper)
+        return F.struct(
+            ((1 - weight) * level + weight * clipped).alias("level"),
+            F.greatest(F.lit(min_spread), (1 - weight) * spread + weight * F.abs(clipped - level)).alias("spread"),
+            F.array_append(so_far.bounds, F.struct(lower.alias("lower"), upper.alias("upper"))).alias("bounds"),
+        )
+
+    days = F.sort_array(F.collect_list(F.struct("snapshot_date", F.col("closing_position_usd").alias("closing"))))
+    later_days = F.slice("days", 2, F.size("days"))
+    start = F.struct(
+        F.col("days")[0].closing.cast("double").alias("level"),
+        F.lit(float(first_spread)).alias("spread"),
+        F.array().cast("array<struct<lower double, upper double>>").alias("bounds"),
+    )
+    bounds = F.aggregate(later_days, start, step, lambda so_far: so_far.bounds)
+    return _judged(
+        observations(positions)
+        .groupBy("currency")
+        .agg(days.alias("days"))
+        .select("currency", F.inline(F.arrays_zip(later_days, bounds)).alias("day", "bounds"))
+        .select("currency", "day.snapshot_date", "day.closing", "bounds.lower", "bounds.upper")
+        .toDF("currency", "snapshot_date", "closing_position_usd", "lower_limit_usd", "upper_limit_usd")
+    )
 
 
 def next_closing_bands(
@@ -117,8 +128,9 @@ def next_closing_bands(
     own_distance, own_days = or_zero(F.sum(F.abs("move")).over(earlier)).cast("double"), F.count("*").over(earlier)
     scaled = moves.withColumn("scale", (own_distance + prior_days * desk_scale) / (own_days + prior_days))
 
-    # On a fixed grid the exact percentile needs bounded memory and does not depend on the order of the rows.
-    shape = F.round(F.least(F.greatest(F.col("move") / F.col("scale"), F.lit(-_MAX_SHAPE)), F.lit(_MAX_SHAPE)), 2)
+    # On a grid the exact percentile needs bounded memory and does not depend on the order of the rows. This one is
+    # logarithmic away from zero, so it has room for moves of any size.
+    shape = F.sinh(F.round(F.asinh(F.col("move") / F.col("scale")), 3))
     tail = (1 - coverage) / 2
     low, high = scaled.where(is_training).agg(F.percentile(shape, [tail, 1 - tail])).first()[0] or _UNTRAINED_BAND
 

@@ -10,6 +10,7 @@ from squarebook.functions.clock import interval, moment, reporting_date
 from squarebook.functions.money import TOTAL, beyond_limits, difference, excess_over_limit, or_zero, total
 from squarebook.operators.cooldown import with_blocked_by
 from squarebook.operators.daily_series import by_date, up_to_date
+from squarebook.operators.lookup import lookup_join
 from squarebook.operators.running import sum_before, with_running
 from squarebook.operators.slices import Slices
 from squarebook.policy import ALERT_COOLDOWN, AMENDMENT, DESK_LIMITS, END_OF_DAY, REVERSAL, Limits
@@ -20,6 +21,8 @@ POSITION_EVENT_COLUMNS = ["currency", *EVENT_ORDER, "amount_usd"]
 
 # Estimated quantiles are off by at most one place in this many.
 QUANTILE_ACCURACY = 10_000
+# Below this many dollars, a double keeps the cents.
+_EXACT_AS_DOUBLE = 10**13
 
 
 def live_positions(ledger: DataFrame) -> DataFrame:
@@ -166,20 +169,34 @@ def intraday_ranges(ledger: DataFrame, limits: Limits = DESK_LIMITS) -> DataFram
 
 
 def intraday_limits(ledger: DataFrame, tail: float = 0.01) -> DataFrame:
-    """Per currency, limits at estimated quantiles of the positions it passed through."""
-    position = F.col("position_usd")
-    quantiles = F.percentile_approx(position, [tail, 1 - tail], QUANTILE_ACCURACY)
-    return (
-        with_position(ledger.select(POSITION_EVENT_COLUMNS))
-        .groupBy("currency")
-        .agg(
+    """Per currency, limits at estimated quantiles of the positions it passed through. Each is one of those positions.
+
+    The sketch works in doubles, so a currency whose positions are too large for those is ranked exactly instead.
+    """
+    events, position = ledger.select(POSITION_EVENT_COLUMNS), F.col("position_usd")
+
+    def summary(positions: DataFrame, short_limit: Column, long_limit: Column) -> DataFrame:
+        return positions.groupBy("currency").agg(
             F.count("*").alias("event_count"),
             F.min(position).alias("min_usd"),
-            quantiles[0].alias("short_limit_usd"),
-            quantiles[1].alias("long_limit_usd"),
+            short_limit.alias("short_limit_usd"),
+            long_limit.alias("long_limit_usd"),
             F.max(position).alias("max_usd"),
         )
-    )
+
+    def exact_quantile(share: float) -> Column:
+        return F.max(F.when(F.col("lower") == F.floor((F.col("events") - 1) * share), position))
+
+    quantiles = F.percentile_approx(position, [tail, 1 - tail], QUANTILE_ACCURACY)
+    estimated = checkpointed(summary(with_position(events), quantiles[0], quantiles[1]))
+    is_huge = F.greatest(-F.col("min_usd"), "max_usd") >= _EXACT_AS_DOUBLE
+    huge = estimated.where(is_huge).select("currency", F.col("event_count").alias("events"))
+    if huge.isEmpty():
+        return estimated
+    positions = checkpointed(with_position(lookup_join(events, huge, ["currency"], EVENT_ORDER)))
+    by_size = Slices.of(positions, ["currency"], ["position_usd", "event_seq"])
+    ranked = with_running(positions, by_size, lower=sum_before(F.lit(1)))
+    return estimated.where(~is_huge).unionByName(summary(ranked, exact_quantile(tail), exact_quantile(1 - tail)))
 
 
 def limit_alerts(
