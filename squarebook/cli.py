@@ -5,18 +5,24 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from squarebook.plans.alerting import AlertDesk, webhook_sender
-from squarebook.plans.daily_close import alert_on_last_close, close_from_files, close_from_lines
+from squarebook.operators.alerts import backlog_notices, live_limit_notices
+from squarebook.operators.delivery import queue_backlog
+from squarebook.plans.daily_close import alert_on_last_close, close_from_lines, close_new_deliveries, dropped_lines
 from squarebook.plans.golden_record import GoldenRecord
 from squarebook.plans.models import control_figures
+from squarebook.plans.monitoring import Monitor
+from squarebook.plans.outbox import Outbox, Sender, webhook_sender
+from squarebook.policy import BACKLOG_ALERT, LIVE_LIMIT_ALERT
 from squarebook.queries.catalogue import all_queries
+from squarebook.queries.desk import Desk
 from squarebook.session import build_session
 from squarebook.sources.csv_files import read_lines
-from squarebook.sources.inputs import input_drift, stream_input
+from squarebook.sources.inputs import input_drift, read_input, stream_input
 from squarebook.streaming.ingest import MessageLedger
 from squarebook.streaming.limit_watch import LimitWatch
 
@@ -32,26 +38,47 @@ def main(argv: Sequence[str] | None = None) -> int:
     return options.pop("command")(**options)
 
 
-def close(out: str, drop: str | None, files: Sequence[str] | None, day: date | None, strict: bool) -> int:
+def close(out: str, drop: str | None, files: Sequence[str] | None, day: date | None, merge: bool, strict: bool) -> int:
     """Load CSV files, publish positions and their reconciliation, and run the data quality checks."""
     spark = build_session()
     if drop:
-        result = close_from_files(spark, drop, out, day)
+        lines = dropped_lines(spark, drop, day)
     else:
-        result = close_from_lines(*(read_lines(spark, path, day or _now().date()) for path in files), out)
+        lines = [read_lines(spark, path, day or _now().date()) for path in files]
+    result = (close_new_deliveries if merge else close_from_lines)(*lines, out)
+    if result is None:
+        print("Every delivery is closed already.")
+        return OK
     control_figures(result.models).show(truncate=False)
     return FAILED if strict and not result.quality.passed else OK
 
 
 def alerts(out: str, now: datetime | None, send: bool) -> int:
     """Check the last close for limit breaches, carry-forward breaks and stale positions."""
-    if send and WEBHOOK_VARIABLE not in os.environ:
-        raise SystemExit(f"--send needs the chat webhook in {WEBHOOK_VARIABLE}")
-    spark = build_session()
-    alert_on_last_close(spark, out, now or _now()).groupBy("alert_type").count().show(truncate=False)
-    if send:
-        AlertDesk(spark, out).deliver(webhook_sender(os.environ[WEBHOOK_VARIABLE]))
-    return OK
+    sender, spark = _sender(send), build_session()
+    alert_on_last_close(spark, out, now or _now())
+    return _send_or_show(Outbox(spark, out), sender)
+
+
+def monitor(data: str, out: str, now: datetime | None, send: bool) -> int:
+    """Do the five-minute runs that are due: take in new trade versions, update the positions and check them."""
+    sender, desk, now = _sender(send), Desk(build_session(), data), now or _now()
+    cycle = Monitor(desk.spark, out, first_run=datetime.combine(now, time()))
+    cycle.catch_up(desk.dated_blotter, desk.snapshot, now)
+    return _send_or_show(cycle.desk.outbox, sender)
+
+
+def dispatch(data: str | None, out: str, now: datetime | None, send: bool) -> int:
+    """Add live limit alerts and queue backlog notices to the outbox, and show or send all that waits there."""
+    sender, spark, now = _sender(send), build_session(), now or _now()
+    outbox, watch = Outbox(spark, out), LimitWatch(spark, out)
+    if watch.has_run():
+        outbox.mirror(LIVE_LIMIT_ALERT, live_limit_notices(watch.alerts()))
+    if data:
+        queue = read_input(spark, data, "trade_messages")
+        first_check = datetime.combine(queue.agg(F.min("publish_time")).first()[0] or now, time())
+        outbox.mirror(BACKLOG_ALERT, backlog_notices(queue_backlog(queue, first_check, now)))
+    return _send_or_show(outbox, sender)
 
 
 def ingest(data: str, out: str, every: int | None) -> int:
@@ -70,11 +97,11 @@ def ingest(data: str, out: str, every: int | None) -> int:
     return OK
 
 
-def replay(out: str, corrections: str | None) -> int:
-    """Return the dead letters that can be repaired to the ledger, and show what is still open."""
+def replay(data: str, out: str) -> int:
+    """Return the dead letters that staff have repaired and approved to the ledger, and show what is still open."""
     spark = build_session()
     ledger = MessageLedger(spark, out)
-    ledger.replay(_now(), spark.read.parquet(corrections) if corrections else None)
+    ledger.replay(read_input(spark, data, "dead_letter_repairs"), _now())
     ledger.open_dead_letters().groupBy("reason", "field").count().show(truncate=False)
     return OK
 
@@ -110,6 +137,20 @@ def query(function: Callable[..., DataFrame], data: str, save: str | None, **par
     return OK
 
 
+def _sender(send: bool) -> Sender | None:
+    if send and WEBHOOK_VARIABLE not in os.environ:
+        raise SystemExit(f"--send needs the chat webhook in {WEBHOOK_VARIABLE}")
+    return webhook_sender(os.environ[WEBHOOK_VARIABLE]) if send else None
+
+
+def _send_or_show(outbox: Outbox, sender: Sender | None) -> int:
+    if sender:
+        return FAILED if outbox.deliver(sender) else OK
+    for notice in outbox.waiting().orderBy("notice_id").select("message").toLocalIterator():
+        print(f"Not sent (dry run):\n{notice.message}\n")
+    return OK
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="squarebook", description="Position keeping for a currency desk.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -126,17 +167,21 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--drop", help="a folder of deliveries, as DATE/BRANCH/FEED.csv")
     source.add_argument("--files", nargs=2, metavar=("TRADES", "SNAPSHOT"), help="two CSV files, folders or patterns")
     options.add_argument("--day", type=date.fromisoformat, help="the delivery date to load")
+    options.add_argument("--merge", action="store_true", help="merge new trades under the lookback, not rebuild all")
     options.add_argument("--strict", action="store_true", help="exit with 1 if a data quality check fails")
 
-    options = add(alerts)
-    options.add_argument("--now", type=_utc_time, help="the time of the run (default: the clock)")
-    options.add_argument("--send", action="store_true", help=f"post unsent messages to ${WEBHOOK_VARIABLE}")
+    alerting = {command: add(command) for command in (alerts, monitor, dispatch)}
+    alerting[monitor].add_argument("--data", required=True, help="the folder that holds the blotter and the snapshot")
+    alerting[dispatch].add_argument("--data", help="the folder that holds trade_messages.parquet, to check its backlog")
+    for options in alerting.values():
+        options.add_argument("--now", type=_utc_time, help="the time of the run (default: the clock)")
+        options.add_argument("--send", action="store_true", help=f"post waiting messages to ${WEBHOOK_VARIABLE}")
 
     options = add(ingest)
     options.add_argument("--data", required=True, help="the folder that holds trade_messages.parquet")
     options.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch at this interval")
 
-    add(replay).add_argument("--corrections", help="a Parquet table of bodies rewritten by hand: message_id, body")
+    add(replay).add_argument("--data", required=True, help="the folder that holds dead_letter_repairs.parquet")
     add(freeze).add_argument("--day", type=date.fromisoformat, help="the evening to freeze (default: today)")
     add(drift, writes=False).add_argument("--data", required=True, help="the folder that holds the input tables")
 
@@ -166,8 +211,8 @@ def _add_query_options(options: argparse.ArgumentParser, function: Callable[...,
 
 def _utc_time(text: str) -> datetime:
     """An ISO time as the tables hold it: in UTC, without a zone. A time given without one is taken to be UTC."""
-    time = datetime.fromisoformat(text)
-    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    given = datetime.fromisoformat(text)
+    return given.astimezone(UTC).replace(tzinfo=None) if given.tzinfo else given
 
 
 def _now() -> datetime:

@@ -1,34 +1,41 @@
-"""The three alert checks, their payloads and messages, and the cooldown that keeps them from repeating.
+"""The alert checks, their payloads and messages, and the cooldown that keeps them from repeating.
 
-Each check returns at most one alert per currency, as ``alert_type``, ``currency``, ``event_date``, a JSON
-``payload`` and a chat ``message``.
+Each check returns at most one alert per currency, as ``alert_type``, ``currency``, ``event_date``, the ``measure`` of
+how bad it is, a JSON ``payload`` and a chat ``message``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import moment
+from squarebook.functions.clock import interval, moment
+from squarebook.functions.money import TOTAL
 from squarebook.operators.exposure import CONTEXT_FIELDS, limit_breaches
 from squarebook.operators.ranking import latest
 from squarebook.operators.reconciliation import overnight_breaks
 from squarebook.operators.staleness import stale_streaks
 from squarebook.policy import (
     ALERT_COOLDOWN,
+    BACKLOG_ALERT,
     CARRY_FORWARD_ALERT,
     CONTEXT_TRADES,
     DESK_LIMITS,
     DESK_STALE_RULE,
     LIMIT_ALERT,
+    LIVE_LIMIT_ALERT,
+    MONITORING_INTERVAL,
+    OWN_LIMIT_ALERT,
     STALE_ALERT,
     Limits,
     StaleRule,
 )
 
 ALERT_KEY = ["alert_type", "currency"]
+# What makes one trade newer than another in the context of a breach.
+RECENCY = ["trade_date", "ingested_at", "trade_ref"]
 
 # The chat messages, word for word as the desk expects them.
 LIMIT_MESSAGE = (
@@ -54,6 +61,25 @@ STALE_MESSAGE = (
     "Streak: `{streak_start}` → `{streak_end}`\n"
     "The desk may be carrying a static open position."
 )
+OWN_LIMIT_MESSAGE = (
+    "*📈 UNUSUAL POSITION — {currency}*\n"
+    "Date: {snapshot_date}\n"
+    "Current NOP: `{current_position} USD`\n"
+    "Usual range: `{short_limit_usd}` to `{long_limit_usd}` USD\n"
+    "\n"
+    "{trade_list}"
+)
+LIVE_LIMIT_MESSAGE = (
+    "*🚨 LIVE LIMIT BREACH — {currency}*\n"
+    "Time: {triggered_at} UTC\n"
+    "Live position: `{position_usd} USD`\n"
+    "Beyond the limit by: `{breach_amount} USD`"
+)
+BACKLOG_MESSAGE = (
+    "*⏳ QUEUE BACKLOG*\n"
+    "Time: {triggered_at} UTC\n"
+    "The oldest of `{waiting_messages}` waiting messages is `{oldest_age_seconds}` seconds old."
+)
 
 
 @dataclass(frozen=True)
@@ -62,15 +88,18 @@ class AlertFormat:
 
     alert_type: str
     event_date: str
+    measure: str
     members: dict[str, str]
     message: str
 
-    def render(self, findings: DataFrame) -> DataFrame:
+    def render(self, findings: DataFrame, *leading: str) -> DataFrame:
         """Turn findings, which have a column for each member and each placeholder of the message, into alerts."""
         return findings.select(
+            *leading,
             F.lit(self.alert_type).alias("alert_type"),
             "currency",
-            F.col(self.event_date).alias("event_date"),
+            F.col(self.event_date).cast("date").alias("event_date"),
+            F.col(self.measure).cast(TOTAL).alias("measure"),
             F.to_json(F.struct("currency", *self.members), {"ignoreNullFields": "false"}).alias("payload"),
             _fill(self.message, F.struct(*findings.columns)).alias("message"),
         )
@@ -85,6 +114,7 @@ class AlertFormat:
 LIMIT_FORMAT = AlertFormat(
     LIMIT_ALERT,
     event_date="snapshot_date",
+    measure="breach_amount",
     members={
         "snapshot_date": "date",
         "current_position": "decimal(38,2)",
@@ -96,6 +126,7 @@ LIMIT_FORMAT = AlertFormat(
 CARRY_FORWARD_FORMAT = AlertFormat(
     CARRY_FORWARD_ALERT,
     event_date="break_date",
+    measure="break_amount",
     members={
         "break_date": "date",
         "opening_today": "decimal(18,2)",
@@ -107,30 +138,55 @@ CARRY_FORWARD_FORMAT = AlertFormat(
 STALE_FORMAT = AlertFormat(
     STALE_ALERT,
     event_date="streak_end",
+    measure="streak_length",
     members={"streak_length": "bigint", "streak_start": "date", "streak_end": "date"},
     message=STALE_MESSAGE,
 )
+OWN_LIMIT_FORMAT = replace(
+    LIMIT_FORMAT,
+    alert_type=OWN_LIMIT_ALERT,
+    members=LIMIT_FORMAT.members | {"short_limit_usd": "decimal(38,2)", "long_limit_usd": "decimal(38,2)"},
+    message=OWN_LIMIT_MESSAGE,
+)
+LIVE_LIMIT_FORMAT = AlertFormat(
+    LIVE_LIMIT_ALERT,
+    event_date="triggered_at",
+    measure="breach_amount",
+    members={"event_seq": "bigint", "position_usd": "decimal(38,2)", "breach_amount": "decimal(38,2)"},
+    message=LIVE_LIMIT_MESSAGE,
+)
+BACKLOG_FORMAT = AlertFormat(
+    BACKLOG_ALERT,
+    event_date="triggered_at",
+    measure="oldest_age_seconds",
+    members={"waiting_messages": "bigint", "oldest_age_seconds": "bigint"},
+    message=BACKLOG_MESSAGE,
+)
 
 
 def check_limits(positions: DataFrame, trades: DataFrame, today: date, limits: Limits = DESK_LIMITS) -> DataFrame:
     """Alerts for today's closings beyond a limit, each with the currency's newest confirmed ``trades``."""
-    recency = ["trade_date", "ingested_at", "trade_ref"]
-    ranked_trade = F.struct(*recency, F.struct(*CONTEXT_FIELDS).alias("trade"))
+    breaches = limit_breaches(positions.where(F.col("snapshot_date") == today), limits)
+    return LIMIT_FORMAT.render(with_context(breaches, trades.where(F.col("trade_date") <= today)))
+
+
+def with_context(breaches: DataFrame, trades: DataFrame, *keys: str) -> DataFrame:
+    """Give limit ``breaches`` the newest of the ``trades`` with their currency and ``keys``, as a list and as text."""
+    keys = ["currency", *keys]
+    ranked_trade = F.struct(*RECENCY, F.struct(*CONTEXT_FIELDS).alias("trade"))
     context = (
-        latest(trades.where(F.col("trade_date") <= today), ["currency"], recency, CONTEXT_TRADES)
-        .groupBy("currency")
+        latest(trades, keys, RECENCY, CONTEXT_TRADES)
+        .groupBy(keys)
         .agg(F.sort_array(F.collect_list(ranked_trade), asc=False)["trade"].alias("newest"))
     )
     lines = F.array_join(F.transform("newest", lambda trade: _fill(TRADE_LINE, trade)), "")
-    breaches = limit_breaches(positions.where(F.col("snapshot_date") == today), limits)
-    findings = breaches.join(context, "currency", "left").withColumns(
+    return breaches.join(context, keys, "left").withColumns(
         {
             "current_position": F.col("closing_position_usd"),
             "last_3_trades": F.coalesce("newest", F.array()),
             "trade_list": F.coalesce(F.concat(F.lit(TRADES_HEADING), lines), F.lit(NO_TRADES)),
         }
     )
-    return LIMIT_FORMAT.render(findings)
 
 
 def check_own_limits(
@@ -138,24 +194,47 @@ def check_own_limits(
 ) -> DataFrame:
     """As :func:`check_limits`, against each currency's ``short_limit_usd`` and ``long_limit_usd`` in ``own_limits``.
 
-    A currency that has none is held to the ``fallback``.
+    A currency that has none is held to the ``fallback``. These alerts have a type, and so a cooldown, of their own.
     """
-    bounds = own_limits.select("currency", "short_limit_usd", "long_limit_usd")
-    limits = Limits(
-        long=F.coalesce("long_limit_usd", F.lit(fallback.long)),
-        short=F.coalesce("short_limit_usd", F.lit(fallback.short)),
-    )
-    return check_limits(positions.join(bounds, "currency", "left"), trades, today, limits)
+    bounds = {"short_limit_usd": fallback.short, "long_limit_usd": fallback.long}
+    closings = positions.where(F.col("snapshot_date") == today)
+    bounded = closings.join(own_limits.select("currency", *bounds), "currency", "left").fillna(bounds)
+    breaches = limit_breaches(bounded, Limits(F.col("long_limit_usd"), F.col("short_limit_usd")), *bounds)
+    return OWN_LIMIT_FORMAT.render(with_context(breaches, trades.where(F.col("trade_date") <= today)))
 
 
 def check_carry_forward(positions: DataFrame) -> DataFrame:
-    """Alerts for each currency's latest day that did not open at the closing of the day before."""
-    return CARRY_FORWARD_FORMAT.render(latest(overnight_breaks(positions), ["currency"], ["break_date"]))
+    """Alerts for the :func:`latest_breaks`."""
+    return CARRY_FORWARD_FORMAT.render(latest_breaks(positions))
+
+
+def latest_breaks(positions: DataFrame) -> DataFrame:
+    """Each currency's latest day that did not open at the closing of the day before."""
+    return latest(overnight_breaks(positions), ["currency"], ["break_date"])
 
 
 def check_stale(days: DataFrame, today: date, rule: StaleRule = DESK_STALE_RULE) -> DataFrame:
-    """Alerts for each currency's latest recent streak of days without a confirmed trade."""
-    return STALE_FORMAT.render(latest(stale_streaks(days, today, rule=rule), ["currency"], ["streak_end"]))
+    """Alerts for the :func:`latest_streaks`."""
+    return STALE_FORMAT.render(latest_streaks(days, today, rule))
+
+
+def latest_streaks(days: DataFrame, today: date, rule: StaleRule = DESK_STALE_RULE) -> DataFrame:
+    """Each currency's latest recent streak of days without a confirmed trade."""
+    return latest(stale_streaks(days, today, rule=rule), ["currency"], ["streak_end"])
+
+
+def live_limit_notices(limit_alerts: DataFrame) -> DataFrame:
+    """A notice for each alert that the live ledger fired."""
+    return LIVE_LIMIT_FORMAT.render(limit_alerts, "triggered_at")
+
+
+def backlog_notices(backlog: DataFrame, every: timedelta = MONITORING_INTERVAL) -> DataFrame:
+    """A notice for each check of the queue that missed the delivery target when the check before it did not."""
+    missed = backlog.where("sla_breached").withColumnRenamed("checked_at", "triggered_at")
+    continued = missed.select((F.col("triggered_at") + interval(every)).alias("triggered_at"))
+    figures = {"currency": F.lit(None).cast("string"), "oldest_age_seconds": F.expr("oldest_age_us div 1000000")}
+    onsets = missed.join(continued, "triggered_at", "left_anti").withColumns(figures)
+    return BACKLOG_FORMAT.render(onsets, "triggered_at")
 
 
 def past_cooldown(
@@ -167,13 +246,14 @@ def past_cooldown(
 
 
 def advance_state(state: DataFrame, fired: DataFrame) -> DataFrame:
-    """The cooldown state after the alerts ``fired`` in one run, with the ``action`` taken on each row."""
+    """The cooldown state after the ``fired`` alerts, with the ``action`` taken on each row."""
     action = (
         F.when(F.col("triggered_at").isNull(), "kept")
         .when(F.col("last_triggered_at").isNull(), "inserted")
         .otherwise("updated")
     )
-    return state.join(fired.select(*ALERT_KEY, "triggered_at"), ALERT_KEY, "full").select(
+    last_fired = fired.groupBy(ALERT_KEY).agg(F.max("triggered_at").alias("triggered_at"))
+    return state.join(last_fired, ALERT_KEY, "full").select(
         *ALERT_KEY, F.greatest("last_triggered_at", "triggered_at").alias("last_triggered_at"), action.alias("action")
     )
 

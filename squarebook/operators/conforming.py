@@ -1,5 +1,7 @@
 """Bringing a table from elsewhere, such as a database or a CSV read with inferred types, to a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,15 +9,16 @@ from pyspark.sql.types import StructType
 from squarebook.functions.findings import names_that_hold
 
 
-def split_by_schema(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def split_by_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The rows that can be cast to ``schema``, typed; and the others as they came, with their ``unreadable`` columns.
 
     These are Spark's own casts, which trim and round. Delivered files go through the stricter ``feeds`` instead.
+    The typed rows ``keep`` the named further columns.
     """
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     faults = names_that_hold(**{name: F.col(name).isNotNull() & value.isNull() for name, value in typed.items()})
     judged, is_readable = rows.withColumn("unreadable", faults), F.size("unreadable") == 0
-    return judged.where(is_readable).withColumns(typed).select(*typed), judged.where(~is_readable)
+    return judged.where(is_readable).withColumns(typed).select(*typed, *keep), judged.where(~is_readable)
 
 
 def schema_drift(rows: DataFrame, schema: StructType) -> dict[str, str]:

@@ -3,20 +3,22 @@
 However many trades a currency has, it has one such row a day, so a currency's rows are bounded by the calendar.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DAY_KEY = ["snapshot_date", "currency"]
 
 
-def by_date(date: str = "snapshot_date") -> WindowSpec:
-    """A currency's rows in date order."""
-    return Window.partitionBy("currency").orderBy(date)
+def by_date(date: str = "snapshot_date", within: Sequence[str] = ()) -> WindowSpec:
+    """A currency's rows in date order, apart for each value of the ``within`` columns."""
+    return Window.partitionBy("currency", *within).orderBy(date)
 
 
-def up_to_date(date: str = "snapshot_date") -> WindowSpec:
+def up_to_date(date: str = "snapshot_date", within: Sequence[str] = ()) -> WindowSpec:
     """A currency's rows up to and including the current one."""
-    return by_date(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_date(date, within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def join_by_day(days: DataFrame, figures: DataFrame) -> DataFrame:

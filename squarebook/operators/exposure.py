@@ -13,11 +13,11 @@ from squarebook.policy import BUY, CONTEXT_TRADES, DESK_LIMITS, SELL, Limits
 CONTEXT_FIELDS = ["trade_ref", "trade_date", "side", "usd_equivalent"]
 
 
-def limit_breaches(positions: DataFrame, limits: Limits = DESK_LIMITS) -> DataFrame:
-    """The positions that close beyond a limit, with the signed excess in ``breach_amount``."""
+def limit_breaches(positions: DataFrame, limits: Limits = DESK_LIMITS, *extra: str) -> DataFrame:
+    """The positions that close beyond a limit, with the signed excess in ``breach_amount`` and any ``extra``."""
     closing = F.col("closing_position_usd")
     return positions.where(beyond_limits(closing, limits)).select(
-        *DAY_KEY, "closing_position_usd", excess_over_limit(closing, limits).alias("breach_amount")
+        *DAY_KEY, "closing_position_usd", excess_over_limit(closing, limits).alias("breach_amount"), *extra
     )
 
 

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from squarebook.operators.slices import SLICE, Slices
 
 BROADCAST_BYTES_SETTING = "spark.squarebook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_FIELD_BYTES = 16
+_FILTER_CELLS = 1 << 20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -29,17 +33,32 @@ def lookup_join(
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Only the ``rows`` that match ``wanted`` in its columns, if a broadcast can find them; otherwise all rows.
+    """The ``rows`` that match ``wanted`` in its columns, and all rows of a few other keys, without a shuffle.
 
-    Use it ahead of a step that is right either way, to spare that step the shuffle of a whole table.
+    Use it ahead of a step that is right either way, to spare that step the shuffle of a whole table. What is broadcast
+    is a Bloom filter of at most a million 64-bit cells. Five million wanted keys let about 1% of the others through.
     """
-    if not fits_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(rows.columns)
+    key = F.xxhash64(*wanted.columns)
+    cell = F.pmod(key, _FILTER_CELLS)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(63).cast("int"))
+        for shift in (32, 40, 48)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (cell == F.col("_cell")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(cells), may_match, "left_semi")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to broadcast, taking their length as JSON for their size."""
+    """Whether ``rows`` are small enough to broadcast. Only their columns of varying length have to be read."""
     allowed = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= allowed
+    row_bytes = sum(F.coalesce(_varying_bytes(field), F.lit(0)).cast("long") + _FIELD_BYTES for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= allowed
+
+
+def _varying_bytes(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return F.octet_length(field.name)
+    is_nested = isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType)
+    return F.octet_length(F.to_json(field.name)) if is_nested else F.lit(0)

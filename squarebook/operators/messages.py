@@ -1,5 +1,7 @@
 """Validating raw queue messages against the trade schema, repairing rejected ones, and watching the schema drift."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from squarebook.functions.json_text import (
 )
 from squarebook.functions.money import AMOUNT
 from squarebook.functions.typed_text import DATE_SHAPE, TIME_SHAPE, cast_if_shaped, strict_cast
+from squarebook.operators.ranking import latest
 from squarebook.policy import EVENT_TYPES
 from squarebook.sources.schemas import BIGINT, DATE, TIMESTAMP
 
@@ -68,6 +71,36 @@ def dead_letters(validated: DataFrame) -> DataFrame:
     return rejected.select("message_id", "publish_time", "reason", "field", "body", "ordering_key")
 
 
+def current_repairs(repairs: DataFrame, now: datetime) -> DataFrame:
+    """The repair of each message that operations staff had saved last by ``now``."""
+    return latest(repairs.where(F.col("repaired_at") <= moment(now)), ["message_id"], ["repaired_at"])
+
+
+def review_letters(letters: DataFrame, repairs: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Every dead letter's ``outcome``, given the current ``repairs`` and the events that were ``replayed``.
+
+    A replayed letter comes with its event. Any other gets a ``suggested_body`` for staff to approve, if putting its
+    format right would make it valid.
+    """
+    suggestions = validate(format_repairs(letters)).where(F.col("reason").isNull())
+    is_replayed, approved = F.col("publish_time").isNotNull(), F.col("approved")
+    outcome = first_that_holds(
+        replayed=is_replayed,
+        still_invalid=approved,
+        withheld=~approved,
+        undecided=F.col("repaired_at").isNotNull(),
+        not_investigated=F.lit(True),
+    )
+    return (
+        letters.select("message_id", "reason", "field")
+        .join(repairs.drop("body"), "message_id", "left")
+        .join(replayed, "message_id", "left")
+        .join(suggestions.select("message_id", "body"), "message_id", "left")
+        .withColumns({"outcome": outcome, "suggested_body": F.when(~is_replayed, F.col("body"))})
+        .select("message_id", "reason", "field", "outcome", *EVENT_FIELDS, "publish_time", "suggested_body")
+    )
+
+
 def format_repairs(letters: DataFrame) -> DataFrame:
     """A new ``body`` for each dead letter's ``message_id``, with its unambiguous slips of format put right.
 

@@ -4,6 +4,7 @@ The official snapshot serves as the calendar. Its figures travel along as ``snap
 reconciliation needs no second join.
 """
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,8 @@ class ClosedDays(Enum):
     ROLL = "roll"  # the day closes unchanged, and they enter the next opening
 
 
-def official_days(snapshot: DataFrame) -> DataFrame:
-    """The snapshot with its amounts renamed, so that they can stand beside computed ones."""
+def official_days(snapshot: DataFrame, *extra: str) -> DataFrame:
+    """The snapshot with its amounts renamed, so that they can stand beside computed ones, and any ``extra``."""
     return snapshot.select(
         *DAY_KEY,
         F.col("is_trading_day").eqNullSafe(True).alias("is_trading_day"),
@@ -35,6 +36,7 @@ def official_days(snapshot: DataFrame) -> DataFrame:
         F.col("net_buys_usd").alias("snapshot_net_buys"),
         F.col("net_sells_usd").alias("snapshot_net_sells"),
         F.col("closing_position_usd").alias("snapshot_closing"),
+        *extra,
     )
 
 
@@ -49,9 +51,9 @@ def on_calendar(flows: DataFrame, snapshot: DataFrame) -> DataFrame:
     return days.withColumns({name: or_zero(name) for name in FLOW_COLUMNS})
 
 
-def first_opening() -> Column:
+def first_opening(within: Sequence[str] = ()) -> Column:
     """The official opening of the currency's earliest day, from which its chain starts."""
-    return F.first("snapshot_opening").over(up_to_date())
+    return F.first("snapshot_opening").over(up_to_date(within=within))
 
 
 def net_flow() -> Column:
@@ -59,16 +61,19 @@ def net_flow() -> Column:
     return F.col("net_buys_usd") - F.col("net_sells_usd")
 
 
-def carry_forward(days: DataFrame, closed_days: ClosedDays = ClosedDays.IGNORE) -> DataFrame:
+def carry_forward(
+    days: DataFrame, closed_days: ClosedDays = ClosedDays.IGNORE, within: Sequence[str] = ()
+) -> DataFrame:
     """Add opening and closing to calendar days with flows. A null first opening nulls the currency's whole chain.
 
-    "Each day opens where the last one closed" unrolls to a running sum, so the chain takes one window.
+    "Each day opens where the last one closed" unrolls to a running sum, so the chain takes one window. Each value of
+    the ``within`` columns has a chain of its own.
     """
     is_open = F.col("is_trading_day")
     if closed_days is ClosedDays.IGNORE:
         flows = ("net_buys_usd", "net_sells_usd")
         days = days.withColumns({name: F.when(is_open, F.col(name)).otherwise(0) for name in flows})
-    days = days.withColumn("_after_flows", first_opening() + F.sum(net_flow()).over(up_to_date()))
+    days = days.withColumn("_after_flows", first_opening(within) + F.sum(net_flow()).over(up_to_date(within=within)))
     closing = F.col("_after_flows")
     opening = closing - net_flow()
     if closed_days is ClosedDays.ROLL:

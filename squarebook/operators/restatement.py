@@ -4,7 +4,7 @@ A new version withdraws its predecessor's flows and adds its own. Carrying the c
 which days come out differently.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squarebook.functions.money import difference, on_side, or_zero, total
@@ -26,16 +26,22 @@ def superseding(incoming: DataFrame, known: DataFrame) -> DataFrame:
     return incoming.join(replaced, "trade_ref", "left").where(is_newer)
 
 
-def flow_changes(versions: DataFrame) -> DataFrame:
-    """How the :func:`superseding` ``versions`` change each day's flows."""
+def in_succession(versions: DataFrame, step: str) -> DataFrame:
+    """Give each version the one before it as ``_replaced``. A trade has at most one per ``step``, and steps are few."""
+    replaced = F.lag(F.struct(*_BOOKING_FIELDS)).over(Window.partitionBy("trade_ref").orderBy(step))
+    return versions.withColumn("_replaced", replaced)
+
+
+def flow_changes(versions: DataFrame, *keys: str) -> DataFrame:
+    """How ``versions``, each with the one it ``_replaced``, change each day's flows, apart for any further ``keys``."""
 
     def booking(prefix: str, weight: int) -> Column:
         return F.struct(*(F.col(prefix + name).alias(name) for name in _BOOKING_FIELDS), F.lit(weight).alias("weight"))
 
     return (
-        versions.select(F.inline(F.array(booking("", 1), booking("_replaced.", -1))))
+        versions.select(*keys, F.inline(F.array(booking("", 1), booking("_replaced.", -1))))
         .where(is_confirmed())
-        .groupBy(F.col("trade_date").alias("snapshot_date"), "currency")
+        .groupBy(F.col("trade_date").alias("snapshot_date"), "currency", *keys)
         .agg(
             total(on_side(BUY) * F.col("weight")).alias("net_buys_usd_change"),
             total(on_side(SELL) * F.col("weight")).alias("net_sells_usd_change"),

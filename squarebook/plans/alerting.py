@@ -1,12 +1,9 @@
 """The alert run: check, apply the cooldown, write the outbox and the log, and move the cooldown state on."""
 
-import json
-import urllib.request
-from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.operators.alert_history import compare_state_with_log
@@ -18,9 +15,10 @@ from squarebook.operators.alerts import (
     check_stale,
     past_cooldown,
 )
+from squarebook.plans.outbox import Outbox
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, DESK_STALE_RULE, Limits, StaleRule
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE
-from squarebook.sources.tables import Commit, Table
+from squarebook.sources.tables import Table
 from squarebook.tuning import side_by_side
 
 EVENT_KEY = ["triggered_at", *ALERT_KEY]
@@ -43,8 +41,7 @@ class AlertDesk:
         earlier_state: DataFrame | None = None,
         cooldown: timedelta = ALERT_COOLDOWN,
     ):
-        self.outbox = Table(spark, f"{folder}/alert_outbox")
-        self.receipts = Table(spark, f"{folder}/alert_receipts")
+        self.outbox = Outbox(spark, folder)
         self.log = Table(spark, f"{folder}/alert_events", ALERT_EVENTS)
         self.state = Table(spark, f"{folder}/alert_state", ALERT_STATE)
         self.cooldown = cooldown
@@ -73,10 +70,18 @@ class AlertDesk:
 
     def raise_alerts(self, alerts: DataFrame, now: datetime) -> DataFrame:
         """Record those of the ``alerts`` that are past their cooldown at ``now``, and return them. Nothing is sent."""
+        return self.record(past_cooldown(alerts, self.settled_state(), now, self.cooldown))
+
+    def record(self, fired: DataFrame, **notes: object) -> DataFrame:
+        """Store alerts that are past the cooldown of the :meth:`settled_state`, with any ``notes``, and return them."""
+        stored = self.outbox.post(fired, {"last_run": self.outbox.next_number(), **notes})
         self._finish_last_run()
-        fired = self.outbox.append(past_cooldown(alerts, self.current_state(), now, self.cooldown))
+        return stored
+
+    def settled_state(self) -> DataFrame:
+        """The cooldown state, after completing any run that stopped between its writes."""
         self._finish_last_run()
-        return fired
+        return self.current_state()
 
     def current_state(self) -> DataFrame:
         """When each type of alert last fired for each currency."""
@@ -94,53 +99,23 @@ class AlertDesk:
         """Move every state row that is missing or behind up to the log, and return what was found for each key."""
         return self.state.replace(compare_state_with_log(self.current_state(), self.current_log()))
 
-    def deliver(self, send: Callable[[str], None]) -> None:
-        """Hand the messages of runs without a receipt to ``send``, from the executors.
-
-        A run's receipt is written after all its messages went out, so a stop in between sends some of them again.
-        """
-
-        def send_all(rows: Iterator[Row]) -> None:
-            for row in rows:
-                send(row.message)
-
-        delivered = {receipt.label for receipt in self.receipts.commits()}
-        for run in self.outbox.commits():
-            if _label_of(run) not in delivered:
-                messages = self.outbox.read_commits([run])
-                messages.select("message").foreachPartition(send_all)
-                self.receipts.append(messages.select(EVENT_KEY), _label_of(run))
-
     def _finish_last_run(self) -> None:
-        for run in self.outbox.commits()[-1:]:
-            side_by_side(self.outbox.spark, partial(self._add_to_log, run), partial(self._advance_state, run))
+        if run := self.outbox.notes().get("last_run"):
+            fired, label = self.outbox.read_commits([self.outbox.commit(run)]), f"run_{run}"
+            steps = (partial(step, fired, label) for step in (self._add_to_log, self._advance_state))
+            side_by_side(self.outbox.spark, *steps)
 
-    def _add_to_log(self, run: Commit) -> None:
-        if self.log.find(_label_of(run)):
+    def _add_to_log(self, fired: DataFrame, label: str) -> None:
+        if self.log.find(label):
             return
-        fired, log = self.outbox.read_commits([run]), self.current_log()
-        logged_then = log.where(F.col("triggered_at") == fired.agg(F.max("triggered_at")).scalar())
-        events = fired.join(logged_then, EVENT_KEY, "left_anti").select(ALERT_EVENTS.fieldNames())
-        self.log.append(events if self.log.exists() else log.unionByName(events), _label_of(run))
-
-    def _advance_state(self, run: Commit) -> None:
-        if not self.state.find(_label_of(run)):
-            self.state.replace(advance_state(self.current_state(), self.outbox.read_commits([run])), _label_of(run))
-
-
-def webhook_sender(url: str, timeout_seconds: float = 10) -> Callable[[str], None]:
-    """A sender for :meth:`AlertDesk.deliver` that posts ``{"text": message}`` to a chat webhook, raising on failure."""
-
-    def post(message: str) -> None:
-        payload = json.dumps({"text": message}).encode()
-        request = urllib.request.Request(url, payload, {"Content-Type": "application/json"})
-        urllib.request.urlopen(request, timeout=timeout_seconds).close()
-
-    return post
-
-
-def _label_of(run: Commit) -> str:
-    return f"run_{run.number}"
+        log = self.current_log()
+        logged_since = log.where(F.col("triggered_at") >= fired.agg(F.min("triggered_at")).scalar())
+        events = fired.join(logged_since, EVENT_KEY, "left_anti").select(ALERT_EVENTS.fieldNames())
+        self.log.append(events if self.log.exists() else log.unionByName(events), label)
+
+    def _advance_state(self, fired: DataFrame, label: str) -> None:
+        if not self.state.find(label):
+            self.state.replace(advance_state(self.current_state(), fired), label)
 
 
 def _stored_or(table: Table, earlier: DataFrame | None) -> DataFrame:

@@ -4,13 +4,17 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from squarebook.operators.close_history import HISTORY_KEY, close_history
 from squarebook.operators.feeds import BLOTTER_FEED, LINE_KEY, SNAPSHOT_FEED
 from squarebook.plans.alerting import AlertDesk
-from squarebook.plans.loading import load_snapshot, load_trades
+from squarebook.plans.deliveries import delivered_trades_table, first_difference, merge_deliveries, per_delivery
+from squarebook.plans.loading import FeedTables, load_snapshot, load_trades
 from squarebook.plans.models import QualityReport, build_models, check_models
-from squarebook.plans.publishing import read_confirmed_trades, read_published
+from squarebook.plans.publishing import read_published
 from squarebook.sources.csv_files import read_delivered_lines
+from squarebook.sources.tables import KeyedTable, Table
 from squarebook.tuning import side_by_side
 
 
@@ -27,24 +31,66 @@ def close_from_lines(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder
 
     Running it again gives the same tables.
     """
-    blotter, snapshot = side_by_side(
-        blotter_lines.sparkSession,
-        lambda: load_trades(blotter_lines, folder),
-        lambda: load_snapshot(snapshot_lines, folder),
-    )
+    blotter, snapshot = _load(blotter_lines, snapshot_lines, folder)
     models = build_models(blotter, snapshot, folder, tie_break=LINE_KEY)
     return Close(models, check_models(models, folder))
 
 
+def close_new_deliveries(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder: str) -> Close | None:
+    """Close the delivery dates that are not closed yet, merging their trades under the lookback; ``None`` if none is.
+
+    The tables are published as of the last date, and the :func:`history_table` gets what every date's close stated.
+    A date that gains files after its close is closed again, as are all after it. The history is written last and
+    notes what it covers, so the next call finishes one that stopped.
+    """
+    spark = blotter_lines.sparkSession
+    trades, history = delivered_trades_table(spark, folder), history_table(spark, folder)
+    blotter, snapshot = _load(blotter_lines, snapshot_lines, folder)
+    snapshot_records = FeedTables(spark, folder, SNAPSHOT_FEED).raw.read()
+
+    closed = history.notes().get("records", {})
+    dates = blotter_lines.union(snapshot_lines).select("delivered_on")
+    records = blotter.select("delivered_on", "line_no").union(snapshot_records.select("delivered_on", "line_no"))
+    present = closed | per_delivery(dates.unionByName(records, allowMissingColumns=True), F.count("line_no"))
+    first_open = first_difference(closed, present)
+    if first_open is None and history.exists():
+        return None
+
+    runs = sorted(day for day in map(date.fromisoformat, present) if day >= first_open)
+    versions = merge_deliveries(trades, blotter, report_from=first_open or date.max)
+    models = build_models(blotter, snapshot, folder, LINE_KEY, merged_trades=trades.read())
+    close = Close(models, check_models(models, folder))
+    covered = {"records": present, "positions": Table(spark, f"{folder}/computed_nop").last().number}
+    history.upsert(close_history(trades.read(), versions, snapshot_records, runs), notes=covered)
+    return close
+
+
+def history_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """What each close of :func:`close_new_deliveries` stated and restated, per currency."""
+    return KeyedTable(spark, f"{folder}/close_history", HISTORY_KEY)
+
+
+def dropped_lines(spark: SparkSession, drop_folder: str, day: date | None = None) -> list[DataFrame]:
+    """Both feeds' lines in the files ``<drop_folder>/<date>/<branch>/<feed>.csv``, those of one ``day`` or all."""
+    return [read_delivered_lines(spark, drop_folder, feed.name, day) for feed in (BLOTTER_FEED, SNAPSHOT_FEED)]
+
+
 def close_from_files(spark: SparkSession, drop_folder: str, folder: str, day: date | None = None) -> Close:
-    """Run the close on the files ``<drop_folder>/<date>/<branch>/<feed>.csv``, those of one ``day`` or all of them."""
-    blotter_lines = read_delivered_lines(spark, drop_folder, BLOTTER_FEED.name, day)
-    snapshot_lines = read_delivered_lines(spark, drop_folder, SNAPSHOT_FEED.name, day)
-    return close_from_lines(blotter_lines, snapshot_lines, folder)
+    """Run the close on the :func:`dropped_lines`."""
+    return close_from_lines(*dropped_lines(spark, drop_folder, day), folder)
 
 
 def alert_on_last_close(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
-    """Run the alert checks on the tables that the last close published under ``folder``, and return what fires."""
-    positions, trades = read_published(spark, folder, "computed_nop"), read_confirmed_trades(spark, folder)
-    snapshot = read_published(spark, folder, SNAPSHOT_FEED.name)
-    return AlertDesk(spark, folder).run(positions, trades, snapshot, now)
+    """Run the alert checks on the tables that the last close, of either kind, left, and return what fires."""
+    positions, snapshot = Table(spark, f"{folder}/computed_nop"), read_published(spark, folder, SNAPSHOT_FEED.name)
+    was_merged = positions.exists() and history_table(spark, folder).notes().get("positions") == positions.last().number
+    trades = delivered_trades_table(spark, folder) if was_merged else Table(spark, f"{folder}/confirmed_trades")
+    return AlertDesk(spark, folder).run(positions.read(), trades.read(), snapshot, now)
+
+
+def _load(blotter_lines: DataFrame, snapshot_lines: DataFrame, folder: str) -> list[DataFrame]:
+    return side_by_side(
+        blotter_lines.sparkSession,
+        lambda: load_trades(blotter_lines, folder),
+        lambda: load_snapshot(snapshot_lines, folder),
+    )

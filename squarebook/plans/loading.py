@@ -16,6 +16,7 @@ from squarebook.operators.feeds import (
 )
 from squarebook.operators.lookup import narrowed_to
 from squarebook.plans.publishing import publish
+from squarebook.sources.layouts import BY_INGESTION_DAY, FLAT
 from squarebook.sources.tables import Table
 from squarebook.tuning import cached
 
@@ -39,7 +40,8 @@ class FeedTables:
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         self.feed = feed
-        self.raw = Table(spark, f"{folder}/raw_{feed.name}")
+        layout = BY_INGESTION_DAY if "ingested_at" in feed.required else FLAT
+        self.raw = Table(spark, f"{folder}/raw_{feed.name}", layout=layout)
         self.quarantine = Table(spark, f"{folder}/{feed.name}_quarantine")
 
     def load(self, lines: DataFrame) -> None:

@@ -1,32 +1,37 @@
 """Keeping the stored table of confirmed trades current without rebuilding it."""
 
-from datetime import date, datetime, timedelta
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import interval, moment
+from squarebook.functions.clock import moment
 from squarebook.functions.findings import first_that_holds
-from squarebook.operators.feeds import LINE_KEY
-from squarebook.operators.lookup import narrowed_to
-from squarebook.operators.ranking import latest
 from squarebook.operators.restatement import superseding
-from squarebook.operators.trades import (
-    CONFIRMED_COLUMNS,
-    confirmed,
-    current_bookings,
-    ingested_between,
-    is_confirmed,
-    stage_trades,
-)
+from squarebook.operators.trades import confirmed, current_bookings, ingested_between, is_confirmed
 from squarebook.policy import MERGE_LOOKBACK
+from squarebook.sources.layouts import BY_TRADE_MONTH_AND_REF
 from squarebook.sources.tables import KeyedTable
 from squarebook.tuning import cached
 
 
 def merged_trades_table(spark: SparkSession, folder: str, name: str = "merged_trades") -> KeyedTable:
     """A table for one of the merges here to maintain. Each kind of merge needs a table of its own."""
-    return KeyedTable(spark, f"{folder}/{name}", ["trade_ref"])
+    return KeyedTable(spark, f"{folder}/{name}", ["trade_ref"], BY_TRADE_MONTH_AND_REF)
+
+
+def horizon(newest: datetime, lookback: timedelta) -> datetime:
+    """The earliest ingestion time that a merge still takes. An empty table's ``newest`` is ``datetime.min``."""
+    return newest - min(lookback, newest - datetime.min)
+
+
+def cutoff_label(cutoff: datetime) -> str:
+    """A run up to a past cutoff is done once. Repeating it after later runs would bring old versions back."""
+    return f"before_{cutoff:%Y%m%dT%H%M%S.%f}"
 
 
 def merge_lookback(
@@ -35,15 +40,29 @@ def merge_lookback(
     """Upsert the confirmed trades that arrived no more than ``lookback`` before the table's newest row.
 
     Nothing is deleted, so a trade that is later reversed keeps its last merged row. The time filter can come before
-    the deduplication and its shuffle, because a trade's latest version passes it whenever any version does.
+    the deduplication and its shuffle, because a trade's latest version passes it whenever any version does. The
+    newest time is noted with each write, so the stored rows are never read.
     """
-    table.upsert(confirmed(ingested_between(blotter, start=_horizon(table, lookback))), label)
+    newest = datetime.fromisoformat(table.notes().get("newest", datetime.min.isoformat()))
+
+    def note_newest(stored: DataFrame) -> dict:
+        return {"newest": max(newest, stored.agg(F.max("ingested_at")).first()[0] or newest).isoformat()}
+
+    table.upsert(confirmed(ingested_between(blotter, start=horizon(newest, lookback))), label, note_newest)
+
 
+@contextmanager
+def newer_than_stored(table: KeyedTable, blotter: DataFrame) -> Iterator[DataFrame]:
+    """Each trade's latest version in ``blotter``, if it supersedes the trade's row in ``table`` or there is none.
 
-def newer_than_stored(table: KeyedTable, blotter: DataFrame) -> DataFrame:
-    """Each trade's latest version in ``blotter``, if it supersedes the trade's row in ``table`` or there is none."""
+    Within the block, ``blotter`` is read only once.
+    """
     incoming = current_bookings(blotter)
-    return superseding(incoming, table.read_for(blotter.select("trade_ref")) if table.exists() else incoming.limit(0))
+    if not table.exists():
+        yield superseding(incoming, incoming.limit(0))
+        return
+    with cached(incoming):
+        yield superseding(incoming, table.read_for(incoming.select("trade_ref")))
 
 
 def merge_with_deletes(
@@ -53,9 +72,51 @@ def merge_with_deletes(
 
     Only trades with a version at or after ``since`` are looked at; pass the point that the previous run had reached.
     """
+    if done := table.find(label):
+        return _described(table.read_commits([done]))
+    with newer_than_stored(table, ingested_between(blotter, start=since)) as newer:
+        return _described(table.upsert(_effective(newer), label, delete_if=~is_confirmed()))
+
+
+def merge_in_runs(table: KeyedTable, blotter: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """Merge with deletes up to each of ``cutoffs`` and then up to the end, and return the changes by ``run_no``.
+
+    Runs are labelled by the input they covered. Later versions extend the last run, whose changes are reported net.
+    Versions that turn up from before the last cutoff alter what earlier runs saw, so then all runs are done again.
+    """
+    last_cutoff = max(cutoffs, default=datetime.min)
+    closed_rows, rows = blotter.agg(F.count_if(F.col("ingested_at") < moment(last_cutoff)), F.count("*")).first()
+    labels = [f"{cutoff_label(cutoff)}_of_{closed_rows}" for cutoff in cutoffs]
+    if labels and table.exists() and not table.find(labels[0]):
+        table.replace(table.read().limit(0))
+
+    runs = [
+        merge_with_deletes(table, ingested_between(blotter, end=cutoff), since, label)
+        for (since, cutoff), label in zip(pairwise([None, *cutoffs]), labels)
+    ]
+    last_run = merge_with_deletes(table, blotter, last_cutoff, f"all_{rows}_after_{closed_rows}")
+    if len(extensions := table.commits(after=table.find(labels[-1]).number if labels else 0)) > 1:
+        last_run = _described(_net(table.read_commits(extensions)))
+    numbered = (run.select(F.lit(number).alias("run_no"), "*") for number, run in enumerate([*runs, last_run], 1))
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def _effective(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("_replaced").isNotNull() | is_confirmed())
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """The stored changes of several writes as one per trade: from what the first replaced to what the last left."""
+    per_trade = changes.groupBy("trade_ref").agg(
+        F.max_by(F.struct("status", "usd_equivalent", "ingested_at"), "_revision").alias("version"),
+        F.min_by("_replaced", "_revision").alias("_replaced"),
+    )
+    return _effective(per_trade.select("trade_ref", "version.*", "_replaced"))
+
+
+def _described(changes: DataFrame) -> DataFrame:
     was_stored = F.col("_replaced").isNotNull()
-    changes = newer_than_stored(table, ingested_between(blotter, start=since)).where(was_stored | is_confirmed())
-    return table.upsert(changes, label, delete_if=~is_confirmed()).select(
+    return changes.select(
         "trade_ref",
         first_that_holds(delete=~is_confirmed(), update=was_stored, insert=~was_stored).alias("action"),
         F.col("_replaced.usd_equivalent").alias("old_usd"),
@@ -63,55 +124,3 @@ def merge_with_deletes(
         F.col("_replaced.ingested_at").alias("old_ingested_at"),
         F.when(is_confirmed(), F.col("ingested_at")).alias("new_ingested_at"),
     )
-
-
-def merge_deliveries(table: KeyedTable, records: DataFrame, lookback: timedelta = MERGE_LOOKBACK) -> None:
-    """Catch ``table`` up with loaded CSV ``records``, as if :func:`merge_lookback` had run after each delivery date.
-
-    Deliveries that are already merged are skipped, and any backlog takes a single pass. That is possible because a
-    record can only be merged on the day it becomes its trade's latest: the lookback horizon never moves back. And
-    the horizon follows from those records alone, since one that is newer than the whole table is always merged.
-    """
-    last_delivery, record_count = records.agg(F.max("delivered_on"), F.count("*")).first()
-    label = f"{last_delivery or date.min}_{record_count}"
-    if table.holds(label):
-        return
-
-    is_pending = F.lit(True)
-    if merged_through := table.last_label():
-        # The last date is looked at again, as more files may have come later that day.
-        is_pending = F.col("delivered_on") >= merged_through.split("_")[0]
-        records = narrowed_to(records, records.where(is_pending).select("trade_ref"))
-    with cached(_takeovers(records).where(is_pending)) as pending:
-        # One row per delivery date.
-        horizons = F.broadcast(_horizon_by_delivery(pending, _horizon(table, lookback), lookback))
-        in_time = pending.join(horizons, "delivered_on").where("ingested_at >= horizon")
-        table.upsert(stage_trades(latest(in_time, ["trade_ref"], ["delivered_on"])).select(CONFIRMED_COLUMNS), label)
-
-
-def _takeovers(records: DataFrame) -> DataFrame:
-    """The confirmed records that, on the day they were delivered, became the latest seen of their trade."""
-    precedence = ["ingested_at", *LINE_KEY]
-    # At most one record per trade and delivery date is left, so the window is bounded by the calendar.
-    best_of_day = latest(records, ["trade_ref", "delivered_on"], precedence)
-    best_so_far = F.max(F.struct(precedence)).over(Window.partitionBy("trade_ref").orderBy("delivered_on"))
-    return (
-        best_of_day.withColumn("takes_over", F.struct(precedence) == best_so_far)
-        .where(F.col("takes_over") & is_confirmed())
-        .select(*CONFIRMED_COLUMNS, "delivered_on")
-    )
-
-
-def _horizon_by_delivery(takeovers: DataFrame, first_horizon: datetime, lookback: timedelta) -> DataFrame:
-    """The horizon at each delivery. Its window sees one row per delivery date, so one task can take it."""
-    earlier_deliveries = Window.orderBy("delivered_on").rowsBetween(Window.unboundedPreceding, -1)
-    horizon = F.greatest(F.max("newest").over(earlier_deliveries) - interval(lookback), moment(first_horizon))
-    deliveries = takeovers.groupBy("delivered_on").agg(F.max("ingested_at").alias("newest"))
-    return deliveries.select("delivered_on", horizon.alias("horizon"))
-
-
-def _horizon(table: KeyedTable, lookback: timedelta) -> datetime:
-    """The earliest ingestion time that a merge still takes. An empty table takes everything."""
-    # A row is only ever replaced by a later one, so replaced rows cannot affect the maximum.
-    newest = table.read_unmerged().agg(F.max("ingested_at")).first()[0] if table.exists() else None
-    return newest - lookback if newest and newest > datetime.min + lookback else datetime.min

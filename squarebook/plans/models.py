@@ -16,7 +16,7 @@ from squarebook.operators.reconciliation import overnight_breaks, reconcile, sum
 from squarebook.operators.trades import CONFIRMED_COLUMNS, daily_flows, deduplicate, keep_confirmed, stage_trades
 from squarebook.plans import publishing
 from squarebook.policy import CONFIRMED, STATUSES
-from squarebook.tuning import cached
+from squarebook.tuning import cached, checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -113,6 +113,10 @@ def build_models(
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
+        if name == "deduped_trades":
+            # The view has all columns. Later models, checks and control figures share one pass over those they need.
+            rows.createOrReplaceTempView(name)
+            return checkpointed(rows.select(CONFIRMED_COLUMNS))
         if name == "confirmed_trades" and merged_trades is not None:
             rows = merged_trades
         elif name in PUBLISHERS:

@@ -1,0 +1,67 @@
+"""The production cycle: every few minutes, take in new trade versions, update the positions and check them."""
+
+from collections.abc import Iterator
+from datetime import datetime, time, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from squarebook.functions.clock import MICROSECOND, moment
+from squarebook.operators.monitoring import Runs, alerts_of_runs, versions_by_run
+from squarebook.operators.trades import ingested_between
+from squarebook.plans.alerting import AlertDesk
+from squarebook.plans.merges import cutoff_label
+from squarebook.plans.position_book import PositionBook
+from squarebook.policy import MONITORING_INTERVAL
+from squarebook.tuning import cached
+
+
+class Monitor:
+    """Runs ``every`` so often from ``first_run`` on. A run sees the versions ingested up to its time and no later ones.
+
+    The time of the last finished run is noted in the write that records its alerts, so a stop can part neither.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, first_run: datetime, every: timedelta = MONITORING_INTERVAL):
+        self.book = PositionBook(spark, f"{folder}/monitored_book")
+        self.desk = AlertDesk(spark, folder)
+        self.first_run = first_run
+        self.every = every
+
+    def catch_up(self, blotter: DataFrame, snapshot: DataFrame, now: datetime) -> None:
+        """Do every run that is due by ``now`` and not finished. All runs of one day take a single pass."""
+        is_resumed = self.book.positions.exists()
+        for runs in self._due(now):
+            self._advance_book(blotter, snapshot, runs.first)
+            if is_resumed:
+                self.book.follow_calendar(snapshot)
+            later = ingested_between(blotter, runs.first + MICROSECOND, runs.last + MICROSECOND)
+            positions, trades, state = self.book.positions.read(), self.book.trades.read(), self.desk.settled_state()
+            with cached(versions_by_run(later, runs)) as arrivals:
+                fired = alerts_of_runs(runs, positions, trades, arrivals, snapshot, state)
+                self.desk.record(fired, monitored_through=runs.last.isoformat())
+        if last_run := self.last_run():
+            self._advance_book(blotter, snapshot, last_run)
+            self.desk.settled_state()
+
+    def last_run(self) -> datetime | None:
+        """The time of the last finished run."""
+        noted = self.desk.outbox.notes().get("monitored_through")
+        return noted and datetime.fromisoformat(noted)
+
+    def _due(self, now: datetime) -> Iterator[Runs]:
+        first = last_run + self.every if (last_run := self.last_run()) else self.first_run
+        while first <= now:
+            runs = Runs(first, self.every, (min(now, datetime.combine(first, time.max)) - first) // self.every + 1)
+            yield runs
+            first = runs.last + self.every
+
+    def _advance_book(self, blotter: DataFrame, snapshot: DataFrame, through: datetime) -> None:
+        """Apply the versions since the book's last ones, or all of them if older rows have turned up in between."""
+        noted = self.book.trades.notes()
+        start = datetime.fromisoformat(noted.get("end", datetime.min.isoformat()))
+        end = max(start, through + MICROSECOND)
+        seen = ingested_between(blotter, end=end)
+        older_rows, rows = seen.agg(F.count_if(F.col("ingested_at") < moment(start)), F.count("*")).first()
+        versions = ingested_between(seen, start) if older_rows == noted.get("rows") else seen
+        self.book.apply(versions, snapshot, f"{cutoff_label(end)}_of_{rows}", {"end": end.isoformat(), "rows": rows})

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.positions import daily_positions, official_days
-from squarebook.operators.restatement import flow_changes, restate, superseding
-from squarebook.operators.trades import current_bookings, ingested_between, keep_confirmed
-from squarebook.plans.merges import newer_than_stored
-from squarebook.sources.tables import KeyedTable
-from squarebook.tuning import cached
+from squarebook.operators.restatement import flow_changes, restate
+from squarebook.operators.trades import CONFIRMED_COLUMNS, ingested_between, keep_confirmed, stage_trades
+from squarebook.plans.merges import cutoff_label, newer_than_stored
+from squarebook.sources.tables import KeyedTable, Notes
+from squarebook.tuning import cached, checkpointed
 
 
 def positions_table(spark: SparkSession, folder: str, name: str = "positions") -> KeyedTable:
@@ -24,14 +24,6 @@ def positions_table(spark: SparkSession, folder: str, name: str = "positions") -
     return KeyedTable(spark, f"{folder}/{name}", DAY_KEY)
 
 
-def apply_versions_since(positions: KeyedTable, blotter: DataFrame, since: datetime) -> DataFrame:
-    """Update ``positions``, built from the versions before ``since``, with all later ones; return the restated rows."""
-    recent = ingested_between(blotter, start=since)
-    earlier = narrowed_to(ingested_between(blotter, end=since), recent.select("trade_ref"))
-    versions = superseding(current_bookings(recent), current_bookings(earlier))
-    return _update(positions, versions, f"since_{since:%Y%m%dT%H%M%S.%f}")
-
-
 class PositionBook:
     """The current version of every trade, of any status, and the daily positions that follow from them."""
 
@@ -39,17 +31,12 @@ class PositionBook:
         self.trades = KeyedTable(spark, f"{folder}/current_trades", ["trade_ref"])
         self.positions = positions_table(spark, folder)
 
-    def apply(self, versions: DataFrame, snapshot: DataFrame, label: str) -> None:
-        """Take in blotter rows in any order; those not newer than the stored version of their trade change nothing.
-
-        The upsert of trades records what each row replaced. If the job stops after it, a repeat with the same
-        ``label`` reads that record back and still updates the positions exactly once.
-        """
-        changes = self.trades.upsert(newer_than_stored(self.trades, versions), label)
-        if self.positions.exists():
-            _update(self.positions, changes, label)
-        else:
-            self._rebuild(snapshot, label)
+    def apply(self, versions: DataFrame, snapshot: DataFrame, label: str, notes: Notes = None) -> None:
+        """Take in blotter rows in any order; those not newer than the stored version of their trade change nothing."""
+        if not self.trades.find(label):
+            with newer_than_stored(self.trades, versions) as newer:
+                self.trades.upsert(newer, label, notes)
+        self._follow_trades(snapshot)
 
     def follow_calendar(self, snapshot: DataFrame) -> None:
         """Rebuild the positions from the stored trades if ``snapshot`` is not the one that they were built on."""
@@ -57,8 +44,57 @@ class PositionBook:
         if _fingerprint(days) != _fingerprint(self.positions.read().select(days.columns)):
             self._rebuild(snapshot)
 
-    def _rebuild(self, snapshot: DataFrame, label: str = "") -> None:
-        self.positions.replace(daily_positions(keep_confirmed(self.trades.read()), snapshot), label)
+    def _follow_trades(self, snapshot: DataFrame) -> None:
+        """Each upsert of trades records what it replaced, so one that a stop left out still takes effect, once."""
+        if not self.positions.exists():
+            self._rebuild(snapshot)
+        elif pending := self.trades.commits(after=self.positions.notes()["through"]):
+            with cached(flow_changes(self.trades.read_commits(pending))) as changes:
+                self.positions.upsert(_restated(self.positions.read(), changes), notes={"through": pending[-1].number})
+
+    def _rebuild(self, snapshot: DataFrame) -> None:
+        positions = daily_positions(keep_confirmed(self.trades.read()), snapshot)
+        self.positions.replace(positions, notes={"through": self.trades.last().number})
+
+
+class Restatement:
+    """The ``trades`` as they were known at ``since``, and ``positions`` that start from those and take in later ones."""
+
+    def __init__(self, spark: SparkSession, folder: str, since: datetime):
+        self.since = since
+        self.trades = KeyedTable(spark, f"{folder}/trades_as_known", ["trade_ref"])
+        self.positions = positions_table(spark, folder, "restated_positions")
+
+    def update(self, blotter: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """Bring the positions up to all of ``blotter``, and return those that differ from what was known at ``since``.
+
+        The old positions are built once, and again only if the calendar or the rows before ``since`` have changed.
+        """
+        self._store_known(ingested_between(blotter, end=self.since))
+        basis = f"trades_{self.trades.last().number}_calendar_{_fingerprint(official_days(snapshot))}"
+        old = self.positions.replace(daily_positions(keep_confirmed(self.trades.read()), snapshot), basis)
+
+        later = ingested_between(blotter, start=self.since)
+        with newer_than_stored(self.trades, later) as versions, cached(flow_changes(versions)) as changes:
+            if self.positions.last().label == basis:
+                return self.positions.upsert(_restated(old, changes))
+            restated = checkpointed(_restated(old, changes))
+        # Newer versions can also take a day that an earlier update restated back to its old figures.
+        new = old.join(restated, DAY_KEY, "left_anti").unionByName(restated.drop("_before"))
+        self.positions.upsert(new.subtract(self.positions.read()))
+        return restated
+
+    def _store_known(self, earlier: DataFrame) -> None:
+        cutoff, noted = cutoff_label(self.since), self.trades.notes()
+        if noted.get("cutoff") == cutoff and noted["rows"] == earlier.count():
+            return
+        current = F.max_by(F.struct(CONFIRMED_COLUMNS), "ingested_at").alias("current")
+        known = earlier.groupBy("trade_ref").agg(current, F.count("*").alias("_rows")).select("current.*", "_rows")
+
+        def note_input(stored: DataFrame) -> dict:
+            return {"cutoff": cutoff, "rows": stored.agg(F.sum("_rows")).first()[0] or 0}
+
+        self.trades.replace(stage_trades(known), notes=note_input)
 
 
 def _fingerprint(distinct_rows: DataFrame) -> int | None:
@@ -68,8 +104,5 @@ def _fingerprint(distinct_rows: DataFrame) -> int | None:
     return distinct_rows.agg(F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))).first()[0]
 
 
-def _update(positions: KeyedTable, versions: DataFrame, label: str) -> DataFrame:
-    """Let superseding ``versions`` take effect, once per ``label``, and return the rows that were restated."""
-    with cached(flow_changes(versions)) as changes:
-        touched = narrowed_to(positions.read(), changes.select("currency"))
-        return positions.upsert(restate(touched, changes), label)
+def _restated(positions: DataFrame, changes: DataFrame) -> DataFrame:
+    return restate(narrowed_to(positions, changes.select("currency")), changes)

@@ -4,23 +4,18 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from squarebook.operators.positions import POSITION_COLUMNS
 from squarebook.operators.quality import AcceptedValues, Check, NotNull, Unique, require
 from squarebook.operators.reconciliation import CLOSING_BREAKS
-from squarebook.operators.trades import CONFIRMED_COLUMNS
-from squarebook.sources.schemas import DATE, TRADE_BLOTTER
+from squarebook.sources.layouts import BY_TRADE_DATE, FLAT, Layout
 from squarebook.sources.tables import Table
 
 
-def publish(
-    name: str, rows: DataFrame, folder: str, checks: Sequence[Check] = (), partition_by: str | None = None
-) -> DataFrame:
+def publish(name: str, rows: DataFrame, folder: str, checks: Sequence[Check] = (), layout: Layout = FLAT) -> DataFrame:
     """Replace the table ``<folder>/<name>`` by ``rows`` and return them as stored, or raise if they fail ``checks``."""
     audit = partial(require, name, checks=checks) if checks else None
-    return Table(rows.sparkSession, f"{folder}/{name}").replace(rows, partition_by=partition_by, audit=audit)
+    return Table(rows.sparkSession, f"{folder}/{name}", layout=layout).replace(rows, audit=audit)
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,21 +24,8 @@ def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def publish_confirmed_trades(trades: DataFrame, folder: str) -> DataFrame:
-    """Publish ``confirmed_trades``, provided that ``trade_ref`` is a key.
-
-    The table is laid out by month and sorted by date and currency, so that filters on those skip most of it without
-    the tiny files that a folder per date and currency would make.
-    """
-    by_month = trades.withColumn("trade_month", F.trunc("trade_date", "month"))
-    laid_out = by_month.sortWithinPartitions("trade_month", "trade_date", "currency")
-    checks = [NotNull("trade_ref"), Unique("trade_ref")]
-    return publish("confirmed_trades", laid_out, folder, checks, partition_by="trade_month").drop("trade_month")
-
-
-def read_confirmed_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """The published ``confirmed_trades``, with the ``trade_month`` by which whole folders can be skipped."""
-    schema = StructType([TRADE_BLOTTER[name] for name in CONFIRMED_COLUMNS]).add("trade_month", DATE)
-    return Table(spark, f"{folder}/confirmed_trades", schema).read()
+    """Publish ``confirmed_trades``, laid out by date and currency, provided that ``trade_ref`` is a key."""
+    return publish("confirmed_trades", trades, folder, [NotNull("trade_ref"), Unique("trade_ref")], BY_TRADE_DATE)
 
 
 def publish_positions(positions: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,9 @@ EVENT_TYPES = (CONFIRMATION, AMENDMENT, REVERSAL)
 LIMIT_ALERT = "position_limit_breach"
 CARRY_FORWARD_ALERT = "carry_forward_break"
 STALE_ALERT = "stale_position"
+OWN_LIMIT_ALERT = "own_limit_breach"
+LIVE_LIMIT_ALERT = "live_limit_breach"
+BACKLOG_ALERT = "queue_backlog"
 
 LATE_AFTER_DAYS = 3
 MERGE_LOOKBACK = timedelta(days=7)

@@ -1,30 +1,35 @@
 """Alert runs, and reports on the alert log and the cooldown state."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.operators import alert_history, alerts
 from squarebook.operators.dynamic_limits import from_percentiles
-from squarebook.plans.alerting import AlertDesk
+from squarebook.plans.alerting import EVENT_KEY, AlertDesk
+from squarebook.plans.monitoring import Monitor
+from squarebook.plans.outbox import Sender
+from squarebook.policy import BACKLOG_ALERT, LIVE_LIMIT_ALERT
 from squarebook.queries.desk import Desk
-from squarebook.queries.period import LIMITS_LEARNT_BEFORE, NOW
+from squarebook.queries.ledger import queue_backlog_monitor
+from squarebook.queries.period import NOW, TODAY
+from squarebook.queries.streams import limit_alert_stream
 from squarebook.session import run_folder
 from squarebook.sources.inputs import read_optional_input
+from squarebook.tuning import cached, side_by_side
 
 
 def alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
     """Run all three checks under the cooldown, record what fires, and return those alerts with their payloads."""
     desk = Desk(spark, data_dir)
-    return _alert_desk(desk, out_dir).run(desk.positions(), desk.trades, desk.snapshot, now).drop("message")
+    return _run_checks(desk, _alert_desk(desk, out_dir), now).select(*EVENT_KEY, "event_date", "payload")
 
 
 def alert_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
     """Run all three checks and return the chat messages that went to the outbox."""
     desk = Desk(spark, data_dir)
-    fired = _alert_desk(desk, out_dir).run(desk.positions(), desk.trades, desk.snapshot, now)
-    return fired.select(*alerts.ALERT_KEY, "message")
+    return _run_checks(desk, _alert_desk(desk, out_dir), now).select(*alerts.ALERT_KEY, "message")
 
 
 def alert_state_upsert(
@@ -33,34 +38,61 @@ def alert_state_upsert(
     """Run all three checks and return the new cooldown state, each row marked as inserted, updated or kept."""
     desk = Desk(spark, data_dir)
     alert_desk = _alert_desk(desk, out_dir)
-    alert_desk.run(desk.positions(), desk.trades, desk.snapshot, now)
+    _run_checks(desk, alert_desk, now)
     return alert_desk.explained_state()
 
 
+def alert_dispatch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW, send: Sender | None = None
+) -> DataFrame:
+    """Bring desk alerts, live limit alerts and queue backlog notices into the outbox, and return it.
+
+    Without ``send`` this is a dry run, which shows every message and sends none.
+    """
+    desk, out_dir = Desk(spark, data_dir), out_dir or run_folder(spark)
+    alert_desk = _alert_desk(desk, out_dir)
+    _, live = side_by_side(
+        spark, lambda: _run_checks(desk, alert_desk, now), lambda: limit_alert_stream(spark, data_dir, out_dir)
+    )
+    outbox = alert_desk.outbox
+    outbox.mirror(LIVE_LIMIT_ALERT, alerts.live_limit_notices(live))
+    outbox.mirror(BACKLOG_ALERT, alerts.backlog_notices(queue_backlog_monitor(spark, data_dir, now=now)))
+    if send:
+        outbox.deliver(send)
+    return outbox.notices().select(*alerts.ALERT_KEY, "triggered_at", "measure", "message", "delivered")
+
+
+def scheduled_monitoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW, first_day: date = TODAY
+) -> DataFrame:
+    """Do every five-minute run that is due since the start of ``first_day``, and return all alerts they have fired."""
+    desk, folder = Desk(spark, data_dir), f"{out_dir or run_folder(spark)}/monitoring"
+    monitor = Monitor(spark, folder, datetime.combine(first_day, time()))
+    monitor.catch_up(desk.dated_blotter, desk.snapshot, now)
+    return monitor.desk.outbox.notices().select(*EVENT_KEY, "event_date", "measure")
+
+
 def position_limit_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Alert on today's positions beyond the long or short limit, naming the last three trades of each."""
     desk = Desk(spark, data_dir)
-    breaches = alerts.check_limits(desk.positions(), desk.trades, now.date())
-    return _limit_figures(_alert_desk(desk, out_dir).raise_alerts(breaches, now))
+    with cached(desk.trades) as trades:
+        breaches = alerts.check_limits(desk.positions(), trades, now.date())
+        return _limit_figures(_alert_desk(desk, out_dir).raise_alerts(breaches, now), alerts.LIMIT_FORMAT)
 
 
-def own_limit_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    now: datetime = NOW,
-    learn_before: date = LIMITS_LEARNT_BEFORE,
-) -> DataFrame:
-    """Alert on today's positions outside the currency's own usual range, so that habitual exposure makes no noise.
+def own_limit_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW) -> DataFrame:
+    """Alert on today's positions that are unusual for their currency, whether or not they are within the desk's limits.
 
-    The range is that of ``percentile_limits``. Currencies with too little history keep the desk's limits.
+    The usual range runs from the 1st to the 99th percentile of the currency's computed closings before today. One with
+    too little history keeps the desk's limits.
     """
     desk = Desk(spark, data_dir)
-    own_limits = from_percentiles(desk.snapshot, learn_before)
-    breaches = alerts.check_own_limits(desk.positions(), desk.trades, now.date(), own_limits)
-    return _limit_figures(_alert_desk(desk, out_dir).raise_alerts(breaches, now))
+    with cached(desk.trades) as trades, cached(desk.positions()) as positions:
+        own_limits = from_percentiles(positions, now.date(), tail_percent=1)
+        breaches = alerts.check_own_limits(positions, trades, now.date(), own_limits)
+        return _limit_figures(_alert_desk(desk, out_dir).raise_alerts(breaches, now), alerts.OWN_LIMIT_FORMAT)
 
 
 def carry_forward_alerts(
@@ -96,9 +128,14 @@ def alert_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.summarise_log(Desk(spark, data_dir).table("alert_events"))
 
 
-def _limit_figures(fired: DataFrame) -> DataFrame:
+def _run_checks(desk: Desk, alert_desk: AlertDesk, now: datetime) -> DataFrame:
+    with cached(desk.trades) as trades, cached(desk.positions()) as positions:
+        return alert_desk.run(positions, trades, desk.snapshot, now)
+
+
+def _limit_figures(fired: DataFrame, kind: alerts.AlertFormat) -> DataFrame:
     trade_refs = F.array_join("last_3_trades.trade_ref", ",")
-    return alerts.LIMIT_FORMAT.figures(fired).withColumn("last_trade_refs", trade_refs).drop("last_3_trades")
+    return kind.figures(fired).withColumn("last_trade_refs", trade_refs).drop("last_3_trades")
 
 
 def _alert_desk(desk: Desk, out_dir: str | None) -> AlertDesk:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators.positions import ClosedDays, daily_positions, on_calendar
 from squarebook.operators.trades import confirmed, daily_flows
-from squarebook.sources.inputs import read_input
+from squarebook.sources.inputs import read_input, read_partitioned_input
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,11 @@ class Desk:
         """Every received version of every trade."""
         return self.table("trade_blotter")
 
+    @cached_property
+    def dated_blotter(self) -> DataFrame:
+        """The blotter with ``ingested_on`` if it is partitioned by that, so that reads by time can skip folders."""
+        return read_partitioned_input(self.spark, self.data_dir, "trade_blotter")
+
     @cached_property
     def snapshot(self) -> DataFrame:
         """The official daily positions, which are also the calendar."""

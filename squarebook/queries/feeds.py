@@ -6,9 +6,9 @@ from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.feeds import BLOTTER_FEED, SNAPSHOT_FEED, Feed, header_drift
 from squarebook.operators.positions import AMOUNT_COLUMNS, with_official_figures
 from squarebook.operators.reconciliation import divergence
-from squarebook.plans.daily_close import close_from_lines
+from squarebook.plans.daily_close import close_from_lines, close_new_deliveries, history_table
+from squarebook.plans.deliveries import delivered_trades_table, merge_deliveries
 from squarebook.plans.loading import FeedTables, load_snapshot, load_trades
-from squarebook.plans.merges import merge_deliveries, merged_trades_table
 from squarebook.session import run_folder
 from squarebook.sources.inputs import read_input
 
@@ -42,9 +42,9 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_drop_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the trade files, merge them delivery by delivery under the lookback, and return the confirmed trades."""
+    """Load the trade files, and return the confirmed trades as a lookback merge after each delivery leaves them."""
     out_dir = out_dir or run_folder(spark)
-    table = merged_trades_table(spark, out_dir, "merged_deliveries")
+    table = delivered_trades_table(spark, out_dir)
     merge_deliveries(table, load_trades(_lines(spark, data_dir, BLOTTER_FEED), out_dir))
     return table.read()
 
@@ -57,6 +57,13 @@ def nop_close_from_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return positions.select(*DAY_KEY, *AMOUNT_COLUMNS, "snapshot_closing", divergence().alias("divergence_usd"))
 
 
+def nop_close_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close every delivery date that is still open on the merged trades, and return what each close (re)stated."""
+    out_dir = out_dir or run_folder(spark)
+    close_new_deliveries(*(_lines(spark, data_dir, feed) for feed in (BLOTTER_FEED, SNAPSHOT_FEED)), out_dir)
+    return history_table(spark, out_dir).read()
+
+
 def _lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_input(spark, data_dir, _LINE_TABLES[feed.name])
 

@@ -9,6 +9,7 @@ from squarebook.operators import lateness
 from squarebook.operators.late_risk import LateRiskModel, first_arrivals
 from squarebook.queries.desk import Desk
 from squarebook.queries.period import LATENESS_LEARNT_BEFORE
+from squarebook.tuning import checkpointed
 
 
 def late_trade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,7 @@ def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_risk(spark: SparkSession, data_dir: str, learn_before: date = LATENESS_LEARNT_BEFORE) -> DataFrame:
     """For trades dated from ``learn_before`` on: the chance of arriving late learnt from earlier ones, and the fact."""
     arrivals = first_arrivals(Desk(spark, data_dir).blotter)
+    arrivals = checkpointed(arrivals.select("trade_ref", "trade_date", "counterparty", "was_late"))
     is_training = F.col("trade_date") < learn_before
     model = LateRiskModel.fit(arrivals.where(is_training))
     return model.score(arrivals.where(~is_training)).select("trade_ref", "was_late", "late_probability")

@@ -18,19 +18,19 @@ from squarebook.operators.positions import (
     with_seed_opening,
 )
 from squarebook.operators.restatement import describe_restatement
-from squarebook.operators.trades import confirmed, ingested_between
 from squarebook.plans.merges import merge_lookback, merged_trades_table
 from squarebook.plans.models import build_models, check_unpublished, control_figures
-from squarebook.plans.position_book import apply_versions_since, positions_table
+from squarebook.plans.position_book import Restatement
 from squarebook.plans.publishing import publish, publish_positions
+from squarebook.plans.staging import stage_input
 from squarebook.queries.desk import Desk
 from squarebook.queries.period import FIRST_DAY, LAST_WEEK_START, TODAY
 from squarebook.session import run_folder
 
 
-def staged_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The official daily positions with their declared types."""
-    return Desk(spark, data_dir).snapshot
+def staged_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The official daily positions cast to their declared types, setting aside the rows that cannot be cast."""
+    return stage_input(spark, data_dir, "daily_nop_snapshot", out_dir or run_folder(spark))
 
 
 def densified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,7 @@ def nop_restatement(
 ) -> DataFrame:
     """Store the positions as of ``since``, apply the later versions to them, and report the earlier days that moved."""
     desk = Desk(spark, data_dir)
-    table = positions_table(spark, out_dir or run_folder(spark), "restated_positions")
-    known_then = confirmed(ingested_between(desk.blotter, end=since))
-    table.replace(daily_positions(known_then, desk.snapshot), f"before_{since:%Y%m%dT%H%M%S}")
-    restated = apply_versions_since(table, desk.blotter, since)
+    restated = Restatement(spark, out_dir or run_folder(spark), since).update(desk.dated_blotter, desk.snapshot)
     return describe_restatement(restated.where(F.col("snapshot_date") < since.date()))
 
 
@@ -102,12 +99,14 @@ def nop_model_run(
 
     With ``incremental``, the confirmed trades are merged under the seven-day lookback instead of being rebuilt.
     """
-    desk, out_dir, merged_trades = Desk(spark, data_dir), out_dir or run_folder(spark), None
+    out_dir, merged_trades = out_dir or run_folder(spark), None
+    blotter = stage_input(spark, data_dir, "trade_blotter", out_dir, keep=["ingested_on"])
+    snapshot = stage_input(spark, data_dir, "daily_nop_snapshot", out_dir)
     if incremental:
         table = merged_trades_table(spark, out_dir)
-        merge_lookback(table, desk.blotter)
+        merge_lookback(table, blotter)
         merged_trades = table.read()
-    return control_figures(build_models(desk.blotter, desk.snapshot, out_dir, merged_trades=merged_trades))
+    return control_figures(build_models(blotter.drop("ingested_on"), snapshot, out_dir, merged_trades=merged_trades))
 
 
 def data_quality_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:

@@ -3,13 +3,14 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from squarebook.operators.messages import EVENT_FIELDS
+from squarebook.functions.money import difference
+from squarebook.operators.messages import current_repairs, review_letters
 from squarebook.operators.positions import POSITION_COLUMNS
 from squarebook.queries.period import LAST_FROZEN_DAY, NOW
 from squarebook.session import run_folder
-from squarebook.sources.inputs import read_input, stream_input
+from squarebook.sources.inputs import read_input, read_optional_input, stream_input
+from squarebook.sources.schemas import DEAD_LETTER_REPAIRS
 from squarebook.streaming import aggregates
 from squarebook.streaming.blotter import DeltaLedger, update_position_book
 from squarebook.streaming.ingest import MessageLedger, positions_from_queue
@@ -27,34 +28,31 @@ def ledger_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def dead_letter_replay(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    now: datetime = NOW,
-    corrections: DataFrame | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
-    """Return repaired dead letters to the ledger, and list every dead letter as 'replayed' or 'open'.
+    """Return the dead letters that staff have repaired and approved to the ledger, and list every letter's outcome.
 
-    ``corrections`` are bodies rewritten by operations staff (``message_id``, ``body``). Letters without one get the
-    standard format repairs. A replayed letter is listed with the event that it became.
+    Without a ``dead_letter_repairs`` table, nothing has been investigated and nothing is replayed.
     """
     ledger = _ingested(spark, data_dir, out_dir)
-    ledger.replay(now, corrections)
-    outcome = F.when(F.col("publish_time").isNull(), "open").otherwise("replayed")
-    return (
-        ledger.dead_letters.read()
-        .select("message_id", "reason", "field")
-        .join(ledger.events.read(), "message_id", "left")
-        .select("message_id", "reason", "field", outcome.alias("outcome"), *EVENT_FIELDS, "publish_time")
-    )
+    repairs = read_optional_input(spark, data_dir, "dead_letter_repairs")
+    if repairs is None:
+        repairs = spark.createDataFrame([], DEAD_LETTER_REPAIRS)
+    ledger.replay(repairs, now)
+    return review_letters(ledger.dead_letters.read(), current_repairs(repairs, now), ledger.replayed())
 
 
 def positions_from_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date = LAST_FROZEN_DAY
 ) -> DataFrame:
-    """The whole flow from raw messages through the ledger to each currency's live and end-of-day position."""
+    """The whole flow from raw messages through the ledger to each currency's live and end-of-day position.
+
+    Both come from the ledger as it is now. The record of ``day`` is frozen only once, so if a message from before its
+    cutoff arrives in a later run, the table ``eod_reconciliation`` shows what the record lacks.
+    """
     report = positions_from_queue(stream_input(spark, data_dir, "trade_messages"), out_dir or run_folder(spark), day)
-    return report.select("currency", "live_position_usd", "event_count", "eod_position_usd", "post_cutoff_events")
+    at_cutoff = difference("live_position_usd", "post_cutoff_usd").alias("eod_position_usd")
+    return report.select("currency", "live_position_usd", "event_count", at_cutoff, "post_cutoff_events")
 
 
 def live_position_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,24 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from squarebook.operators import blotter_health, versions
 from squarebook.operators.trades import daily_flows, deduplicate, ingested_between, stage_trades
-from squarebook.plans.merges import merge_lookback, merge_with_deletes, merged_trades_table
+from squarebook.plans.merges import cutoff_label, merge_in_runs, merge_lookback, merged_trades_table
 from squarebook.plans.publishing import publish, publish_confirmed_trades
+from squarebook.plans.staging import stage_input
 from squarebook.queries.desk import Desk
 from squarebook.queries.period import MERGE_CUTOFFS
 from squarebook.session import run_folder
 
 
-def staged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw trade row with its dollar value recomputed from amount and rate."""
-    return stage_trades(Desk(spark, data_dir).blotter)
+def staged_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw trade row, cast to its declared types, with its dollar value recomputed from amount and rate."""
+    return stage_trades(stage_input(spark, data_dir, "trade_blotter", out_dir or run_folder(spark)))
 
 
 def deduped_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +51,11 @@ def confirmed_trades_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = MERGE_CUTOFFS
 ) -> DataFrame:
     """The confirmed trades after a never-deleting lookback merge at each of ``cutoffs`` and one over all rows."""
-    blotter = Desk(spark, data_dir).blotter
+    blotter = Desk(spark, data_dir).dated_blotter
     table = merged_trades_table(spark, out_dir or run_folder(spark))
-    for cutoff in [*cutoffs, None]:
-        merge_lookback(table, ingested_between(blotter, end=cutoff), label=_run_label(cutoff))
+    for cutoff in cutoffs:
+        merge_lookback(table, ingested_between(blotter, end=cutoff), label=cutoff_label(cutoff))
+    merge_lookback(table, blotter)
     return table.read()
 
 
@@ -64,13 +63,8 @@ def confirmed_trades_retracting_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = MERGE_CUTOFFS
 ) -> DataFrame:
     """The inserts, updates and deletes with which each run keeps the confirmed trades equal to a full rebuild."""
-    blotter = Desk(spark, data_dir).blotter
     table = merged_trades_table(spark, out_dir or run_folder(spark), "merged_trades_with_deletes")
-    runs = []
-    for run_no, (since, cutoff) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        changes = merge_with_deletes(table, ingested_between(blotter, end=cutoff), since, _run_label(cutoff))
-        runs.append(changes.select(F.lit(run_no).alias("run_no"), "*"))
-    return reduce(DataFrame.unionByName, runs)
+    return merge_in_runs(table, Desk(spark, data_dir).dated_blotter, cutoffs)
 
 
 def incremental_drift_audit(
@@ -100,8 +94,3 @@ def usd_rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def blotter_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, estimated distinct values and longest text for each column of the raw blotter."""
     return blotter_health.profile_columns(Desk(spark, data_dir).blotter)
-
-
-def _run_label(cutoff: datetime | None) -> str:
-    """A run up to a past cutoff is done once. Repeating it after later runs would bring old versions back."""
-    return f"before_{cutoff:%Y%m%dT%H%M%S}" if cutoff else ""

@@ -6,12 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from squarebook.operators.conforming import schema_drift
 from squarebook.sources.schemas import INPUT_TABLES
 
+BATCH_BYTES_SETTING = "spark.squarebook.batchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``name`` with its declared schema."""
+    """The input table ``name`` with exactly its declared columns, however its folder is partitioned."""
+    return read_partitioned_input(spark, folder, name).select(INPUT_TABLES[name].names)
+
+
+def read_partitioned_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The input table ``name`` with its declared columns and any others that its folder is partitioned by."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_untyped_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The input table ``name`` with the types that its files have."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The input table ``name``, or ``None`` if the folder does not have it."""
     try:
@@ -34,10 +47,11 @@ def input_drift(spark: SparkSession, folder: str) -> dict[str, dict[str, str]]:
     }
 
 
-def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The input table ``name`` as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The input table ``name`` as a stream that picks up files as they are added. A backlog takes several batches."""
+    usual_bytes = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(usual_bytes))
+    # The file source refuses the path of a single file, but takes a pattern that matches only that path. Behind a
+    # pattern, its batches find partition folders only with the help of a base path.
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=batch_bytes, basePath=folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}").select(INPUT_TABLES[name].names)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from squarebook.functions.money import AMOUNT
+from squarebook.functions.money import AMOUNT, TOTAL
 
 TEXT, DATE, TIMESTAMP, BIGINT = T.StringType(), T.DateType(), T.TimestampNTZType(), T.LongType()
 
@@ -52,9 +52,13 @@ TRADES_LEDGER = schema(
 )
 
 TRADE_MESSAGES = schema(message_id=BIGINT, ordering_key=TEXT, publish_time=TIMESTAMP, acked_at=TIMESTAMP, body=TEXT)
+DEAD_LETTER_REPAIRS = schema(message_id=BIGINT, repaired_at=TIMESTAMP, approved=T.BooleanType(), body=TEXT)
 CSV_LINES = schema(file_name=TEXT, line_no=BIGINT, delivered_on=DATE, line=TEXT)
 ALERT_EVENTS = schema(triggered_at=TIMESTAMP, alert_type=TEXT, currency=TEXT, payload=TEXT)
 ALERT_STATE = schema(alert_type=TEXT, currency=TEXT, last_triggered_at=TIMESTAMP)
+NOTICES = schema(
+    triggered_at=TIMESTAMP, alert_type=TEXT, currency=TEXT, event_date=DATE, measure=TOTAL, payload=TEXT, message=TEXT
+)
 CURRENCY_COUNTRIES = schema(currency=TEXT, country=TEXT)
 PUBLIC_HOLIDAYS = schema(country=TEXT, holiday_date=DATE, holiday_name=TEXT)
 
@@ -63,6 +67,7 @@ INPUT_TABLES = {
     "daily_nop_snapshot": DAILY_NOP_SNAPSHOT,
     "trades_ledger": TRADES_LEDGER,
     "trade_messages": TRADE_MESSAGES,
+    "dead_letter_repairs": DEAD_LETTER_REPAIRS,
     "blotter_csv_lines": CSV_LINES,
     "snapshot_csv_lines": CSV_LINES,
     "alert_events": ALERT_EVENTS,

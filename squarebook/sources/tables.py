@@ -1,19 +1,21 @@
 """Parquet tables that a job can safely write again after a stop.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. So each write goes to a folder of its
-own, and counts only once an empty marker of the same name appears under ``_commits``. A write that stops midway or
-fails its audit gets no marker and leaves the table as it was. A write can carry a label; a second write with the same
-label is skipped, which is what makes a repeated run or micro-batch harmless.
+own, and counts only once a numbered record under ``_commits`` lists it among the table's folders. A write that stops
+midway or fails its audit gets no record and leaves the table as it was. A write can carry a label; a second write with
+the same label is skipped, which is what makes a repeated run or micro-batch harmless.
 
 A table has one writer at a time, and nothing here deletes a file. This is the only module that knows how tables are
 kept, so it is the one to adapt where a transactional table format is available.
 """
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,184 +23,228 @@ from pyspark.sql.types import StructType
 
 from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.ranking import latest
+from squarebook.sources.folder import Folder
+from squarebook.sources.layouts import FLAT, Layout
 
 logger = logging.getLogger(__name__)
 
-_LABEL = r"[\w.-]*"
-_MARKER = re.compile(rf"/_commits/((\d+)-(append|replace)-({_LABEL})-[0-9a-f]+)")
-
 Audit = Callable[[DataFrame], None]
+# What a job wants to remember together with a write, such as how far it has read; or how to tell from the stored rows.
+Notes = Mapping[str, object] | Callable[[DataFrame], Mapping[str, object]] | None
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One finished write to a table."""
+    """One finished write: its own ``folder``, and the folders that are ``live`` after it, with their bytes."""
 
     number: int
-    replaces: bool
     label: str
-    path: str
+    folder: str
+    live: dict[str, int]
+    schema: dict
+    notes: dict
 
 
 class Table:
-    """A table that is appended to or replaced as a whole. With a declared ``schema`` it is empty until written."""
+    """A table that is appended to or replaced as a whole. With a declared ``schema`` it is empty until written.
+
+    It never has more than ``max_folders``, because a write first merges the newest ones. An older folder is merged only
+    once the later ones add up to its size, so small writes never cause a large table to be rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        layout: Layout = FLAT,
+        max_folders: int = 24,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.layout = layout
+        self.max_folders = max_folders
         self._schema = schema
+        self._files = Folder(spark, self.path)
+        self._last: Commit | None = None
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        file_system, pattern = self._resolve("_commits/*")
-        # Fetching the listing as one text takes one call to the JVM, however many micro-batches there have been.
-        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(file_system.globStatus(pattern))
-        return sorted(
-            Commit(int(number), kind == "replace", label, f"{self.path}/{name}")
-            for name, number, kind, label in _MARKER.findall(listing)
-        )
-
-    def live_commits(self) -> list[Commit]:
-        """The writes that make up the table now: the last replacement and all that followed it."""
-        commits = self.commits()
-        start = max((place for place, commit in enumerate(commits) if commit.replaces), default=0)
-        return commits[start:]
+    def last(self) -> Commit | None:
+        """The latest finished write. It is found by bisection, without listing the others."""
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention job to remove when their readers are done."""
-        live = self.live_commits()
-        return [commit.path for commit in self.commits() if commit < live[0]]
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(_record_of(number))
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.commits())
+        known, reach = self._last.number if self._last else 0, 1
+        while not is_missing(known + reach):
+            reach *= 2
+        if newer := bisect_left(range(known + 1, known + reach), True, key=is_missing):
+            self._last = self.commit(known + newer)
+        return self._last
+
+    def commit(self, number: int) -> Commit:
+        """The finished write with this number."""
+        return Commit(**json.loads(self._files.read_text(_record_of(number))))
+
+    def commits(self, after: int = 0) -> list[Commit]:
+        """The finished writes with numbers above ``after``, oldest first."""
+        return [self.commit(number) for number in range(after + 1, self.next_number())]
 
     def find(self, label: str) -> Commit | None:
         """The finished write with this label, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None) if label else None
+        attempts = {int(name.split("-")[0]) for name in self._files.names(f"labelled/{label}")} if label else ()
+        finished = (self.commit(number) for number in attempts if number < self.next_number())
+        return next((commit for commit in finished if commit.label == label), None)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self.last() is not None
 
     def next_number(self) -> int:
         """The number that the next write will get."""
-        return 1 + max((commit.number for commit in self.commits()), default=0)
+        return last.number + 1 if (last := self.last()) else 1
+
+    def notes(self) -> dict:
+        """The latest value of everything that writes have noted."""
+        return last.notes if (last := self.last()) else {}
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that the table no longer reads, for a retention job to remove when their readers are done."""
+        commits = self.commits()
+        ever_live = {folder for commit in commits for folder in commit.live}
+        return [f"{self.path}/{folder}" for folder in sorted(ever_live) if folder not in commits[-1].live]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the result."""
-        return self.read_commits(self.live_commits())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now, whatever is written later. ``where`` may use the columns of the layout."""
+        if last := self.last():
+            return self._scan(list(last.live), last.schema, where)
+        if self._schema is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self.spark.createDataFrame([], self._schema).limit(0)
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given writes stored."""
-        if not commits:
-            if self._schema is None:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(commit.path for commit in commits))
-
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """The rows that one or more writes stored."""
+        return self._scan([commit.folder for commit in commits], commits[-1].schema)
+
+    def append(self, rows: DataFrame, label: str = "", notes: Notes = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._write(rows, "append", label)
+        return self._write(rows, label, notes, replaces=False)
 
-    def replace(
-        self, rows: DataFrame, label: str = "", partition_by: str | None = None, audit: Audit | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", notes: Notes = None, audit: Audit | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. ``audit`` sees them first and can raise to veto."""
-        return self._write(rows, "replace", label, partition_by, audit)
+        return self._write(rows, label, notes, replaces=True, audit=audit)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str, partition_by: str | None = None, audit: Audit | None = None
+        self, rows: DataFrame, label: str, notes: Notes, replaces: bool, audit: Audit | None = None
     ) -> DataFrame:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        self._schema = self._schema or rows.schema
-        reader = self.spark.read.schema(rows.schema)
+        if not re.fullmatch(r"([^\W_][\w.-]*)?", label):
+            raise ValueError(f"a label must start with a letter or digit, and may add '_', '.' and '-': {label!r}")
         if done := self.find(label):
-            return reader.parquet(done.path)
-
-        number = self.next_number()
-        # The random ending keeps a retry away from whatever a stopped write left behind.
-        name = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
-        stored = reader.parquet(f"{self.path}/{name}")
+            return self.read_commits([done])
+
+        last = self.last()
+        number = last.number + 1 if last else 1
+        kept = self._with_room(last) if last and not replaces else {}
+        arranged = self.layout.arrange(rows)
+        folder, schema = self._store(arranged, label, number), arranged.schema.jsonValue()
+        stored = self._scan([folder], schema)
         if audit:
             audit(stored)
-        if self.next_number() != number:
-            raise RuntimeError(f"another job wrote to {self.path} in the meantime; run this one again")
-        self._commit(name)
+        noted = {**self.notes(), **(notes(stored) if callable(notes) else notes or {})}
+        self._commit(Commit(number, label, folder, kept | {folder: self._files.size(folder)}, schema, noted))
         return stored
 
-    def _commit(self, name: str) -> None:
-        file_system, marker = self._resolve(f"_commits/{name}")
-        file_system.create(marker).close()
-        logger.info("committed %s/%s", self.path, name)
+    def _with_room(self, last: Commit) -> dict[str, int]:
+        """Folders with the rows of the ``last`` write's live ones, few enough to add another."""
+        if len(last.live) < self.max_folders:
+            return last.live
+        folders, sizes = list(last.live), list(last.live.values())
+        first = next((at for at in range(len(sizes) - 2) if sizes[at] <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = self._merged(self._scan(folders[first:], last.schema), is_whole_table=first == 0)
+        merged = self._store(self.layout.arrange(rows, rebalance=True), "", last.number + 1)
+        return dict(zip(folders[:first], sizes)) | {merged: self._files.size(merged)}
 
-    def _resolve(self, relative_path: str) -> tuple:
-        """A place inside the table as a Hadoop file system and path, so that tables work wherever Spark can write."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative_path}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _merged(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        return rows
 
+    def _store(self, arranged: DataFrame, label: str, number: int) -> str:
+        # The random ending keeps a retry away from whatever a stopped write left behind.
+        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"labelled/{label}/{name}" if label else name
+        arranged.write.parquet(f"{self.path}/{folder}", partitionBy=self.layout.partition)
+        return folder
+
+    def _scan(self, folders: Sequence[str], schema: dict, where: Column | None = None) -> DataFrame:
+        # The option allows each of several folders to hold partitions.
+        reader = self.spark.read.schema(StructType.fromJson(schema)).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return (rows if where is None else rows.where(where)).drop(*self.layout.columns)
+
+    def _commit(self, commit: Commit) -> None:
+        if not self._files.create_text(_record_of(commit.number), json.dumps(asdict(commit))):
+            raise RuntimeError(f"another job wrote to {self.path} in the meantime; run this one again")
+        logger.info("committed %s/%s", self.path, commit.folder)
 
-class KeyedTable:
+
+class KeyedTable(Table):
     """A table with one row per non-null ``key``, changed by upserts.
 
-    An upsert writes only the rows it changes, so its cost does not grow with the table. Reading lays the changes
-    over the base, and after ``max_changes`` upserts they are folded into a new base. Columns whose names start with
-    an underscore describe a change and not the row: they are stored with the upsert, but reads omit them.
+    An upsert writes only the rows it changes, and reading lays the changes over the base. Columns whose names start
+    with an underscore describe a change and not the row: they are stored with the upsert, but reads omit them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 24):
-        self._table = Table(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], layout: Layout | None = None, max_folders: int = 24
+    ):
+        super().__init__(spark, path, layout=layout or Layout(order=key), max_folders=max_folders)
         self.key = list(key)
-        self.max_changes = max_changes
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._table.exists()
-
-    def holds(self, label: str) -> bool:
-        """Whether the write with this label has finished."""
-        return self._table.find(label) is not None
 
-    def last_label(self) -> str | None:
-        """The label of the latest finished write that has one."""
-        return next((commit.label for commit in reversed(self._table.commits()) if commit.label), None)
-
-    def read(self) -> DataFrame:
+    def read(self, where: Column | None = None) -> DataFrame:
         """The current row of every key. While the changes are few, the base is not shuffled."""
-        commits = self._table.live_commits()
-        base = _visible(self._table.read_commits(commits[:1]))
-        if len(commits) == 1:
-            return base
-        changes = self._table.read_commits(commits[1:])
-        newest = latest(changes, self.key, ["_revision"]) if len(commits) > 2 else changes
+        last = self.last()
+        if last is None or len(last.live) == 1:
+            return _visible(super().read(where))
+        first, *later = last.live
+        base, changes = _visible(self._scan([first], last.schema, where)), self._scan(later, last.schema)
+        newest = self._scan(later, last.schema, where)
+        if len(later) > 1:
+            revisions = changes.groupBy(self.key).agg(F.max("_revision").alias("_revision"))
+            newest = newest.join(revisions, [*self.key, "_revision"], "left_semi")
         return base.join(changes, self.key, "left_anti").select(base.columns).unionByName(_visible(newest))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
-        """At least the current rows that match ``wanted``, which has some of the key columns; possibly more.
+        """At least the current rows that match ``wanted``, which has the leading key columns; possibly a few more.
 
-        This is the read to join a batch of changes to: a small batch shuffles only its own part of the table.
+        This is the read to join a batch of changes to. Parquet skips what lies outside the batch's range of keys, and
+        only the batch's own part of the rest is shuffled. ``wanted`` is read twice, so it should be cached.
         """
-        return _visible(latest(narrowed_to(self._table.read(), wanted), self.key, ["_revision"]))
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows and some of those that they replaced, from a plain scan."""
-        return _visible(self._table.read())
+        leading = F.col(self.key[0])
+        in_range = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first())
+        return _visible(latest(narrowed_to(super().read(in_range), wanted), self.key, ["_revision"]))
 
-    def upsert(self, rows: DataFrame, label: str = "", delete_if: Column | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, label: str = "", notes: Notes = None, delete_if: Column | None = None
+    ) -> DataFrame:
         """Insert or replace ``rows``, at most one per key; those that satisfy ``delete_if`` remove their key.
 
         Returns ``rows`` as stored, removals included.
         """
-        if len(self._table.live_commits()) > self.max_changes and not self.holds(label):
-            self.replace(self.read())
-        return self._table.append(self._stamped(rows, delete_if), label).select(rows.columns)
+        return self.append(self._stamped(rows, delete_if), label, notes).select(rows.columns)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", notes: Notes = None, audit: Audit | None = None) -> DataFrame:
         """Make ``rows``, at most one per key, the whole table and return them as stored."""
-        return self._table.replace(self._stamped(rows), label).select(rows.columns)
+        return super().replace(self._stamped(rows), label, notes, audit).select(rows.columns)
 
     def _stamped(self, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        return rows.withColumns({"_revision": F.lit(self._table.next_number()), "_deleted": deleted})
+        return rows.withColumns({"_revision": F.lit(self.next_number()), "_deleted": deleted})
+
+    def _merged(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        newest = latest(rows.select(*_visible(rows).columns, "_revision", "_deleted"), self.key, ["_revision"])
+        return newest.where("NOT _deleted") if is_whole_table else newest
+
+
+def _record_of(number: int) -> str:
+    return f"_commits/{number:08d}.json"
 
 
 def _visible(stored: DataFrame) -> DataFrame:

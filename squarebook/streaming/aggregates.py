@@ -47,7 +47,7 @@ def _track(
     table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", [key])
 
     def upsert(changed: DataFrame, label: str) -> None:
-        if table.holds(label):
+        if table.find(label):
             # The table already has this batch, but Spark saves its state only when the batch is evaluated.
             changed.write.format("noop").mode("append").save()
         else:

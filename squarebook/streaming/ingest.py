@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.functions.clock import moment
-from squarebook.operators.messages import dead_letters, first_deliveries, format_repairs, valid_events, validate
-from squarebook.operators.quality import Unique, require
+from squarebook.operators.lookup import narrowed_to
+from squarebook.operators.messages import current_repairs, dead_letters, first_deliveries, valid_events, validate
 from squarebook.plans.golden_record import GoldenRecord
+from squarebook.sources.layouts import BY_PUBLICATION_DAY
 from squarebook.sources.tables import Table
 from squarebook.streaming.live_ledger import LiveLedger
 from squarebook.streaming.runner import run_stream
@@ -24,7 +25,7 @@ class MessageLedger(LiveLedger):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.folder = folder
-        self.dead_letters = Table(spark, f"{folder}/dead_letters")
+        self.dead_letters = Table(spark, f"{folder}/dead_letters", layout=BY_PUBLICATION_DAY)
 
     def ingest(
         self, messages: DataFrame, every: timedelta | None = None, after_batch: Callable[[], object] | None = None
@@ -42,22 +43,24 @@ class MessageLedger(LiveLedger):
 
     def open_dead_letters(self) -> DataFrame:
         """The dead letters that have not been returned to the ledger."""
-        return self.dead_letters.read().join(self.events.read(), "message_id", "left_anti")
+        return self.dead_letters.read().join(self.replayed(), "message_id", "left_anti")
 
-    def replay(self, now: datetime, corrections: DataFrame | None = None) -> DataFrame:
-        """Append the open dead letters that can be repaired to the ledger, and return the events that they became.
+    def replayed(self) -> DataFrame:
+        """The events that dead letters have become."""
+        letters = self.dead_letters.read().select("message_id")
+        return narrowed_to(self.events.read(), letters).join(letters, "message_id", "left_semi")
 
-        ``corrections`` are bodies rewritten by operations staff (``message_id``, ``body``); letters without one get
-        the standard format repairs. A repaired body is validated like any other, and one that still fails leaves its
-        letter open. The event is published at ``now``, when it became known, so frozen end-of-day records still
-        reconcile. The dead letter stays as evidence, and replaying it again adds nothing.
+    def replay(self, repairs: DataFrame, now: datetime) -> DataFrame:
+        """Append the open dead letters that operations staff have released to the ledger, and return their events.
+
+        Of the ``repairs`` (message_id, repaired_at, approved, body) saved by ``now``, a message's latest counts, and
+        only if it is approved. Its body is validated like any other, and one that still fails leaves its letter open.
+        The event is published at ``now``, when it became known, so frozen end-of-day records still reconcile. The dead
+        letter stays as evidence, and replaying it again adds nothing.
         """
-        repairs = format_repairs(self.open_dead_letters())
-        if corrections is not None:
-            require("corrections", corrections, [Unique("message_id")])
-            by_staff = corrections.select("message_id", F.col("body").alias("corrected"))
-            repairs = repairs.join(by_staff, "message_id", "left").withColumn("body", F.coalesce("corrected", "body"))
-        appended = self.events.append(valid_events(validate(repairs.withColumn("publish_time", moment(now)))))
+        approved = current_repairs(repairs, now).where("approved").select("message_id", "body")
+        released = approved.join(self.open_dead_letters(), "message_id", "left_semi")
+        appended = self.events.append(valid_events(validate(released.withColumn("publish_time", moment(now)))))
         if self.positions.exists():
             self.update_positions()
         return appended
@@ -75,9 +78,11 @@ def positions_from_queue(messages: DataFrame, folder: str, day: date) -> DataFra
 def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
     """Leave out redeliveries, however late, by asking the table itself instead of keeping every id in memory.
 
-    Bounding the ids lets Parquet statistics skip nearly all of the history.
+    A redelivery repeats its time of publication, so only the batch's own days are read, and only its range of ids.
     """
     if not table.exists():
         return rows
-    lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
-    return rows.join(table.read().where(F.col("message_id").between(lowest, highest)), "message_id", "left_anti")
+    message_id, published_on = F.col("message_id"), F.col("publish_time").cast("date")
+    lowest, highest, days = rows.agg(F.min(message_id), F.max(message_id), F.collect_set(published_on)).first()
+    on_those_days = F.col("published_in").isin([day.replace(day=1) for day in days]) & F.col("published_on").isin(days)
+    return rows.join(table.read(on_those_days & message_id.between(lowest, highest)), "message_id", "left_anti")

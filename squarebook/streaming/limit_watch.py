@@ -5,29 +5,29 @@ batch replays its currencies from their earliest new event onward. For events th
 batch itself; a straggler replays the tail behind it, and withdraws the alerts that no longer stand.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import interval, moment
+from squarebook.functions.clock import interval
 from squarebook.operators.ledger import EVENT_ORDER, POSITION_EVENT_COLUMNS, limit_alerts
 from squarebook.operators.lookup import lookup_join
 from squarebook.operators.messages import as_ledger
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, Limits
-from squarebook.sources.tables import KeyedTable, Table
+from squarebook.sources.layouts import BY_MONTH_AND_CURRENCY, BY_TRIGGER_DAY
+from squarebook.sources.tables import KeyedTable, Notes, Table
 from squarebook.streaming.live_ledger import LiveLedger
 from squarebook.streaming.runner import run_stream
 from squarebook.tuning import cached
 
-_APPEND = "append_"
+_STRAGGLERS_READ_APART = 32
 
 
 class LimitWatch:
-    """The log of fired alerts, and the narrow copy of the ledger that is needed to revise it.
-
-    Both carry the ``day`` of each row, because Spark skips Parquet row groups by date but not by ``timestamp_ntz``.
-    """
+    """The log of fired alerts, and the narrow copy of the ledger that is needed to revise it."""
 
     def __init__(
         self, spark: SparkSession, folder: str, limits: Limits = DESK_LIMITS, cooldown: timedelta = ALERT_COOLDOWN
@@ -35,8 +35,8 @@ class LimitWatch:
         self.folder = folder
         self.limits = limits
         self.cooldown = cooldown
-        self._seen = LiveLedger(spark, f"{folder}/limit_watch")
-        self._log = KeyedTable(spark, f"{folder}/limit_alerts", ["event_seq"])
+        self._seen = LiveLedger(spark, f"{folder}/limit_watch", BY_MONTH_AND_CURRENCY)
+        self._log = KeyedTable(spark, f"{folder}/limit_alerts", ["event_seq"], BY_TRIGGER_DAY)
 
     def watch(self, ledger: DataFrame, every: timedelta | None = None) -> None:
         """Consume the ``ledger`` stream."""
@@ -44,38 +44,40 @@ class LimitWatch:
 
     def catch_up(self, events: Table) -> None:
         """Instead of a stream, take in the appends to a message ledger's ``events`` that were not seen yet."""
-        seen = int((self._log.last_label() or "0").removeprefix(_APPEND))
-        for commit in events.commits():
-            if commit.number > seen:
-                appended = as_ledger(events.read_commits([commit]))
-                self._apply(appended.select(POSITION_EVENT_COLUMNS), f"{_APPEND}{commit.number}")
+        for commit in events.commits(after=self._log.notes().get("through", 0)):
+            appended = as_ledger(events.read_commits([commit])).select(POSITION_EVENT_COLUMNS)
+            self._apply(appended, f"append_{commit.number}", {"through": commit.number})
+
+    def has_run(self) -> bool:
+        """Whether any batch has been watched."""
+        return self._log.exists()
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
-        return self._log.read().drop("day")
+        return self._log.read()
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        events = self._seen.events.append(_with_day(batch, "publish_time"), label)
-        if not self._log.exists():
-            self._log.upsert(_with_day(limit_alerts(events, self.limits, self.cooldown), "triggered_at"), label)
-        elif not events.isEmpty():
-            self._revise(events, label)
+    def _apply(self, batch: DataFrame, label: str, notes: Notes = None) -> None:
+        events = self._seen.events.append(batch, label)
+        if self._log.exists() and not events.isEmpty():
+            self._revise(events, label, notes)
+        else:
+            self._log.upsert(limit_alerts(events, self.limits, self.cooldown), label, notes)
 
-    def _revise(self, events: DataFrame, label: str) -> None:
+    def _revise(self, events: DataFrame, label: str, notes: Notes) -> None:
         starts = events.groupBy("currency").agg(F.min("publish_time").alias("since"))
-        earliest = events.agg(F.min("publish_time")).first()[0]
-        is_recent = F.col("day") >= (moment(earliest) - interval(self.cooldown)).cast("date")
-        recent_events = lookup_join(self._seen.events.read().where(is_recent), starts, ["currency"], EVENT_ORDER)
+        first_days = starts.select("currency", (F.col("since") - interval(self.cooldown)).cast("date").alias("day"))
+        stragglers = first_days.orderBy("day").limit(_STRAGGLERS_READ_APART + 1).collect()
+        recent_events = lookup_join(self._seen.events.read(_is_needed(stragglers)), starts, ["currency"], EVENT_ORDER)
         # A currency has at most one alert per cooldown, so this join has no hot key.
-        recent_alerts = self._log.read().where(is_recent).join(starts, "currency")
+        recent_alerts = self._log.read(F.col("triggered_on") >= stragglers[0].day).join(starts, "currency")
 
         tail = recent_events.where("publish_time >= since")
         with cached(tail), cached(self._state_before(tail, recent_alerts.where("triggered_at < since"))) as state:
             resumed = lookup_join(tail, state, ["currency"], EVENT_ORDER)
             standing = limit_alerts(resumed, self.limits, self.cooldown, F.col("opening"), F.col("last_fired"))
             replayed = recent_alerts.where("triggered_at >= since").select("event_seq")
-            revised = _with_day(standing, "triggered_at").join(replayed, "event_seq", "full")
-            self._log.upsert(revised, label, delete_if=F.col("triggered_at").isNull())
+            revised = standing.join(replayed, "event_seq", "full")
+            self._log.upsert(revised, label, notes, delete_if=F.col("triggered_at").isNull())
 
     def _state_before(self, tail: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
         """Each currency's position before its events in ``tail``, and the time of its last alert before them."""
@@ -89,5 +91,11 @@ class LimitWatch:
         )
 
 
-def _with_day(rows: DataFrame, time_column: str) -> DataFrame:
-    return rows.withColumn("day", F.col(time_column).cast("date"))
+def _is_needed(stragglers: list[Row]) -> Column:
+    """A filter for the scan that lets each of the currencies furthest behind reach back without all the others."""
+
+    def published_from(day: date) -> Column:
+        return (F.col("published_in") >= day.replace(day=1)) & (F.col("published_on") >= day)
+
+    apart = [(F.col("currency") == row.currency) & published_from(row.day) for row in stragglers]
+    return reduce(or_, [*apart, *(published_from(row.day) for row in stragglers[_STRAGGLERS_READ_APART:])])

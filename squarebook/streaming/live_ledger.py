@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squarebook.operators.ledger import add_live_positions, live_positions
+from squarebook.sources.layouts import BY_PUBLICATION_DAY, Layout
 from squarebook.sources.tables import KeyedTable, Table
 
-_THROUGH = "through_"
-
 
 class LiveLedger:
     """The append-only ``events`` and each currency's ``positions``, which are kept up without rereading the events."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.events = Table(spark, f"{folder}/ledger")
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_PUBLICATION_DAY):
+        self.events = Table(spark, f"{folder}/ledger", layout=layout)
         self.positions = KeyedTable(spark, f"{folder}/ledger_positions", ["currency"])
 
     def update_positions(self) -> DataFrame:
         """Add the appends that the positions do not include yet, exactly once, and return the current positions."""
-        label = self.positions.last_label()
-        included = int(label.removeprefix(_THROUGH)) if label else 0
-        pending = [commit for commit in self.events.commits() if commit.number > included]
-        if pending:
+        if pending := self.events.commits(after=self.positions.notes().get("through", 0)):
             moved = live_positions(self.events.read_commits(pending))
-            if label:
+            if self.positions.exists():
                 moved = add_live_positions(self.positions.read().join(moved, "currency", "left_semi"), moved)
-            self.positions.upsert(moved, f"{_THROUGH}{pending[-1].number}")
+            self.positions.upsert(moved, notes={"through": pending[-1].number})
         return self.positions.read()

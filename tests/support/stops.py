@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from squarebook.sources.tables import Table
+from squarebook.sources.tables import Commit, Table
 
 
 @contextmanager
@@ -13,10 +13,10 @@ def stopping_at(table_name: str, committed: bool = False) -> Iterator[None]:
     """Make the block fail once it has written files for ``table_name``: just before they count, or just after."""
     commit = Table._commit
 
-    def commit_and_stop(table: Table, name: str) -> None:
+    def commit_and_stop(table: Table, write: Commit) -> None:
         is_chosen = table.path.endswith(f"/{table_name}")
         if committed or not is_chosen:
-            commit(table, name)
+            commit(table, write)
         if is_chosen:
             raise RuntimeError("stopped by the test")
 

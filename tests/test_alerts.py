@@ -1,8 +1,6 @@
 import json
-import uuid
 from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +8,8 @@ import pytest
 from squarebook.operators import alert_history, alerts
 from squarebook.operators.positions import daily_positions
 from squarebook.operators.trades import confirmed
-from squarebook.plans.alerting import AlertDesk, webhook_sender
+from squarebook.plans.alerting import AlertDesk
+from squarebook.plans.outbox import webhook_sender
 from squarebook.policy import CARRY_FORWARD_ALERT, LIMIT_ALERT, STALE_ALERT
 from squarebook.queries.alerts import carry_forward_alerts
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE, BIGINT, TEXT, schema
@@ -90,13 +89,18 @@ def test_a_run_writes_payloads_and_messages_for_all_three_checks(spark, folder):
     }
 
 
-def test_a_currency_with_its_own_limits_is_held_to_those():
+def test_a_currency_with_its_own_limits_is_held_to_those_without_silencing_the_desks(spark, folder):
     closings = {"usual": 3_000_000, "unusual": 0, "new": 3_000_000}
     positions = snapshot(*(day("03-10", closing=closing, currency=name) for name, closing in closings.items()))
     own = [{"currency": name, "short_limit_usd": 10, "long_limit_usd": 4_000_000} for name in ("usual", "unusual")]
     limits = frame(schema(currency=TEXT, short_limit_usd=BIGINT, long_limit_usd=BIGINT), own)
-    raised = alerts.LIMIT_FORMAT.figures(alerts.check_own_limits(positions, confirmed(blotter()), NOW.date(), limits))
-    assert values(raised, "currency", "breach_amount") == [("new", 1_000_000), ("unusual", -10)]
+    desk, trades = AlertDesk(spark, folder), confirmed(blotter())
+    raised = desk.raise_alerts(alerts.check_own_limits(positions, trades, NOW.date(), limits), NOW)
+    assert values(alerts.OWN_LIMIT_FORMAT.figures(raised), "currency", "breach_amount", "long_limit_usd") == [
+        ("new", 1_000_000, 2_000_000),
+        ("unusual", -10, 4_000_000),
+    ]
+    assert desk.raise_alerts(alerts.check_limits(positions, trades, NOW.date()), NOW).count() == 2
 
 
 def test_an_alert_fires_again_after_exactly_thirty_minutes(spark, folder):
@@ -158,20 +162,6 @@ def test_only_an_unquoted_top_level_number_is_a_measure():
     assert values(alert_history.summarise_log(log), "worst_value", "without_measure") == [(Decimal("7.13"), 4)]
 
 
-def test_each_message_is_delivered_once(spark, folder, tmp_path):
-    sent = tmp_path / "sent"
-    sent.mkdir()
-
-    def send(message: str) -> None:
-        Path(sent, uuid.uuid4().hex).write_text(message, encoding="utf-8")
-
-    desk = AlertDesk(spark, folder)
-    desk.raise_alerts(broken_chains("AAA", "BBB"), NOW)
-    for _ in range(2):
-        desk.deliver(send)
-    assert sorted(file.read_text(encoding="utf-8") for file in sent.iterdir()) == values(desk.outbox.read(), "message")
-
-
 def test_the_webhook_gets_the_message_as_json():
     with patch("urllib.request.urlopen") as urlopen:
         # The address is made up for the test, and nothing is sent to it.

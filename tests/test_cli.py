@@ -27,14 +27,22 @@ def commands_use_the_test_session(spark, monkeypatch):
     monkeypatch.setattr("squarebook.cli.build_session", lambda: spark)
 
 
-def test_a_close_from_two_exports_and_then_its_alerts(spark, tmp_path, folder):
+@pytest.mark.parametrize("kind", [[], ["--merge"]])
+def test_a_close_from_two_exports_and_then_its_alerts(spark, tmp_path, folder, capsys, kind):
     trades, days = tmp_path / "trades.csv", tmp_path / "days.csv"
     trades.write_text("\n".join([BLOTTER_HEADER, trade_line(), trade_line(trade_ref="T2", status="void")]))
     days.write_text(f"{SNAPSHOT_HEADER}\n2025-03-03,AAA,true,2000000,0,0,2000000,0")
 
-    assert main(["close", "--files", str(trades), str(days), "--out", folder, "--strict"]) == FAILED
+    assert main(["close", "--files", str(trades), str(days), "--out", folder, "--strict", *kind]) == FAILED
     assert main(["alerts", "--out", folder, "--now", "2025-03-03T19:00+01:00"]) == OK
     assert values(AlertDesk(spark, folder).current_state()) == [(LIMIT_ALERT, "AAA", at("03-03 18:00"))]
+    assert "Current NOP: `2000100.00 USD`" in capsys.readouterr().out
+
+
+def test_monitoring_shows_what_it_would_send(inputs, folder, capsys):
+    deliver(inputs, daily_nop_snapshot=[day("03-03")], trade_blotter=[trade("T1", "03-03 09:58", 2_000_001)])
+    assert main(["monitor", "--data", inputs, "--out", folder, "--now", "2025-03-03T10:31"]) == OK
+    assert capsys.readouterr().out.count("POSITION LIMIT BREACH — AAA") == 2
 
 
 def test_sending_needs_a_webhook(folder, monkeypatch):
@@ -43,11 +51,14 @@ def test_sending_needs_a_webhook(folder, monkeypatch):
         main(["alerts", "--out", folder, "--send"])
 
 
-def test_ingestion_raises_a_limit_alert_when_the_position_gets_there(spark, inputs, folder):
+def test_ingestion_raises_a_limit_alert_when_the_position_gets_there(spark, inputs, folder, capsys):
     for message_id, fired in ((1, []), (2, [(2, 1_000_000)])):
         deliver(inputs, trade_messages=[message(message_id, body(amount_usd="1500000"))])
         assert main(["ingest", "--data", inputs, "--out", folder]) == OK
         assert values(LimitWatch(spark, folder).alerts(), "event_seq", "breach_amount") == fired
+    assert main(["dispatch", "--data", inputs, "--out", folder, "--now", "2025-03-03T11:00"]) == OK
+    shown = capsys.readouterr().out
+    assert shown.count("LIVE LIMIT BREACH — AAA") == shown.count("QUEUE BACKLOG") == 1
 
 
 def test_a_freeze_fails_once_an_event_from_before_its_cutoff_turns_up(spark, inputs, folder):
@@ -60,8 +71,10 @@ def test_a_freeze_fails_once_an_event_from_before_its_cutoff_turns_up(spark, inp
 
 def test_a_replayed_letter_does_not_upset_a_frozen_evening(spark, inputs, folder):
     deliver(inputs, trade_messages=[message(1, body()), message(2, body(amount_usd='"5"'))])
+    repair = {"message_id": 2, "repaired_at": "03-04 09:00", "approved": True, "body": body(amount_usd="5")}
+    deliver(inputs, dead_letter_repairs=[repair])
     freeze = ["freeze", "--day", "2025-03-03"]
-    for command in (["ingest", "--data", inputs], freeze, ["replay"], freeze):
+    for command in (["ingest", "--data", inputs], freeze, ["replay", "--data", inputs], freeze):
         assert main([*command, "--out", folder]) == OK
     assert values(GoldenRecord(spark, folder).reconciliation.read(), "eod_position_usd", "gap_usd") == [(100, 5)]
 

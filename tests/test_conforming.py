@@ -1,5 +1,7 @@
 from squarebook.operators.conforming import schema_drift, split_by_schema
-from squarebook.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, schema
+from squarebook.plans.publishing import read_published
+from squarebook.queries.positions import staged_snapshot
+from squarebook.sources.schemas import BIGINT, DAILY_NOP_SNAPSHOT, DATE, TEXT, TIMESTAMP, schema
 from tests.support.compare import values
 from tests.support.rows import at, frame, on
 
@@ -18,3 +20,13 @@ def test_drift_names_every_difference():
     assert schema_drift(frame(DECLARED, []), DECLARED) == {}
     drifted = frame(schema(trade_date=TEXT, desk=BIGINT), [])
     assert schema_drift(drifted, DECLARED) == {"trade_date": "retyped", "ingested_at": "missing", "desk": "added"}
+
+
+def test_a_snapshot_of_text_is_staged_with_its_bad_rows_set_aside(spark, inputs, folder):
+    as_text = schema(**dict.fromkeys(DAILY_NOP_SNAPSHOT.names, TEXT))
+    texts = [f"{when},AAA,true,1.5,0,0,1.5,0".split(",") for when in ("2025-03-03", "soon")]
+    rows = frame(as_text, [dict(zip(as_text.names, row)) for row in texts])
+    rows.write.parquet(f"{inputs}/daily_nop_snapshot.parquet")
+    assert values(staged_snapshot(spark, inputs, folder)) == [(on("03-03"), "AAA", True, 1.5, 0, 0, 1.5, 0)]
+    set_aside = read_published(spark, folder, "unreadable_daily_nop_snapshot")
+    assert values(set_aside, "snapshot_date", "unreadable") == [("soon", ["snapshot_date"])]

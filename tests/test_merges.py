@@ -5,8 +5,9 @@ from squarebook.operators.positions import daily_positions
 from squarebook.operators.restatement import describe_restatement
 from squarebook.operators.trades import confirmed
 from squarebook.operators.versions import merge_drift
-from squarebook.plans.merges import merge_deliveries, merge_lookback, merge_with_deletes, merged_trades_table
-from squarebook.plans.position_book import apply_versions_since, positions_table
+from squarebook.plans.deliveries import merge_deliveries
+from squarebook.plans.merges import merge_in_runs, merge_lookback, merge_with_deletes, merged_trades_table
+from squarebook.plans.position_book import Restatement
 from squarebook.queries.catalogue import all_queries, sql_for
 from squarebook.tuning import checkpointed
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_database, values
@@ -63,32 +64,48 @@ def test_a_merge_with_deletes_equals_a_rebuild_also_after_a_stop(table):
     assert_same_rows(table.read(), confirmed(everything))
 
 
-@pytest.mark.parametrize("runs", [["2025-03-17/b2"], ["2025-03-03/b1", "2025-03-17/b1", "2025-03-17/b2"] * 2])
-def test_deliveries_merge_alike_one_by_one_or_as_a_backlog(table, runs):
-    def delivery(name: str, *records: tuple[str, str, str]) -> list[dict]:
+def test_the_open_run_reports_its_net_changes_however_often_it_is_extended(table):
+    latest = [trade("amended", "03-23 10:00", 30), trade("new", "03-23 10:00", status="reversed")]
+    merge_in_runs(table, blotter(*EARLIER, *LATER), [CUTOFF])
+    for _ in range(2):
+        changes = merge_in_runs(table, blotter(*EARLIER, *LATER, *latest), [CUTOFF])
+        assert values(changes.where("run_no = 2"), "trade_ref", "action", "old_usd", "new_usd") == [
+            ("amended", "update", 10, 30),
+            ("reversed", "delete", 100, None),
+        ]
+    assert amounts(table) == {"kept": 1, "amended": 30}
+
+
+DELIVERIES = {
+    "03-03/b1": [("A", "03-02 10:00", "1")],
+    "03-10/b1": [("A", "03-02 10:00", "2"), ("B", "03-10 10:00", "3")],
+    "03-17/b1": [("A", "03-03 09:00", "4"), ("B", "03-09 10:00", "5"), ("C", "03-03 10:00", "6")],
+    "03-17/b2": [("D", "03-16 10:00", "7"), ("E", "03-01 10:00", "8")],
+}
+
+
+@pytest.mark.parametrize("arrivals", [[[0, 1, 2, 3]], [[0], [1, 2], [3], []], [[0, 1, 3], [2]], [[2, 3], [0, 1]]])
+def test_deliveries_merge_alike_in_whatever_order_their_files_turn_up(table, arrivals):
+    def delivery(name: str, records: list[tuple]) -> list[dict]:
         texts = (trade_line(trade_ref=ref, ingested_at=f"2025-{at}:00", amount_local=usd) for ref, at, usd in records)
-        return csv_file(name, BLOTTER_HEADER, *texts)
-
-    delivered = lines(
-        delivery("2025-03-03/b1", ("A", "03-02 10:00", "1")),
-        delivery("2025-03-10/b1", ("A", "03-02 10:00", "2"), ("B", "03-10 10:00", "3")),
-        delivery("2025-03-17/b1", ("A", "03-03 09:00", "4"), ("B", "03-09 10:00", "5"), ("C", "03-03 10:00", "6")),
-        delivery("2025-03-17/b2", ("D", "03-16 10:00", "7")),
-    )
-    records = checkpointed(accepted(check_records(delivered, BLOTTER_FEED)))
-    for last_file in runs:
-        merge_deliveries(table, records.where(records.file_name <= last_file))
+        return csv_file(f"2025-{name}", BLOTTER_HEADER, *texts)
+
+    files, present = [delivery(*entry) for entry in DELIVERIES.items()], []
+    records = checkpointed(accepted(check_records(lines(*files), BLOTTER_FEED)))
+    for numbers in arrivals:
+        present += [files[number][0]["file_name"] for number in numbers]
+        merge_deliveries(table, records.where(records.file_name.isin(present)))
     assert amounts(table) == {"A": 2, "B": 3, "C": 6, "D": 7}
 
 
 def test_restated_positions_equal_a_rebuild_however_often_the_update_runs(spark, folder):
-    days, everything = snapshot(day("03-02"), day("03-03"), day("03-04")), blotter(*EARLIER, *LATER)
-    positions = positions_table(spark, folder)
-    positions.replace(daily_positions(confirmed(blotter(*EARLIER)), days))
-    for _ in range(2):
-        restated = describe_restatement(apply_versions_since(positions, everything, CUTOFF))
-        assert values(restated) == [(on("03-03"), "AAA", 890, 0, 111, 1001), (on("03-04"), "AAA", 20, 0, 111, 1021)]
-        assert_same_rows(positions_table(spark, folder).read(), daily_positions(confirmed(everything), days))
+    days, job = snapshot(day("03-02"), day("03-03"), day("03-04")), Restatement(spark, folder, CUTOFF)
+    moved = [(on("03-03"), "AAA", 890, 0, 111, 1001), (on("03-04"), "AAA", 20, 0, 111, 1021)]
+    undone = [*({**row, "ingested_at": "03-23 10:00"} for row in EARLIER), trade("new", "03-23 10:00", status=None)]
+    for later, expected in ((LATER, moved), (LATER, moved), (LATER + undone, [])):
+        everything = blotter(*EARLIER, *later)
+        assert values(describe_restatement(job.update(everything, days))) == expected
+        assert_same_rows(job.positions.read(), daily_positions(confirmed(everything), days))
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,7 @@ import pytest
 from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, Unique, run_checks
 from squarebook.operators.trades import keep_confirmed
 from squarebook.plans.models import CONTROL_COLUMNS, build_models, check_unpublished, control_figures
-from squarebook.plans.publishing import publish_confirmed_trades, read_confirmed_trades, read_published
+from squarebook.plans.publishing import publish_confirmed_trades, read_published
 from squarebook.queries.positions import nop_model_run
 from tests.support.compare import values
 from tests.support.rows import blotter, day, deliver, on, snapshot, trade
@@ -35,7 +35,7 @@ def test_trades_with_a_repeated_key_are_not_published(spark, folder):
     publish_confirmed_trades(keep_confirmed(blotter(trade("T1"), trade("T2", trade_date=None))), folder)
     with pytest.raises(DataQualityError, match="unique"):
         publish_confirmed_trades(keep_confirmed(blotter(trade("T3"), trade("T3"))), folder)
-    published = read_confirmed_trades(spark, folder)
+    published = read_published(spark, folder, "confirmed_trades")
     assert values(published, "trade_ref", "trade_month") == [("T1", on("03-01")), ("T2", None)]
 
 

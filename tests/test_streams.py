@@ -6,14 +6,18 @@ from itertools import product
 import pytest
 
 from squarebook.operators.messages import EVENT_FIELDS, format_repairs, validate
+from squarebook.plans.golden_record import GoldenRecord
 from squarebook.queries import streams
 from squarebook.queries.catalogue import sql_for
-from squarebook.sources.inputs import stream_input
+from squarebook.queries.ledger import message_schema_drift
+from squarebook.session import session_settings
+from squarebook.sources.inputs import BATCH_BYTES_SETTING, stream_input
+from squarebook.sources.schemas import DEAD_LETTER_REPAIRS
 from squarebook.streaming.aggregates import track_live_positions
 from squarebook.streaming.ingest import MessageLedger
 from tests.support.awkward import AwkwardDesk
 from tests.support.compare import assert_matches_sql, sql_database, values
-from tests.support.rows import at, body, day, deliver, event, message, messages, trade
+from tests.support.rows import at, body, day, deliver, event, frame, message, messages, trade
 from tests.support.stops import stopping_at
 
 
@@ -56,11 +60,20 @@ def test_the_flow_from_messages_to_positions_resumes_after_a_stop(spark, inputs,
     assert_matches_sql(positions, sql_database(inputs), sql_for("positions_from_messages"))
 
 
+def test_a_message_from_before_a_frozen_cutoff_counts_but_leaves_the_record_alone(spark, inputs, folder):
+    for message_id in (1, 2):
+        deliver(inputs, trade_messages=[message(message_id, body())])
+        positions = streams.positions_from_messages(spark, inputs, folder)
+    assert values(positions) == [("AAA", 200, 2, 200, 0)]
+    assert values(GoldenRecord(spark, folder).reconciliation.read(), "eod_position_usd", "reconciled") == [(100, False)]
+
+
 def test_one_run_can_take_a_backlog_in_several_batches(spark, inputs, folder):
     for message_ids in ([1, 2], [2, 3], [1]):
         deliver(inputs, trade_messages=[message(message_id, body()) for message_id in message_ids])
     ledger = MessageLedger(spark, folder)
-    ledger.ingest(stream_input(spark, inputs, "trade_messages", files_per_batch=1))
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        ledger.ingest(stream_input(spark, inputs, "trade_messages"))
     assert len(ledger.events.commits()) == 3
     assert values(ledger.events.read(), "message_id") == [1, 2, 3]
 
@@ -112,6 +125,18 @@ def test_no_message_can_stop_the_stream(spark, inputs, folder):
     assert MessageLedger(spark, folder).dead_letters.read().count() == len(hostile)
 
 
+def test_no_depth_or_length_keeps_a_valid_message_out(spark, inputs, folder):
+    deep, name = '[{"a":' * 2500 + "1" + "}]" * 2500, "n" * 60_000
+    valid = [body(extra=deep, counterparty='"B\\u00e9\\n"'), body(**{name: "null"}, amount_usd="-1.5e1")]
+    broken = [body(extra=deep[:-1]), body(extra=deep.replace("1", "01")), valid[0] + "x", valid[0][:-1] + ',"extra":1}']
+    deliver(inputs, trade_messages=[message(number, text) for number, text in enumerate(valid + broken)])
+    events = streams.ledger_ingest_stream(spark, inputs, folder)
+    assert values(events, "message_id", "amount_usd", "counterparty") == [(0, 100, "Bé\n"), (1, -15, None)]
+    assert values(streams.ledger_dead_letters(spark, inputs, folder), "reason") == ["not_json_object"] * len(broken)
+    unexpected = message_schema_drift(spark, inputs).where("NOT is_expected")
+    assert values(unexpected, "member", "json_type", "message_count") == [("extra", "array", 1), (name, "null", 1)]
+
+
 def test_slips_of_format_are_repaired_to_exactly_the_events_that_were_meant():
     spellings = {
         "trade_id": ['"T \\"é\\""', "null", None],
@@ -127,24 +152,35 @@ def test_slips_of_format_are_repaired_to_exactly_the_events_that_were_meant():
     assert values(validate(format_repairs(sent)), *EVENT_FIELDS) == [meant] * len(bodies)
 
 
-def test_repaired_dead_letters_reach_the_ledger_and_the_live_position_once(spark, inputs, folder):
-    slips = body(trade_id=None, event_type='" Reversal"', amount_usd='"-7.50"', trade_date="20250303")
-    queue = [
-        message(1, body()),
-        message(2, slips, ordering_key="T9"),
-        message(3, body(event_ts="1740996000")),
-        message(4, body(amount_usd='"1.250,00"')),
-        message(5, body(trade_date='"03/06/2025"')),
+def repair(message_id: int, approved: bool | None, text: str | None = body(), saved: str = "03-04 09:00") -> dict:
+    return {"message_id": message_id, "repaired_at": saved, "approved": approved, "body": text}
+
+
+def test_only_approved_repairs_are_replayed(spark, inputs, folder):
+    letters = [message(number, "{") for number in range(2, 7)]
+    deliver(inputs, trade_messages=[message(1, body()), *letters, message(7, body(amount_usd='"5"'))])
+    assert set(values(streams.dead_letter_replay(spark, inputs, folder), "outcome")) == {"not_investigated"}
+
+    withdrawn = [repair(3, True), repair(3, False, saved="03-04 10:00")]
+    others = [repair(1, True), repair(4, None), repair(5, True, "[]"), repair(6, True, saved="12-01"), repair(9, True)]
+    deliver(inputs, dead_letter_repairs=[repair(2, True), repair(2, True), *withdrawn, *others])
+    outcomes = streams.dead_letter_replay(spark, inputs, folder)
+    assert values(outcomes.selectExpr("message_id", "outcome", "amount_usd", "isnotnull(suggested_body) AS hint")) == [
+        (2, "replayed", 100, False),
+        (3, "withheld", None, False),
+        (4, "undecided", None, False),
+        (5, "still_invalid", None, False),
+        (6, "not_investigated", None, False),
+        (7, "not_investigated", None, True),
     ]
-    deliver(inputs, trade_messages=queue)
+    assert values(MessageLedger(spark, folder).events.read(), "message_id") == [1, 2]
+
+
+def test_a_repaired_letter_reaches_the_live_position_once(spark, inputs, folder):
+    deliver(inputs, trade_messages=[message(1, body()), message(2, None)])
     ledger, now = MessageLedger(spark, folder), at("03-05 09:00")
     ledger.ingest(stream_input(spark, inputs, "trade_messages"), after_batch=ledger.update_positions)
-
-    assert values(ledger.replay(now), "trade_id", "event_type", "amount_usd", "event_ts", "publish_time") == [
-        ("T1", "confirmation", 100, at("03-03 10:00"), now),
-        ("T9", "reversal", -7.5, at("03-03 10:00"), now),
-    ]
-    by_staff = messages(message(1, body()), message(2, body()), message(4, body(amount_usd="1250")), message(5, "{"))
-    assert values(ledger.replay(now, by_staff), "message_id") == [4]
-    assert values(ledger.open_dead_letters(), "message_id") == [5]
-    assert values(ledger.positions.read(), "position_usd", "event_count") == [(1442.5, 4)]
+    repairs = frame(DEAD_LETTER_REPAIRS, [repair(2, True, body(amount_usd="-7.5"))])
+    assert values(ledger.replay(repairs, now), "message_id", "publish_time") == [(2, now)]
+    assert ledger.replay(repairs, now).isEmpty() and ledger.open_dead_letters().isEmpty()
+    assert values(ledger.positions.read(), "position_usd", "event_count") == [(92.5, 2)]

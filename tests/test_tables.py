@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from squarebook.sources.folder import Folder
 from squarebook.sources.schemas import BIGINT, schema
 from squarebook.sources.tables import KeyedTable, Table
 from tests.support.compare import values
@@ -76,10 +77,26 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
         changes = {key: random.choice([None, random.randrange(100)]) for key in random.sample(range(8), 5)}
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
 
-        table = KeyedTable(spark, folder, ["key"], max_changes=2)
+        table = KeyedTable(spark, folder, ["key"], max_folders=3)
         table.upsert(pairs(changes).withColumn("_note", F.lit("why")), delete_if=F.col("value").isNull())
         assert values(table.read()) == sorted(expected.items())
 
     wanted = spark.range(4).toDF("key")
     assert values(table.read_for(wanted)) == sorted((key, value) for key, value in expected.items() if key < 4)
-    assert len(Table(spark, folder).live_commits()) <= 3
+    assert len(table.last().live) <= 3
+
+
+def test_small_writes_are_folded_together_and_leave_a_large_base_alone(spark, folder, monkeypatch):
+    table = KeyedTable(spark, folder, ["key"], max_folders=4)
+    table.replace(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    base = table.last().folder
+    for number in range(9):
+        table.upsert(pairs({number: None, 9: number}), f"batch_{number}", delete_if=F.col("value").isNull())
+        assert base in table.last().live and len(table.last().live) <= 4
+    assert values(table.read().where("key < 10")) == [(9, 8)]
+    assert values(table.read(where=F.col("value").between(0, 7))) == []
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda files, name: opened.append(name) or read_text(files, name))
+    assert Table(spark, folder).find("batch_0").number == 2
+    assert len(opened) == 2
