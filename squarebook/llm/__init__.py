@@ -3,10 +3,3 @@
 The text operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Reports ignore all other columns,
 and filters hand them back untouched, so no column name can clash with an operator's own.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only the third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

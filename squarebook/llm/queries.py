@@ -4,6 +4,8 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 """
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,5 +143,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(vectors), vectors.filter(F.col("vec_id") % QUERY_EVERY == 0))
 
 
+def sql_for(query: Callable[..., DataFrame]) -> str:
+    """The plain DuckDB statement of what ``benchmark_overlap`` or ``repeated_passages`` returns."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
