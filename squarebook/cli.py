@@ -15,16 +15,15 @@ from squarebook.operators.delivery import queue_backlog
 from squarebook.plans.daily_close import alert_on_last_close, close_from_lines, close_new_deliveries, dropped_lines
 from squarebook.plans.golden_record import GoldenRecord
 from squarebook.plans.models import control_figures
-from squarebook.plans.monitoring import Monitor
 from squarebook.plans.outbox import Outbox, Sender, webhook_sender
 from squarebook.policy import BACKLOG_ALERT, LIVE_LIMIT_ALERT
 from squarebook.queries.catalogue import all_queries
-from squarebook.queries.desk import Desk
 from squarebook.session import build_session
 from squarebook.sources.csv_files import read_lines
 from squarebook.sources.inputs import input_drift, read_input, stream_input
 from squarebook.streaming.ingest import MessageLedger
 from squarebook.streaming.limit_watch import LimitWatch
+from squarebook.streaming.monitoring import Monitor
 
 WEBHOOK_VARIABLE = "SQUAREBOOK_WEBHOOK_URL"
 OK, FAILED = 0, 1
@@ -62,9 +61,9 @@ def alerts(out: str, now: datetime | None, send: bool) -> int:
 
 def monitor(data: str, out: str, now: datetime | None, send: bool) -> int:
     """Do the five-minute runs that are due: take in new trade versions, update the positions and check them."""
-    sender, desk, now = _sender(send), Desk(build_session(), data), now or _now()
-    cycle = Monitor(desk.spark, out, first_run=datetime.combine(now, time()))
-    cycle.catch_up(desk.dated_blotter, desk.snapshot, now)
+    sender, spark, now = _sender(send), build_session(), now or _now()
+    cycle = Monitor(spark, out, first_run=datetime.combine(now, time()))
+    cycle.catch_up(stream_input(spark, data, "trade_blotter"), read_input(spark, data, "daily_nop_snapshot"), now)
     return _send_or_show(cycle.desk.outbox, sender)
 
 

@@ -1,6 +1,6 @@
 """Arithmetic on ``timestamp_ntz`` columns that gives the same answer in every session time zone."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def moment(at: datetime) -> Column:
     return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. ``lit`` refuses years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def interval(length: timedelta) -> Column:
     """A day-time interval literal."""
     return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")

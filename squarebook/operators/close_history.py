@@ -1,11 +1,12 @@
 """What each of a series of closes stated, worked out for all of them at once."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squarebook.functions.clock import calendar_day
 from squarebook.functions.money import or_zero
 from squarebook.operators.daily_series import DAY_KEY
 from squarebook.operators.feeds import LINE_KEY
@@ -27,8 +28,8 @@ def close_history(
     that these runs changed. A run's flows are the final ones less what later runs changed, so no run reads the trades.
     """
     # The state before the first run tells what that run restated.
-    runs = [date.fromordinal(runs[0].toordinal() - 1), *runs] if runs else [date.min]
-    days = _days_by_run(daily_flows(trades), merged_versions, snapshot_records, runs)
+    run_dates = [calendar_day(day) for day in (min(runs, default=date.max) - timedelta(days=1), *runs)]
+    days = _days_by_run(daily_flows(trades), merged_versions, snapshot_records, run_dates)
     days = days.withColumn("trade_count", F.sum("confirmed_trade_count").over(Window.partitionBy(HISTORY_KEY)))
     reported = days.where(F.col("reported").isNotNull()).select("*", "reported.*")
     positions = carry_forward(reported, within=["run_date"])
@@ -38,7 +39,7 @@ def close_history(
     figures = F.struct("snapshot_date", "closing_position_usd", "snapshot_closing", "divergence_usd")
     return (
         positions.withColumns({"is_restated": closing != stated_before, "divergence_usd": divergence()})
-        .where(F.col("run_date") > runs[0])
+        .where(F.col("run_date") > run_dates[0])
         .groupBy(*HISTORY_KEY, "trade_count")
         .agg(
             F.max_by(figures, "snapshot_date").alias("last_day"),
@@ -50,7 +51,7 @@ def close_history(
 
 
 def _days_by_run(
-    flows: DataFrame, merged_versions: DataFrame, snapshot_records: DataFrame, runs: Sequence[date]
+    flows: DataFrame, merged_versions: DataFrame, snapshot_records: DataFrame, runs: Sequence[Column]
 ) -> DataFrame:
     """For each run, and each day with flows or a record: its flows, and what had been ``reported`` for it by then."""
     changes = flow_changes(in_succession(merged_versions, "delivered_on"), "delivered_on")
@@ -73,7 +74,7 @@ def _days_by_run(
             F.collect_list("change").alias("changes"),
             F.sort_array(F.collect_list("report"), asc=False).alias("reports"),
         )
-        .withColumn("run_date", F.explode(F.lit(list(runs))))
+        .withColumn("run_date", F.explode(F.array(*runs)))
     )
     run_date = F.col("run_date")
     later = F.filter("changes", lambda change: change.delivered_on > run_date)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import moment
+from squarebook.functions.clock import calendar_day, moment
 from squarebook.functions.money import TOTAL, on_side, usd_value
 from squarebook.operators.ranking import latest
 from squarebook.policy import BUY, CONFIRMED, SELL
@@ -48,7 +48,7 @@ def ingested_between(blotter: DataFrame, start: datetime | None = None, end: dat
     """
     if "ingested_on" in blotter.columns:
         first, last = (start or datetime.min).date(), (end or datetime.max).date()
-        blotter = blotter.where(F.col("ingested_on").between(first, last))
+        blotter = blotter.where(F.col("ingested_on").between(calendar_day(first), calendar_day(last)))
     if start is not None:
         blotter = blotter.where(F.col("ingested_at") >= moment(start))
     if end is not None:

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from squarebook.functions.clock import calendar_day
 from squarebook.operators.feeds import LINE_KEY
 from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.ranking import latest
@@ -51,7 +52,7 @@ def merge_deliveries(
     """
     counts, noted = per_delivery(records, F.count("*")), table.notes()
     unmerged_from = first_difference(noted.get("records", {}), counts)
-    is_pending = F.col("delivered_on") >= min(unmerged_from or date.max, report_from)
+    is_pending = F.col("delivered_on") >= calendar_day(min(unmerged_from or date.max, report_from))
     if table.exists():
         records = narrowed_to(records, records.where(is_pending).select("trade_ref"))
     takeovers = checkpointed(_takeovers(records))

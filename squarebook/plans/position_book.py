@@ -31,12 +31,12 @@ class PositionBook:
         self.trades = KeyedTable(spark, f"{folder}/current_trades", ["trade_ref"])
         self.positions = positions_table(spark, folder)
 
-    def apply(self, versions: DataFrame, snapshot: DataFrame, label: str, notes: Notes = None) -> None:
+    def apply(self, versions: DataFrame, snapshot: DataFrame, label: str = "", notes: Notes = None) -> None:
         """Take in blotter rows in any order; those not newer than the stored version of their trade change nothing."""
         if not self.trades.find(label):
             with newer_than_stored(self.trades, versions) as newer:
                 self.trades.upsert(newer, label, notes)
-        self._follow_trades(snapshot)
+        self.follow_trades(snapshot)
 
     def follow_calendar(self, snapshot: DataFrame) -> None:
         """Rebuild the positions from the stored trades if ``snapshot`` is not the one that they were built on."""
@@ -44,8 +44,8 @@ class PositionBook:
         if _fingerprint(days) != _fingerprint(self.positions.read().select(days.columns)):
             self._rebuild(snapshot)
 
-    def _follow_trades(self, snapshot: DataFrame) -> None:
-        """Each upsert of trades records what it replaced, so one that a stop left out still takes effect, once."""
+    def follow_trades(self, snapshot: DataFrame) -> None:
+        """Let every upsert of trades move the positions once. Each records what it replaced, so a stop loses none."""
         if not self.positions.exists():
             self._rebuild(snapshot)
         elif pending := self.trades.commits(after=self.positions.notes()["through"]):
@@ -58,7 +58,7 @@ class PositionBook:
 
 
 class Restatement:
-    """The ``trades`` as they were known at ``since``, and ``positions`` that start from those and take in later ones."""
+    """The ``trades`` as known at ``since``, and ``positions`` that start from those and take in later versions."""
 
     def __init__(self, spark: SparkSession, folder: str, since: datetime):
         self.since = since

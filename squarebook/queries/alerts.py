@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from squarebook.operators import alert_history, alerts
 from squarebook.operators.dynamic_limits import from_percentiles
 from squarebook.plans.alerting import EVENT_KEY, AlertDesk
-from squarebook.plans.monitoring import Monitor
 from squarebook.plans.outbox import Sender
 from squarebook.policy import BACKLOG_ALERT, LIVE_LIMIT_ALERT
 from squarebook.queries.desk import Desk
@@ -16,7 +15,8 @@ from squarebook.queries.ledger import queue_backlog_monitor
 from squarebook.queries.period import NOW, TODAY
 from squarebook.queries.streams import limit_alert_stream
 from squarebook.session import run_folder
-from squarebook.sources.inputs import read_optional_input
+from squarebook.sources.inputs import read_optional_input, stream_input
+from squarebook.streaming.monitoring import Monitor
 from squarebook.tuning import cached, side_by_side
 
 
@@ -66,9 +66,8 @@ def scheduled_monitoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = NOW, first_day: date = TODAY
 ) -> DataFrame:
     """Do every five-minute run that is due since the start of ``first_day``, and return all alerts they have fired."""
-    desk, folder = Desk(spark, data_dir), f"{out_dir or run_folder(spark)}/monitoring"
-    monitor = Monitor(spark, folder, datetime.combine(first_day, time()))
-    monitor.catch_up(desk.dated_blotter, desk.snapshot, now)
+    monitor = Monitor(spark, f"{out_dir or run_folder(spark)}/monitoring", datetime.combine(first_day, time()))
+    monitor.catch_up(stream_input(spark, data_dir, "trade_blotter"), Desk(spark, data_dir).snapshot, now)
     return monitor.desk.outbox.notices().select(*EVENT_KEY, "event_date", "measure")
 
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import moment
+from squarebook.functions.clock import calendar_day, moment
 from squarebook.operators.lookup import narrowed_to
 from squarebook.operators.messages import current_repairs, dead_letters, first_deliveries, valid_events, validate
 from squarebook.plans.golden_record import GoldenRecord
@@ -84,5 +84,6 @@ def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
         return rows
     message_id, published_on = F.col("message_id"), F.col("publish_time").cast("date")
     lowest, highest, days = rows.agg(F.min(message_id), F.max(message_id), F.collect_set(published_on)).first()
-    on_those_days = F.col("published_in").isin([day.replace(day=1) for day in days]) & F.col("published_on").isin(days)
+    months = [calendar_day(month) for month in {day.replace(day=1) for day in days}]
+    on_those_days = F.col("published_in").isin(months) & F.col("published_on").isin([*map(calendar_day, days)])
     return rows.join(table.read(on_those_days & message_id.between(lowest, highest)), "message_id", "left_anti")

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from squarebook.functions.clock import interval
+from squarebook.functions.clock import calendar_day, interval
 from squarebook.operators.ledger import EVENT_ORDER, POSITION_EVENT_COLUMNS, limit_alerts
 from squarebook.operators.lookup import lookup_join
 from squarebook.operators.messages import as_ledger
@@ -68,8 +68,9 @@ class LimitWatch:
         first_days = starts.select("currency", (F.col("since") - interval(self.cooldown)).cast("date").alias("day"))
         stragglers = first_days.orderBy("day").limit(_STRAGGLERS_READ_APART + 1).collect()
         recent_events = lookup_join(self._seen.events.read(_is_needed(stragglers)), starts, ["currency"], EVENT_ORDER)
+        is_recent = F.col("triggered_on") >= calendar_day(stragglers[0].day)
         # A currency has at most one alert per cooldown, so this join has no hot key.
-        recent_alerts = self._log.read(F.col("triggered_on") >= stragglers[0].day).join(starts, "currency")
+        recent_alerts = self._log.read(is_recent).join(starts, "currency")
 
         tail = recent_events.where("publish_time >= since")
         with cached(tail), cached(self._state_before(tail, recent_alerts.where("triggered_at < since"))) as state:
@@ -95,7 +96,8 @@ def _is_needed(stragglers: list[Row]) -> Column:
     """A filter for the scan that lets each of the currencies furthest behind reach back without all the others."""
 
     def published_from(day: date) -> Column:
-        return (F.col("published_in") >= day.replace(day=1)) & (F.col("published_on") >= day)
+        first = calendar_day(day)
+        return (F.col("published_in") >= F.trunc(first, "month")) & (F.col("published_on") >= first)
 
     apart = [(F.col("currency") == row.currency) & published_from(row.day) for row in stragglers]
     return reduce(or_, [*apart, *(published_from(row.day) for row in stragglers[_STRAGGLERS_READ_APART:])])
