@@ -15,7 +15,7 @@ CLASHING = [
     "row", "col", "score", "size", "rate", "words", "n_words", "doc_key", "fingerprint", "component_id", "node",
     "start", "toxic", "rows", "draw", "known_source", "text_hash", "marks", "part", "a.b",
 ]
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\x00", "İK É é b c 🙂", "y" * 200_000, "z " * 50_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "\x00", "İK É é\u00a0b\u2003c 🙂", "y" * 200_000, "z " * 50_000]
 
 
 def table(schema: str, rows: Iterable[tuple]) -> DataFrame:

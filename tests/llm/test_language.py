@@ -36,7 +36,8 @@ def test_the_gradients_are_those_of_the_loss():
     def loss() -> float:
         return -np.log(network.probabilities(windows)[np.arange(12), classes].astype(float)).mean()
 
-    for parameter, gradient in zip([*network.kernels, network.dense, network.bias], network.gradients(windows, classes)):
+    parameters = [*network.kernels, network.dense, network.bias]
+    for parameter, gradient in zip(parameters, network.gradients(windows, classes)):
         steepest, before = np.abs(gradient).argmax(), loss()
         parameter.flat[steepest] += 1e-3
         assert (loss() - before) / 1e-3 == pytest.approx(gradient.flat[steepest], rel=0.05)

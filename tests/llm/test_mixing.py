@@ -25,7 +25,7 @@ def plain_targets(sizes: dict) -> dict:
 
 def test_targets_equal_those_of_resharing_until_none_is_too_large(spark):
     random = Random(0)
-    names = [None, "", "Z", "é", "￿", "🙂", *(f"s{number}" for number in range(200))]
+    names = [None, "", "Z", "é", "\uffff", "🙂", *(f"s{number}" for number in range(200))]
     sizes = {name: int(random.lognormvariate(3, 3)) for name in names}
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         weighted = with_weights_in_turn(table("source string, source_size long", sizes.items()), (5, 2, 1))

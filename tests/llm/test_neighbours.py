@@ -24,7 +24,8 @@ def recall_of(found: list[tuple], matrix: np.ndarray, query_ids: range, k: int =
         scores[query_id] = -np.inf
         own = found[number * k : (number + 1) * k]
         ordered = sorted((row[2] for row in own), key=lambda vec_id: (-scores[vec_id], vec_id))
-        assert own == [(query_id, rank, near, pytest.approx(scores[near], 1e-12)) for rank, near in enumerate(ordered, 1)]
+        assert [row[:3] for row in own] == [(query_id, rank, vec_id) for rank, vec_id in enumerate(ordered, 1)]
+        assert [row[3] for row in own] == pytest.approx(scores[ordered], rel=1e-12)
         hits += len(set(ordered) & set(np.argsort(-scores, kind="stable")[:k]))
     assert len(found) == k * len(query_ids)
     return hits / len(found)

@@ -29,7 +29,8 @@ def plain_components(links) -> dict[int, int]:
 
 
 def all_close_pairs(prints: list[int], radius: int = 3) -> list[tuple]:
-    return [(a, b) for (a, one), (b, other) in combinations(enumerate(prints), 2) if (one ^ other).bit_count() <= radius]
+    pairs = combinations(enumerate(prints), 2)
+    return [(a, b) for (a, one), (b, other) in pairs if (one ^ other).bit_count() <= radius]
 
 
 def signed(fingerprint: int) -> int:

@@ -18,7 +18,7 @@ def hits(text: str, *terms: str, exceptions: tuple[str, ...] = ()) -> dict[str,
     return {terms[number]: round(rate * len(folded_words(text)) / 100) for number, rate in rates.items()}
 
 
-@pytest.mark.parametrize("disguise", ["LOSER!", "l0s3r", "1o$er", "lоsеr", "ｌｏｓｅｒ", "𝐥𝐨𝐬𝐞𝐫", "lo​s­er"])
+@pytest.mark.parametrize("disguise", ["LOSER!", "l0s3r", "1o$er", "lоsеr", "ｌｏｓｅｒ", "𝐥𝐨𝐬𝐞𝐫", "lo\u200bs\u00ader"])
 def test_a_disguised_word_is_matched(disguise):
     assert hits(f"what a {disguise}", "loser") == {"loser": 1}
 
