@@ -16,17 +16,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from squarebook.llm.frames import corpus_bytes, doc_id, text_bytes
 from squarebook.llm.words import BETWEEN_BLANKS, Words, text_chunks
-from squarebook.tuning import fully_partitioned
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _CHUNK_BYTES = 4 << 20
 _ROW = ["doc_id", "text_hash"]
-_BLOCKS = "bucket long, places binary, keys binary"
+_BLOCKS = "bucket int, places binary, keys binary"
 _MARKS = "doc_id long, text_hash int, recurs boolean, marks binary"
 _RESULT = "doc_id long, n_words long, removed array<struct<start long, stop long>>, text string"
 
@@ -75,7 +74,7 @@ def remove_repeated_passages(
     if window < cover.period:
         raise ValueError("the cover's period must not exceed the window")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, corpus_bytes(docs) // _TEXT_BYTES_PER_BUCKET)
+    buckets = max(partitions, corpus_bytes(docs) // _TEXT_BYTES_PER_BUCKET)
     # Anchors that match by chance cost only a needless extension, so their keys can be short.
     anchors = _Comparison(window - cover.period + 1, 4, buckets, marks_first_document=True)
     windows = _Comparison(window, 12, buckets, marks_first_document=False)
@@ -98,8 +97,10 @@ def _marks(blocks: DataFrame, comparison: _Comparison) -> DataFrame:
         matched = places[comparison.matches(_groups(keys), places["doc_id"])]
         return pa.concat_tables([bucket.filter(bucket["keys"].is_null()), _by_document(matched, comparison.buckets)])
 
-    matched = fully_partitioned(blocks, "bucket").groupBy("bucket").applyInArrow(match, _BLOCKS)
-    return fully_partitioned(matched, "bucket").groupBy("bucket").applyInArrow(_bitmaps, _MARKS)
+    def task_per_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(comparison.buckets, "bucket").groupBy("bucket")
+
+    return task_per_bucket(task_per_bucket(blocks).applyInArrow(match, _BLOCKS)).applyInArrow(_bitmaps, _MARKS)
 
 
 def _anchor(
@@ -216,7 +217,7 @@ def _blocks(buckets: np.ndarray, places: np.ndarray, keys: np.ndarray | None) ->
     planes = places.view(np.uint8).reshape(-1, _PLACE.itemsize)
     return pa.table(
         {
-            "bucket": numbers,
+            "bucket": numbers.astype(np.int32),
             "places": pa.array([planes[rows].T.copy().tobytes() for rows in members], pa.binary()),
             "keys": pa.array([None if keys is None else keys[rows].tobytes() for rows in members], pa.binary()),
         }
