@@ -21,7 +21,7 @@ from squarebook.tuning import cached, checkpointed
 
 def positions_table(spark: SparkSession, folder: str, name: str = "positions") -> KeyedTable:
     """A table of daily positions for one of the jobs here to maintain. Two jobs on one table would count twice."""
-    return KeyedTable(spark, f"{folder}/{name}", DAY_KEY)
+    return KeyedTable(spark, f"{folder}/{name}", ["currency", "snapshot_date"])
 
 
 class PositionBook:
@@ -40,8 +40,7 @@ class PositionBook:
 
     def follow_calendar(self, snapshot: DataFrame) -> None:
         """Rebuild the positions from the stored trades if ``snapshot`` is not the one that they were built on."""
-        days = official_days(snapshot)
-        if _fingerprint(days) != _fingerprint(self.positions.read().select(days.columns)):
+        if _fingerprint(snapshot) != self.positions.notes().get("calendar"):
             self._rebuild(snapshot)
 
     def follow_trades(self, snapshot: DataFrame) -> None:
@@ -50,11 +49,13 @@ class PositionBook:
             self._rebuild(snapshot)
         elif pending := self.trades.commits(after=self.positions.notes()["through"]):
             with cached(flow_changes(self.trades.read_commits(pending))) as changes:
-                self.positions.upsert(_restated(self.positions.read(), changes), notes={"through": pending[-1].number})
+                touched = self.positions.read_for(changes.select("currency"))
+                self.positions.upsert(restate(touched, changes), notes={"through": pending[-1].number})
 
     def _rebuild(self, snapshot: DataFrame) -> None:
         positions = daily_positions(keep_confirmed(self.trades.read()), snapshot)
-        self.positions.replace(positions, notes={"through": self.trades.last().number})
+        basis = {"through": self.trades.last().number, "calendar": _fingerprint(snapshot)}
+        self.positions.replace(positions, notes=basis)
 
 
 class Restatement:
@@ -71,7 +72,7 @@ class Restatement:
         The old positions are built once, and again only if the calendar or the rows before ``since`` have changed.
         """
         self._store_known(ingested_between(blotter, end=self.since))
-        basis = f"trades_{self.trades.last().number}_calendar_{_fingerprint(official_days(snapshot))}"
+        basis = f"trades_{self.trades.last().number}_calendar_{_fingerprint(snapshot)}"
         old = self.positions.replace(daily_positions(keep_confirmed(self.trades.read()), snapshot), basis)
 
         later = ingested_between(blotter, start=self.since)
@@ -97,11 +98,11 @@ class Restatement:
         self.trades.replace(stage_trades(known), notes=note_input)
 
 
-def _fingerprint(distinct_rows: DataFrame) -> int | None:
+def _fingerprint(snapshot: DataFrame) -> int | None:
     """A 64-bit digest that does not depend on the order of the rows, and so takes no shuffle."""
-    columns = distinct_rows.columns
+    days = official_days(snapshot)
     # The hash passes over nulls, so it is told where they are.
-    return distinct_rows.agg(F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns)))).first()[0]
+    return days.agg(F.bit_xor(F.xxhash64(*days.columns, *map(F.isnull, days.columns)))).first()[0]
 
 
 def _restated(positions: DataFrame, changes: DataFrame) -> DataFrame:

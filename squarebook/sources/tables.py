@@ -116,7 +116,8 @@ class Table:
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now, whatever is written later. ``where`` may use the columns of the layout."""
         if last := self.last():
-            return self._scan(list(last.live), last.schema, where)
+            rows = self._scan(list(last.live), last.schema, where)
+            return rows.select(self._schema.names) if self._schema else rows
         if self._schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self.spark.createDataFrame([], self._schema).limit(0)

@@ -43,6 +43,7 @@ class AwkwardDesk:
             "alert_state": self.alert_state(),
             "currency_countries": self.countries(),
             "public_holidays": self.holidays(),
+            "dead_letter_repairs": self.repairs(),
         }
         return {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -150,6 +151,15 @@ class AwkwardDesk:
         rows[1]["acked_at"] = None
         return self.with_copies(rows)
 
+    def repairs(self) -> list[dict]:
+        saves = dict.fromkeys((self.random.randrange(420), self.moment()) for _ in range(500))
+        return self.with_copies(
+            [
+                {"message_id": number, "repaired_at": at, "approved": self.pick(True, False, None), "body": self.body()}
+                for number, at in saves
+            ]
+        )
+
     def body(self) -> str | None:
         members = {
             "event_type": json.dumps(self.pick(*EVENT_TYPES)),

@@ -13,6 +13,7 @@ from tests.support.rows import (
     at,
     blotter,
     body,
+    day,
     deliver,
     event,
     message,

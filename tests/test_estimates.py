@@ -12,7 +12,7 @@ import pytest
 from squarebook.operators.dynamic_limits import next_closing_bands
 from squarebook.queries import lateness, ledger, risk, streams, trades
 from squarebook.queries.catalogue import sql_for
-from squarebook.queries.period import LATENESS_LEARNT_BEFORE, LIMITS_LEARNT_BEFORE
+from squarebook.queries.period import LATENESS_LEARNT_BEFORE, LIMITS_LEARNT_BEFORE, NOW
 from tests.support.awkward import DAYS, AwkwardDesk
 from tests.support.compare import assert_matches_sql, sql_database, values
 from tests.support.rows import at, day, deliver, on, snapshot, trade
@@ -89,13 +89,21 @@ def test_intraday_limits_are_positions_at_about_the_right_rank(spark, data_dir):
     assert not by_currency
 
 
-def test_every_dead_letter_is_either_replayed_whole_or_left_open(spark, data_dir):
+def test_exactly_the_approved_and_valid_repairs_are_replayed(spark, data_dir):
     outcomes = streams.dead_letter_replay(spark, data_dir)
     letters = f"SELECT message_id, reason, field FROM ({sql_for('ledger_dead_letters')})"
     assert_matches_sql(outcomes.select("message_id", "reason", "field"), sql_database(data_dir), letters)
 
-    replayed = outcomes.where("outcome = 'replayed'").drop("counterparty").collect()
-    assert replayed and all(None not in row and row.reason != "not_json_object" for row in replayed)
+    database = sql_database(data_dir)
+    released = database.sql(
+        f"""SELECT message_id, NULL AS ordering_key, TIMESTAMP '{NOW}' AS publish_time, NULL AS acked_at, body
+        FROM dead_letter_repairs SEMI JOIN ({letters}) USING (message_id) WHERE repaired_at <= TIMESTAMP '{NOW}'
+        QUALIFY approved AND repaired_at = max(repaired_at) OVER (PARTITION BY message_id)"""
+    )
+    database.from_arrow(released.to_arrow_table()).create_view("trade_messages")
+    replayed = outcomes.where("outcome = 'replayed'").drop("reason", "field", "outcome", "suggested_body")
+    assert not replayed.isEmpty()
+    assert_matches_sql(replayed, database, sql_for("ledger_ingest_stream"))
 
 
 def test_empty_tables_give_empty_results(spark, inputs):

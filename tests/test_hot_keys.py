@@ -76,11 +76,12 @@ def test_a_lookup_join_is_a_plain_join(either_size, how):
     assert_same_rows(lookup_join(rows, lookup, ["key"], ["place"], how), rows.join(lookup, "key", how))
 
 
-def test_narrowing_happens_only_within_the_broadcast_bound(spark):
-    rows, wanted = spark.range(100), spark.range(3).union(spark.range(3))
-    assert values(narrowed_to(rows, wanted)) == [0, 1, 2]
-    with session_settings(spark, {BROADCAST_BYTES_SETTING: "10"}):
-        assert narrowed_to(rows, wanted).count() == 100
+def test_narrowing_keeps_every_wanted_row_and_few_others_whatever_the_broadcast_bound(spark):
+    assert values(narrowed_to(spark.range(100), spark.range(3).union(spark.range(3)))) == [0, 1, 2]
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        narrowed = narrowed_to(spark.range(400_000), spark.range(200_000))
+        wanted, others = narrowed.selectExpr("count_if(id < 200000)", "count_if(id >= 200000)").first()
+    assert wanted == 200_000 and others < 100
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import pytest
 from squarebook.queries.catalogue import all_queries, sql_for
 from squarebook.queries.desk import Desk
 from tests.support.awkward import EDGE_DAYS, AwkwardDesk
-from tests.support.compare import assert_matches_sql, assert_same_rows, sql_database
+from tests.support.compare import assert_matches_sql, sql_database
 from tests.support.rows import deliver
 
 # All other queries see the blotter only as ``Desk.blotter``.
@@ -34,7 +34,8 @@ def layouts(spark, tmp_path_factory) -> tuple[str, str]:
 
 
 def test_the_blotter_reads_the_same(spark, layouts):
-    assert_same_rows(*(Desk(spark, data_dir).blotter for data_dir in layouts))
+    flat, partitioned = layouts
+    assert_matches_sql(Desk(spark, partitioned).blotter, sql_database(flat), "FROM trade_blotter")
 
 
 @pytest.mark.parametrize("name", WITH_THEIR_OWN_READER)
