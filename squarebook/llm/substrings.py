@@ -79,12 +79,15 @@ def remove_repeated_passages(
     anchors = _Comparison(window - cover.period + 1, 4, buckets, marks_first_document=True)
     windows = _Comparison(window, 12, buckets, marks_first_document=False)
 
-    # Both joins are left joins, so that they share one shuffle of the texts.
     texts = docs.select(doc_id(), F.hash(text_bytes()).alias("text_hash"), text_bytes())
-    anchor_blocks = texts.dropna(subset="doc_id").mapInArrow(partial(_anchor, cover=cover, anchors=anchors), _BLOCKS)
-    anchored = texts.join(_marks(anchor_blocks, anchors), _ROW, "left")
+    # A task that is repeated must cut the same chunks, since some buckets may already have read its first attempt.
+    in_fixed_order = texts.dropna(subset="doc_id").sortWithinPartitions(_ROW)
+    anchor_blocks = in_fixed_order.mapInArrow(partial(_anchor, cover=cover, anchors=anchors), _BLOCKS)
+    # Both joins are left joins, so that they share one shuffle of the texts. Merging also fixes their order.
+    anchored = texts.join(_marks(anchor_blocks, anchors).hint("merge"), _ROW, "left")
     window_blocks = anchored.mapInArrow(partial(_extend, anchors=anchors, windows=windows), _BLOCKS)
-    return texts.join(_marks(window_blocks, windows), _ROW, "left").mapInArrow(partial(_cut, window=window), _RESULT)
+    marked = texts.join(_marks(window_blocks, windows).hint("merge"), _ROW, "left")
+    return marked.mapInArrow(partial(_cut, window=window), _RESULT)
 
 
 def _marks(blocks: DataFrame, comparison: _Comparison) -> DataFrame:
