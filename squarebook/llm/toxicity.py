@@ -106,13 +106,17 @@ def learn_lexicon(
     min_lift: float = 8.0,
     max_terms: int = 20_000,
     sample_rows: int = 30_000,
+    terms_per_row: int = 100,
 ) -> Lexicon:
     """Extend and reweigh ``start`` from ``labels`` (doc_id, toxic 0/1).
 
     Words and stems are counted over all labelled documents. Those seen ``min_support`` times in toxic ones, and
     ``min_lift`` times as often as in clean ones, are candidates. A logistic regression then weighs the best
-    ``max_terms`` of them on at most ``sample_rows`` labelled rows. Null ids and labels teach nothing, and an id with
-    both labels is toxic. Without examples of both kinds, ``start`` is returned.
+    ``max_terms`` of them on at most ``sample_rows`` labelled rows. Rows that hit more than ``terms_per_row`` terms,
+    as the many copies of one toxic text do, are drawn less often in proportion, which bounds the size of that sample.
+
+    Null ids and labels teach nothing, and an id with both labels is toxic. Without examples of both kinds, ``start`` is
+    returned.
     """
     is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy(doc_id()).agg(is_toxic)
@@ -124,7 +128,8 @@ def learn_lexicon(
     sample = texts.join(F.broadcast(verdicts.orderBy(drawn).limit(sample_rows)), "doc_id")
     schema = "doc_id long, toxic boolean, terms array<int>, rates array<float>"
     examples = sample.mapInArrow(partial(_examples, lexicon=candidates), schema)
-    examples = examples.orderBy(drawn, "terms", "rates").limit(sample_rows).toArrow()
+    is_drawn = F.pmod(drawn, F.greatest(F.size("terms"), F.lit(1))) < terms_per_row
+    examples = examples.filter(is_drawn).orderBy(drawn, "terms", "rates").limit(sample_rows).toArrow()
     return _fit(candidates, examples) if len(examples["toxic"].unique()) == 2 else start
 
 
