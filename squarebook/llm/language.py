@@ -43,15 +43,21 @@ def learn_languages(
     labelled = docs.select("lang", "text").filter(F.col("lang").isNotNull())
     sizes = broadcast_if_small(labelled.groupBy("lang").agg(F.count("*").alias("rows")))
     windows_per_row = sample_windows / max(sizes.count(), 1) / F.col("rows")
-    chance = F.pmod(F.xxhash64("text"), 1 << 53) / (1 << 53)
+    chance = F.pmod("seed", 1 << 53) / (1 << 53)
     length = F.octet_length("text")
     draws = F.least(F.floor(windows_per_row + chance), F.ceil(length / window * 2))
-    drawn = F.xxhash64("text", "draw")
-    start = F.pmod(drawn, F.greatest(length - window + 1, F.lit(1))).cast("int") + 1
+
+    def excerpt(draw: Column) -> Column:
+        drawn = F.xxhash64("seed", draw)
+        start = F.pmod(drawn, F.greatest(length - window + 1, F.lit(1))).cast("int") + 1
+        return F.struct(F.col("text").substr(start, F.lit(window)).alias("excerpt"), drawn.alias("drawn"))
+
     excerpts = (
-        labelled.join(sizes, "lang")
-        .withColumn("draw", F.explode(F.when((draws > 0) & _has_letter(), F.sequence(F.lit(1), draws))))
-        .select("lang", text_bytes().substr(start, F.lit(window)).alias("excerpt"), drawn.alias("drawn"))
+        labelled.withColumn("seed", F.xxhash64("text"))
+        .join(sizes, "lang")
+        .filter((draws > 0) & _has_letter())
+        .select("lang", "seed", text_bytes(), F.sequence(F.lit(1), draws).alias("draws"))
+        .select("lang", F.inline(F.transform("draws", excerpt)))
     )
     sample = excerpts.distinct().orderBy("drawn", "lang").limit(sample_windows).toArrow()
     if not sample.num_rows:
