@@ -16,7 +16,9 @@ def split_by_schema(rows: DataFrame, schema: StructType, keep: Sequence[str] = (
     The typed rows ``keep`` the named further columns.
     """
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
-    faults = names_that_hold(**{name: F.col(name).isNotNull() & value.isNull() for name, value in typed.items()})
+    # Columns that have their type already are left out of the test, so that a scan can still skip them.
+    retyped = [name for name, change in schema_drift(rows, schema).items() if change == "retyped"]
+    faults = names_that_hold(**{name: F.col(name).isNotNull() & typed[name].isNull() for name in retyped})
     judged, is_readable = rows.withColumn("unreadable", faults), F.size("unreadable") == 0
     return judged.where(is_readable).withColumns(typed).select(*typed, *keep), judged.where(~is_readable)
 

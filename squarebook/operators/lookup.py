@@ -33,7 +33,7 @@ def lookup_join(
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` that match ``wanted`` in its columns, and all rows of a few other keys, without a shuffle.
+    """The ``rows`` that match ``wanted`` in its columns, which have the same types, and all rows of a few other keys.
 
     Use it ahead of a step that is right either way, to spare that step the shuffle of a whole table. What is broadcast
     is a Bloom filter of at most a million 64-bit cells. Five million wanted keys let about 1% of the others through.

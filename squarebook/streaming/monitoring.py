@@ -75,7 +75,7 @@ class Monitor:
         return ingested_between(self.inbox.read(those_days), after + MICROSECOND, through + MICROSECOND)
 
     def _advance_book(self, snapshot: DataFrame, through: datetime) -> None:
-        reached = datetime.fromisoformat(self.book.trades.notes().get("inbox_through", self.first_run.isoformat()))
+        reached = datetime.fromisoformat(self.book.trades.notes().get("inbox_through", datetime.min.isoformat()))
         versions = self._waiting(reached, through)
         if versions.isEmpty():
             self.book.follow_trades(snapshot)

@@ -40,10 +40,12 @@ def test_a_close_from_two_exports_and_then_its_alerts(spark, tmp_path, folder, c
     assert "Current NOP: `2000100.00 USD`" in capsys.readouterr().out
 
 
-def test_monitoring_shows_what_it_would_send(inputs, folder, capsys):
-    deliver(inputs, daily_nop_snapshot=[day("03-03")], trade_blotter=[trade("T1", "03-03 09:58", 2_000_001)])
-    assert main(["monitor", "--data", inputs, "--out", folder, "--now", "2025-03-03T10:31"]) == OK
-    assert capsys.readouterr().out.count("POSITION LIMIT BREACH — AAA") == 2
+def test_monitoring_started_again_the_next_day_keeps_the_trades_of_the_night(inputs, folder, capsys):
+    deliver(inputs, daily_nop_snapshot=[day("03-03"), day("03-04")], trade_blotter=[trade("T1")])
+    main(["monitor", "--data", inputs, "--out", folder, "--now", "2025-03-03T00:00"])
+    deliver(inputs, trade_blotter=[trade("T2", "03-03 23:20", 2_000_000)])
+    main(["monitor", "--data", inputs, "--out", folder, "--now", "2025-03-04T00:20"])
+    assert capsys.readouterr().out.count("Current NOP: `2000100.00 USD`") == 3
 
 
 def test_sending_needs_a_webhook(folder, monkeypatch):

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from squarebook.queries import alerts, feeds, streams
 from squarebook.queries.catalogue import sql_for
 from squarebook.session import session_settings
-from squarebook.sources.tables import Table
+from squarebook.sources.tables import Commit, Table
 from tests.support.compare import assert_matches_sql, sql_database
 from tests.support.rows import AS_IF_HUGE
 
@@ -22,8 +22,8 @@ def lose_the_executor(spark: SparkSession) -> None:
 def test_a_job_outlives_the_executor_that_did_its_earlier_steps(spark, data_root, monkeypatch, query):
     commit = Table._commit
 
-    def commit_and_lose(table: Table, name: str) -> None:
-        commit(table, name)
+    def commit_and_lose(table: Table, write: Commit) -> None:
+        commit(table, write)
         lose_the_executor(spark)
 
     monkeypatch.setattr(Table, "_commit", commit_and_lose)

@@ -64,6 +64,10 @@ def test_old_versions_and_unused_columns_never_reach_the_shuffle(spark, data_dir
     assert not re.search("notes|counterparty|trader|value_date", before_first_shuffle)
 
 
+def test_staging_reads_only_the_columns_that_are_used(spark, data_dir, plan_of):
+    assert "notes" not in plan_of(trades.staged_trades(spark, data_dir).select("trade_ref"), "formatted")
+
+
 def test_a_blotter_partitioned_by_day_of_ingestion_is_pruned(spark, data_dir, folder, plan_of):
     blotter = Desk(spark, data_dir).blotter.where("ingested_at >= '2025-06-20'")
     blotter.selectExpr("*", "date(ingested_at) AS ingested_on").write.parquet(folder, partitionBy="ingested_on")

@@ -184,3 +184,17 @@ def test_a_repaired_letter_reaches_the_live_position_once(spark, inputs, folder)
     assert values(ledger.replay(repairs, now), "message_id", "publish_time") == [(2, now)]
     assert ledger.replay(repairs, now).isEmpty() and ledger.open_dead_letters().isEmpty()
     assert values(ledger.positions.read(), "position_usd", "event_count") == [(92.5, 2)]
+
+
+def test_an_old_redelivery_reads_only_its_own_day_of_the_ledger(spark, inputs, folder, monkeypatch):
+    days = ["03-03", "03-04", "04-01", "05-01"]
+    deliver(inputs, trade_messages=[message(number, body(), when) for number, when in enumerate(days)])
+    ledger, consulted = MessageLedger(spark, folder), []
+    ledger.ingest(stream_input(spark, inputs, "trade_messages"))
+
+    read = ledger.events.read
+    monkeypatch.setattr(ledger.events, "read", lambda where: consulted.append(read(where)) or consulted[-1])
+    deliver(inputs, trade_messages=[message(0, body(), "03-03"), message(9, body(), "05-02")])
+    ledger.ingest(stream_input(spark, inputs, "trade_messages"))
+    assert values(*consulted, "message_id") == [0]
+    assert values(read(), "message_id") == [0, 1, 2, 3, 9]
