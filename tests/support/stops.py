@@ -1,9 +1,10 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Stopping a job at a chosen write, as a crash would, and losing an executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from squarebook.sources.tables import Commit, Table
 
@@ -23,3 +24,10 @@ def stopping_at(table_name: str, committed: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "_commit", commit_and_stop)
         yield
+
+
+def lose_the_executor(spark: SparkSession) -> None:
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)

@@ -1,7 +1,6 @@
 """A lost executor takes its shuffle output and its cached blocks with it. The jobs must recompute them and go on."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from squarebook.queries import alerts, feeds, streams
 from squarebook.queries.catalogue import sql_for
@@ -9,13 +8,7 @@ from squarebook.session import session_settings
 from squarebook.sources.tables import Commit, Table
 from tests.support.compare import assert_matches_sql, sql_database
 from tests.support.rows import AS_IF_HUGE
-
-
-def lose_the_executor(spark: SparkSession) -> None:
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached_id, True)
+from tests.support.stops import lose_the_executor
 
 
 @pytest.mark.parametrize("query", [feeds.blotter_quarantine, streams.ledger_dead_letters, alerts.alert_cooldown_audit])
