@@ -14,7 +14,8 @@ from squarebook.llm.frames import doc_key
 from squarebook.operators.lookup import narrowed_to
 from squarebook.tuning import checkpointed
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+_WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def scan_licenses(
 def _in_words(texts: DataFrame) -> DataFrame:
     """Each text's ``words``. They come from a generator, so that no later filter is given its own copy of the split."""
     lowered = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    words = F.array_remove(F.split(lowered, _GAP), "")
     return texts.select("doc_key", F.explode_outer(F.array(words)).alias("words"))
 
 

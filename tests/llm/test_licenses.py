@@ -43,6 +43,12 @@ def test_replaced_words_lower_the_score_but_key_phrases_must_stand_in_place():
     assert whole == [1] and 0.5 < altered[0] < 0.9 and others == [[], []]
 
 
+def test_only_the_letters_a_to_z_are_lowered():
+    texts = ["KEEP IT É", "\N{KELVIN SIGN}eep it", "keep İt"]
+    scanned = values(scan_licenses(documents(enumerate(texts)), [Template("own", "[keep it]")]))
+    assert [(n_words, len(notices)) for _, n_words, notices in scanned] == [(3, 1), (2, 0), (2, 0)]
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents([]), [Template("vague", "some words")])
