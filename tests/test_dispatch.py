@@ -6,8 +6,9 @@ from pathlib import Path
 from squarebook.plans.outbox import Outbox
 from squarebook.policy import BACKLOG_ALERT, LIMIT_ALERT, LIVE_LIMIT_ALERT
 from squarebook.queries.alerts import alert_dispatch
+from squarebook.queries.catalogue import sql_for
 from squarebook.queries.period import NOW
-from tests.support.compare import values
+from tests.support.compare import assert_matches_sql, sql_database, values
 from tests.support.rows import at, body, day, deliver, event, message, trade
 from tests.support.stops import stopping_at
 
@@ -32,6 +33,12 @@ def deliver_troubled_desk(inputs: str) -> None:
     )
 
 
+def test_the_notices_of_the_sample_are_those_that_sql_finds(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    notices = alert_dispatch(spark, str(data_dir)).drop("message", "delivered")
+    assert_matches_sql(notices, sql_database(data_dir), sql_for("notice_figures"))
+
+
 def test_three_sources_reach_the_outbox_once_despite_a_stop_and_follow_late_input(spark, inputs, folder):
     deliver_troubled_desk(inputs)
     with stopping_at("alert_outbox", committed=True):
