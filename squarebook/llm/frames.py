@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squarebook.operators.lookup import fits_broadcast
 from squarebook.tuning import checkpointed
 
+MAX_TASKS_SETTING = "spark.squarebook.maxTasks"
+DEFAULT_MAX_TASKS = 1 << 16
+
 _RANGE = "__range"
 
 
@@ -31,6 +34,11 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text_bytes()))).first()[0] or 0
 
 
+def tasks_for(spark: SparkSession, pieces: int) -> int:
+    """A task for each piece of work, up to the number that a shuffle should have. Beyond it, pieces take turns."""
+    return min(pieces, int(spark.conf.get(MAX_TASKS_SETTING, str(DEFAULT_MAX_TASKS))))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store ``rows`` as one side of a join, and broadcast them if they measure small enough.
 

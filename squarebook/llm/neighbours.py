@@ -5,8 +5,9 @@ ranks its rows by footrule distance, and reranks the closest by their exact inne
 guessed: a sample of the queries is answered by brute force first, which shows the depth that the wanted recall takes.
 """
 
+import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squarebook.llm.frames import tasks_for
 from squarebook.llm.permutation_index import InvertedFile, Pivots
+from squarebook.operators.lookup import fits_broadcast
 from squarebook.tuning import checkpointed
 
-_PACKED = "part long, ids binary, vectors binary"
-_POSTINGS = {"offsets": np.int64, "rows": np.int32, "ranks": np.int16}
+_Arrays = Mapping[str, np.ndarray]
+
 _FOUND = "query_id long, vec_id long, score double, depth double"
 
 
@@ -58,11 +61,11 @@ def build_index(
     thinning = len(directions) / n_pivots
     pivots = Pivots(directions, *(min(math.ceil(size * thinning), len(directions)) for size in (posted, probed)))
 
-    def post(matrix: np.ndarray) -> dict[str, np.ndarray]:
+    def post(matrix: np.ndarray) -> _Arrays:
         return vars(InvertedFile.of(matrix, pivots))
 
     n_shards = max(math.ceil(count / shard_rows), 1)
-    return PermutationIndex(pivots, _packed(vectors, n_shards, pivots, post, list(_POSTINGS)), n_shards)
+    return PermutationIndex(pivots, _packed(vectors, n_shards, pivots, post), n_shards)
 
 
 def nearest_neighbours(
@@ -71,7 +74,7 @@ def nearest_neighbours(
     k: int = 20,
     recall: float = 0.98,
     sample_queries: int = 200,
-    block_rows: int = 4096,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each usable query (vec_id, embedding), as (query_id, rank, vec_id, score).
 
@@ -89,38 +92,53 @@ def nearest_neighbours(
 
 def _search(index: PermutationIndex, queries: DataFrame, k: int, depth: float | None, n_blocks: int) -> DataFrame:
     """Rerank the share ``depth`` of each shard. Without one, rerank all, and tell how deep each result lay."""
-    pivots, part, row = index.pivots, F.col("part"), F.struct("*")
-
-    def describe(matrix: np.ndarray) -> dict[str, np.ndarray]:
-        return {"permutations": pivots.nearest(matrix, pivots.probed)}
+    pivots = index.pivots
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    def describe(matrix: np.ndarray) -> _Arrays:
+        permutations = pivots.nearest(matrix, pivots.probed)
+        return {"permutations": permutations.astype(np.min_scalar_type(len(pivots.directions)))}
 
-    blocks = _packed(queries, n_blocks, pivots, describe, ["permutations"])
-    blocks = blocks.select(part.alias("block"), each_of(index.n_shards).alias("shard"), row.alias("queries"))
-    shards = index.shards.select(each_of(n_blocks).alias("block"), part.alias("shard"), row.alias("stored"))
-    visit = ["block", "shard"]
-    tasks = min(4 * n_blocks * index.n_shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    visits = shards.repartition(tasks, *visit).join(blocks.repartition(tasks, *visit).hint("merge"), visit)
+    visits = _visits(index, _packed(queries, n_blocks, pivots, describe), n_blocks)
     found = visits.select("stored", "queries").mapInArrow(partial(_visit, pivots=pivots, k=k, depth=depth), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "depth").filter(F.col("rank") <= k)
 
 
-def _packed(vectors: DataFrame, parts: int, pivots: Pivots, derive: Callable, derived: list[str]) -> DataFrame:
+def _visits(index: PermutationIndex, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Each block of ``queries`` beside each ``stored`` shard. Queries that measure small enough go to the shards."""
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+    blocks = blocks.toDF("block", "queries")
+    shards = index.shards.toDF("shard", "stored").withColumn("block", each_of(n_blocks))
+    if fits_broadcast(blocks):
+        return shards.join(F.broadcast(blocks), "block")
+    visit = F.col("block") * index.n_shards + F.col("shard")
+    tasks = tasks_for(blocks.sparkSession, n_blocks * index.n_shards)
+    blocks = blocks.withColumn("shard", each_of(index.n_shards))
+    shards, blocks = (side.withColumn("visit", visit).repartition(tasks, "visit") for side in (shards, blocks))
+    return shards.join(blocks.hint("merge"), "visit")
+
+
+def _packed(vectors: DataFrame, parts: int, pivots: Pivots, derive: Callable[[np.ndarray], _Arrays]) -> DataFrame:
     """Deal ``vectors`` into ``parts`` by id, and store each as one row of arrays, with those that ``derive`` adds."""
 
     def pack(part: pa.Table) -> pa.Table:
-        part = part.sort_by("vec_id")
+        part, arrays = part.sort_by("vec_id"), io.BytesIO()
         matrix = _matrix(part["embedding"], pivots.directions.shape[1])
-        arrays = {"ids": part["vec_id"].to_numpy(), "vectors": matrix} | derive(matrix)
-        return pa.table({"part": part["part"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
+        precision = np.float32 if pa.types.is_float32(part["embedding"].type.value_type) else np.float64
+        np.savez(arrays, ids=part["vec_id"].to_numpy(), vectors=matrix.astype(precision), **derive(matrix))
+        return pa.table({"part": part["part"][:1], "arrays": [arrays.getvalue()]})
 
     distinct = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    dealt = distinct.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-    schema = ", ".join([_PACKED, *(f"{name} binary" for name in derived)])
-    return checkpointed(dealt.groupBy("part").applyInArrow(pack, schema))
+    dealt = distinct.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+    by_part = dealt.repartitionById(tasks_for(vectors.sparkSession, parts), "part").groupBy("part")
+    return checkpointed(by_part.applyInArrow(pack, "part int, arrays binary"))
+
+
+def _unpacked(arrays: pa.BinaryScalar) -> _Arrays:
+    return dict(np.load(io.BytesIO(arrays.as_py())))
 
 
 def _matrix(embeddings: pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -134,23 +152,21 @@ def _matrix(embeddings: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 def _visit(batches: Iterator[pa.RecordBatch], pivots: Pivots, k: int, depth: float | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for stored, queries in zip(batch["stored"], batch["queries"]):
-            columns = map(np.concatenate, zip(*_answers(stored.as_py(), queries.as_py(), pivots, k, depth)))
+            columns = map(np.concatenate, zip(*_answers(_unpacked(stored), _unpacked(queries), pivots, k, depth)))
             yield pa.record_batch(list(columns), names=["query_id", "vec_id", "score", "depth"])
 
 
-def _answers(stored: dict, queries: dict, pivots: Pivots, k: int, depth: float | None) -> Iterator[tuple]:
+def _answers(stored: _Arrays, queries: _Arrays, pivots: Pivots, k: int, depth: float | None) -> Iterator[tuple]:
     """Each query's best rows in one shard."""
-    ids, query_ids = np.frombuffer(stored["ids"], np.int64), np.frombuffer(queries["ids"], np.int64)
-    vectors = np.frombuffer(stored["vectors"]).reshape(len(ids), -1)
-    postings = InvertedFile(**{name: np.frombuffer(stored[name], kind) for name, kind in _POSTINGS.items()})
-    query_vectors = np.frombuffer(queries["vectors"]).reshape(len(query_ids), -1)
-    permutations = np.frombuffer(queries["permutations"], np.int32).reshape(len(query_ids), -1)
+    ids, vectors = stored["ids"], stored["vectors"].astype(np.float64)
+    postings = InvertedFile(stored["offsets"], stored["rows"], stored["ranks"])
+    query_vectors, permutations = queries["vectors"].astype(np.float64), queries["permutations"].astype(np.intp)
     last = len(ids) - 1 if depth is None else min(max(math.ceil(depth * len(ids)), k), len(ids) - 1)
 
-    for query_id, query, permutation in zip(query_ids, query_vectors, permutations):
+    for query_id, query, permutation in zip(queries["ids"], query_vectors, permutations):
         distances = postings.footrule(permutation, pivots)
         closest = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (ids != query_id))
-        scores = np.einsum("rd,d->r", vectors[closest], query)
+        scores = np.einsum("rd,d->r", vectors.take(closest, axis=0), query)
         order = _largest(scores, k)
         best = closest[order]
         depths = (distances < distances[best, None]).mean(axis=1) if depth is None else np.full(len(best), depth)

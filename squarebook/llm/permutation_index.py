@@ -1,6 +1,7 @@
 """One shard of a permutation index (Amato and Savino, 2008): vectors posted under their nearest pivots."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -42,18 +43,25 @@ class InvertedFile:
         listed = pivots.nearest(vectors, pivots.posted).ravel()
         rows, ranks = np.divmod(np.argsort(listed, kind="stable"), pivots.posted)
         offsets = offsets_of(np.bincount(listed, minlength=len(pivots.directions)))
-        return cls(offsets, rows.astype(np.int32), ranks.astype(np.int16))
+        return cls(offsets, rows.astype(np.min_scalar_type(rows.max())), ranks.astype(np.min_scalar_type(ranks.max())))
 
     def footrule(self, permutation: np.ndarray, pivots: Pivots) -> np.ndarray:
         """Each row's footrule distance from a query's nearest pivots, reading only their postings.
 
         It sums, over the row's pivots, how far the ranks differ. A pivot that the query lacks ranks just past its last.
         """
-        starts, stops = self.offsets[permutation], self.offsets[permutation + 1]
-        postings = list(map(slice, starts.tolist(), stops.tolist()))
-        rows = np.concatenate([self.rows[posting] for posting in postings])
-        ranks = np.concatenate([self.ranks[posting] for posting in postings])
-        query_ranks = np.repeat(np.arange(pivots.probed, dtype=np.int16), stops - starts)
-        saved = pivots.probed - ranks - np.abs(query_ranks - ranks)
+        narrow = np.min_scalar_type(-2 * pivots.posted * pivots.probed)
+        rows, ranks = zip(*(self._postings[pivot] for pivot in permutation.tolist()))
+        lengths = self.offsets[permutation + 1] - self.offsets[permutation]
+        ranks = np.concatenate(ranks).astype(narrow)
+        query_ranks = np.repeat(np.arange(pivots.probed, dtype=narrow), lengths)
         if_none_shared = sum(range(pivots.probed - pivots.posted + 1, pivots.probed + 1))
-        return if_none_shared - np.bincount(rows, saved, len(self.rows) // pivots.posted)
+        distances = np.full(len(self.rows) // pivots.posted, if_none_shared, narrow)
+        np.add.at(distances, np.concatenate(rows), np.abs(query_ranks - ranks) - (pivots.probed - ranks))
+        return distances
+
+    @cached_property
+    def _postings(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each pivot's rows and ranks, cut apart once for all the queries that read them."""
+        cuts = self.offsets[1:-1]
+        return list(zip(np.split(self.rows.astype(np.intp), cuts), np.split(self.ranks, cuts)))

@@ -31,17 +31,18 @@ def recall_of(found: list[tuple], matrix: np.ndarray, query_ids: range, k: int =
     return hits / len(found)
 
 
-def test_the_postings_give_the_footrule_distance():
+@pytest.mark.parametrize("posted, probed", [(4, 9), (1, 64), (8, 8), (48, 144), (300, 300)])
+def test_the_postings_give_the_footrule_distance(posted, probed):
     random = np.random.default_rng(0)
-    pivots, rows = Pivots(random.normal(size=(30, 5)), posted=4, probed=9), random.normal(size=(50, 5))
-    permutation = pivots.nearest(rows[:1], pivots.probed)[0]
-    rank_for_query = dict(zip(permutation, range(9)))
-    lists = np.argsort(-rows @ pivots.directions.T)[:, :4]
-    expected = [sum(abs(rank_for_query.get(pivot, 9) - rank) for rank, pivot in enumerate(own)) for own in lists]
+    pivots, rows = Pivots(random.normal(size=(probed + 21, 5)), posted, probed), random.normal(size=(300, 5))
+    permutation = pivots.nearest(rows[:1], probed)[0]
+    rank_for_query = dict(zip(permutation, range(probed)))
+    lists = np.argsort(-rows @ pivots.directions.T)[:, :posted]
+    expected = [sum(abs(rank_for_query.get(pivot, probed) - rank) for rank, pivot in enumerate(own)) for own in lists]
     assert InvertedFile.of(rows, pivots).footrule(permutation, pivots).tolist() == expected
 
 
-def test_recall_holds_over_shards_with_uneven_lengths_and_a_third_of_copies():
+def test_recall_holds_over_shards_with_uneven_lengths_and_a_third_of_copies(either_size):
     random = np.random.default_rng(0)
     matrix = random.normal(size=(3000, 24)) * random.lognormal(0, 0.3, (3000, 1))
     matrix[::3] = matrix[0]
@@ -51,7 +52,7 @@ def test_recall_holds_over_shards_with_uneven_lengths_and_a_third_of_copies():
     assert recall_of(values(found), matrix, range(0, 3000, 10)) >= 0.9
 
 
-def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id():
+def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(either_size):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [2.0]), (4, [-1.0, 9.0]), (4, [-2.0, 0.0])]
     stored = vectors([*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])])
