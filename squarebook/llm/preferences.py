@@ -22,6 +22,10 @@ class ChatTemplate:
     trained_role: str = "assistant"
     unknown_role: str = "unknown"
 
+    def filled(self, role: Column, text: Column) -> list[Column]:
+        """A turn's role and text without nulls."""
+        return [F.coalesce(role, F.lit(self.unknown_role)).alias("role"), F.coalesce(text, F.lit("")).alias("text")]
+
     def header(self, turn: Column) -> Column:
         """What stands before a turn's text."""
         return F.concat(F.lit(self.before_role), turn.role, F.lit(self.after_role))
@@ -45,23 +49,42 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance, lambda so_far: so_far.spans)
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512
-) -> DataFrame:
-    """Pair two tables of turns (conv_id, turn, role, text) by ``conv_id``, and split each pair where they part.
+def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Split each row (conv_id, chosen, rejected) of two arrays of turns (role, text) where they part, with no shuffle.
+
+    The result has conv_id, shared_turns, prompt, chosen, chosen_loss, rejected and rejected_loss. The prompt is the
+    longest run of opening turns that agree in role and text. Each completion renders its side's other turns, and its
+    loss spans are the characters to train on; everything else, the prompt included, is masked.
+
+    Every row gives one row, whether or not its id is null or repeated. A null role is the template's unknown role and a
+    null text is empty. A side that is null, or ends within the prompt, has an empty completion.
+    """
+
+    def filled(turn: Column) -> Column:
+        return F.struct(*template.filled(turn.role, turn.text))
+
+    sides = [F.coalesce(F.transform(side, filled), F.array()).alias(side) for side in _SIDES]
+    split = pairs.select("conv_id", *sides).withColumn("shared_turns", _agreeing())
+    return split.select("conv_id", *_rendered(template))
 
-    The result has conv_id, part, shared_turns, prompt, chosen, chosen_loss, rejected and rejected_loss. The prompt is
-    the longest run of opening turns that agree in role and text. Each completion renders its side's other turns, and
-    its loss spans are the characters to train on; everything else, the prompt included, is masked.
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512) -> DataFrame:
+    """``format_pairs`` for a log of turns (conv_id, is_chosen, turn, role, text), with ``part`` after ``conv_id``.
 
     A pair is one row, part 0, unless its turn numbers reach ``turns_per_row``. Then each further range of numbers is
-    a row, and the texts of its parts in order make up the whole, so no conversation is too long for a task.
+    a row, and the texts of its parts in order make up the whole, so no conversation is too long for a task. Turns are
+    gathered before the shuffle, so two sides that lie together travel in one row, where what they share compresses.
 
     Repeated rows count once. Turns with the same number are ordered by role and text, and those without one form the
-    last part. A null role is the template's unknown role, a null text is empty, and rows without ``conv_id`` are left
-    out. A side that is missing, or ends within the prompt, has an empty completion.
+    last part. Rows without ``conv_id`` or ``is_chosen`` are left out, and a missing side has an empty completion.
     """
-    turns = _turns(chosen, True, template, turns_per_row).unionByName(_turns(rejected, False, template, turns_per_row))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    turns = turns.dropna(subset=["conv_id", "is_chosen"]).select(
+        "conv_id",
+        F.call_function("div", number, F.lit(turns_per_row)).alias("part"),
+        "is_chosen",
+        F.struct(number.alias("number"), *template.filled(F.col("role"), F.col("text"))).alias("turn"),
+    )
     in_parts = turns.groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_split")).filter("is_split")
     has_parted = F.col("agreeing") < F.greatest(*map(F.size, _SIDES))
     partings = (
@@ -72,24 +95,16 @@ def format_preferences(
     )
     shared = F.when(F.col("part") > F.col("parted_in"), 0).otherwise(F.col("agreeing"))
     pairs = _paired(turns).join(broadcast_if_small(partings), "conv_id", "left").withColumn("shared_turns", shared)
-
-    completions = []
-    for side in _SIDES:
-        own_turns = F.slice(side, F.col("shared_turns") + 1, F.size(side))
-        completions += [template.render(own_turns).alias(side), template.loss_spans(own_turns).alias(f"{side}_loss")]
-    prompt = template.render(F.slice("chosen", 1, F.col("shared_turns")))
-    return pairs.select("conv_id", "part", "shared_turns", prompt.alias("prompt"), *completions)
+    return pairs.select("conv_id", "part", *_rendered(template))
 
 
-def _turns(side: DataFrame, is_chosen: bool, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
-    return side.filter(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.call_function("div", number, F.lit(turns_per_row)).alias("part"),
-        F.lit(is_chosen).alias("is_chosen"),
-        F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
-    )
+def format_preferences(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512
+) -> DataFrame:
+    """``format_turns`` for two tables of turns (conv_id, turn, role, text), one for each side."""
+    columns = ["conv_id", "turn", "role", "text"]
+    turns = chosen.select(*columns, F.lit(True).alias("is_chosen")).union(rejected.select(*columns, F.lit(False)))
+    return format_turns(turns, template, turns_per_row)
 
 
 def _paired(turns: DataFrame) -> DataFrame:
@@ -98,12 +113,25 @@ def _paired(turns: DataFrame) -> DataFrame:
     def side(is_wanted: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(is_wanted, F.col("turn"))))
 
-    def agree(one: Column, other: Column) -> Column:
-        return one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text)
-
-    first_difference = F.array_position(F.array_append(F.zip_with(*_SIDES, agree), False), False)
     return (
         turns.groupBy("conv_id", "part")
         .agg(side(F.col("is_chosen")).alias("chosen"), side(~F.col("is_chosen")).alias("rejected"))
-        .withColumn("agreeing", (first_difference - 1).cast("int"))
+        .withColumn("agreeing", _agreeing())
     )
+
+
+def _agreeing() -> Column:
+    def agree(one: Column, other: Column) -> Column:
+        return one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text)
+
+    first_difference = F.array_position(F.array_append(F.zip_with(*_SIDES, agree), False), False)
+    return (first_difference - 1).cast("int")
+
+
+def _rendered(template: ChatTemplate) -> list[Column]:
+    shared = F.col("shared_turns")
+    columns = [shared, template.render(F.slice("chosen", 1, shared)).alias("prompt")]
+    for side in _SIDES:
+        own_turns = F.slice(side, shared + 1, F.size(side))
+        columns += [template.render(own_turns).alias(side), template.loss_spans(own_turns).alias(f"{side}_loss")]
+    return columns

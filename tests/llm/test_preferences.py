@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from squarebook.llm.preferences import ChatTemplate, format_preferences
+from squarebook.llm.preferences import ChatTemplate, format_pairs, format_preferences, format_turns
 from tests.llm.corpus import table
 from tests.support.compare import values
 
@@ -46,6 +46,33 @@ def test_odd_rows_have_their_stated_results():
     assert format_preferences(turns([]), turns([])).isEmpty()
 
 
+def test_a_log_of_both_sides_leaves_out_turns_of_neither():
+    log = turns([(1, 0, "user", "both"), (1, 1, "assistant", "good"), (1, 1, "assistant", "bad"), (2, 0, "user", "?")])
+    sides = "map('both', array(true, false), 'good', array(true), 'bad', array(false))[text]"
+    pairs = format_turns(log.withColumn("is_chosen", F.explode_outer(F.expr(sides))), BRIEF)
+    assert values(pairs, "prompt", "chosen", "rejected") == [("<user>both$|", "<assistant>good$|", "<assistant>bad$|")]
+
+
+def test_rows_that_hold_both_sides_are_formatted_without_a_shuffle():
+    asked, side = ("user", "q"), "array<struct<role string, text string>>"
+    rows = [
+        (None, None, None),
+        (1, [asked, ("assistant", "yes"), asked], [asked, ("assistant", "no"), asked]),
+        *[(2, [None, asked], [(None, "")])] * 2,
+        (3, [], [("user", "x" * 300_000)]),
+    ]
+    given = table(f"conv_id long, chosen {side}, rejected {side}", rows).withColumn("shared_turns", F.lit("mine"))
+    pairs = format_pairs(given, BRIEF)
+    assert values(pairs) == [
+        (None, 0, "", "", [], "", []),
+        (1, 1, "<user>q$|", "<assistant>yes$|<user>q$|", [(11, 15)], "<assistant>no$|<user>q$|", [(11, 14)]),
+        *[(2, 1, "<unknown>$|", "<user>q$|", [], "", [])] * 2,
+        (3, 0, "", "", [], f"<user>{'x' * 300_000}$|", []),
+    ]
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert format_pairs(given.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("turns_per_row", [3, 512])
 def test_the_parts_of_a_pair_make_up_what_a_plain_comparison_gives(either_size, turns_per_row):
     random = Random(0)
