@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from squarebook.llm.frames import corpus_bytes, doc_id, text_bytes
+from squarebook.llm.frames import corpus_bytes, doc_id, tasks_for, text_bytes
 from squarebook.llm.words import BETWEEN_BLANKS, Words, text_chunks
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
@@ -100,10 +100,10 @@ def _marks(blocks: DataFrame, comparison: _Comparison) -> DataFrame:
         matched = places[comparison.matches(_groups(keys), places["doc_id"])]
         return pa.concat_tables([bucket.filter(bucket["keys"].is_null()), _by_document(matched, comparison.buckets)])
 
-    def task_per_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(comparison.buckets, "bucket").groupBy("bucket")
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks_for(rows.sparkSession, comparison.buckets), "bucket").groupBy("bucket")
 
-    return task_per_bucket(task_per_bucket(blocks).applyInArrow(match, _BLOCKS)).applyInArrow(_bitmaps, _MARKS)
+    return by_bucket(by_bucket(blocks).applyInArrow(match, _BLOCKS)).applyInArrow(_bitmaps, _MARKS)
 
 
 def _anchor(

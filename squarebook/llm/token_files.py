@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.llm.dac import Codes, encode
-from squarebook.llm.frames import corpus_bytes, doc_id, text_bytes, with_totals_before
+from squarebook.llm.frames import corpus_bytes, doc_id, tasks_for, text_bytes, with_totals_before
 from squarebook.llm.tokenizing import Encoder
 from squarebook.llm.words import offsets_of, text_chunks
 from squarebook.session import session_settings
@@ -67,7 +67,8 @@ def write_tokens(
     settings = [F.lit(tokenizer.name).alias("tokenizer"), F.lit(end_id).alias("end_id")]
     spark.range(1, numPartitions=1).select(settings).write.parquet(f"{folder}/settings")
 
-    tasks = max(spark.sparkContext.defaultParallelism, -(-corpus_bytes(docs) // _TEXT_BYTES_PER_TASK))
+    pieces = max(spark.sparkContext.defaultParallelism, -(-corpus_bytes(docs) // _TEXT_BYTES_PER_TASK))
+    tasks = tasks_for(spark, pieces)
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = docs.select(doc_id(), text_bytes()).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     write = partial(
