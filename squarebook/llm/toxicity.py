@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from squarebook.llm.adam import Adam
 from squarebook.llm.folding import folded_words
-from squarebook.llm.frames import broadcast_if_small, doc_id, text_bytes
+from squarebook.llm.frames import doc_id, text_bytes
 from squarebook.llm.words import text_chunks
+from squarebook.operators.lookup import fits_broadcast, narrowed_to
 from squarebook.tuning import checkpointed
 
 THRESHOLD = 0.3
@@ -119,9 +120,9 @@ def learn_lexicon(
     returned.
     """
     is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy(doc_id()).agg(is_toxic)
+    verdicts = checkpointed(labels.dropna(subset=["doc_id", "toxic"]).groupBy(doc_id()).agg(is_toxic))
     texts = docs.select(doc_id(), text_bytes())
-    telling = _telling_terms(texts.join(broadcast_if_small(verdicts), "doc_id"), min_support, min_lift, max_terms)
+    telling = _telling_terms(_labelled(texts, verdicts), min_support, min_lift, max_terms)
     candidates = replace(start, weights=dict.fromkeys(telling, 0.0) | dict(start.weights))
 
     drawn = F.xxhash64("doc_id")
@@ -143,6 +144,13 @@ def _score(lexicon: Lexicon) -> Column:
     return toxicity(text_bytes())
 
 
+def _labelled(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The texts with their verdicts. If those are too many to broadcast, a Bloom filter thins the shuffle."""
+    if fits_broadcast(verdicts):
+        return texts.join(F.broadcast(verdicts), "doc_id")
+    return narrowed_to(texts, verdicts.select("doc_id")).join(verdicts.hint("merge"), "doc_id")
+
+
 def _telling_terms(labelled: DataFrame, min_support: int, min_lift: float, max_terms: int) -> list[str]:
     """The words and stems that are most surprisingly frequent in toxic documents."""
     word, everything = F.col("word"), F.lit("*")

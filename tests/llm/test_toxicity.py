@@ -56,7 +56,7 @@ def test_without_both_kinds_of_example_nothing_is_learnt(rows, labels):
     assert learn_lexicon(documents(rows), table(LABELS, labels)) == ENGLISH_INSULTS
 
 
-def test_a_stem_is_learnt_although_a_third_of_the_rows_are_copies_of_one_toxic_text():
+def test_a_stem_is_learnt_although_a_third_of_the_rows_are_copies_of_one_toxic_text(either_size):
     random = Random(0)
 
     def text(*insults: str) -> str:
