@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,23 +38,41 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Use it ahead of a step that is right either way, to spare that step the shuffle of a whole table. What is broadcast
     is a Bloom filter of at most a million 64-bit cells. Five million wanted keys let about 1% of the others through.
     """
-    key = F.xxhash64(*wanted.columns)
+    return rows.join(*_bloom_filter(wanted), "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Exactly the ``rows`` that do not match ``unwanted`` in its columns, which have the same types.
+
+    Only the rows that pass the filter of :func:`narrowed_to` are shuffled, at the price of reading ``rows`` twice.
+    """
+    cells, may_match = _bloom_filter(unwanted)
+    cleared = rows.join(cells, may_match, "left_semi").join(unwanted, unwanted.columns, "left_anti")
+    return rows.join(cells, may_match, "left_anti").unionByName(cleared)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size of the largest side that is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to broadcast. Only their columns of varying length have to be read."""
+    row_bytes = sum(F.coalesce(_varying_bytes(field), F.lit(0)).cast("long") + _FIELD_BYTES for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+
+
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The broadcast cells of a filter for ``keys``, and the condition on which a row that may have one joins them."""
+    key = F.xxhash64(*keys.columns)
     cell = F.pmod(key, _FILTER_CELLS)
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(63).cast("int"))
         for shift in (32, 40, 48)
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (cell == F.col("_cell")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(cells), may_match, "left_semi")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to broadcast. Only their columns of varying length have to be read."""
-    allowed = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(F.coalesce(_varying_bytes(field), F.lit(0)).cast("long") + _FIELD_BYTES for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= allowed
+    cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(cells), (cell == F.col("_cell")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
 
 
 def _varying_bytes(field: T.StructField) -> Column:

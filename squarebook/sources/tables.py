@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from squarebook.operators.lookup import narrowed_to
+from squarebook.operators.lookup import broadcast_bytes, narrowed_to, without_keys
 from squarebook.operators.ranking import latest
 from squarebook.sources.folder import Folder
 from squarebook.sources.layouts import FLAT, Layout
@@ -200,7 +200,7 @@ class KeyedTable(Table):
         self.key = list(key)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current row of every key. While the changes are few, the base is not shuffled."""
+        """The current row of every key. Of the base, at most the rows that may have changed are shuffled."""
         last = self.last()
         if last is None or len(last.live) == 1:
             return _visible(super().read(where))
@@ -210,7 +210,11 @@ class KeyedTable(Table):
         if len(later) > 1:
             revisions = changes.groupBy(self.key).agg(F.max("_revision").alias("_revision"))
             newest = newest.join(revisions, [*self.key, "_revision"], "left_semi")
-        return base.join(changes, self.key, "left_anti").select(base.columns).unionByName(_visible(newest))
+        if sum(last.live[folder] for folder in later) > broadcast_bytes(self.spark):
+            unchanged = without_keys(base, changes.select(self.key))
+        else:
+            unchanged = base.join(changes, self.key, "left_anti").select(base.columns)
+        return unchanged.unionByName(_visible(newest))
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """At least the current rows that match ``wanted``, which has the leading key columns; possibly a few more.

@@ -3,12 +3,14 @@
 import sys
 
 from squarebook.operators.lookup import BROADCAST_BYTES_SETTING
+from squarebook.plans.position_book import PositionBook
 from squarebook.queries.catalogue import all_queries
 from squarebook.queries.desk import Desk
 from squarebook.session import CHECKPOINT_SETTING, build_session, session_settings
 
 ON_THE_WHOLE_BLOTTER = ["nop_model_run", "nop_close_from_files", "alert_run", "late_arrival_risk", "nop_restatement"]
 ON_A_SECOND_BATCH = ["nop_micro_batch", "blotter_delta_stream", "confirmed_trades_retracting_merge"]
+READING_CHANGED_TRADES = "reading_changed_trades"
 
 
 def run(data_dir: str, scratch: str) -> None:
@@ -44,6 +46,8 @@ def run(data_dir: str, scratch: str) -> None:
     with session_settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for name in ON_A_SECOND_BATCH:
             measured(name, inputs, folder)
+        spark.sparkContext.setLocalProperty("measured", READING_CHANGED_TRADES)
+        PositionBook(spark, folder).trades.read().collect()
     spark.stop()
 
 

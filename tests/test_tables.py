@@ -71,7 +71,7 @@ def test_files_that_a_table_did_not_write_are_left_alone(spark, folder):
     assert note.read_text() == "keep"
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, folder):
+def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark, folder, either_size):
     random, expected = Random(0), {}
     for _ in range(6):
         changes = {key: random.choice([None, random.randrange(100)]) for key in random.sample(range(8), 5)}
