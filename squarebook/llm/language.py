@@ -44,20 +44,14 @@ def learn_languages(
     sizes = broadcast_if_small(labelled.groupBy("lang").agg(F.count("*").alias("rows")))
     windows_per_row = sample_windows / max(sizes.count(), 1) / F.col("rows")
     chance = F.pmod("seed", 1 << 53) / (1 << 53)
-    length = F.octet_length("text")
-    draws = F.least(F.floor(windows_per_row + chance), F.ceil(length / window * 2))
-
-    def excerpt(draw: Column) -> Column:
-        drawn = F.xxhash64("seed", draw)
-        start = F.pmod(drawn, F.greatest(length - window + 1, F.lit(1))).cast("int") + 1
-        return F.struct(F.col("text").substr(start, F.lit(window)).alias("excerpt"), drawn.alias("drawn"))
-
+    draws = F.least(F.floor(windows_per_row + chance), F.ceil(F.octet_length("text") / window * 2))
+    drawn = F.transform(F.sequence(F.lit(1), draws), lambda draw: F.xxhash64("seed", draw))
     excerpts = (
         labelled.withColumn("seed", F.xxhash64("text"))
         .join(sizes, "lang")
         .filter((draws > 0) & _has_letter())
-        .select("lang", "seed", text_bytes(), F.sequence(F.lit(1), draws).alias("draws"))
-        .select("lang", F.inline(F.transform("draws", excerpt)))
+        .select("lang", text_bytes(), drawn.alias("drawn"))
+        .mapInArrow(partial(_excerpts, window=window), "lang string, excerpt binary, drawn long")
     )
     sample = excerpts.distinct().orderBy("drawn", "lang").limit(sample_windows).toArrow()
     if not sample.num_rows:
@@ -85,6 +79,16 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _excerpts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The window that each ``drawn`` number picks. Spark's own substring would copy the whole text for every one."""
+    for chunk in text_chunks(batches):
+        texts, drawn = chunk["text"].to_pylist(), chunk["drawn"].flatten()
+        rows = chunk["drawn"].value_parent_indices().to_numpy()
+        starts = drawn.to_numpy() % np.array([max(len(text) - window + 1, 1) for text in texts])[rows]
+        excerpts = pa.array([texts[row][start : start + window] for row, start in zip(rows, starts)], pa.binary())
+        yield pa.record_batch({"lang": chunk["lang"].take(rows), "excerpt": excerpts, "drawn": drawn})
+
+
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     names = pa.array([*model.languages, UNDETERMINED])
     overlap = max(map(len, model.network.kernels)) - 1
