@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squarebook.llm.frames import broadcast_if_small, doc_key, text_bytes
+from squarebook.llm.frames import broadcast_if_small, doc_key, dropping, text_bytes
 from squarebook.llm.shingles import ShingleFilter, shingle_hashes, word_hashes
 from squarebook.llm.words import LOWER_ALPHANUMERIC, Words, ranges, text_chunks
 from squarebook.tuning import checkpointed
@@ -54,8 +54,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds no hit."""
     _, occurrences = _search(docs, benchmark, window, shingle, containment)
-    leaks = broadcast_if_small(occurrences.select("doc_key").distinct())
-    return docs.select(doc_key(), F.struct("*").alias("row")).join(leaks, "doc_key", "left_anti").select("row.*")
+    return dropping(docs, doc_key(), checkpointed(occurrences.select("doc_key").distinct()))
 
 
 def _search(

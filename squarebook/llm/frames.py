@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squarebook.operators.lookup import fits_broadcast
+from squarebook.operators.lookup import fits_broadcast, without_keys
 from squarebook.tuning import checkpointed
 
 MAX_TASKS_SETTING = "spark.squarebook.maxTasks"
@@ -48,6 +48,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
+def dropping(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``unwanted``, which is read twice and so should be stored.
+
+    No text is shuffled if those keys measure small enough to broadcast, and else only what a Bloom filter suspects.
+    """
+    rows = docs.select(key, F.struct("*").alias("row"))
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), unwanted.columns, "left_anti").select("row.*")
+    return without_keys(rows, unwanted).select("row.*")
+
+
 def with_totals_before(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each of ``amounts``, its sum over all earlier rows in ``order``, which must have no ties.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squarebook.llm.components import LINKS, connected_components, star_links
-from squarebook.llm.frames import doc_id, text_bytes
+from squarebook.llm.frames import broadcast_if_small, doc_id, dropping, text_bytes
 from squarebook.llm.words import LOWER_BETWEEN_BLANKS, Words, ranges, text_chunks
 from squarebook.tuning import checkpointed, fully_partitioned
 
@@ -49,10 +49,17 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with only the smallest id of each component. Repeated rows stay once; rows without an id all stay."""
-    classes = near_duplicates(docs, shingle_words, radius)
-    heads = classes.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.filter(F.col("doc_id").isNull()).unionByName(kept)
+    is_head = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_head")
+    affected = checkpointed(
+        near_duplicates(docs, shingle_words, radius)
+        .dropna(subset="doc_id")
+        .groupBy("doc_id")
+        .agg(is_head, (F.count("*") > 1).alias("is_repeated"))
+        .filter(~F.col("is_head") | F.col("is_repeated"))
+    )
+    repeated_heads = broadcast_if_small(affected.filter("is_head").select("doc_id"))
+    once = docs.join(repeated_heads, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return dropping(docs, doc_id(), affected.select("doc_id")).unionByName(once)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -45,7 +45,7 @@ def test_the_join_finds_what_sliding_every_window_does(either_size, containment)
     assert values(found, "doc_id", "n_words", "n_hit", "item_ids") == in_order(expected)
 
 
-def test_only_the_leaked_rows_go_and_no_window_spans_two_documents():
+def test_only_the_leaked_rows_go_and_no_window_spans_two_documents(either_size):
     clean = [*odd_rows(), (1, "the secret"), (2, "answer is here")]
     leaked = [(None, "The SECRET answer!"), (998, "z " * 50_000 + "the secret answer")]
     kept = drop_contaminated(documents(clean + leaked), table(ITEMS, [(1, "the secret answer")]))

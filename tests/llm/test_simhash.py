@@ -69,7 +69,7 @@ def test_long_chains_and_large_stars_are_joined_across_partitions(spark):
         assert values(connected_components(table(LINKS, links))) == sorted(plain_components(links).items())
 
 
-def test_odd_rows_have_their_stated_classes():
+def test_odd_rows_have_their_stated_classes(either_size):
     docs = documents(odd_rows())
     classes = values(near_duplicates(docs), "doc_id", "component_id")
     assert [pair for pair in classes if pair[0] != pair[1]] == [(1001, 1000), (1002, 1000)]
