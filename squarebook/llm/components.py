@@ -17,9 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Those smallest nodes get no row. Two steps alternate: each partition contracts its links to stars, then every link
     jumps to its parent's parent. Links are dealt by their larger end, so the centre of a large star is no hot key.
+    Every partition may report the same link between two centres, so repeats are combined before that.
     """
     while True:
-        stars = checkpointed(links.repartition(F.greatest("node", "parent")).mapInArrow(_contract, LINKS))
+        dealt = links.distinct().repartition(F.greatest("node", "parent"))
+        stars = checkpointed(dealt.mapInArrow(_contract, LINKS))
         unsettled = checkpointed(_unsettled(stars))
         if unsettled.isEmpty():
             return stars
