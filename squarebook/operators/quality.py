@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squarebook.functions.money import or_zero
+from squarebook.operators.lookup import narrowed_to
 
 
 @dataclass(frozen=True)
@@ -49,17 +50,25 @@ class DataQualityError(RuntimeError):
     """A check that had to pass did not."""
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
+def run_checks(
+    models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]], changed: DataFrame | None = None
+) -> DataFrame:
     """One row per declared check with its number of ``failures``. A failing check does not affect the others.
 
     A model is read once for all its row-level checks and its first uniqueness check, and once for each further one.
+
+    ``changed`` lists the keys that were written since the models last passed. Only those can have gained a duplicate,
+    so only their rows, old and new, are shuffled to check uniqueness. Row-level checks always see every row.
     """
     results = []
     for model, declared in checks.items():
         per_row = [check for check in declared if not isinstance(check, Unique)]
-        first, *further = [check for check in declared if isinstance(check, Unique)] or [None]
+        uniques = [check for check in declared if isinstance(check, Unique)]
+        narrow = [unique for unique in uniques if changed is not None and changed.columns == [unique.column]]
+        first, *further = [unique for unique in uniques if unique not in narrow] or [None]
         results.append(_tally(model, models[model], per_row, first))
         results += [_tally(model, models[model], [], unique) for unique in further]
+        results += [_tally(model, narrowed_to(models[model], changed), [], unique) for unique in narrow]
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from squarebook.operators.close_history import HISTORY_KEY, close_history
 from squarebook.operators.feeds import BLOTTER_FEED, LINE_KEY, SNAPSHOT_FEED
 from squarebook.plans.alerting import AlertDesk
-from squarebook.plans.deliveries import delivered_trades_table, first_difference, merge_deliveries, per_delivery
+from squarebook.plans.deliveries import (
+    deduplicated_trades_table,
+    delivered_trades_table,
+    first_difference,
+    keep_deduplicated,
+    merge_deliveries,
+    per_delivery,
+)
 from squarebook.plans.loading import FeedTables, load_snapshot, load_trades
 from squarebook.plans.models import QualityReport, build_models, check_models
 from squarebook.plans.publishing import read_published
@@ -41,7 +48,8 @@ def close_new_deliveries(blotter_lines: DataFrame, snapshot_lines: DataFrame, fo
 
     The tables are published as of the last date, and the :func:`history_table` gets what every date's close stated.
     A date that gains files after its close is closed again, as are all after it. The history is written last and
-    notes what it covers, so the next call finishes one that stopped.
+    notes what it covers, so the next call finishes one that stopped. Only the trades that these dates touch are
+    shuffled, for the merge and for the checks alike.
     """
     spark = blotter_lines.sparkSession
     trades, history = delivered_trades_table(spark, folder), history_table(spark, folder)
@@ -57,11 +65,14 @@ def close_new_deliveries(blotter_lines: DataFrame, snapshot_lines: DataFrame, fo
         return None
 
     runs = sorted(day for day in map(date.fromisoformat, present) if day >= first_open)
-    versions = merge_deliveries(trades, blotter, report_from=first_open or date.max)
-    models = build_models(blotter, snapshot, folder, LINE_KEY, merged_trades=trades.read())
-    close = Close(models, check_models(models, folder))
+    deduplicated = deduplicated_trades_table(spark, folder)
+    is_increment = deduplicated.exists()
+    versions = merge_deliveries(trades, blotter, report_from=(first_open or date.max) if is_increment else date.min)
+    keep_deduplicated(deduplicated, versions)
+    models = build_models(blotter, snapshot, folder, LINE_KEY, trades.read(), deduplicated.read())
+    close = Close(models, check_models(models, folder, versions.select("trade_ref") if is_increment else None))
     covered = {"records": present, "positions": Table(spark, f"{folder}/computed_nop").last().number}
-    history.upsert(close_history(trades.read(), versions, snapshot_records, runs), notes=covered)
+    history.upsert(close_history(trades.read(), versions.where("was_merged"), snapshot_records, runs), notes=covered)
     return close
 
 

@@ -29,6 +29,11 @@ def delivered_trades_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/merged_deliveries", ["trade_ref"], BY_TRADE_DATE)
 
 
+def deduplicated_trades_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table of each trade's latest delivered version that :func:`keep_deduplicated` maintains."""
+    return KeyedTable(spark, f"{folder}/deduplicated_deliveries", ["trade_ref"])
+
+
 def per_delivery(rows: DataFrame, aggregate: Column) -> dict[str, object]:
     """``aggregate`` for each delivery date, by its ISO text. The calendar bounds their number."""
     return dict(rows.groupBy(F.col("delivered_on").cast("string")).agg(aggregate).collect())
@@ -47,8 +52,8 @@ def merge_deliveries(
     Each write notes how many records every date had and the newest that it merged. The work starts at the earliest
     date that has gained files, so these count as if they had been there in time, whatever was merged since.
 
-    Returns every version that was ever merged, with its ``delivered_on``, of at least the trades that have a record
-    from that date or from ``report_from`` on.
+    Returns every version that was ever its trade's latest, with its ``delivered_on`` and whether it ``was_merged``, of
+    at least the trades that have a record from that date or from ``report_from`` on.
     """
     counts, noted = per_delivery(records, F.count("*")), table.notes()
     unmerged_from = first_difference(noted.get("records", {}), counts)
@@ -65,7 +70,16 @@ def merge_deliveries(
         # A file that came late can undo a merge: it may move a later date's horizon, or outdate that date's record.
         outcome = latest(judged, ["trade_ref"], ["_in_time", "delivered_on"]).select(*CONFIRMED_COLUMNS, "_in_time")
         table.upsert(outcome, notes={"records": counts, "newest": newest}, delete_if=~F.col("_in_time"))
-    return judged.where("_in_time").drop("_in_time")
+    return judged.withColumnRenamed("_in_time", "was_merged")
+
+
+def keep_deduplicated(table: KeyedTable, versions: DataFrame) -> None:
+    """Store the last of the ``versions`` that :func:`merge_deliveries` returns; one without a status removes its trade.
+
+    No lookback applies, so the table equals a deduplication of all loaded records.
+    """
+    current = latest(versions, ["trade_ref"], ["delivered_on"]).select(CONFIRMED_COLUMNS)
+    table.upsert(current, delete_if=F.col("status").isNull())
 
 
 def _takeovers(records: DataFrame) -> DataFrame:

@@ -106,17 +106,19 @@ def build_models(
     folder: str,
     tie_break: Sequence[str] = (),
     merged_trades: DataFrame | None = None,
+    deduplicated_trades: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the models that are tables under ``folder``, and make each of the ten a temporary view of its name.
 
     Given ``merged_trades`` that a merge keeps current, the confirmed trades are not built again from the blotter.
+    Given ``deduplicated_trades`` too, with the same columns, the blotter is not shuffled at all.
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         if name == "deduped_trades":
             # The view has all columns. Later models, checks and control figures share one pass over those they need.
             rows.createOrReplaceTempView(name)
-            return checkpointed(rows.select(CONFIRMED_COLUMNS))
+            return checkpointed(rows.select(CONFIRMED_COLUMNS)) if deduplicated_trades is None else deduplicated_trades
         if name == "confirmed_trades" and merged_trades is not None:
             rows = merged_trades
         elif name in PUBLISHERS:
@@ -127,9 +129,9 @@ def build_models(
     return define_models(blotter, snapshot, tie_break, store)
 
 
-def check_models(models: Mapping[str, DataFrame], folder: str) -> QualityReport:
-    """Run all declared checks and store their results. The caller decides what a failure means."""
-    results = publishing.publish("quality_results", run_checks(models, MODEL_CHECKS), folder)
+def check_models(models: Mapping[str, DataFrame], folder: str, changed: DataFrame | None = None) -> QualityReport:
+    """Run all declared checks as :func:`run_checks` does, and store their results. The caller judges a failure."""
+    results = publishing.publish("quality_results", run_checks(models, MODEL_CHECKS, changed), folder)
     report = QualityReport(results, failed_checks(results))
     for description in report.failed:
         logger.warning("data quality: %s", description)

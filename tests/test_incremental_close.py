@@ -1,7 +1,9 @@
+from squarebook.operators.quality import NotNull, Unique, run_checks
+from squarebook.plans.deliveries import deduplicated_trades_table
 from squarebook.plans.publishing import read_published
 from squarebook.queries.feeds import nop_close_incremental
 from squarebook.sources.tables import Table
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, values
 from tests.support.rows import BLOTTER_HEADER, SNAPSHOT_HEADER, csv_file, deliver, on, trade_line
 from tests.support.stops import stopping_at
 
@@ -30,3 +32,39 @@ def test_each_close_keeps_what_it_stated_and_counts_what_it_restated(spark, inpu
     assert values(read_published(spark, folder, "nop_reconciliation"), "divergence_usd") == [30, 30]
     for name, partition in (("merged_deliveries", "/trade_month="), ("raw_trade_blotter", "/ingested_on=")):
         assert all(partition in file for file in Table(spark, f"{folder}/{name}").read().inputFiles())
+
+
+def test_the_checks_follow_each_trades_latest_version_as_a_fresh_start_does(spark, inputs, folder):
+    unknown = [trade_line(trade_ref=ref, status="odd") for ref in ("untouched", "mended", "blanked", "outdated")]
+    deliver(
+        inputs,
+        blotter_csv_lines=csv_file("2025-03-04/b/trades", BLOTTER_HEADER, trade_line(), *unknown),
+        snapshot_csv_lines=csv_file("2025-03-04/b/days", SNAPSHOT_HEADER, "2025-03-03,AAA,true,0,100,0,100,1"),
+    )
+    nop_close_incremental(spark, inputs, folder)
+
+    later = [
+        trade_line(trade_ref="mended", status="pending", ingested_at="2025-03-05 10:00:00"),
+        trade_line(trade_ref="blanked", status="", ingested_at="2025-03-05 10:00:00"),
+        trade_line(trade_ref="outdated", ingested_at="2025-03-01 10:00:00"),
+        trade_line(trade_ref="beyond the lookback", ingested_at="2025-01-01 10:00:00"),
+    ]
+    deliver(inputs, blotter_csv_lines=csv_file("2025-03-05/b/trades", BLOTTER_HEADER, *later))
+    with stopping_at("deduplicated_deliveries"):
+        nop_close_incremental(spark, inputs, folder)
+    assert_same_rows(nop_close_incremental(spark, inputs, folder), nop_close_incremental(spark, inputs, f"{folder}2"))
+    assert_same_rows(*(read_published(spark, each, "quality_results") for each in (folder, f"{folder}2")))
+    assert values(deduplicated_trades_table(spark, folder).read(), "trade_ref", "status") == [
+        ("T1", "confirmed"),
+        ("beyond the lookback", "confirmed"),
+        ("mended", "pending"),
+        ("outdated", "odd"),
+        ("untouched", "odd"),
+    ]
+
+
+def test_a_changed_key_is_checked_against_the_old_rows_and_row_checks_see_them_all(spark):
+    rows = spark.sql("VALUES ('old', NULL), ('changed', 1), ('changed', 2) AS rows(key, amount)")
+    changed = spark.sql("SELECT 'changed' AS key")
+    results = run_checks({"rows": rows}, {"rows": [Unique("key"), NotNull("amount")]}, changed)
+    assert values(results, "test", "failures") == [("not_null", 1), ("unique", 1)]
