@@ -3,6 +3,9 @@
 Every window of a benchmark item is a set of shingles, each at its offset. A passage that holds enough of them must hold
 one of the window's rarest few, its prefix. So only prefix shingles are joined with the corpus. Bounds on length and
 position discard windows that cannot fit, and the words themselves decide the rest. The search shuffles no whole text.
+
+A window is searched for once, however many items share it, as they do an instruction that opens every question. Its
+items are looked up only for verified hits, and as one list, so documents and items are never expanded into pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,10 +41,13 @@ def find_contamination(
     none and never match. Repeated items count once, and one without an id hits but is not listed. Each row is judged
     by its own text, whether or not its id is null or repeated.
     """
-    probed, occurrences = _search(docs, benchmark, window, shingle, containment)
-    found = occurrences.groupBy("doc_key").agg(
+    shingles = _benchmark_shingles(benchmark, window, shingle)
+    probed, occurrences = _search(docs, shingles, window, containment)
+    owners = shingles.filter(F.col("offset") == 0).groupBy("wording").agg(F.collect_list("item_id").alias("items"))
+    attributed = occurrences.join(broadcast_if_small(owners.withColumn("items", F.sort_array("items"))), "wording")
+    found = attributed.groupBy("doc_key").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("hits"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
     )
     hits, item_ids = F.coalesce("hits", F.array()), F.coalesce("item_ids", F.array())
     return probed.join(found, "doc_key", "left").select(
@@ -53,24 +59,28 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 3, containment: float = 1.0
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds no hit."""
-    _, occurrences = _search(docs, benchmark, window, shingle, containment)
+    _, occurrences = _search(docs, _benchmark_shingles(benchmark, window, shingle), window, containment)
     return dropping(docs, doc_key(), checkpointed(occurrences.select("doc_key").distinct()))
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, window: int, shingle: int, containment: float
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's key and number of words, and the verified occurrences (doc_key, item_id, start, stop)."""
-    if not 0 < containment <= 1 or not 0 < shingle <= window:
-        raise ValueError("containment must be in (0, 1], and a shingle must fit into a window")
+def _benchmark_shingles(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
+    """The shingles of each item's distinct windows."""
+    if not 0 < shingle <= window:
+        raise ValueError("a shingle must fit into a window")
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     cut = partial(_window_shingles, window=window, shingle=shingle)
-    shingles = checkpointed(items.mapInArrow(cut, _WINDOW_SHINGLES).distinct())
+    return checkpointed(items.mapInArrow(cut, _WINDOW_SHINGLES).distinct())
+
+
+def _search(docs: DataFrame, shingles: DataFrame, window: int, containment: float) -> tuple[DataFrame, DataFrame]:
+    """Every row's key and number of words, and the verified occurrences (doc_key, wording, start, stop)."""
+    if not 0 < containment <= 1:
+        raise ValueError("containment must be in (0, 1]")
     sizes = [row.size for row in shingles.select("size").distinct().collect()]
 
     count = partial(_count, wanted=ShingleFilter.of(shingles), sizes=sizes)
     counts = docs.select(text_bytes()).mapInArrow(count, "shingle long, seen long")
-    prefixes = broadcast_if_small(_prefixes(shingles, counts, containment))
+    prefixes = broadcast_if_small(_prefixes(shingles.drop("item_id").distinct(), counts, containment))
 
     probe = partial(_probe, wanted=ShingleFilter.of(prefixes), sizes=sizes, window=window)
     probed = checkpointed(docs.select(doc_key(), text_bytes()).mapInArrow(probe, _PROBED))
@@ -83,12 +93,12 @@ def _prefixes(shingles: DataFrame, counts: DataFrame, containment: float) -> Dat
     length = F.size(_split("wording"))
     total = length - F.col("size") + 1
     needed = F.greatest(F.ceil(F.round(total * containment, 9)), F.lit(1))
-    rarest_first = Window.partitionBy("item_id", "wording").orderBy(F.asc_nulls_first("seen"), "shingle", "offset")
+    rarest_first = Window.partitionBy("wording").orderBy(F.asc_nulls_first("seen"), "shingle", "offset")
     return (
         shingles.join(counts.groupBy("shingle").agg(F.sum("seen").alias("seen")), "shingle", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .filter(F.col("rank") <= total - needed + 1)
-        .select("shingle", "offset", "size", "item_id", "wording", length.alias("length"), needed.alias("needed"))
+        .select("shingle", "offset", "size", "wording", length.alias("length"), needed.alias("needed"))
     )
 
 
@@ -106,7 +116,7 @@ def _verified(candidates: DataFrame) -> DataFrame:
         candidates.filter(fits)
         .select("*", split_once)
         .filter(F.size(shared) >= F.col("needed"))
-        .select("doc_key", "item_id", start.alias("start"), (start + length).alias("stop"))
+        .select("doc_key", "wording", start.alias("start"), (start + length).alias("stop"))
     )
 
 

@@ -52,6 +52,16 @@ def test_only_the_leaked_rows_go_and_no_window_spans_two_documents(either_size):
     assert_same_rows(kept, documents(clean))
 
 
+def test_an_instruction_that_opens_every_item_names_them_all(either_size):
+    instruction = "read the question below with care and then answer it in one word"
+    items = [(number, f"{instruction} q{number}") for number in range(300)]
+    rows = [(number, f"d{number} {instruction}" if number % 3 == 0 else f"d{number} clean") for number in range(300)]
+    found = find_contamination(documents(rows), table(ITEMS, items))
+    leaked, clean = (13, sorted(map(str, range(300)))), (0, [])
+    expected = [(number, *(leaked if number % 3 == 0 else clean)) for number in range(300)]
+    assert values(found, "doc_id", "n_hit", "item_ids") == expected
+
+
 def test_empty_tables_give_no_hits():
     assert values(find_contamination(documents([(1, "a b")]), table(ITEMS, []))) == [(1, 2, 0, [], [])]
     assert find_contamination(documents([]), table(ITEMS, [(1, "a b")])).isEmpty()
