@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -12,23 +12,30 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from squarebook.llm.adam import Adam
 from squarebook.llm.folding import folded_words
-from squarebook.llm.frames import doc_id, text_bytes
-from squarebook.llm.words import text_chunks
+from squarebook.llm.frames import broadcast_if_small, doc_id, text_bytes
+from squarebook.llm.shingles import shingle_hashes, word_hashes
+from squarebook.llm.words import LOWER_ALPHANUMERIC, Words, offsets_of, text_chunks
 from squarebook.operators.lookup import fits_broadcast, narrowed_to
+from squarebook.session import session_settings
 from squarebook.tuning import checkpointed
 
 THRESHOLD = 0.3
 
+_TEXT_KEY = ["doc_id", "text_hash"]
+_SHINGLE_WORDS = 3
+_WHOLE_FAMILY = 1 << 24
 _STEM_LENGTHS = range(4, 8)
 _LONGEST_TERM = 64
 _FITTING_STEPS = 400
 _PULL_TO_PRIOR = 0.02
 _COST_OF_WEIGHT = 0.02
+# Executors and their Python workers hold on to the memory that full-sized batches of texts take.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 @dataclass(frozen=True)
@@ -111,26 +118,39 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``start`` from ``labels`` (doc_id, toxic 0/1).
 
-    Words and stems are counted over all labelled documents. Those seen ``min_support`` times in toxic ones, and
-    ``min_lift`` times as often as in clean ones, are candidates. A logistic regression then weighs the best
-    ``max_terms`` of them on at most ``sample_rows`` labelled rows. Rows that hit more than ``terms_per_row`` terms,
-    as the many copies of one toxic text do, are drawn less often in proportion, which bounds the size of that sample.
+    Each distinct text counts once per label, so exact copies teach nothing more. Words and stems are counted over all
+    these texts. Those seen ``min_support`` times in toxic ones, and ``min_lift`` times as often per toxic text as per
+    clean text, are candidates. So are those with that lift per family of near copies, which a large family would hide.
+
+    A logistic regression then weighs the best ``max_terms`` candidates on at most ``sample_rows`` of the texts. Those
+    that hit more than ``terms_per_row`` terms, as many near copies of one toxic text do, are drawn less often in
+    proportion, which bounds the size of that sample.
 
     Null ids and labels teach nothing, and an id with both labels is toxic. Without examples of both kinds, ``start`` is
     returned.
     """
     is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     verdicts = checkpointed(labels.dropna(subset=["doc_id", "toxic"]).groupBy(doc_id()).agg(is_toxic))
-    texts = docs.select(doc_id(), text_bytes())
-    telling = _telling_terms(_labelled(texts, verdicts), min_support, min_lift, max_terms)
+    texts = docs.select(doc_id(), text_bytes()).withColumn("text_hash", F.xxhash64("text"))
+    keys = narrowed_to(texts, verdicts.select("doc_id")).mapInArrow(_keys, "doc_id long, text_hash long, family long")
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        originals = _originals(_labelled(keys, verdicts, ["doc_id"]))
+    totals = originals.withColumn("texts", F.lit(1)).agg(*_tallies()).first()
+    if not (totals.toxic and totals.clean):
+        return start
+
+    labelled = _once_each(_labelled(texts, originals, _TEXT_KEY))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        telling = _telling_terms(labelled, totals, min_support, min_lift, max_terms)
     candidates = replace(start, weights=dict.fromkeys(telling, 0.0) | dict(start.weights))
 
     drawn = F.xxhash64("doc_id")
-    sample = texts.join(F.broadcast(verdicts.orderBy(drawn).limit(sample_rows)), "doc_id")
+    sample = _once_each(texts.join(F.broadcast(originals.orderBy(drawn, "text_hash").limit(sample_rows)), _TEXT_KEY))
     schema = "doc_id long, toxic boolean, terms array<int>, rates array<float>"
     examples = sample.mapInArrow(partial(_examples, lexicon=candidates), schema)
     is_drawn = F.pmod(drawn, F.greatest(F.size("terms"), F.lit(1))) < terms_per_row
-    examples = examples.filter(is_drawn).orderBy(drawn, "terms", "rates").limit(sample_rows).toArrow()
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        examples = examples.filter(is_drawn).orderBy(drawn, "terms", "rates").limit(sample_rows).toArrow()
     return _fit(candidates, examples) if len(examples["toxic"].unique()) == 2 else start
 
 
@@ -144,48 +164,88 @@ def _score(lexicon: Lexicon) -> Column:
     return toxicity(text_bytes())
 
 
-def _labelled(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _labelled(texts: DataFrame, verdicts: DataFrame, on: list[str]) -> DataFrame:
     """The texts with their verdicts. If those are too many to broadcast, a Bloom filter thins the shuffle."""
     if fits_broadcast(verdicts):
-        return texts.join(F.broadcast(verdicts), "doc_id")
-    return narrowed_to(texts, verdicts.select("doc_id")).join(verdicts.hint("merge"), "doc_id")
+        return texts.join(F.broadcast(verdicts), on)
+    return narrowed_to(texts, verdicts.select(on)).join(verdicts.hint("merge"), on)
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's key and family: its smallest shingle hash, which near copies mostly share, or else its own hash."""
+    for chunk in text_chunks(batches):
+        words = Words(chunk["text"], LOWER_ALPHANUMERIC)
+        shingles = shingle_hashes(word_hashes(words), _SHINGLE_WORDS)[words.window_starts(_SHINGLE_WORDS)]
+        counts = words.counts - _SHINGLE_WORDS + 1
+        family = chunk["text_hash"].to_numpy().copy()
+        family[counts > 0] = np.minimum.reduceat(shingles, offsets_of(counts[counts > 0])[:-1])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], "family": family})
+
+
+def _originals(keys: DataFrame) -> DataFrame:
+    """For each text and label: the smallest id, whether that very row is ``repeated``, and its ``share`` of a family.
+
+    Shares are whole parts of ``_WHOLE_FAMILY``, so that their sums do not depend on how the rows are partitioned.
+    """
+    distinct = checkpointed(
+        keys.groupBy(*_TEXT_KEY, "family", "toxic")
+        .count()
+        .groupBy("text_hash", "family", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"), (F.min_by("count", "doc_id") > 1).alias("repeated"))
+    )
+    sizes = broadcast_if_small(distinct.groupBy("family", "toxic").count().filter(F.col("count") > 1))
+    share = F.ceil(_WHOLE_FAMILY / F.coalesce("count", F.lit(1))).alias("share")
+    sized = distinct.join(sizes, ["family", "toxic"], "left")
+    return checkpointed(sized.select(*_TEXT_KEY, "toxic", "repeated", share))
+
+
+def _once_each(labelled: DataFrame) -> DataFrame:
+    """One row for each id and text. Only the texts of ``repeated`` rows are shuffled."""
+    repeated = F.col("repeated")
+    return labelled.filter(~repeated).unionByName(labelled.filter(repeated).dropDuplicates(_TEXT_KEY))
+
+
+def _tallies() -> list[Column]:
+    """The toxic and the clean ``texts``, and how many families each kind makes up."""
+    return [
+        F.sum(F.when(F.col("toxic") == is_toxic, amount).otherwise(0)).alias(f"{kind}{unit}")
+        for kind, is_toxic in (("toxic", True), ("clean", False))
+        for unit, amount in (("", F.col("texts")), ("_families", F.col("texts") * F.col("share")))
+    ]
+
+
+def _telling_terms(labelled: DataFrame, totals: Row, min_support: int, min_lift: float, max_terms: int) -> list[str]:
+    """The words and stems that are most surprisingly frequent in toxic texts. ``totals`` tallies all the texts."""
 
+    def lift_of(toxic: str, clean: str, one: int) -> Column:
+        return F.col(toxic) / (F.col(clean) + one) * (totals[clean] / totals[toxic])
 
-def _telling_terms(labelled: DataFrame, min_support: int, min_lift: float, max_terms: int) -> list[str]:
-    """The words and stems that are most surprisingly frequent in toxic documents."""
     word, everything = F.col("word"), F.lit("*")
     stems = [F.when(F.length(word) >= length, F.concat(word.substr(1, length), everything)) for length in _STEM_LENGTHS]
-    sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    counts = checkpointed(
-        labelled.mapInArrow(_count_words, "word string, toxic long, clean long")
+    counts = (
+        labelled.mapInArrow(_count_words, "word string, texts int, toxic boolean, share long")
         .groupBy(word)
-        .agg(*sums)
-        .withColumn("term", F.explode(F.array(F.when(F.length(word) <= _LONGEST_TERM, word), everything, *stems)))
+        .agg(*_tallies())
+        .withColumn("term", F.explode(F.array(F.when(F.length(word) <= _LONGEST_TERM, word), *stems)))
         .dropna(subset="term")
         .groupBy("term")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in totals.asDict()))
         .filter(F.col("toxic") >= min_support)
     )
-    totals = counts.filter(F.col("term") == everything).first()
-    if totals is None:
-        return []
-    lift = F.col("toxic") / (F.col("clean") + 1) * (totals.clean / totals.toxic)
+    lift = F.greatest(lift_of("toxic", "clean", 1), lift_of("toxic_families", "clean_families", _WHOLE_FAMILY))
     best = counts.filter(lift >= min_lift).orderBy((F.col("toxic") * F.log(lift)).desc(), "term").limit(max_terms)
     return [row.term for row in best.collect()]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each chunk a word occurs."""
+    """In how many texts of each chunk, label and share a word occurs."""
     for chunk in text_chunks(batches, 1 << 24):
-        anywhere, in_toxic = Counter(), Counter()
-        for text, is_toxic in zip(chunk["text"], chunk["toxic"].to_pylist()):
-            words = set(folded_words(text.as_py().decode(errors="replace")))
-            anywhere.update(words)
-            if is_toxic:
-                in_toxic.update(words)
-        toxic = np.array([in_toxic.get(word, 0) for word in anywhere], np.int64)
-        clean = np.fromiter(anywhere.values(), np.int64) - toxic
-        yield pa.record_batch({"word": pa.array(list(anywhere), pa.string()), "toxic": toxic, "clean": clean})
+        counts = defaultdict(Counter)
+        for text, toxic, share in zip(chunk["text"], chunk["toxic"], chunk["share"]):
+            counts[toxic, share].update(set(folded_words(text.as_py().decode(errors="replace"))))
+        for (toxic, share), seen in counts.items():
+            found = {"word": pa.array(list(seen), pa.string()), "texts": pa.array(list(seen.values()), pa.int32())}
+            yield pa.record_batch(found | {"toxic": pa.repeat(toxic, len(seen)), "share": pa.repeat(share, len(seen))})
 
 
 def _examples(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:

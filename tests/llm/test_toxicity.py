@@ -18,6 +18,20 @@ def hits(text: str, *terms: str, exceptions: tuple[str, ...] = ()) -> dict[str,
     return {terms[number]: round(rate * len(folded_words(text)) / 100) for number, rate in rates.items()}
 
 
+def labelled_texts(random: Random) -> list[tuple[str, int]]:
+    """40 toxic texts with three words of one made-up stem, and 360 clean ones, of which 30 have one such word."""
+
+    def text(insults: int) -> str:
+        return " ".join([*prose(random, 80, 2000), *(f"grzk{random.choice('abcdefgh')}" for _ in range(insults))])
+
+    return [(text(insults), int(insults == 3)) for insults in [3] * 40 + [1] * 30 + [0] * 330]
+
+
+def learnt_from(rows: list[tuple[int, tuple[str, int]]]) -> Lexicon:
+    docs = documents((number, text) for number, (text, _) in rows)
+    return learn_lexicon(docs, table(LABELS, ((number, toxic) for number, (_, toxic) in rows)))
+
+
 @pytest.mark.parametrize("disguise", ["LOSER!", "l0s3r", "1o$er", "lоsеr", "ｌｏｓｅｒ", "𝐥𝐨𝐬𝐞𝐫", "lo\u200bs\u00ader"])
 def test_a_disguised_word_is_matched(disguise):
     assert hits(f"what a {disguise}", "loser") == {"loser": 1}
@@ -72,6 +86,32 @@ def test_a_stem_is_learnt_although_a_third_of_the_rows_are_copies_of_one_toxic_t
     assert max(score(text().encode()) for _ in range(200)) < 0.3
 
 
+def test_a_stem_is_learnt_although_a_third_of_the_rows_copy_a_long_toxic_text_without_it(either_size):
+    random = Random(0)
+    long_text = " ".join([*prose(random, 1500, 2000), *["idiot"] * 60])
+    rows = [*enumerate(labelled_texts(random)), (400, (long_text, 1))]
+    under_new_ids = [(number, (long_text, 1)) for number in range(401, 600)]
+    lexicon = learnt_from(rows + under_new_ids)
+    score = Matcher(lexicon).score
+    assert score(" ".join([*prose(random, 80, 2000), "grzkx", "GRZKy", "grzkz"]).encode()) >= 0.3
+    assert max(score(" ".join(prose(random, 80, 2000)).encode()) for _ in range(200)) < 0.3
+    assert lexicon == learnt_from(rows) == learnt_from(rows + [rows[-1]] * 199)
+
+
+def test_a_stem_is_learnt_although_a_third_of_the_rows_nearly_copy_a_long_toxic_text(either_size):
+    random = Random(0)
+    words = [*prose(random, 1500, 2000), *["idiot"] * 60]
+    edited = [(" ".join([*words[:at], "edited", *words[at + 1 :]]), 1) for at in random.sample(range(1500), 200)]
+    score = Matcher(learnt_from([*enumerate(labelled_texts(random) + edited)])).score
+    assert score(" ".join([*prose(random, 80, 2000), "grzkx", "GRZKy", "grzkz"]).encode()) >= 0.3
+    assert max(score(" ".join(prose(random, 80, 2000)).encode()) for _ in range(200)) < 0.3
+
+
+def test_the_many_words_of_one_toxic_text_do_not_hide_a_stem():
+    long_text = " ".join(f"v{number} idiot" for number in range(100_000))
+    assert "grzk*" in learnt_from([*enumerate(labelled_texts(Random(0))), (400, (long_text, 1))]).weights
+
+
 def test_held_out_documents_are_judged_well(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     judged = document_toxicity(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
