@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _LANES = 32
+_VALUES_PER_STEP = _LANES << 13
 _RANK_BITS = 512
 _CONTINUATION_COST = 1 + 64 / _RANK_BITS
 
@@ -23,14 +24,15 @@ def encode(values: np.ndarray) -> bytes:
     header, sections = [len(widths)], []
     for level, width in enumerate(widths, 1):
         header += [width, len(values)]
-        sections.append(_pack(values & np.uint32((1 << width) - 1), width))
+        for first in range(0, len(values), _VALUES_PER_STEP):
+            sections.append(_pack(values[first : first + _VALUES_PER_STEP] & np.uint32((1 << width) - 1), width))
         if level < len(widths):
-            values = values >> np.uint32(width)
-            continues = values != 0
+            continues = values >= 1 << width
             bitmap = _padded(np.packbits(continues, bitorder="little"), _rank_blocks(len(values)) * _RANK_BITS // 8)
             ones = np.bitwise_count(bitmap.view("<u8")).reshape(-1, _RANK_BITS // 64).sum(axis=1, dtype="<u8")
             sections += [bitmap.tobytes(), (np.cumsum(ones) - ones).tobytes()]
-            values = values.compress(continues)
+            values = values[continues]
+            values >>= width
     return b"".join([np.array(header, "<u8").tobytes(), *sections])
 
 

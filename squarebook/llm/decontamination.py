@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squarebook.llm.frames import broadcast_if_small, doc_key, dropping, text_bytes
+from squarebook.llm.frames import broadcast_if_small, doc_key, dropping, small_batches, text_bytes
 from squarebook.llm.shingles import ShingleFilter, shingle_hashes, word_hashes
 from squarebook.llm.words import LOWER_ALPHANUMERIC, Words, ranges, text_chunks
 from squarebook.tuning import checkpointed
@@ -80,10 +80,12 @@ def _search(docs: DataFrame, shingles: DataFrame, window: int, containment: floa
 
     count = partial(_count, wanted=ShingleFilter.of(shingles), sizes=sizes)
     counts = docs.select(text_bytes()).mapInArrow(count, "shingle long, seen long")
-    prefixes = broadcast_if_small(_prefixes(shingles.drop("item_id").distinct(), counts, containment))
+    with small_batches(docs.sparkSession):
+        prefixes = broadcast_if_small(_prefixes(shingles.drop("item_id").distinct(), counts, containment))
 
     probe = partial(_probe, wanted=ShingleFilter.of(prefixes), sizes=sizes, window=window)
-    probed = checkpointed(docs.select(doc_key(), text_bytes()).mapInArrow(probe, _PROBED))
+    with small_batches(docs.sparkSession):
+        probed = checkpointed(docs.select(doc_key(), text_bytes()).mapInArrow(probe, _PROBED))
     candidates = probed.select("doc_key", "n_words", F.inline("sightings")).join(prefixes, "shingle")
     return probed.select("doc_key", "n_words"), _verified(candidates)
 

@@ -1,17 +1,20 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squarebook.operators.lookup import fits_broadcast, without_keys
+from squarebook.session import session_settings
 from squarebook.tuning import checkpointed
 
 MAX_TASKS_SETTING = "spark.squarebook.maxTasks"
 DEFAULT_MAX_TASKS = 1 << 16
 
 _RANGE = "__range"
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 def doc_id() -> Column:
@@ -39,6 +42,14 @@ def tasks_for(spark: SparkSession, pieces: int) -> int:
     return min(pieces, int(spark.conf.get(MAX_TASKS_SETTING, str(DEFAULT_MAX_TASKS))))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs hand texts to Python two megabytes at a time.
+
+    Executors and their Python workers hold on to the memory that full-sized batches take, and later steps lack it.
+    """
+    return session_settings(spark, _SMALL_BATCHES)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store ``rows`` as one side of a join, and broadcast them if they measure small enough.
 

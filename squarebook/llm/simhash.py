@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squarebook.llm.components import LINKS, connected_components, star_links
-from squarebook.llm.frames import broadcast_if_small, doc_id, dropping, text_bytes
+from squarebook.llm.frames import broadcast_if_small, doc_id, dropping, small_batches, text_bytes
 from squarebook.llm.words import LOWER_BETWEEN_BLANKS, Words, ranges, text_chunks
 from squarebook.tuning import checkpointed, fully_partitioned
 
@@ -38,7 +38,8 @@ def near_duplicates(
     and has a null component. An id that is the smallest for several fingerprints joins their components.
     ``shard_size`` and ``tile_size`` only steer the work.
     """
-    prints = checkpointed(fingerprints(docs, shingle_words))
+    with small_batches(docs.sparkSession):
+        prints = checkpointed(fingerprints(docs, shingle_words))
     identified = F.col("doc_id").isNotNull()
     distinct = checkpointed(prints.filter(identified).groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(close_links(distinct, radius, shard_size, tile_size))

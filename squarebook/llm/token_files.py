@@ -22,18 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.llm.dac import Codes, encode
-from squarebook.llm.frames import corpus_bytes, doc_id, tasks_for, text_bytes, with_totals_before
+from squarebook.llm.frames import corpus_bytes, doc_id, small_batches, tasks_for, text_bytes, with_totals_before
 from squarebook.llm.tokenizing import Encoder
 from squarebook.llm.words import offsets_of, text_chunks
-from squarebook.session import session_settings
 from squarebook.tuning import checkpointed, fully_partitioned
 
 _MARK = b"SQDAC001"
 _HEADER_BYTES = 16
 _TEXT_BYTES_PER_TASK = 64 << 20
+_TEXT_BYTES_PER_STEP = 1 << 19
 _TOKENS_PER_READ = 1 << 17
-# The encoder's memory of words needs the room that full-sized batches would take on both sides of a Python worker.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 class TokenFile:
@@ -74,7 +72,7 @@ def write_tokens(
     write = partial(
         _write_files, uri=_token_folder(spark, folder), definition=definition, end_id=end_id, full=tokens_per_file
     )
-    with session_settings(spark, _SMALL_BATCHES):
+    with small_batches(spark):
         files = checkpointed(ordered.mapInArrow(write, "file string, n_tokens long"))
     with_totals_before(files, [F.col("file")], {"start": F.col("n_tokens")}).write.parquet(f"{folder}/manifest")
 
@@ -113,7 +111,7 @@ def _write_files(
 def _file_loads(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, full: int) -> Iterator[list[tuple]]:
     """For each file, the document ids, token counts and tokens of its chunks."""
     load, tokens = [], 0
-    for chunk in text_chunks(batches, min(full, 3 << 20)):
+    for chunk in text_chunks(batches, min(full, _TEXT_BYTES_PER_STEP)):
         ids, offsets = encoder.encode(chunk["text"])
         load.append((chunk["doc_id"], np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
         tokens += len(ids) + chunk.num_rows

@@ -1,6 +1,7 @@
 """Encoding many texts with a ``tokenizers`` tokenizer, paying for each distinct word only once."""
 
 import re
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from squarebook.llm.words import offsets_of
 
 _BLANKS, _STOPS = " \n", ".,"
-_PIECES_PER_CALL = 256
+_CHARACTERS_PER_CALL = 4096
 _REMEMBERED_PIECES = 700_000
 _LONGEST_REMEMBERED = 48
 
@@ -29,6 +30,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, models.BPE):
+            # The model's own cache of words outlives it, so a reused worker would grow by megabytes with every task.
+            self._tokenizer.model._resize_cache(0)
         self._token_bytes = _token_bytes(self._tokenizer) if _splits_at_word_ends(self._tokenizer) else None
         self._known: dict[bytes, bytes] = {}
 
@@ -60,8 +64,8 @@ class Encoder:
                 words.append((number, text))
             else:
                 found[number] = self._remember(pieces[number], self._ids(text).tobytes())
-        for first in range(0, len(words), _PIECES_PER_CALL):
-            numbers, texts = zip(*words[first : first + _PIECES_PER_CALL])
+        for call in _calls(words):
+            numbers, texts = zip(*call)
             for number, ids in zip(numbers, self._encode_together(texts)):
                 found[number] = self._remember(pieces[number], ids)
         return found
@@ -83,6 +87,22 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
+def _calls(words: list[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """Runs of numbered words, bounded by their length, since a script without blanks makes a word of a whole line.
+
+    The tokenizer takes hundreds of bytes for each character that it is given at once.
+    """
+    call, length = [], 0
+    for word in words:
+        call.append(word)
+        length += len(word[1])
+        if length >= _CHARACTERS_PER_CALL:
+            yield call
+            call, length = [], 0
+    if call:
+        yield call
+
+
 def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
