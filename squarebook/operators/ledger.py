@@ -205,13 +205,14 @@ def limit_alerts(
     cooldown: timedelta = ALERT_COOLDOWN,
     opening: Column | None = None,
     last_fired: Column | None = None,
+    event_count: int | None = None,
 ) -> DataFrame:
     """The events that leave a currency beyond a limit at least one cooldown after its last alert.
 
     To resume in the middle of the ledger, give the currency's position (``opening``) and the time of its last
-    alert (``last_fired``) before the first of ``events``.
+    alert (``last_fired``) before the first of ``events``. A known ``event_count`` saves a pass over them.
     """
-    slices = Slices.of(events, ["currency"], EVENT_ORDER)
+    slices = Slices.of(events, ["currency"], EVENT_ORDER, event_count)
     position = F.col("position_usd")
     candidates = with_position(events, slices)
     if opening is not None:

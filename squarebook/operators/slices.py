@@ -39,14 +39,16 @@ class Slices:
     most_fences: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> "Slices":
         """Find the hot keys of ``rows``. This counts the rows and, if they are many, samples ``keys`` and ``order``.
 
-        The result also serves any rows derived from these, so pass the table that is cheapest to scan.
+        The result also serves any rows derived from these, so pass the table that is cheapest to scan. A known
+        ``row_count`` saves the count. It only sizes the slices, so it need not be exact.
         """
         keys, order = list(keys), list(order)
         spark = rows.sparkSession
-        row_count = rows.count()
+        if row_count is None:
+            row_count = rows.count()
         slice_rows = _slice_rows(spark, row_count)
         if row_count < _HOT_SLICES * slice_rows:
             return cls(keys, order)

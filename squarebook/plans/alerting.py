@@ -15,11 +15,12 @@ from squarebook.operators.alerts import (
     check_stale,
     past_cooldown,
 )
+from squarebook.operators.daily_series import DAY_KEY
 from squarebook.plans.outbox import Outbox
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, DESK_STALE_RULE, Limits, StaleRule
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE
 from squarebook.sources.tables import Table
-from squarebook.tuning import side_by_side
+from squarebook.tuning import materialised, side_by_side
 
 EVENT_KEY = ["triggered_at", *ALERT_KEY]
 
@@ -61,12 +62,16 @@ class AlertDesk:
 
         Carry-forward breaks are sought in the official ``snapshot``, since the computed chain cannot have any.
         """
-        alerts = (
-            check_limits(positions, trades, now.date(), limits)
-            .unionByName(check_carry_forward(snapshot))
-            .unionByName(check_stale(positions, now.date(), stale_rule))
-        )
-        return self.raise_alerts(alerts, now)
+        today = now.date()
+        # Two checks share the positions, and neither looks further back than the stale rule.
+        recent = positions.where(F.col("snapshot_date") >= today - timedelta(days=stale_rule.lookback_days))
+        with materialised(recent.select(*DAY_KEY, "closing_position_usd", "confirmed_trade_count")) as days:
+            alerts = (
+                check_limits(days, trades, today, limits)
+                .unionByName(check_carry_forward(snapshot))
+                .unionByName(check_stale(days, today, stale_rule))
+            )
+            return self.raise_alerts(alerts, now)
 
     def raise_alerts(self, alerts: DataFrame, now: datetime) -> DataFrame:
         """Record those of the ``alerts`` that are past their cooldown at ``now``, and return them. Nothing is sent."""

@@ -55,8 +55,8 @@ def alert_dispatch(
         spark, lambda: _run_checks(desk, alert_desk, now), lambda: limit_alert_stream(spark, data_dir, out_dir)
     )
     outbox = alert_desk.outbox
-    outbox.mirror(LIVE_LIMIT_ALERT, alerts.live_limit_notices(live))
-    outbox.mirror(BACKLOG_ALERT, alerts.backlog_notices(queue_backlog_monitor(spark, data_dir, now=now)))
+    backlog = alerts.backlog_notices(queue_backlog_monitor(spark, data_dir, now=now))
+    outbox.mirror([LIVE_LIMIT_ALERT, BACKLOG_ALERT], alerts.live_limit_notices(live).unionByName(backlog))
     if send:
         outbox.deliver(send)
     return outbox.notices().select(*alerts.ALERT_KEY, "triggered_at", "measure", "message", "delivered")
@@ -128,8 +128,8 @@ def alert_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_checks(desk: Desk, alert_desk: AlertDesk, now: datetime) -> DataFrame:
-    with cached(desk.trades) as trades, cached(desk.positions()) as positions:
-        return alert_desk.run(positions, trades, desk.snapshot, now)
+    with cached(desk.trades) as trades:
+        return alert_desk.run(desk.positions(), trades, desk.snapshot, now)
 
 
 def _limit_figures(fired: DataFrame, kind: alerts.AlertFormat) -> DataFrame:

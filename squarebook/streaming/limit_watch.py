@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from squarebook.functions.clock import calendar_day, interval
@@ -57,11 +57,18 @@ class LimitWatch:
         return self._log.read()
 
     def _apply(self, batch: DataFrame, label: str, notes: Notes = None) -> None:
-        events = self._seen.events.append(batch, label)
+        events, event_count = self._store(batch, label)
         if self._log.exists() and not events.isEmpty():
             self._revise(events, label, notes)
         else:
-            self._log.upsert(limit_alerts(events, self.limits, self.cooldown), label, notes)
+            self._log.upsert(limit_alerts(events, self.limits, self.cooldown, event_count=event_count), label, notes)
+
+    def _store(self, batch: DataFrame, label: str) -> tuple[DataFrame, int | None]:
+        """The events as stored, and their number if it was noted when they were written."""
+        written = Observation()
+        counted = batch.observe(written, F.count("*").alias("event_count"))
+        events = self._seen.events.append(counted, label, notes=lambda _: written.get)
+        return events, self._seen.events.find(label).notes.get("event_count")
 
     def _revise(self, events: DataFrame, label: str, notes: Notes) -> None:
         starts = events.groupBy("currency").agg(F.min("publish_time").alias("since"))

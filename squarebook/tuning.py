@@ -32,6 +32,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def materialised(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`cached`, but computed at once. The branches of one plan start together, and would each fill it."""
+    with cached(rows):
+        rows.select().write.save(format="noop", mode="overwrite")
+        yield rows
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Rebalance ``rows`` if they come from too few files to occupy every core. Parsing repays that shuffle."""
     is_from_few_files = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism

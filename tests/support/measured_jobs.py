@@ -8,7 +8,14 @@ from squarebook.queries.catalogue import all_queries
 from squarebook.queries.desk import Desk
 from squarebook.session import CHECKPOINT_SETTING, build_session, session_settings
 
-ON_THE_WHOLE_BLOTTER = ["nop_model_run", "nop_close_from_files", "alert_run", "late_arrival_risk", "nop_restatement"]
+ON_THE_WHOLE_BLOTTER = [
+    "nop_model_run",
+    "nop_close_from_files",
+    "alert_run",
+    "late_arrival_risk",
+    "nop_restatement",
+    "alert_dispatch",
+]
 ON_A_SECOND_BATCH = ["nop_micro_batch", "blotter_delta_stream", "confirmed_trades_retracting_merge"]
 READING_CHANGED_TRADES = "reading_changed_trades"
 

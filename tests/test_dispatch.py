@@ -8,8 +8,9 @@ from squarebook.policy import BACKLOG_ALERT, LIMIT_ALERT, LIVE_LIMIT_ALERT
 from squarebook.queries.alerts import alert_dispatch
 from squarebook.queries.catalogue import sql_for
 from squarebook.queries.period import NOW
+from squarebook.sources import schemas
 from tests.support.compare import assert_matches_sql, sql_database, values
-from tests.support.rows import at, body, day, deliver, event, message, trade
+from tests.support.rows import at, body, day, deliver, event, frame, message, trade
 from tests.support.stops import stopping_at
 
 NOTICES = [
@@ -51,6 +52,43 @@ def test_three_sources_reach_the_outbox_once_despite_a_stop_and_follow_late_inpu
     assert all(part in values(shown)[0][4] for part in ("AAA", "2025-06-30 22:50:00", "`1.00 USD`"))
 
 
+def test_live_and_backlog_notices_share_one_write(spark, inputs, folder):
+    deliver_troubled_desk(inputs)
+    alert_dispatch(spark, inputs, folder)
+    outbox = Outbox(spark, folder)
+    written = [set(values(outbox.read_commits([commit]), "alert_type")) for commit in outbox.commits()]
+    assert written == [{LIMIT_ALERT}, {LIVE_LIMIT_ALERT, BACKLOG_ALERT}]
+
+
+def test_mirroring_writes_only_what_changed_and_spares_sent_notices_and_other_types(spark, folder):
+    def notices(alert_type: str, texts: dict):
+        common = {"triggered_at": NOW, "alert_type": alert_type}
+        return frame(schemas.NOTICES, [{**common, "currency": key, "message": text} for key, text in texts.items()])
+
+    outbox = Outbox(spark, folder)
+    outbox.mirror(LIVE_LIMIT_ALERT, notices(LIVE_LIMIT_ALERT, {"A": "sent", "B": "sent too"}))
+    outbox.deliver(len)
+    outbox.post(notices(LIMIT_ALERT, {"A": "other type"}))
+    outbox.mirror(LIVE_LIMIT_ALERT, notices(LIVE_LIMIT_ALERT, {None: "same", "C": "old", "D": "withdrawn"}))
+    outbox.mirror(LIVE_LIMIT_ALERT, notices(LIVE_LIMIT_ALERT, {None: "same", "A": "late", "C": "reworded", "E": "new"}))
+    assert set(values(outbox.read_commits([outbox.last()]), "message")) == {"reworded", "new", None}
+    assert values(outbox.waiting(), "message") == ["new", "other type", "reworded", "same"]
+
+    outbox.mirror(LIVE_LIMIT_ALERT, notices(LIVE_LIMIT_ALERT, {}))
+    assert values(outbox.notices(), "message") == ["other type", "sent", "sent too"]
+
+
+def test_repeated_rows_and_null_keys_change_no_notice(spark, inputs, folder):
+    deliver_troubled_desk(inputs)
+    deliver(
+        inputs,
+        daily_nop_snapshot=[day("06-30", opening=2_000_000), day("06-30", currency=None)],
+        trade_blotter=[trade("T1", trade_date="06-30"), trade(None, trade_date=None), trade("T2", currency=None)],
+        trade_messages=[message(2, body(), "03-03 10:18", acked_at="03-03 10:21")],
+    )
+    assert values(alert_dispatch(spark, inputs, folder).drop("message")) == NOTICES
+
+
 def test_a_refused_message_stays_waiting_and_no_other_is_sent_twice(spark, inputs, folder, tmp_path):
     sent = tmp_path / "sent"
     sent.mkdir()

@@ -55,6 +55,10 @@ def test_a_restatement_scans_a_flat_blotter_twice(stages, data_root):
     assert sum(stage.scanned >= rows_in(data_root, "trade_blotter") for stage in stages["nop_restatement"]) == 2
 
 
+def test_a_dispatch_reads_the_ledger_only_to_store_it_and_to_find_its_alerts(stages, data_root):
+    assert sum(stage.scanned == rows_in(data_root, "trades_ledger") for stage in stages["alert_dispatch"]) == 2
+
+
 @pytest.mark.parametrize("job", [*measured_jobs.ON_A_SECOND_BATCH, measured_jobs.READING_CHANGED_TRADES])
 def test_a_small_batch_does_not_shuffle_the_stored_table_even_if_no_side_may_be_broadcast(stages, data_root, job):
     assert 0 < max(stage.shuffled for stage in stages[job]) < rows_in(data_root, "trade_blotter") / 4
