data_quality_run: check the models in one pass over each input

Symptom: A quality run scanned the blotter and the snapshot twice each, and repeated part of the deduplication and the daily grouping.
Evidence: The null checks on the raw rows had scans of their own, four branches filled the cache of deduplicated trades at the same time, and the daily flows were shuffled once for their check and once for the positions.
Fix: Compute the chain of models once, count failing rows as they pass, and let the other checks share its trades and flows; if a task ran twice or Spark dropped the counts, that model is read again, so the figures stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 539 -> 490 s, shuffle 0.89 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.24 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 1900 -> 1391 s, shuffle 5.57 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 13.57 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 529 -> 314 s, shuffle 0.84 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -4,12 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from squarebook.functions.money import or_zero
 from squarebook.operators.lookup import narrowed_to
 
+# Each partition starts its ``monotonically_increasing_id`` at a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -50,23 +54,56 @@ class DataQualityError(RuntimeError):
     """A check that had to pass did not."""
 
 
+class ObservedChecks:
+    """Counts the failures of the row-level ``checks`` while another step reads all ``rows``, which saves a scan."""
+
+    def __init__(self, rows: DataFrame, checks: Sequence[Check]):
+        self._checks = [check for check in checks if not isinstance(check, Unique)]
+        self._observation = Observation()
+        starts_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        marked = rows.withColumn("_partition", F.when(starts_partition, F.spark_partition_id()))
+        partitions = F.collect_list("_partition").alias("partitions")
+        failures = F.array(*(F.count_if(check.fails()) for check in self._checks)).alias("failures")
+        self.rows = marked.observe(self._observation, partitions, failures).drop("_partition")
+
+    def failures(self) -> dict[Check, int]:
+        """The exact counts, or none at all if they cannot be trusted. Ask only after ``rows`` have been read."""
+        try:
+            seen = self._observation.get
+        except Py4JJavaError:
+            # Spark drops the metrics of a branch that turns out to be empty.
+            return {}
+        # A task that ran twice, as after the loss of an executor, has counted its rows twice.
+        is_exact = len(seen["partitions"]) == len(set(seen["partitions"]))
+        return dict(zip(self._checks, seen["failures"])) if is_exact else {}
+
+
 def run_checks(
-    models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]], changed: DataFrame | None = None
+    models: Mapping[str, DataFrame],
+    checks: Mapping[str, Sequence[Check]],
+    changed: DataFrame | None = None,
+    observed: Mapping[str, ObservedChecks] | None = None,
 ) -> DataFrame:
     """One row per declared check with its number of ``failures``. A failing check does not affect the others.
 
     A model is read once for all its row-level checks and its first uniqueness check, and once for each further one.
+    It is not read for the checks whose failures were ``observed`` on an earlier read.
 
     ``changed`` lists the keys that were written since the models last passed. Only those can have gained a duplicate,
     so only their rows, old and new, are shuffled to check uniqueness. Row-level checks always see every row.
     """
     results = []
     for model, declared in checks.items():
-        per_row = [check for check in declared if not isinstance(check, Unique)]
+        known = observed[model].failures() if observed and model in observed else {}
+        per_row = [check for check in declared if not isinstance(check, Unique) and check not in known]
         uniques = [check for check in declared if isinstance(check, Unique)]
         narrow = [unique for unique in uniques if changed is not None and changed.columns == [unique.column]]
         first, *further = [unique for unique in uniques if unique not in narrow] or [None]
-        results.append(_tally(model, models[model], per_row, first))
+        if known:
+            counts = {check: F.lit(count).cast("long") for check, count in known.items()}
+            results.append(_outcomes(model, models[model].limit(0), counts))
+        if per_row or first:
+            results.append(_tally(model, models[model], per_row, first))
         results += [_tally(model, models[model], [], unique) for unique in further]
         results += [_tally(model, narrowed_to(models[model], changed), [], unique) for unique in narrow]
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
@@ -93,6 +130,10 @@ def _tally(model: str, rows: DataFrame, per_row: Sequence[RowCheck], unique: Uni
         rows = rows.groupBy(unique.column).agg(F.count(unique.column).alias("_uses"), *subtotals)
         failures = {check: or_zero(F.sum(f"_failures_{place}")) for place, check in enumerate(failures)}
         failures[unique] = F.count_if(F.col("_uses") > 1)
+    return _outcomes(model, rows, failures)
+
+
+def _outcomes(model: str, rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
     outcomes = [
         F.struct(F.lit(check.column).alias("column_name"), F.lit(check.name).alias("test"), count.alias("failures"))
         for check, count in failures.items()

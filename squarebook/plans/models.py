@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from squarebook.functions.money import total
 from squarebook.operators.lateness import late_trades
 from squarebook.operators.positions import daily_positions, with_official_figures
-from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, Unique, failed_checks, run_checks
+from squarebook.operators.quality import (
+    AcceptedValues,
+    DataQualityError,
+    NotNull,
+    ObservedChecks,
+    Unique,
+    failed_checks,
+    run_checks,
+)
 from squarebook.operators.reconciliation import overnight_breaks, reconcile, summarise_breaks
 from squarebook.operators.trades import CONFIRMED_COLUMNS, daily_flows, deduplicate, keep_confirmed, stage_trades
 from squarebook.plans import publishing
@@ -129,9 +137,14 @@ def build_models(
     return define_models(blotter, snapshot, tie_break, store)
 
 
-def check_models(models: Mapping[str, DataFrame], folder: str, changed: DataFrame | None = None) -> QualityReport:
+def check_models(
+    models: Mapping[str, DataFrame],
+    folder: str,
+    changed: DataFrame | None = None,
+    observed: Mapping[str, ObservedChecks] | None = None,
+) -> QualityReport:
     """Run all declared checks as :func:`run_checks` does, and store their results. The caller judges a failure."""
-    results = publishing.publish("quality_results", run_checks(models, MODEL_CHECKS, changed), folder)
+    results = publishing.publish("quality_results", run_checks(models, MODEL_CHECKS, changed, observed), folder)
     report = QualityReport(results, failed_checks(results))
     for description in report.failed:
         logger.warning("data quality: %s", description)
@@ -139,10 +152,19 @@ def check_models(models: Mapping[str, DataFrame], folder: str, changed: DataFram
 
 
 def check_unpublished(blotter: DataFrame, snapshot: DataFrame, folder: str) -> QualityReport:
-    """Check the models that these inputs would give, without publishing any, for the price of one deduplication."""
-    models = define_models(blotter.select(CONFIRMED_COLUMNS), snapshot)
-    with cached(models["deduped_trades"]):
-        return check_models(models, folder)
+    """Check the models that these inputs would give, without publishing any, for the price of one read of each."""
+    observed = {}
+
+    def observe(name: str, rows: DataFrame) -> DataFrame:
+        observed[name] = ObservedChecks(rows, MODEL_CHECKS[name])
+        return observed[name].rows
+
+    staged = observe("staged_trades", stage_trades(blotter.select(CONFIRMED_COLUMNS)))
+    models = define_models(staged, observe("staged_snapshot", snapshot))
+    with cached(models["deduped_trades"]), cached(models["daily_trade_flows"]):
+        # Every checked model leads to the reconciliation, so computing it reads both inputs and fills both caches.
+        observe("nop_reconciliation", models["nop_reconciliation"]).select().write.save(format="noop", mode="overwrite")
+        return check_models(models, folder, observed=observed)
 
 
 def control_figures(models: Mapping[str, DataFrame]) -> DataFrame:

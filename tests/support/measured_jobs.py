@@ -15,6 +15,7 @@ ON_THE_WHOLE_BLOTTER = [
     "late_arrival_risk",
     "nop_restatement",
     "alert_dispatch",
+    "data_quality_run",
 ]
 ON_A_SECOND_BATCH = ["nop_micro_batch", "blotter_delta_stream", "confirmed_trades_retracting_merge"]
 READING_CHANGED_TRADES = "reading_changed_trades"

@@ -59,6 +59,11 @@ def test_a_dispatch_reads_the_ledger_only_to_store_it_and_to_find_its_alerts(sta
     assert sum(stage.scanned == rows_in(data_root, "trades_ledger") for stage in stages["alert_dispatch"]) == 2
 
 
+def test_a_quality_run_scans_each_input_once(stages, data_root):
+    versions, days = rows_in(data_root, "trade_blotter"), rows_in(data_root, "daily_nop_snapshot")
+    assert versions + days <= sum(stage.scanned for stage in stages["data_quality_run"]) < versions + 2 * days
+
+
 @pytest.mark.parametrize("job", [*measured_jobs.ON_A_SECOND_BATCH, measured_jobs.READING_CHANGED_TRADES])
 def test_a_small_batch_does_not_shuffle_the_stored_table_even_if_no_side_may_be_broadcast(stages, data_root, job):
     assert 0 < max(stage.shuffled for stage in stages[job]) < rows_in(data_root, "trade_blotter") / 4

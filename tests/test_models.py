@@ -1,6 +1,6 @@
 import pytest
 
-from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, Unique, run_checks
+from squarebook.operators.quality import AcceptedValues, DataQualityError, NotNull, ObservedChecks, Unique, run_checks
 from squarebook.operators.trades import keep_confirmed
 from squarebook.plans.models import CONTROL_COLUMNS, build_models, check_unpublished, control_figures
 from squarebook.plans.publishing import publish_confirmed_trades, read_published
@@ -31,6 +31,46 @@ def test_the_caller_learns_whether_all_checks_passed(folder):
         report.raise_if_failed()
 
 
+def test_staged_checks_count_repeats_and_superseded_versions_too(folder):
+    trades = blotter(
+        *[trade("T1", trade_date=None)] * 2,
+        trade("T1", "03-04 10:00"),
+        trade("T2", None, trade_date=None),
+        trade("T3", trade_date=None, status=None),
+        *[trade(None)] * 2,
+    )
+    days = snapshot(*[day("03-03", closing=None)] * 2, day("03-04", currency=None), day("03-05", snapshot_date=None))
+    failed = check_unpublished(trades, days, folder).results.where("NOT passed")
+    assert values(failed, "model", "column_name", "failures") == [
+        ("confirmed_trades", "trade_date", 1),
+        ("confirmed_trades", "trade_ref", 1),
+        ("daily_trade_flows", "trade_date", 1),
+        ("deduped_trades", "trade_ref", 1),
+        ("staged_snapshot", "closing_position_usd", 2),
+        ("staged_snapshot", "currency", 1),
+        ("staged_snapshot", "snapshot_date", 1),
+        ("staged_trades", "ingested_at", 1),
+        ("staged_trades", "trade_date", 4),
+        ("staged_trades", "trade_ref", 2),
+    ]
+
+
+@pytest.mark.parametrize("versions", [[], [trade("T1", trade_date=None, status="pending")]])
+def test_every_check_is_reported_although_the_later_models_are_empty(folder, versions):
+    report = check_unpublished(blotter(*versions), snapshot(), folder)
+    assert values(report.results, "failures") == [0] * 14 + [len(versions)]
+
+
+@pytest.mark.parametrize("reads, trusted", [(1, {NotNull("trade_ref"): 1}), (2, {})])
+def test_a_row_that_was_read_twice_fails_once(spark, reads, trusted):
+    rows, checks = blotter(trade("T1"), trade("T1"), trade(None)), [NotNull("trade_ref"), Unique("trade_ref")]
+    observed = ObservedChecks(rows, checks)
+    # Like a repeated task, a Cartesian product computes each partition again for every one of the other side.
+    observed.rows.crossJoin(spark.range(reads, numPartitions=reads).hint("shuffle_replicate_nl")).collect()
+    assert observed.failures() == trusted
+    assert values(run_checks({"rows": rows}, {"rows": checks}, observed={"rows": observed}), "failures") == [1, 1]
+
+
 def test_trades_with_a_repeated_key_are_not_published(spark, folder):
     publish_confirmed_trades(keep_confirmed(blotter(trade("T1"), trade("T2", trade_date=None))), folder)
     with pytest.raises(DataQualityError, match="unique"):
