limit_breach_context: shuffle narrower trade rows

Symptom: Listing breaches with their recent trades wrote 119 MB of shuffle and read 160 MB for 0.05 GB of input.
Evidence: The deduplication (41 MB, read by two branches) carried amount and rate although only the dollar value is used, and the shuffle by currency (23 MB) carried arrival times and each trade's date and reference twice.
Fix: Work out the dollar value ahead of this query's deduplication and send the newest trades on as plain columns with their place in the day; the partial sums and top-three limits that protect against hot keys stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 436 s, shuffle 1.28 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1679 -> 1219 s, shuffle 7.95 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 543 -> 517 s, shuffle 1.17 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from squarebook.functions.money import beyond_limits, excess_over_limit, signed_usd, total
 from squarebook.operators.daily_series import DAY_KEY, in_runs
-from squarebook.operators.ranking import latest, top
+from squarebook.operators.ranking import top
 from squarebook.operators.reconciliation import divergence
 from squarebook.operators.staleness import idle_streaks
 from squarebook.policy import BUY, CONTEXT_TRADES, DESK_LIMITS, SELL, Limits
+from squarebook.tuning import fully_partitioned
 
 CONTEXT_FIELDS = ["trade_ref", "trade_date", "side", "usd_equivalent"]
 
@@ -25,22 +26,25 @@ def with_recent_trades(days: DataFrame, trades: DataFrame, count: int = CONTEXT_
     """Add ``recent_trades``: the currency's ``count`` newest ``trades`` dated on or before the day, newest first.
 
     Joining each day to all earlier trades would be quadratic. Only the newest few trades of each date can matter,
-    so those are interleaved with the days, and every day takes over the list that stood just before it.
+    so the lists that those leave are interleaved with the days, and every day takes over the one just before it.
     """
     dated = trades.where(F.col("trade_date").isNotNull() & F.col("currency").isNotNull())
-    candidates = latest(dated, ["currency", "trade_date"], ["ingested_at", "trade_ref"], count).select(
-        F.col("trade_date").alias("snapshot_date"),
-        "currency",
-        F.struct("ingested_at", "trade_ref").alias("_arrival"),
-        F.struct(*CONTEXT_FIELDS).alias("_trade"),
+    newest_first = [F.desc_nulls_last("ingested_at"), F.desc_nulls_last("trade_ref")]
+    candidates = top(dated, ["currency", "trade_date"], newest_first, count, "_place")
+    trailing = Window.partitionBy("currency").orderBy("trade_date", F.desc("_place")).rowsBetween(1 - count, 0)
+    lists = (
+        # Trades travel as plain columns, with their place in the date instead of their time of arrival.
+        fully_partitioned(candidates.select("currency", "_place", *CONTEXT_FIELDS), "currency")
+        .withColumn("_recent", F.collect_list(F.struct(*CONTEXT_FIELDS)).over(trailing))
+        .where(F.col("_place") == 1)
+        .select(F.col("trade_date").alias("snapshot_date"), "currency", "_place", "_recent")
     )
-    timeline = Window.partitionBy("currency").orderBy("snapshot_date", F.asc_nulls_last("_arrival"))
-    trailing = candidates.withColumn("_recent", F.collect_list("_trade").over(timeline.rowsBetween(1 - count, 0)))
+    timeline = Window.partitionBy("currency").orderBy("snapshot_date", F.asc_nulls_last("_place"))
     standing = F.last("_recent", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        days.unionByName(trailing.drop("_trade"), allowMissingColumns=True)
+        days.unionByName(lists, allowMissingColumns=True)
         .withColumn("recent_trades", F.coalesce(F.reverse(standing), F.array()))
-        .where(F.col("_arrival").isNull())
+        .where(F.col("_place").isNull())
         .select(*days.columns, "recent_trades")
     )
 

@@ -66,9 +66,16 @@ def current_bookings(blotter: DataFrame) -> DataFrame:
     return stage_trades(current_versions(blotter)).select(CONFIRMED_COLUMNS)
 
 
-def deduplicate(blotter: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
-    """One staged record per trade. A trade whose latest version has no status is left out altogether."""
-    return stage_trades(current_versions(blotter, tie_break).where(F.col("status").isNotNull()))
+def deduplicate(blotter: DataFrame, tie_break: Sequence[str] = (), stage_first: bool = False) -> DataFrame:
+    """One staged record per trade. A trade whose latest version has no status is left out altogether.
+
+    ``stage_first`` works out the dollar value ahead of the shuffle. That makes the shuffle narrower for a job that uses
+    neither amount nor rate afterwards, and wider for one that keeps them.
+    """
+    has_status = F.col("status").isNotNull()
+    if stage_first:
+        return current_versions(stage_trades(blotter), tie_break).where(has_status)
+    return stage_trades(current_versions(blotter, tie_break).where(has_status))
 
 
 def keep_confirmed(trades: DataFrame) -> DataFrame:
@@ -76,9 +83,9 @@ def keep_confirmed(trades: DataFrame) -> DataFrame:
     return trades.where(is_confirmed()).select(CONFIRMED_COLUMNS)
 
 
-def confirmed(blotter: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+def confirmed(blotter: DataFrame, tie_break: Sequence[str] = (), stage_first: bool = False) -> DataFrame:
     """The trades whose latest version is confirmed. These alone move positions."""
-    return keep_confirmed(deduplicate(blotter, tie_break))
+    return keep_confirmed(deduplicate(blotter, tie_break, stage_first))
 
 
 def daily_flows(trades: DataFrame, *extra: Column) -> DataFrame:

@@ -12,10 +12,11 @@ from squarebook.sources.inputs import read_input, read_partitioned_input
 
 @dataclass(frozen=True)
 class Desk:
-    """Lazy DataFrames over the inputs in ``data_dir``."""
+    """Lazy DataFrames over the inputs in ``data_dir``. ``stage_first`` is passed on to the deduplication."""
 
     spark: SparkSession
     data_dir: str
+    stage_first: bool = False
 
     def table(self, name: str) -> DataFrame:
         """Any input table by name."""
@@ -44,7 +45,7 @@ class Desk:
     @cached_property
     def trades(self) -> DataFrame:
         """The confirmed trades."""
-        return confirmed(self.blotter)
+        return confirmed(self.blotter, stage_first=self.stage_first)
 
     def days(self) -> DataFrame:
         """The calendar with each day's confirmed flows."""

@@ -13,7 +13,7 @@ from squarebook.queries.period import LIMITS_LEARNT_BEFORE, TODAY
 
 def limit_breach_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every limit breach in history with the three most recent trades behind it."""
-    desk = Desk(spark, data_dir)
+    desk = Desk(spark, data_dir, stage_first=True)
     return exposure.breach_context(desk.positions(), desk.trades)
 
 

@@ -50,6 +50,29 @@ def test_each_breach_gets_the_three_newest_trades_up_to_its_date():
     ]
 
 
+@pytest.mark.parametrize("stage_first", [False, True])
+def test_the_context_counts_a_repeat_once_and_ranks_missing_values_last(stage_first):
+    versions = blotter(
+        *[trade("twice", trade_date="03-01", rate=8.0)] * 2,
+        trade("twice", "03-01 09:00", trade_date="03-01", rate=float("nan")),
+        trade(None, trade_date="03-01", rate=0.0),
+        trade("untimed", None, trade_date="03-01", side=None),
+        trade("blanked", trade_date="03-01"),
+        trade("blanked", "03-04 10:00", trade_date="03-01", status=None),
+        trade("no currency", trade_date="03-01", currency=None),
+    )
+    days = snapshot(day("03-02", closing=3_000_000), day("03-02", closing=3_000_000, currency=None))
+    trades = confirmed(versions, stage_first=stage_first)
+    assert values(exposure.breach_context(days, trades), "currency", "trade_rank", "trade_ref", "usd_equivalent") == [
+        (None, 0, None, None),
+        ("AAA", 1, "twice", Decimal("12.50")),
+        ("AAA", 2, None, None),
+        ("AAA", 3, "untimed", 100),
+    ]
+    assert values(exposure.breach_context(days, trades.limit(0)), "trade_rank") == [0, 0]
+    assert exposure.breach_context(snapshot(), trades).isEmpty()
+
+
 def test_the_currency_total_includes_counterparties_that_are_not_listed():
     trades = blotter(
         trade("T1", usd=50, counterparty=None),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from squarebook.operators.exposure import CONTEXT_FIELDS
 from squarebook.operators.feeds import BLOTTER_FEED, accepted, check_records
 from squarebook.operators.messages import format_repairs, valid_events, validate
 from squarebook.operators.trades import ingested_between
@@ -64,6 +65,19 @@ def test_old_versions_and_unused_columns_never_reach_the_shuffle(spark, data_dir
     assert not re.search("notes|counterparty|trader|value_date", before_first_shuffle)
 
 
+def test_the_context_of_breaches_shuffles_dollars_and_plain_columns(spark, data_dir, plan_of):
+    context = risk.limit_breach_context(spark, data_dir)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+]: (.*)\nArguments: (.*)", plan_of(context, "formatted"))
+    by_currency = [columns for columns, keys in shuffles if re.search(r"\(currency#\d+, \d+\)", keys)]
+    assert not any(re.search(r"\b(amount_local|rate)#", columns) for columns, _ in shuffles)
+    assert {"currency", "_place", *CONTEXT_FIELDS} in [set(re.findall(r"(\w+)#", columns)) for columns in by_currency]
+
+    context.collect()
+    final_plan = plan_of(context).split("== Initial Plan ==")[0]
+    assert (final_plan.count("FileScan"), final_plan.count("- Exchange")) == (2, 5)
+    assert "Broadcast" not in final_plan
+
+
 def test_staging_reads_only_the_columns_that_are_used(spark, data_dir, plan_of):
     assert "notes" not in plan_of(trades.staged_trades(spark, data_dir).select("trade_ref"), "formatted")
 
