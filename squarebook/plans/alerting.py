@@ -15,7 +15,6 @@ from squarebook.operators.alerts import (
     check_stale,
     past_cooldown,
 )
-from squarebook.operators.daily_series import DAY_KEY
 from squarebook.plans.outbox import Outbox
 from squarebook.policy import ALERT_COOLDOWN, DESK_LIMITS, DESK_STALE_RULE, Limits, StaleRule
 from squarebook.sources.schemas import ALERT_EVENTS, ALERT_STATE
@@ -65,11 +64,11 @@ class AlertDesk:
         today = now.date()
         # Two checks share the positions, and neither looks further back than the stale rule.
         recent = positions.where(F.col("snapshot_date") >= today - timedelta(days=stale_rule.lookback_days))
-        with materialised(recent.select(*DAY_KEY, "closing_position_usd", "confirmed_trade_count")) as days:
+        with materialised(recent):
             alerts = (
-                check_limits(days, trades, today, limits)
+                check_limits(recent, trades, today, limits)
                 .unionByName(check_carry_forward(snapshot))
-                .unionByName(check_stale(days, today, stale_rule))
+                .unionByName(check_stale(recent, today, stale_rule))
             )
             return self.raise_alerts(alerts, now)
 
